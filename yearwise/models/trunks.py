@@ -1,0 +1,170 @@
+"""Trunks: the top levels of trees whose training rows are too many for one task.
+
+A trunk divides the feature space into cells of bounded size, and the rest of each tree is then
+grown per cell (Gieseke and Igel, "Training Big Random Forests with Little Resources", 2018).
+A sample picks the trunk's split points. Its row counts and means come from all rows.
+
+The functions here work on *examples*: one row per distinct point of a ``group`` and per ``fit``
+that uses it, with its features, ``label``, the number of ``rows`` it stands for, a ``tag`` that
+hashes it, and whether that fit ``trains`` on it and ``scores`` it.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yearwise.models import cart
+from yearwise.operators.segments import MAX_CUTS
+from yearwise.session import task_count
+
+FIT = ["group", "fit"]
+CELL = [*FIT, "trunk", "leaf", "shard"]
+NO_TRUNK = -1
+# The most rows that the samples of one trunk number hold, over all fits together.
+MAX_SAMPLE_ROWS = 1_000_000
+
+_TREE_SCHEMA = ", ".join(
+    f"{name} array<{'double' if name in ('threshold', 'rows', 'mean') else 'bigint'}>"
+    for name in cart.Trees._fields
+)
+
+
+class Trunk(NamedTuple):
+    """A trunk's nodes, and per leaf the number of ``shards`` that its scored points need."""
+
+    nodes: cart.Trees
+    shards: np.ndarray
+
+
+Trunks = Mapping[tuple[str, int], Sequence[Trunk]]
+
+
+def _single_leaf() -> cart.Trees:
+    return cart.grow(np.zeros((1, 1)), np.zeros(1), np.ones(1), np.zeros(1, int))
+
+
+def _leaves(nodes: cart.Trees, examples: pd.DataFrame, features: list[str]) -> np.ndarray:
+    return nodes.leaves(examples[features].to_numpy(), np.zeros(len(examples), int))
+
+
+def _sketch_trunks(
+    examples: DataFrame, features: list[str], count: int, rate: float, cell_rows: int
+) -> dict[tuple[str, int, int], cart.Trees]:
+    """Grow ``count`` trunks per fit, each on its own sample, until every cell looks small enough."""
+
+    def grow_trunk(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values([*features, "tag"])
+        labels, size = sample["label"].to_numpy(), len(sample)
+        # A faint slope lets a large cell be divided even if all its labels are equal.
+        labels = labels + np.linspace(0, 1e-6, size) * (np.abs(labels) + 1)
+        nodes = cart.grow(
+            sample[features].to_numpy(),
+            labels,
+            np.ones(size),
+            np.zeros(size, int),
+            min_split=max(2, round(cell_rows * rate)),
+        )
+        return pd.DataFrame([(*key, *nodes)], columns=[*FIT, "trunk", *nodes._fields])
+
+    sampled = (
+        examples.where("trains")
+        .withColumn("trunk", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        .where(F.pmod(F.xxhash64("tag", "trunk"), F.lit(2**40)) < rate * 2**40)
+        .repartition(task_count(examples.sparkSession), *FIT, "trunk")
+    )
+    grown = sampled.groupBy(*FIT, "trunk").applyInPandas(
+        grow_trunk, f"group string, fit int, trunk int, {_TREE_SCHEMA}"
+    )
+    return {
+        (group, fit, trunk): cart.Trees(*nodes)
+        for group, fit, trunk, *nodes in grown.toArrow().to_pandas().itertuples(index=False)
+    }
+
+
+def _count_cells(
+    examples: DataFrame, features: list[str], sketches: Mapping[tuple[str, int], Sequence[cart.Trees]]
+) -> pd.DataFrame:
+    """Training ``rows``, their label ``total`` and the ``scored`` points of every trunk's leaves."""
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (group, fit), own in batch.groupby(FIT):
+                rows = own["rows"] * own["trains"]
+                amounts = {"rows": rows, "total": rows * own["label"], "scored": own["scores"]}
+                for trunk, nodes in enumerate(sketches[group, fit]):
+                    leaves, leaf_of = np.unique(_leaves(nodes, own, features), return_inverse=True)
+                    sums = {name: np.bincount(leaf_of, amount) for name, amount in amounts.items()}
+                    yield pd.DataFrame({"group": group, "fit": fit, "trunk": trunk, "leaf": leaves, **sums})
+
+    tallies = examples.mapInPandas(
+        tally, "group string, fit int, trunk int, leaf int, rows double, total double, scored double"
+    )
+    sums = [F.sum(name).alias(name) for name in ("rows", "total", "scored")]
+    return tallies.groupBy(*FIT, "trunk", "leaf").agg(*sums).toArrow().to_pandas()
+
+
+def _with_counts(nodes: cart.Trees, cells: pd.DataFrame, cell_rows: int) -> Trunk:
+    sums = np.zeros((len(nodes.left), 3))
+    sums[cells["leaf"]] = cells[["rows", "total", "scored"]]
+    for level in reversed(nodes.levels()):
+        sums[level] = sums[nodes.left[level]] + sums[nodes.right[level]]
+    rows, total, scored = sums.T
+    shards = np.maximum(1, scored // (2 * cell_rows)).astype(int)
+    return Trunk(nodes._replace(rows=rows, mean=total / np.maximum(rows, 1)), shards)
+
+
+def plant_trunks(examples: DataFrame, features: list[str], count: int, cell_rows: int) -> Trunks:
+    """``count`` trunks for each fit with more than ``cell_rows`` examples.
+
+    Cells grow once there would be more than ``MAX_CUTS``, which bounds the size of the result.
+    """
+    sizes = examples.groupBy(*FIT).agg(F.count("*").alias("size")).where(F.col("size") > cell_rows)
+    large = sizes.orderBy(F.desc("size")).limit(MAX_CUTS).toArrow()
+    if not len(large):
+        return {}
+    total = sum(large["size"].to_pylist())
+    cell_rows = max(cell_rows, total // MAX_CUTS)
+    examples = examples.join(F.broadcast(examples.sparkSession.createDataFrame(large)), FIT, "left_semi")
+
+    grown = _sketch_trunks(examples, features, count, min(0.25, MAX_SAMPLE_ROWS / total), cell_rows)
+    sketches = {
+        fit: [grown.get((*fit, trunk)) or _single_leaf() for trunk in range(count)]
+        for fit in zip(*(large[name].to_pylist() for name in FIT))
+    }
+    trunks: dict[tuple[str, int], list[Trunk]] = {fit: [] for fit in sketches}
+    for (group, fit, trunk), cells in _count_cells(examples, features, sketches).groupby([*FIT, "trunk"]):
+        trunks[group, fit].append(_with_counts(sketches[group, fit][trunk], cells, cell_rows))
+    return trunks
+
+
+def assign_cells(examples: DataFrame, features: list[str], trunks: Trunks) -> DataFrame:
+    """Copy each example into its cell under every trunk of its fit; without one, a fit is a cell.
+
+    Many scored points can fall into one leaf, for instance beyond the training range. They are
+    dealt among its shards, each of which gets all the leaf's training points.
+    """
+    whole = examples.withColumns({"trunk": F.lit(NO_TRUNK), "leaf": F.lit(0), "shard": F.lit(0)})
+    if not trunks:
+        return whole
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            large = pd.MultiIndex.from_frame(batch[FIT]).isin(trunks)
+            yield batch[~large].assign(shards=1)
+            for fit, own in batch[large].groupby(FIT):
+                for number, trunk in enumerate(trunks[fit]):
+                    leaf = _leaves(trunk.nodes, own, features)
+                    yield own.assign(trunk=number, leaf=leaf, shards=trunk.shards[leaf])
+
+    home = F.pmod("tag", "shards").cast("int")
+    shards = F.when(F.col("trains"), F.sequence(F.lit(0), F.col("shards") - 1)).otherwise(F.array(home))
+    return (
+        whole.mapInPandas(route, whole.withColumn("shards", F.lit(1)).schema)
+        .withColumn("shard", F.explode(shards))
+        .withColumn("scores", F.col("scores") & (F.col("shard") == home))
+        .drop("shards")
+    )
