@@ -5,26 +5,26 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearwise.functions.text import if_matches, trimmed
+from yearwise.functions.text import unpadded_match
 
 # A cast alone would also accept ``NaN``, ``Infinity``, ``12d`` and hexadecimal floats.
 NUMBER_TEXT = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 INTEGER_TEXT = r"[+-]?+[0-9]++"
 
 
-def finite(number: Column) -> Column:
-    """The number, with NaN and the infinities turned into null."""
-    return F.when(F.abs(number) < math.inf, number)
+def unless_infinite(number: Column) -> Column:
+    """The number, or null if it overflowed. Unlike a ``when``, this evaluates it only once."""
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number with optional sign, fraction, exponent and padding."""
-    return finite(if_matches(trimmed(text), NUMBER_TEXT).try_cast("double"))
+    return unless_infinite(unpadded_match(text, NUMBER_TEXT).try_cast("double"))
 
 
 def parse_integer(text: Column | str, integer_type: str = "int") -> Column:
     """Optionally signed and padded digits that fit ``integer_type``."""
-    return if_matches(trimmed(text), INTEGER_TEXT).try_cast(integer_type)
+    return unpadded_match(text, INTEGER_TEXT).try_cast(integer_type)
 
 
 def truncated(number: Column) -> Column:

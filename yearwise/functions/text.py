@@ -3,10 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property; ``trim`` alone removes only U+0020.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
-    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
 BYTE_ORDER_MARK = chr(0xFEFF)
 
 
@@ -16,8 +12,13 @@ def quoted(name: str) -> str:
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end; ``trim`` removes only plain spaces."""
+    return F.regexp_extract(text, r"(?Us)\A\s*+(.*\S|)", 1)
+
+
+def unpadded_match(text: Column | str, pattern: str) -> Column:
+    """The trimmed text if all of that matches the regular expression, otherwise empty text."""
+    return F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
 
 
 def if_matches(text: Column | str, pattern: str) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.functions.numbers import parse_number
-from yearwise.functions.text import BYTE_ORDER_MARK, WHITE_SPACE, quoted, trimmed
+from yearwise.functions.text import BYTE_ORDER_MARK, quoted, trimmed
 
 
 def trim_headers(rows: DataFrame) -> DataFrame:
     """Strip white space and a byte-order mark from the column names."""
-    return rows.toDF(*[name.strip(WHITE_SPACE + BYTE_ORDER_MARK) for name in rows.columns])
+    return rows.toDF(*[name.removeprefix(BYTE_ORDER_MARK).strip() for name in rows.columns])
 
 
 def trim_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

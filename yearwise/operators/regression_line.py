@@ -1,5 +1,7 @@
 """Each series' least-squares line of one column on another, and its bootstrap band."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from yearwise.functions.statistics import line_fit, pearson
 from yearwise.operators.cleaning import all_present
 from yearwise.operators.segments import SEGMENT
 from yearwise.operators.series import Series
+from yearwise.session import task_count
 from yearwise.sources.scratch import materialize
 
 BAND_POINTS = 100
@@ -22,10 +25,10 @@ _BAND = "band_low array<double>, band_high array<double>"
 _CELLS_PER_BLOCK = 1 << 20
 
 
-def fit_line(series: Series, x: str, y: str) -> DataFrame:
-    """``pair_count``, ``slope``, ``intercept`` and ``r2`` of y on x for every series."""
+def fit_line(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """``pair_count``, ``slope``, ``intercept`` and ``r2`` of y on x for every group."""
     slope, intercept = line_fit(F.col(x), F.col(y))
-    return series.summarize(
+    return rows.groupBy(*keys).agg(
         F.regr_count(y, x).alias("pair_count"),
         slope.alias("slope"),
         intercept.alias("intercept"),
@@ -123,7 +126,7 @@ def line_with_band(
     Series without two distinct x give no rows, and resamples with constant x are skipped.
     """
     keys = list(series.keys)
-    pairs = series.where(all_present([x, y])).spread()
+    pairs = series.where(all_present([x, y]))
     slope, _ = line_fit(F.col(x), F.col(y))
     lines = pairs.summarize(
         slope.alias("_slope"),
@@ -147,6 +150,7 @@ def line_with_band(
         .rows.groupBy(*pairs.partition_keys)
         .agg(F.sort_array(F.collect_list(pair)).alias("_pairs"), F.count("*").alias("_size"))
         .withColumn("_seed", F.xxhash64(*pairs.partition_keys, F.lit(seed)))
+        .repartition(task_count(lines.sparkSession))
     )
     bands = _bands_of_whole_series(chunks.where(~pairs.is_cut), keys, points, resamples)
     if pairs.cuts:

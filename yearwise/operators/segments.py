@@ -83,13 +83,11 @@ def _choose_segment_rows(rows: DataFrame, keys: Sequence[str]) -> float | None:
     floor = segment_rows(rows.sparkSession)
     rate = _sampling_rate(floor)
     lengths = rows.sample(rate, SEED).groupBy(*keys).agg((F.count("*") / rate).alias("_length"))
-    total, longest = (
-        lengths.where(F.col("_length") > floor).agg(F.sum("_length"), F.max("_length")).first()
-    )
-    if total is None:
-        return None
-    chosen = max(floor, total / MAX_CUTS)
-    return chosen if longest > chosen else None
+    longest = lengths.select("_length").where(F.col("_length") > floor).orderBy(F.desc("_length"))
+    # Series beyond the limit are shorter than the mean of those within it, and so stay whole.
+    too_long = [length for (length,) in longest.take(MAX_CUTS)]
+    chosen = max(floor, sum(too_long) / MAX_CUTS)
+    return chosen if too_long and too_long[0] > chosen else None
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:

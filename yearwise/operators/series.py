@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from yearwise.functions.text import quoted
 from yearwise.operators.segments import SEGMENT, UNCUT, Cuts, find_cuts
 from yearwise.session import task_count
-from yearwise.sources.scratch import materialize
+from yearwise.sources.scratch import checkpoint
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -205,6 +205,6 @@ class Series:
     ) -> Self:
         """Add ``columns``, which see as ``_carried`` what ``carried`` makes of the summary."""
         packed = F.struct(*[value.alias(name) for name, value in carried.items()])
-        handover = materialize(summary.select(*self.partition_keys, packed.alias("_carried")))
+        handover = checkpoint(summary.select(*self.partition_keys, packed.alias("_carried")))
         rows = self.rows.join(F.broadcast(handover), self.partition_keys, "left")
         return replace(self, rows=rows.withColumns(dict(columns)).drop("_carried"))

@@ -4,22 +4,21 @@ Spark's exact ``percentile`` holds all of a group's values in one task. The exac
 are read off the ranks of a ``Series`` sorted by value instead.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearwise.functions.statistics import sample_deviation
 from yearwise.operators.series import Series
-from yearwise.sources.scratch import materialize
+from yearwise.sources.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value")
 
 # A sketch of this accuracy misplaces a quantile by at most 1/2000 of the ranks.
 SKETCH_ACCURACY = 2000
-BRACKET_MARGIN = 5 / SKETCH_ACCURACY
+BUCKETS_PER_DECADE = 100
 
 
 def observations(rows: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -36,22 +35,11 @@ def sorted_values(
     return Series.of(long, [*keys, "measure"], ["value", row_id])
 
 
-def _moments() -> list[Column]:
-    value = F.col("value")
-    return [
-        F.count(value).alias("value_count"),
-        F.avg(value).alias("mean"),
-        sample_deviation(value).alias("stddev"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    ]
-
-
-def _quartiles(value: Column, rank: Column, copies: Column, count: Column) -> list[Column]:
+def _quartiles(rank: Column, copies: Column, count: Column) -> list[Column]:
     """Interpolated quartiles of ``count`` values, each held ``copies`` times from ``rank`` on."""
 
     def value_at(wanted: Column) -> Column:
-        return F.max(F.when(wanted.between(rank, rank + copies - 1), value))
+        return F.max(F.when(wanted.between(rank, rank + copies - 1), F.col("value")))
 
     quartiles = []
     for name, share in QUARTILES.items():
@@ -63,44 +51,73 @@ def _quartiles(value: Column, rank: Column, copies: Column, count: Column) -> li
 
 def describe_series(values: Series) -> DataFrame:
     """Exact ``STATISTICS`` for each series that ``sorted_values`` made."""
-    ranked = values.with_position("_rank", length="_count")
-    quartiles = _quartiles(F.col("value"), F.col("_rank"), F.lit(1), F.col("_count"))
-    return ranked.summarize(*_moments(), *quartiles).select(*values.keys, *STATISTICS)
+    return values.with_position("_rank", length="_count").summarize(
+        F.count("*").alias("value_count"),
+        F.avg("value").alias("mean"),
+        sample_deviation(F.col("value")).alias("stddev"),
+        F.min("value").alias("min_value"),
+        *_quartiles(F.col("_rank"), F.lit(1), F.col("_count")),
+        F.max("value").alias("max_value"),
+    )
+
+
+def _magnitude_buckets(values: DataFrame) -> DataFrame:
+    """A fine histogram of each measure on a logarithmic scale, with each bucket's first rank."""
+    value, size = F.col("value"), F.col("_size")
+    measure = Window.partitionBy("measure")
+    return (
+        values.groupBy("measure", value > 0, F.floor(F.log10(F.abs(value)) * BUCKETS_PER_DECADE))
+        .agg(
+            F.count("*").alias("_size"),
+            F.avg(value).alias("_mean"),
+            F.var_pop(value).alias("_variance"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
+        )
+        .select("measure", "_size", "_mean", "_variance", "_low", "_high")
+        .withColumns(
+            {
+                "_first_rank": F.sum(size).over(measure.orderBy("_low")) - size,
+                "value_count": F.sum(size).over(measure),
+                "mean": F.sum(size * F.col("_mean")).over(measure) / F.sum(size).over(measure),
+            }
+        )
+    )
 
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Exact ``STATISTICS`` of each measure over a whole table, in two scans and no full sort.
 
-    The first scan sketches a narrow bracket around each quartile. The second keeps the values
-    inside the brackets and merely counts those between them, so little is left to rank.
+    The first scan counts values in buckets, of which the range of doubles allows only so many.
+    The second ranks just the values of the buckets that hold a quartile: at most six per measure.
     """
     values = observations(rows, [], measures)
-    shares = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-    brackets = F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("_edges")
-    overview = materialize(values.groupBy("measure").agg(*_moments(), brackets))
-
-    value, edges = F.col("value"), F.col("_edges")
-    # A value between brackets stands in as the edge below it. With few values a bracket could
-    # be narrower than the two ranks it must hold, so then all are kept.
-    stand_in = F.when(F.col("value_count") < SKETCH_ACCURACY, value).when(value < edges[0], -math.inf)
-    for upper in range(1, len(shares), 2):
-        next_bracket = F.coalesce(F.get(edges, upper + 1), F.lit(math.inf))
-        stand_in = stand_in.when((value > edges[upper]) & (value < next_bracket), edges[upper])
+    buckets = checkpoint(_magnitude_buckets(values))
+    count, first_rank, size = F.col("value_count"), F.col("_first_rank"), F.col("_size")
+
+    squares = F.sum(size * (F.col("_variance") + F.pow(F.col("_mean") - F.col("mean"), 2)))
+    deviation = F.when(F.min("_low") < F.max("_high"), F.sqrt(squares / (count - 1))).when(count > 1, 0.0)
+    moments = buckets.groupBy("measure", "value_count", "mean").agg(
+        deviation.alias("stddev"), F.min("_low").alias("min_value"), F.max("_high").alias("max_value")
+    )
+
+    places = F.array(*[(count - 1) * share for share in QUARTILES.values()])
+    wanted = buckets.where(F.exists(places, lambda at: (at > first_rank - 1) & (at < first_rank + size)))
     tallies = (
-        values.join(F.broadcast(overview), "measure")
-        .withColumn("_stand_in", stand_in.otherwise(value))
-        .groupBy("measure", "value_count", "_stand_in", (value != F.col("_stand_in")).alias("_between"))
+        values.join(F.broadcast(wanted), "measure")
+        .where("value BETWEEN _low AND _high")
+        .groupBy("measure", "value_count", "_first_rank", "value")
         .agg(F.count("*").alias("_copies"))
     )
-    ranked = Series.of(materialize(tallies), ["measure"], ["_stand_in", "_between"])
-    missed = F.raise_error("A quartile lies outside its sketched bracket")
-    exact = F.when(F.col("_between"), missed).otherwise(F.col("_stand_in"))
-    quartiles = ranked.with_sum_before("_rank", F.col("_copies")).summarize(
-        *_quartiles(exact, F.col("_rank"), F.col("_copies"), F.col("value_count"))
+    ranked = Series.of(checkpoint(tallies), ["measure", "_first_rank"], ["value"])
+    quartiles = (
+        ranked.with_sum_before("_rank", F.col("_copies"))
+        .rows.groupBy("measure")
+        .agg(*_quartiles(first_rank + F.col("_rank"), F.col("_copies"), count))
     )
 
-    every_measure = rows.sparkSession.range(1).select(F.explode(F.lit(list(measures))).alias("measure"))
-    described = every_measure.join(overview.join(quartiles, "measure"), "measure", "left")
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(measures))).alias("measure"))
+    described = listed.join(moments.join(quartiles, "measure"), "measure", "left")
     return described.fillna({"value_count": 0}).select("measure", *STATISTICS)
 
 

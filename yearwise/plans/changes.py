@@ -73,14 +73,11 @@ def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore |
     log = ChangeLog.of_records(changes)
 
     creates = log.creates()
-    staged = materialize_all(
-        {
-            "edits": record_changes.locate_edits(fold_edits(log.edits()), store),
-            "directory": record_changes.country_directory(creates, store.countries),
-        }
+    edits, directory = materialize_all(
+        record_changes.locate_edits(fold_edits(log.edits()), store),
+        record_changes.country_directory(creates, store.countries),
     )
-    edits = staged["edits"]
-    directory = record_changes.number_new_countries(staged["directory"], store.countries)
+    directory = record_changes.number_new_countries(directory, store.countries)
     judged = materialize(record_changes.judge_creates(creates, directory, store, edits))
     created = judged.where("outcome = 'created'")
 

@@ -1,7 +1,5 @@
 """Cleaning a release's series and profiling them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from yearwise.operators.quality import missing_counts
 from yearwise.operators.regression_line import fit_line
 from yearwise.operators.summaries import STATISTICS, describe_series, sorted_values
 from yearwise.schema import CSV_HEADERS, MEASURES
-from yearwise.sources.scratch import materialize, materialize_all
-from yearwise.sources.snapshots import Snapshot, publish
+from yearwise.sources.scratch import materialize
+from yearwise.sources.snapshots import Draft, Snapshot, publish
 from yearwise.stores.panel import COUNTRY, filled_series, rows_lacking, series_rows, with_trend
 
 # The measures that are described, drawn as distributions, and correlated with one another.
@@ -41,16 +39,17 @@ def explore(panel: DataFrame, target: str, country: str | None = None) -> Snapsh
         panel = panel.where(trimmed("country_name") == trimmed(F.lit(country)))
     trend = with_trend(filled_series(panel, list(dict.fromkeys(DESCRIBED + CORRELATED))))
     unfilled = series_rows(panel, ["country_id", "currency", *MEASURES])
-    staged = materialize_all({"trend": trend.rows, "missing": missing_counts(unfilled, COUNTRY, list(CSV_HEADERS))})
-    trend = replace(trend, rows=staged["trend"])
-    filled = trend.to_frame()
+    missing = missing_counts(unfilled, COUNTRY, list(CSV_HEADERS))
+    draft = Draft(panel.sparkSession, target)
+    staged = draft.write({"trend": trend.to_frame(), "missing": missing})
+    filled = staged["trend"]
 
     values = sorted_values(filled, COUNTRY, "row_id", DESCRIBED)
     statistics = materialize(describe_series(values))
     drawn = F.col("measure").isin(*DRAWN)
 
     key = [*COUNTRY, "measure"]
-    spans = trend.summarize(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    spans = filled.groupBy(*COUNTRY).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     summary = (
         correlations_with(filled, COUNTRY, "gdp", DESCRIBED)
         .join(staged["missing"].withColumnRenamed("column_name", "measure"), key)
@@ -61,12 +60,10 @@ def explore(panel: DataFrame, target: str, country: str | None = None) -> Snapsh
     )
     tables = {
         "summary": summary,
-        "missing": staged["missing"],
-        "trend": filled,
         "histograms": histogram(values.where(drawn), statistics.where(drawn)),
         "densities": density(values.where(drawn), statistics.where(drawn)),
-        "lag_lines": fit_line(trend, "gdp_lag_1", "gdp"),
+        "lag_lines": fit_line(filled, COUNTRY, "gdp_lag_1", "gdp"),
         "correlations": correlation_matrix(filled, COUNTRY, CORRELATED),
         "wealth": filled.select("row_id", *COUNTRY, "year", "per_capita_gni", "population"),
     }
-    return publish(panel.sparkSession, target, tables)
+    return draft.publish(tables)

@@ -43,7 +43,7 @@ def _merge_counts(additions: RelationalStore, offered: DataFrame) -> DataFrame:
 
 
 def _merged(store: RelationalStore, panel: DataFrame, order: list[str]) -> dict[str, DataFrame]:
-    additions = RelationalStore(**materialize_all(unseen_rows(store, panel, order).tables()))
+    additions = RelationalStore(*materialize_all(*unseen_rows(store, panel, order).tables().values()))
     return store.plus(additions).tables() | {"merge_counts": _merge_counts(additions, panel)}
 
 

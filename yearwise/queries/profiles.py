@@ -74,7 +74,7 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's line of GDP on its previous value, and how well it fits."""
-    return regression_line.fit_line(_gdp_trend(spark, data_dir), "gdp_lag_1", "gdp")
+    return regression_line.fit_line(_gdp_trend(spark, data_dir).to_frame(), COUNTRY, "gdp_lag_1", "gdp")
 
 
 def lag_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:

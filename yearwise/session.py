@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,6 +33,11 @@ def create_session(
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
+    """A typed table that the optimizer knows to be empty and removes from joins and unions."""
+    return spark.createDataFrame([], columns).limit(0)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to ask for where work is heavy per row.
 

@@ -7,36 +7,40 @@ line is matched to its own file's header.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from yearwise.functions.numbers import parse_integer, parse_number, truncated
 from yearwise.functions.text import BYTE_ORDER_MARK, trimmed
 from yearwise.operators.cleaning import first_missing
 from yearwise.schema import CSV_HEADERS, IDENTITY, MEASURES, REQUIRED, WIDE_PANEL
 from yearwise.sources.landing import delivery_number, require_distinct_numbers
+from yearwise.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n"}
 LINE_ORDER = ("file_id", "line_no")
 NULL_CELLS = ("", "NA")
 
-# The columns of ``parse_lines``.
-PARSED = ", ".join(
-    ["file_id bigint, line_no int, file_name string, line string"]
-    + [f"{name} {WIDE_PANEL[name].dataType.simpleString()}" for name in CSV_HEADERS]
-    + ["reason string"]
-)
+_PLACE = [StructField("file_id", LongType()), StructField("line_no", IntegerType())]
+ACCEPTED = StructType([*_PLACE, *[WIDE_PANEL[name] for name in CSV_HEADERS]])
+REJECTED = StructType([*_PLACE, *[StructField(name, StringType()) for name in ("file_name", "line", "reason")]])
 
 # A cell follows a comma; it may be enclosed in double quotes, with inner quotes doubled.
 _CELL = r',([ \t]*+"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_ENCLOSED = r'(?Us)\A\s*+"(.*)"\s*+\z'
 
 
-def _split_cells(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.regexp_extract(cell, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.contains('"') & cell.rlike(_ENCLOSED), inner).otherwise(cell)
 
 
-def _cell_text(cell: Column) -> Column:
-    cell = trimmed(cell)
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), trimmed(inner)).otherwise(cell)
+def _cells(line: Column) -> Column:
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL)), _unquoted)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def _label(cell: Column) -> Column:
+    return F.when(~trimmed(cell).isin(*NULL_CELLS), trimmed(cell))
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -47,12 +51,9 @@ def located_lines(text: DataFrame) -> DataFrame:
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Add ``file_id``, ``line_no`` and ``places``: where the file keeps each known column."""
     block = ["file_name", "file_block_start"]
-    # Tickets count up within a block, and every scan of the same files hands out the same ones.
-    lines = lines.select(
-        *block,
-        F.rtrim("value", F.lit("\r")).alias("line"),
-        F.monotonically_increasing_id().alias("ticket"),
-    )
+    # Tickets count up within a block. A second scan might cut other blocks, so the first is kept.
+    ticket = F.monotonically_increasing_id().alias("ticket")
+    lines = materialize(lines.select(*block, F.rtrim("value", F.lit("\r")).alias("line"), ticket))
     file_so_far = Window.partitionBy("file_name").orderBy("file_block_start")
     header = F.ltrim(F.first("first_line").over(file_so_far), F.lit(BYTE_ORDER_MARK))
     blocks = (
@@ -65,38 +66,33 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
         .select(
             *block,
             (F.sum("lines").over(file_so_far) - F.col("last_ticket")).alias("shift"),
-            F.transform(_split_cells(header), _cell_text).alias("headers"),
+            F.transform(_cells(header), trimmed).alias("headers"),
         )
     )
-    known = F.lit(list(CSV_HEADERS.values()))
-    places = F.transform(known, lambda name: (F.array_position("headers", name) - 1).cast("int"))
-    blocks = blocks.select(
-        *block, "shift", delivery_number("file_name").alias("file_id"), places.alias("places")
-    )
+    places = F.array(*[F.array_position("headers", name) for name in CSV_HEADERS.values()])
+    file_id = delivery_number("file_name").alias("file_id")
+    blocks = materialize(blocks.select(*block, "shift", file_id, places.cast("array<int>").alias("places")))
     line_no = (F.col("ticket") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(blocks, block, "left").select("file_id", "file_name", line_no, "line", "places")
+    return lines.join(blocks, block).select("file_id", "file_name", line_no, "line", "places")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Type every non-empty data line; ``reason`` is set where it lacks a usable key."""
-    cells = F.transform("places", lambda place: F.get("cells", place))
+    in_column_order = ", ".join(f"get(cells, places[{i}] - 1)" for i in range(len(CSV_HEADERS)))
     text = {name: F.col("texts")[i] for i, name in enumerate(IDENTITY)}
     numbers = F.transform(F.slice("texts", len(IDENTITY) + 1, len(MEASURES)), parse_number)
     return (
         _numbered_lines(lines)
         .where("line_no > 1 AND line != ''")
-        .withColumn("cells", _split_cells(F.col("line")))
-        .withColumn("texts", F.transform(cells, _cell_text))
+        .withColumn("cells", _cells(F.col("line")))
+        .withColumn("texts", F.expr(f"array({in_column_order})"))
         .withColumn("numbers", numbers)
         .select(
             *LINE_ORDER,
             "file_name",
             "line",
             parse_integer(text["country_id"], "bigint").alias("country_id"),
-            *[
-                F.when(~text[name].isin(*NULL_CELLS), text[name]).alias(name)
-                for name in ("country_name", "currency")
-            ],
+            *[_label(text[name]).alias(name) for name in ("country_name", "currency")],
             parse_integer(text["year"]).alias("year"),
             *[F.expr(f"numbers[{i}] AS {name}") for i, name in enumerate(MEASURES)],
         )
@@ -113,9 +109,9 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The typed panel: file, line number and the 26 columns."""
-    return parsed.where("reason IS NULL").select(*LINE_ORDER, *CSV_HEADERS)
+    return parsed.where("reason IS NULL").selectExpr(*ACCEPTED.names)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that were set aside, with their text and the reason."""
-    return parsed.where("reason IS NOT NULL").select(*LINE_ORDER, "file_name", "line", "reason")
+    return parsed.where("reason IS NOT NULL").select(*REJECTED.names)

@@ -3,11 +3,11 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearwise.session import side_by_side
+from yearwise.sources.snapshots import WRITE_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,20 +33,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/yearwise-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint: the cheaper choice for small summaries."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     The table outlives any executor and cuts the lineage. Spark also learns its true size, so it
     broadcasts a small one instead of shuffling the large table that it is joined to. ``spark``
-    moves the result to another session, as for a micro-batch, whose own has no adaptive execution.
+    moves the result to another session, since that of a stateful stream has no adaptive execution.
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent tables at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, side_by_side(spark, materialize, tables.values())))
+    return side_by_side(tables[0].sparkSession, materialize, tables)

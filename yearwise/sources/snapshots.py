@@ -9,16 +9,18 @@ A target has one writer at a time.
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from yearwise.session import side_by_side
+from yearwise.session import empty_table, side_by_side
 from yearwise.sources import files
 
 MANIFEST = "_manifest.json"
+# The manifest, not a marker file per table, says what is complete.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,10 @@ class Output:
     partition_by: Sequence[str] = ()
 
 
+# A bare schema stands for a table without rows, which needs no files.
+Tables = Mapping[str, DataFrame | Output | StructType]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One complete set of published tables; ``snapshot[name]`` reads one of them."""
@@ -43,8 +49,10 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.format(self.tables[name]["format"]).schema(self.schema(name))
-        return reader.load(self.path(name))
+        file_format = self.tables[name]["format"]
+        if file_format is None:
+            return empty_table(self.spark, self.schema(name))
+        return self.spark.read.load(self.path(name), file_format, self.schema(name))
 
     def path(self, name: str) -> str:
         """Where a table or attachment lies."""
@@ -90,37 +98,39 @@ def current(spark: SparkSession, target: str) -> Snapshot:
     return snapshot
 
 
-def publish(
-    spark: SparkSession,
-    target: str,
-    tables: Mapping[str, DataFrame | Output],
-    attachments: Mapping[str, Any] | None = None,
-    notes: Mapping[str, Any] | None = None,
-) -> Snapshot:
-    """Write the tables side by side into a new snapshot and then make it visible.
-
-    ``attachments`` become small JSON files beside the tables; ``notes`` go into the manifest.
-    """
-    folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
-    outputs = {
-        name: table if isinstance(table, Output) else Output(table) for name, table in tables.items()
-    }
-
-    def write(name: str) -> None:
-        output = outputs[name]
+class Draft:
+    """A snapshot in the making. Its tables can be read at once, but only by the job that writes it."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self._tables: dict[str, dict[str, Any]] = {}
+        folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
+        self._snapshot = Snapshot(spark, folder, self._tables, {})
+
+    def write(self, tables: Tables) -> Snapshot:
+        """Write some tables side by side, and return all that has been written so far."""
+        side_by_side(self._snapshot.spark, lambda name: self._write(name, tables[name]), tables)
+        return self._snapshot
+
+    def attach(self, name: str, content: Any) -> None:
+        """Put a small JSON file beside the tables."""
+        files.write_text(self._snapshot.spark, self._snapshot.path(name), json.dumps(content, indent=2))
+
+    def publish(self, tables: Tables | None = None, **notes: Any) -> Snapshot:
+        """Write any remaining tables and make the snapshot visible, with ``notes`` in its manifest."""
+        self.write(tables or {})
+        self.attach(MANIFEST, {"tables": self._tables, "notes": notes})
+        return replace(self._snapshot, notes=notes)
+
+    def _write(self, name: str, table: DataFrame | Output | StructType) -> None:
+        if isinstance(table, StructType):
+            self._tables[name] = {"format": None, "schema": table.jsonValue()}
+            return
+        output = table if isinstance(table, Output) else Output(table)
         writer = output.rows.write.format(output.file_format).partitionBy(*output.partition_by)
-        writer.save(f"{folder}/{name}")
-
-    side_by_side(spark, write, outputs)
-    for name, content in (attachments or {}).items():
-        files.write_text(spark, f"{folder}/{name}", json.dumps(content, indent=2))
-
-    manifest = {
-        "tables": {
-            name: {"format": output.file_format, "schema": output.rows.schema.jsonValue()}
-            for name, output in outputs.items()
-        },
-        "notes": dict(notes or {}),
-    }
-    files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
-    return Snapshot(spark, folder, **manifest)
+        writer.options(**WRITE_OPTIONS).save(self._snapshot.path(name))
+        self._tables[name] = {"format": output.file_format, "schema": output.rows.schema.jsonValue()}
+
+
+def publish(spark: SparkSession, target: str, tables: Tables, **notes: Any) -> Snapshot:
+    """Write the tables into a new snapshot and make it visible."""
+    return Draft(spark, target).publish(tables, **notes)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from yearwise import schema
 from yearwise.functions.text import quoted
@@ -27,11 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def empty_table(spark: SparkSession, columns: StructType | str) -> DataFrame:
-    """A typed table that the optimizer knows to be empty and removes from joins and unions."""
-    return spark.createDataFrame([], columns).limit(0)
-
-
 def by_year_and(rows: DataFrame, *columns: str) -> Output:
     """Lay a table out for reads by year, and by year together with the leading ``columns``.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearwise.functions.json_values import as_integer, as_string, as_text, parse_object
+from yearwise.functions.json_values import as_string, as_whole_number, is_given, parse_object
 from yearwise.functions.numbers import parse_integer, parse_number
 from yearwise.functions.text import document_id
 from yearwise.schema import DEFAULT_CURRENCY, PATCHABLE, SENT_MEASURES
@@ -13,7 +13,7 @@ from yearwise.schema import DEFAULT_CURRENCY, PATCHABLE, SENT_MEASURES
 # The column by which each store's change log names the target of an update or delete.
 TARGET_COLUMNS = {"relational": "record_id", "document": "document_id"}
 
-_DESCRIPTIVE_FIELDS = {"country_name": as_string, "currency": as_string, "year": as_integer}
+_DESCRIPTIVE_FIELDS = {"country_name": as_string, "currency": as_string, "year": as_whole_number}
 
 
 def _count_present(values: str) -> Column:
@@ -32,7 +32,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     ignored. Only rejected requests keep their ``body``.
     """
     create, update = F.col("op") == "create", F.col("op") == "update"
-    known = ", ".join(f"{name}: variant" for name in (*_DESCRIPTIVE_FIELDS, *SENT_MEASURES))
+    known = [f"{name}: variant" for name in _DESCRIPTIVE_FIELDS]
+    known += [f"{name}: string" for name in SENT_MEASURES]
     sent = F.when(create, _body_fields(SENT_MEASURES)).when(
         update, _body_fields(SENT_MEASURES[: len(PATCHABLE)])
     )
@@ -41,11 +42,11 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         return F.when(~create & (F.col("store") == store), parsed_id)
 
     def given(name: str) -> Column:
-        return as_text(F.col(f"parsed.{name}")).isNotNull()
+        return is_given(F.col(f"parsed.{name}"))
 
     typed = (
-        requests.withColumn("parsed", parse_object(F.col("body"), known))
-        .withColumn("sent", F.transform(sent, as_text))
+        requests.withColumn("parsed", parse_object(F.col("body"), ", ".join(known)))
+        .withColumn("sent", sent)
         .withColumns(
             {
                 "record_id": target("relational", parse_integer("target_id", "bigint")),

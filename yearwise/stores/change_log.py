@@ -43,9 +43,12 @@ def changes_a_value(held: str = "{name}") -> Column:
     return F.expr(f"{indicators} OR (holds_rates AND ({rates}))")
 
 
-def fold_edits(edits: DataFrame) -> DataFrame:
-    """The net edit of each target. Folding again, with more edits or the same, is harmless."""
-    return edits.groupBy("target").agg(
+def fold_edits(edits: DataFrame, *about_target: str) -> DataFrame:
+    """The net edit of each target, keeping any columns that describe the target.
+
+    Net edits can be folded again, with more edits or with repeats of the same.
+    """
+    return edits.groupBy("target", *about_target).agg(
         F.min("deleted_at").alias("deleted_at"),
         *[F.expr(f"max_by(sent_{name}, seq_{name}) AS sent_{name}") for name in PATCHABLE],
         *[F.expr(f"max(seq_{name}) AS seq_{name}") for name in PATCHABLE],

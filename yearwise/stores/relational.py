@@ -25,8 +25,9 @@ from yearwise.schema import (
     SENT_IMF_RATE,
     STORED_IMF_RATE,
 )
+from yearwise.session import empty_table
 from yearwise.sources.snapshots import Snapshot
-from yearwise.sources.tables import DECLARED_SCHEMAS, empty_table, read_table
+from yearwise.sources.tables import DECLARED_SCHEMAS, read_table
 
 TABLES = ("countries", "exchange_rates", "economic_indicators")
 

@@ -9,80 +9,129 @@ is not applied again.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from yearwise.operators.joins import among
 from yearwise.operators.ranking import last_per_key
-from yearwise.sources.snapshots import Snapshot, history, latest, publish
+from yearwise.sources.snapshots import Draft, Snapshot, history, latest, publish
 
-REVISIONS_PER_COPY = 25
+REVISIONS_PER_COPY_SETTING = "spark.yearwise.revisionsPerCopy"
+DEFAULT_REVISIONS_PER_COPY = 25
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 Trigger = Mapping[str, Any]
-Revise = Callable[[DataFrame], Mapping[str, DataFrame]]
+
+
+class Table(NamedTuple):
+    """A table's first rows, or just its schema, and its key. Without a key rows only accumulate."""
+
+    initial: DataFrame | StructType
+    key: Sequence[str] = ()
 
 
 def with_removals(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """Revisions that also remove each key in ``scope`` for which there is no row."""
-    removals = scope.withColumn("_removed", F.lit(True))
-    return rows.withColumn("_removed", F.lit(False)).unionByName(removals, allowMissingColumns=True)
+    """Revised rows that also remove each key in ``scope`` for which they have no row."""
+    removals = scope.withColumn("_present", F.lit(False))
+    return rows.withColumn("_present", F.lit(True)).unionByName(removals, allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class LiveTables:
-    """The tables of one stream, kept with its checkpoint in ``folder``."""
+def _overlay(snapshots: Sequence[Snapshot], name: str, matching: DataFrame | None) -> DataFrame:
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows if matching is None else among(rows, matching, matching.columns)
 
-    spark: SparkSession
-    folder: str
-    revisions_per_copy: int = REVISIONS_PER_COPY
+    *revisions, copy = snapshots
+    base, key = narrowed(copy[name]), copy.notes["keys"][name]
+    if not revisions:
+        return base
+    paths = [snapshot.path(name) for snapshot in revisions]
+    revised = narrowed(copy.spark.read.schema(revisions[0].schema(name)).parquet(*paths))
+    if key:
+        base = base.join(revised.select(*key), key, "left_anti")
+        # Within a batch, a key's row outranks its removal.
+        revised = last_per_key(revised, key, ["_batch", "_present"]).where("_present")
+    columns = copy.schema(name).names
+    return base.selectExpr(*columns).union(revised.selectExpr(*columns))
 
-    def create(self, tables: Mapping[str, tuple[Sequence[str], DataFrame]]) -> None:
-        """Declare each table's key and first content, unless the folder already holds the tables."""
-        if latest(self.spark, self.folder) is None:
-            notes = {"batch": -1, "full": True, "keys": {name: list(key) for name, (key, _) in tables.items()}}
-            publish(self.spark, self.folder, {name: rows for name, (_, rows) in tables.items()}, notes=notes)
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as of the last finished batch.
+@dataclass(frozen=True)
+class Revision:
+    """What one batch reads and writes."""
+
+    batch_id: int
+    earlier: Sequence[Snapshot]
+    draft: Draft
+
+    def before(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table as the previous batch left it.
 
         ``matching`` narrows it early, by columns that the revisions of a key never change.
         """
-        *revisions, copy = self._since_last_copy()
+        return _overlay(self.earlier, name, matching)
+
+    def write(self, **tables: DataFrame) -> list[DataFrame]:
+        """Write some tables' revised rows side by side, and return scans of them."""
+        stamp = {"_batch": F.lit(self.batch_id).cast("bigint")}
+        present = {"_present": F.lit(True)}
+        written = self.draft.write(
+            {
+                name: rows.withColumns(stamp if "_present" in rows.columns else stamp | present)
+                for name, rows in tables.items()
+            }
+        )
+        return [written[name].drop(*stamp, *present) for name in tables]
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else among(rows, matching, matching.columns)
 
-        base = narrowed(copy[name])
-        if not revisions:
-            return base
-        key = copy.notes["keys"][name]
-        paths = [snapshot.path(name) for snapshot in revisions]
-        revised = self.spark.read.schema(revisions[0].schema(name)).parquet(*paths)
-        newest = last_per_key(narrowed(revised), key, ["_batch", "_present"]).where("_present")
-        kept = base.join(revised.select(*key), key, "left_anti")
-        return kept.unionByName(newest.drop("_batch", "_present")).selectExpr(*copy.schema(name).names)
+@dataclass(frozen=True)
+class LiveTables:
+    """The tables of one stream, kept with its checkpoint in ``folder``."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, name: str) -> DataFrame:
+        """A table as of the last finished batch."""
+        return _overlay(self._since_last_copy(), name, None)
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as of the same finished batch, even while the stream runs."""
+        snapshots = self._since_last_copy()
+        return [_overlay(snapshots, name, None) for name in names]
 
     def follow(
-        self, stream: DataFrame, revise: Revise, trigger: Trigger, output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        tables: Mapping[str, Table],
+        revise: Callable[[DataFrame, Revision], object],
+        trigger: Trigger,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start the stream; ``revise`` turns each batch into the revised rows of every table."""
+        """Create the tables unless they exist, and start the stream.
+
+        ``revise`` is given each batch, and must write the revised rows of every table.
+        """
+        keys = {name: list(table.key) for name, table in tables.items()}
+        interval = int(self.spark.conf.get(REVISIONS_PER_COPY_SETTING, str(DEFAULT_REVISIONS_PER_COPY)))
+        if latest(self.spark, self.folder) is None:
+            initial = {name: table.initial for name, table in tables.items()}
+            publish(self.spark, self.folder, initial, batch=-1, full=True, keys=keys)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            snapshots = self._since_last_copy()
-            notes = snapshots[0].notes
-            if batch_id <= notes["batch"]:
+            earlier = self._since_last_copy()
+            if batch_id <= earlier[0].notes["batch"]:
                 # Stateful operators commit their state only if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            revisions = {name: _stamped(rows, batch_id) for name, rows in revise(batch).items()}
-            publish(self.spark, self.folder, revisions, notes={**notes, "batch": batch_id, "full": False})
-            if len(snapshots) >= self.revisions_per_copy:
-                copies = {name: self.read(name) for name in notes["keys"]}
-                publish(self.spark, self.folder, copies, notes={**notes, "batch": batch_id, "full": True})
+            draft = Draft(self.spark, self.folder)
+            revise(batch, Revision(batch_id, earlier, draft))
+            draft.publish(batch=batch_id, full=False)
+            if len(earlier) >= interval:
+                copies = dict(zip(tables, self.read_together(*tables)))
+                publish(self.spark, self.folder, copies, batch=batch_id, full=True, keys=keys)
 
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
@@ -94,9 +143,3 @@ class LiveTables:
             if snapshot.notes["full"]:
                 return snapshots
         raise FileNotFoundError(f"{self.folder} holds no live tables")
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Within a batch, a key's row outranks its removal."""
-    present = ~F.col("_removed") if "_removed" in rows.columns else F.lit(True)
-    return rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_present": present}).drop("_removed")

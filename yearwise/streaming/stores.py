@@ -1,98 +1,114 @@
 """Keeping the stores current from streams of changes that can come late or twice.
 
 A late change can overturn what earlier batches decided. So beside the store, each stream keeps
-the net edit of every target and, for records, the creates. A batch derives the rows that it
-affects afresh from the initial store and these. A restart must be given the same initial store.
+every batch's net edits and, for records, its creates. A batch derives the rows that it affects
+afresh from the initial store and these. A restart must be given the same initial store.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearwise.operators.joins import among, replace_rows
+from yearwise.operators.joins import among
 from yearwise.operators.ranking import highest, with_new_ids
 from yearwise.schema import FACT_KEY
 from yearwise.sources.scratch import materialize, materialize_all
-from yearwise.sources.tables import empty_table
 from yearwise.stores import document_changes, record_changes
 from yearwise.stores.change_log import ChangeLog, fold_edits
 from yearwise.stores.relational import RelationalStore
-from yearwise.streaming.live_tables import UNTIL_CAUGHT_UP, LiveTables, Trigger, with_removals
-
-
-def _edits_so_far(live: LiveTables, log: ChangeLog) -> DataFrame:
-    """The net edits of a batch's targets, counting all earlier batches."""
-    edits = log.edits()
-    earlier = live.read("net_edits", matching=edits.select("target").distinct())
-    return fold_edits(edits.unionByName(earlier, allowMissingColumns=True))
+from yearwise.streaming.live_tables import (
+    UNTIL_CAUGHT_UP,
+    LiveTables,
+    Revision,
+    Table,
+    Trigger,
+    with_removals,
+)
 
 
 def follow_rates(
-    changes: DataFrame, countries: DataFrame, rates: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    changes: DataFrame,
+    countries: DataFrame,
+    rates: DataFrame,
+    target: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep ``exchange_rates`` at the rates last sent; ``seq`` names the create that set a row."""
     spark = changes.sparkSession
-    live = LiveTables(spark, target)
-    live.create({"exchange_rates": (FACT_KEY, rates.withColumn("seq", F.lit(None).cast("bigint")))})
 
-    def revise(last_sent: DataFrame) -> dict[str, DataFrame]:
-        held = live.read("exchange_rates")
-        return {"exchange_rates": record_changes.upserted_rates(materialize(last_sent, spark), countries, held)}
+    def revise(last_sent: DataFrame, revision: Revision) -> None:
+        last_sent, held = materialize(last_sent, spark), revision.before("exchange_rates")
+        revision.write(exchange_rates=record_changes.upserted_rates(last_sent, countries, held))
 
-    return live.follow(record_changes.last_sent_rates(ChangeLog.of_records(changes)), revise, trigger, "update")
+    stream = record_changes.last_sent_rates(ChangeLog.of_records(changes))
+    tables = {"exchange_rates": Table(rates.withColumn("seq", F.lit(None).cast("bigint")), FACT_KEY)}
+    return LiveTables(spark, target).follow(stream, tables, revise, trigger, "update")
 
 
 def follow_document_changes(
     changes: DataFrame, initial: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``economic_records`` current, with each create's id in ``created``, and ``rejected``."""
-    spark = changes.sparkSession
-    stream = ChangeLog.of_documents(changes).rows
-    nothing = ChangeLog(empty_table(spark, stream.schema))
     prefix = document_changes.unused_id_prefix(initial)
-    live = LiveTables(spark, target)
-    live.create(
-        {
-            "economic_records": (["_id"], initial),
-            "net_edits": (["target"], fold_edits(nothing.edits())),
-            "created": (["seq"], document_changes.receipts(nothing, prefix)),
-            "rejected": (["seq"], nothing.invalid()),
-        }
-    )
 
-    def revise(batch: DataFrame) -> dict[str, DataFrame]:
-        log = ChangeLog(materialize(batch, spark))
-        edits = materialize(_edits_so_far(live, log))
-        reached = edits.selectExpr("target AS _id")
-        edited = document_changes.edited(among(initial, reached, ["_id"]), edits)
+    def revise(batch: DataFrame, revision: Revision) -> None:
+        log = ChangeLog(batch)
+        arrived, _, _ = revision.write(
+            edits=fold_edits(log.edits()),
+            created=document_changes.receipts(log, prefix),
+            rejected=log.invalid(),
+        )
+        earlier = revision.before("edits", matching=arrived.select("target"))
+        reached = arrived.selectExpr("target AS _id")
+        edited = document_changes.edited(
+            among(initial, reached, ["_id"]), fold_edits(arrived.unionByName(earlier))
+        )
         documents = edited.unionByName(document_changes.created_documents(log, prefix))
-        return {
-            "economic_records": with_removals(documents, reached),
-            "net_edits": edits,
-            "created": document_changes.receipts(log, prefix),
-            "rejected": log.invalid(),
-        }
+        revision.write(economic_records=with_removals(documents, reached))
 
-    return live.follow(stream, revise, trigger)
+    stream = ChangeLog.of_documents(changes)
+    tables = {
+        "economic_records": Table(initial, ["_id"]),
+        "edits": Table(fold_edits(stream.edits()).schema),
+        "created": Table(document_changes.receipts(stream, prefix).schema, ["seq"]),
+        "rejected": Table(stream.invalid().schema, ["seq"]),
+    }
+    return LiveTables(changes.sparkSession, target).follow(stream.rows, tables, revise, trigger)
 
 
-def _named_edits(net_edits: DataFrame, initial: RelationalStore) -> DataFrame:
+def _named_edits(log: ChangeLog, initial: RelationalStore) -> DataFrame:
     names = initial.countries.selectExpr("country_id", "lower(country_name) AS name_key")
-    return record_changes.locate_edits(net_edits, initial).join(names, "country_id")
+    return record_changes.locate_edits(fold_edits(log.edits()), initial).join(names, "country_id")
 
 
-def _judge(creates: DataFrame, edits: DataFrame, initial: RelationalStore) -> tuple[DataFrame, DataFrame]:
-    """The country directory and the judged creates, with ids that later batches will not change.
+def _first_tickets(creates: DataFrame, *keys: str) -> DataFrame:
+    """Tickets rise from batch to batch, so no later create can lower these."""
+    return creates.groupBy(*keys).agg(F.min("ticket").alias("ticket"))
 
-    Tickets rise with arrival, so the lowest ticket of a name, or of a name and year, is final.
-    """
-    first_of_name = creates.groupBy("name_key").agg(F.min("ticket").alias("ticket"))
-    directory = materialize(
+
+def _settle_names(
+    creates: DataFrame, edits: DataFrame, initial: RelationalStore
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The three tables' revisions and the judged creates, given all changes so far to some names."""
+    new_id = highest(initial.countries, "country_id") + F.col("ticket")
+    directory = (
         record_changes.country_directory(creates, initial.countries)
-        .join(first_of_name, "name_key")
-        .withColumn("country_id", F.coalesce("country_id", highest(initial.countries, "country_id") + F.col("ticket")))
+        .join(_first_tickets(creates, "name_key"), "name_key")
+        .withColumn("country_id", F.coalesce("country_id", new_id))
     )
-    return directory, materialize(record_changes.judge_creates(creates, directory, initial, edits))
+    directory, edits = materialize_all(directory, fold_edits(edits, *FACT_KEY))
+    judged = materialize(record_changes.judge_creates(creates.drop("ticket"), directory, initial, edits))
+
+    place = ["name_key", "year"]
+    created = judged.where("outcome = 'created'").join(_first_tickets(creates, *place), place)
+    touched = judged.where("outcome = 'created'").select(*FACT_KEY).union(edits.select(*FACT_KEY))
+    facts = record_changes.apply_to_facts(initial.facts_among(touched), edits, created, initial)
+    revisions = {
+        "countries": record_changes.added_countries(directory),
+        "exchange_rates": with_removals(facts.exchange_rates, touched),
+        "economic_indicators": with_removals(facts.economic_indicators, touched),
+    }
+    return revisions, judged
 
 
 def follow_record_changes(
@@ -102,47 +118,32 @@ def follow_record_changes(
 
     New countries, records and rates rows get ids above the initial ones, and keep them.
     """
-    spark = changes.sparkSession
-    stream = ChangeLog.of_records(changes).rows
-    nothing = ChangeLog(empty_table(spark, stream.schema))
-    live = LiveTables(spark, target)
-    live.create(
-        {
-            "countries": (["country_id"], initial.countries),
-            "exchange_rates": (FACT_KEY, initial.exchange_rates),
-            "economic_indicators": (FACT_KEY, initial.economic_indicators),
-            "creates": (["ticket"], nothing.creates().withColumn("ticket", F.col("seq"))),
-            "net_edits": (["target"], _named_edits(fold_edits(nothing.edits()), initial)),
-            "rejected": (["seq"], nothing.invalid()),
-        }
-    )
 
-    def revise(batch: DataFrame) -> dict[str, DataFrame]:
-        log = ChangeLog(materialize(batch, spark))
-        arrived = materialize_all(
-            {
-                "creates": with_new_ids(log.creates().distinct(), "ticket", highest(live.read("creates"), "ticket"), ["seq"]),
-                "net_edits": _named_edits(_edits_so_far(live, log), initial),
-            }
+    def revise(batch: DataFrame, revision: Revision) -> None:
+        log = ChangeLog(batch)
+        last_ticket = highest(revision.before("creates"), "ticket")
+        creates, edits = revision.write(
+            creates=with_new_ids(log.creates().distinct(), "ticket", last_ticket, ["seq"]),
+            edits=_named_edits(log, initial),
+        )
+        names = materialize(creates.select("name_key").union(edits.select("name_key")).distinct())
+        revisions, judged = _settle_names(
+            creates.unionByName(revision.before("creates", matching=names)),
+            edits.unionByName(revision.before("edits", matching=names)),
+            initial,
         )
-        names = arrived["creates"].select("name_key").union(arrived["net_edits"].select("name_key")).distinct()
-        creates = live.read("creates", matching=names).unionByName(arrived["creates"])
-        edits = replace_rows(live.read("net_edits", matching=names), arrived["net_edits"], ["target"])
-        known = materialize_all({"creates": creates, "edits": edits})
-        creates, edits = known["creates"], known["edits"]
-        directory, judged = _judge(creates, edits, initial)
-
-        first_of_place = creates.groupBy("name_key", "year").agg(F.min("ticket").alias("ticket"))
-        created = judged.where("outcome = 'created'").drop("ticket").join(first_of_place, ["name_key", "year"])
-        places = created.select(*FACT_KEY).union(edits.select(*FACT_KEY))
-        facts = record_changes.apply_to_facts(initial.facts_among(places), edits, created, initial)
+        # A create that was too long to add its country becomes valid if an earlier one adds it.
         too_long = judged.where("outcome = 'invalid'").select("seq", "op", "outcome", "reason")
-        overturned = among(live.read("rejected"), judged, ["seq"]).select("seq")
-        return arrived | {
-            "countries": record_changes.added_countries(directory),
-            "exchange_rates": with_removals(facts.exchange_rates, places),
-            "economic_indicators": with_removals(facts.economic_indicators, places),
-            "rejected": with_removals(log.invalid().union(too_long), overturned),
-        }
-
-    return live.follow(stream, revise, trigger)
+        reconsidered = revision.before("rejected", matching=judged.select("seq")).select("seq")
+        revision.write(**revisions, rejected=with_removals(too_long.union(log.invalid()), reconsidered))
+
+    stream = ChangeLog.of_records(changes)
+    tables = {
+        "countries": Table(initial.countries, ["country_id"]),
+        "exchange_rates": Table(initial.exchange_rates, FACT_KEY),
+        "economic_indicators": Table(initial.economic_indicators, FACT_KEY),
+        "creates": Table(stream.creates().withColumn("ticket", F.col("seq")).schema),
+        "edits": Table(_named_edits(stream, initial).schema),
+        "rejected": Table(stream.invalid().schema, ["seq"]),
+    }
+    return LiveTables(changes.sparkSession, target).follow(stream.rows, tables, revise, trigger)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from yearwise.models.bundles import ModelBundle
 from yearwise.models.payload_scoring import forecast_payloads, unscored
@@ -17,22 +18,22 @@ from yearwise.operators.series import Series
 from yearwise.schema import FACT_KEY
 from yearwise.sources import panel_csv
 from yearwise.sources.scratch import materialize
-from yearwise.sources.tables import empty_table
 from yearwise.stores.documents import flat_records
 from yearwise.stores.panel import COUNTRY, series_rows, with_trend
-from yearwise.streaming.live_tables import UNTIL_CAUGHT_UP, LiveTables, Trigger
+from yearwise.streaming.live_tables import UNTIL_CAUGHT_UP, LiveTables, Revision, Table, Trigger
 
+_FORECAST = "country string, payload_id bigint, scored_date date, prediction double"
+_UNSCORED = "payload_id bigint, bundle_name string, reason string, missing string"
 
-def _winning_arrivals(
-    live: LiveTables,
-    name: str,
+
+def _winners(
     arrivals: DataFrame,
+    held: DataFrame,
     pick: Callable[..., DataFrame],
     key: Sequence[str],
     order: Sequence[str],
 ) -> DataFrame:
-    """The arrivals that ``pick`` prefers to their key's other arrivals and to its current row."""
-    held = live.read(name, matching=arrivals.select(*key).distinct())
+    """The arrivals that ``pick`` prefers to their key's other arrivals and to its held row."""
     rivals = arrivals.withColumn("arrived", F.lit(True)).unionByName(held, allowMissingColumns=True)
     return pick(rivals, key, order).where("arrived").drop("arrived")
 
@@ -48,32 +49,27 @@ def follow_deliveries(
 
     Each country and year keeps its line from the lowest-numbered file, even if that comes late.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default the source would ignore a file that is a week older than the newest one.
-    text = reader.option("maxFileAge", "36500d").text(source, **panel_csv.TEXT_OPTIONS)
-    live = LiveTables(spark, target)
-    nothing = empty_table(spark, panel_csv.PARSED)
-    live.create(
-        {
-            "panel": (FACT_KEY, panel_csv.accepted_lines(nothing)),
-            "rejected": (["file_name", "line_no"], panel_csv.rejected_lines(nothing)),
-        }
-    )
 
-    def revise(lines: DataFrame) -> dict[str, DataFrame]:
-        parsed = materialize(panel_csv.parse_lines(lines), spark)
+    def revise(lines: DataFrame, revision: Revision) -> None:
+        parsed = materialize(panel_csv.parse_lines(lines))
         accepted = panel_csv.accepted_lines(parsed)
-        return {
-            "panel": _winning_arrivals(live, "panel", accepted, first_per_key, FACT_KEY, panel_csv.LINE_ORDER),
-            "rejected": panel_csv.rejected_lines(parsed),
-        }
+        held = revision.before("panel", matching=accepted.select(*FACT_KEY).distinct())
+        revision.write(
+            panel=_winners(accepted, held, first_per_key, FACT_KEY, panel_csv.LINE_ORDER),
+            rejected=panel_csv.rejected_lines(parsed),
+        )
 
-    return live.follow(panel_csv.located_lines(text), revise, trigger)
+    # By default the source would ignore a file that is a week older than the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    lines = panel_csv.located_lines(reader.text(source, **panel_csv.TEXT_OPTIONS))
+    tables = {"panel": Table(panel_csv.ACCEPTED, FACT_KEY), "rejected": Table(panel_csv.REJECTED)}
+    return LiveTables(spark, target).follow(lines, tables, revise, trigger)
 
 
-def follow_latest_documents(documents: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def follow_latest_documents(
+    documents: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep ``latest``: each lower-case country name's document count and newest flat record."""
-    spark = documents.sparkSession
     flat = flat_records(documents).where("country IS NOT NULL")
     newest = F.max_by(F.struct(*flat.columns), F.struct("year", "id"))
     summaries = (
@@ -81,9 +77,10 @@ def follow_latest_documents(documents: DataFrame, target: str, trigger: Trigger
         .agg(F.count("*").alias("record_count"), newest.alias("newest"))
         .select("country_key", "record_count", "newest.*")
     )
-    live = LiveTables(spark, target)
-    live.create({"latest": (["country_key"], empty_table(spark, summaries.schema))})
-    return live.follow(summaries, lambda changed: {"latest": changed}, trigger, "update")
+    tables = {"latest": Table(summaries.schema, ["country_key"])}
+    return LiveTables(documents.sparkSession, target).follow(
+        summaries, tables, lambda changed, revision: revision.write(latest=changed), trigger, "update"
+    )
 
 
 def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -91,41 +88,38 @@ def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_
 
     A batch recomputes the series that it touches and revises the rows whose features change.
     """
-    spark = panel.sparkSession
     arrivals = series_rows(panel, ["gdp"]).withColumnRenamed("gdp", "observed")
-    features = dict.fromkeys(("gdp", "gdp_lag_1", "gdp_ma_5"), F.col("observed"))
-    live = LiveTables(spark, target)
-    live.create({"trend": (["row_id"], empty_table(spark, arrivals.withColumns(features).schema))})
+    features = ("gdp", "gdp_lag_1", "gdp_ma_5")
 
-    def revise(batch: DataFrame) -> dict[str, DataFrame]:
-        batch = materialize(batch, spark)
-        written = live.read("trend", matching=batch.select(*COUNTRY).distinct())
+    def revise(batch: DataFrame, revision: Revision) -> None:
+        written = revision.before("trend", matching=materialize(batch.select(*COUNTRY).distinct()))
         written = written.select(*batch.columns, F.struct(*features).alias("written"))
-        rows = batch.unionByName(written, allowMissingColumns=True).withColumn("gdp", F.col("observed"))
-        trend = with_trend(fill_gaps(Series.of(rows, COUNTRY, ["year", "row_id"]), ["gdp"], backward=False))
+        rows = materialize(batch.unionByName(written, allowMissingColumns=True))
+        series = Series.of(rows.withColumn("gdp", F.col("observed")), COUNTRY, ["year", "row_id"])
+        trend = with_trend(fill_gaps(series, ["gdp"], backward=False))
         changed = trend.where(~F.struct(*features).eqNullSafe(F.col("written")))
-        return {"trend": changed.select(*batch.columns, *features)}
+        revision.write(trend=changed.select(*batch.columns, *features))
 
-    return live.follow(arrivals, revise, trigger)
+    columns = arrivals.withColumns(dict.fromkeys(features, F.col("observed"))).schema
+    tables = {"trend": Table(columns, ["row_id"])}
+    return LiveTables(panel.sparkSession, target).follow(arrivals, tables, revise, trigger)
 
 
 def follow_forecasts(
     payloads: DataFrame, bundle: ModelBundle, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``forecasts``, from each country's last fetched payload that can be scored, and ``unscored``."""
-    spark = payloads.sparkSession
-    no_forecasts = empty_table(spark, "country string, payload_id bigint, scored_date date, prediction double")
-    no_failures = empty_table(spark, "payload_id bigint, bundle_name string, reason string, missing string")
-    live = LiveTables(spark, target)
-    live.create({"forecasts": (["country"], no_forecasts), "unscored": (["payload_id"], no_failures)})
+    forecast = StructType.fromDDL(_FORECAST)
 
-    def revise(batch: DataFrame) -> dict[str, DataFrame]:
+    def revise(batch: DataFrame, revision: Revision) -> None:
         reason = F.coalesce("reason", F.when(F.isnull("country"), "no_country"))
-        results = materialize(forecast_payloads(batch, [bundle]).withColumn("reason", reason), spark)
-        scored = results.where("reason IS NULL").select(*no_forecasts.columns)
-        return {
-            "forecasts": _winning_arrivals(live, "forecasts", scored, last_per_key, ["country"], ["payload_id"]),
-            "unscored": unscored(results),
-        }
-
-    return live.follow(payloads, revise, trigger)
+        results = materialize(forecast_payloads(batch, [bundle]).withColumn("reason", reason))
+        scored = results.where("reason IS NULL").select(*forecast.names)
+        held = revision.before("forecasts", matching=scored.select("country").distinct())
+        revision.write(
+            forecasts=_winners(scored, held, last_per_key, ["country"], ["payload_id"]),
+            unscored=unscored(results),
+        )
+
+    tables = {"forecasts": Table(forecast, ["country"]), "unscored": Table(StructType.fromDDL(_UNSCORED))}
+    return LiveTables(payloads.sparkSession, target).follow(payloads, tables, revise, trigger)
