@@ -10,18 +10,21 @@ from yearwise.operators.series import Series
 from yearwise.sources.scratch import materialize
 
 
-def fill_gaps(
-    series: Series, columns: Sequence[str], forward: bool = True, backward: bool = True
-) -> Series:
-    """Carry observed values forward over nulls, then backward over those that remain."""
-    before = {f"_before_{name}": name for name in columns if forward}
-    after = {f"_after_{name}": name for name in columns if backward}
-    helpers = before | after
-    filled = {
-        name: F.coalesce(name, *[helper for helper, source in helpers.items() if source == name])
-        for name in columns
-    }
-    return series.with_nearest(before, after).with_columns(filled).drop(*helpers)
+def _with_suffixes(columns: Sequence[str], *suffixes: str) -> list[str]:
+    return [f"{name}_{suffix}" for name in columns for suffix in suffixes]
+
+
+def _first_of(name: str, *suffixes: str) -> Column:
+    return F.coalesce(*map(quoted, [name, *_with_suffixes([name], *suffixes)]))
+
+
+def fill_gaps(series: Series, columns: Sequence[str], sides: Sequence[str] = ("before", "after")) -> Series:
+    """Fill nulls with the nearest observed value, trying the ``sides`` in turn.
+
+    So the default carries values forward, and then backward over the nulls that remain.
+    """
+    filled = {name: _first_of(name, *sides) for name in columns}
+    return series.with_nearest(columns, sides).with_columns(filled).drop(*_with_suffixes(columns, *sides))
 
 
 def interpolate(series: Series, columns: Sequence[str], fill_start: bool = True) -> Series:
@@ -30,23 +33,19 @@ def interpolate(series: Series, columns: Sequence[str], fill_start: bool = True)
     Nulls after the last observed value take that value. Those before the first take the first
     if ``fill_start``, and otherwise stay null. The filled columns become doubles.
     """
-    observed_at, before, after, filled = {}, {}, {}, {}
-    for i, name in enumerate(columns):
-        value = quoted(name)
+    ends = ("before", "before_at", "after", "after_at")
+
+    def filled(name: str) -> Column:
         # The gap lies between value a at position p and value b at position q.
-        at, a, p, b, q = (f"_{role}{i}" for role in ("at", "a", "p", "b", "q"))
-        observed_at[at] = F.expr(f"IF({value} IS NULL, NULL, position)")
-        observed_at[name] = F.expr(f"CAST({value} AS DOUBLE)")
-        before |= {a: name, p: at}
-        after |= {b: name, q: at}
+        a, p, b, q = map(quoted, _with_suffixes([name], *ends))
         between = f"{a} + ({b} - {a}) * (position - {p}) / ({q} - {p})"
-        filled[name] = F.expr(f"coalesce({value}, {between}, {a}, {b if fill_start else 'NULL'})")
+        return F.expr(f"coalesce({quoted(name)}, {between}, {a}, {b if fill_start else 'NULL'})")
+
     return (
-        series.with_position("position")
-        .with_columns(observed_at)
-        .with_nearest(before, after)
-        .with_columns(filled)
-        .drop(*(observed_at.keys() - set(columns)), *before, *after)
+        series.with_columns({name: F.expr(f"double({quoted(name)})") for name in columns})
+        .with_nearest(columns, position="position")
+        .with_columns({name: filled(name) for name in columns})
+        .drop(*_with_suffixes(columns, *ends))
     )
 
 
@@ -56,37 +55,30 @@ def fill_across_series(series: Series, columns: Sequence[str]) -> Series:
     A series' leading gaps take the last value of an earlier series. ``position`` numbers the
     whole table from 0. Only one summary row per series is ordered across series.
     """
-    before = {f"_before_{name}": name for name in columns}
-    series = series.with_position("position")
+    series = series.with_nearest(columns, ["before"]).with_position("position")
 
-    def edge(pick: str, name: str) -> Column:
+    def outermost(pick: str, name: str) -> Column:
         return F.expr(f"{pick}({quoted(name)}, position) FILTER (WHERE {quoted(name)} IS NOT NULL)")
 
     summary = series.summarize(
         F.count("*").alias("_rows"),
-        *[edge("min_by", name).alias(f"_first_{name}") for name in columns],
-        *[edge("max_by", name).alias(f"_last_{name}") for name in columns],
+        *[outermost("min_by", name).alias(f"{name}_first") for name in columns],
+        *[outermost("max_by", name).alias(f"{name}_last") for name in columns],
     )
+    opening_values = [
+        F.coalesce(*map(quoted, _with_suffixes([name], "last_before", "first", "first_after")))
+        for name in columns
+    ]
     openings = (
         Series.of(materialize(summary), [], series.keys)
         .with_sum_before("_offset", F.col("_rows"))
-        .with_nearest(
-            before={f"_earlier_{name}": f"_last_{name}" for name in columns},
-            after={f"_later_{name}": f"_first_{name}" for name in columns},
-        )
-        .select(
-            *series.keys,
-            "_offset",
-            *[
-                F.coalesce(f"_earlier_{name}", f"_first_{name}", f"_later_{name}").alias(f"_open_{name}")
-                for name in columns
-            ],
-        )
+        .with_nearest(_with_suffixes(columns, "first", "last"))
+        .select(*series.keys, "_offset", *opening_values)
+        .toDF(*series.keys, "_offset", *_with_suffixes(columns, "opening"))
     )
-    filled = {name: F.coalesce(name, f"_before_{name}", f"_open_{name}") for name in columns}
+    filled = {name: _first_of(name, "before", "opening") for name in columns}
     return (
-        series.with_nearest(before)
-        .attach(openings)
+        series.attach(openings)
         .with_columns(filled | {"position": F.col("position") + F.col("_offset")})
-        .drop("_offset", *before, *[f"_open_{name}" for name in columns])
+        .drop("_offset", *_with_suffixes(columns, "before", "opening"))
     )

@@ -13,7 +13,7 @@ def look_up(
     """Join rows to a table with few rows per key, spreading a dominant key over many tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate; this can.
-    Rows with a null key are left out, also from a left join.
+    The keys must not be null.
     """
     return Series.of(rows, keys, [row_id]).attach(table, how).to_frame()
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.functions.text import quoted
+from yearwise.operators.cleaning import all_present
 from yearwise.operators.joins import look_up
 
 
@@ -17,7 +18,7 @@ def rule_violations(rows: DataFrame, row_id: str, broken: Mapping[str, Column])
 
 def duplicate_keys(rows: DataFrame, row_id: str, key: Sequence[str]) -> DataFrame:
     """Rows that repeat the non-null key of a row with a lower id, named in ``first_row_id``."""
-    keyed = rows.select(row_id, *key)
+    keyed = rows.select(row_id, *key).where(all_present(key))
     repeated = (
         keyed.groupBy(*key)
         .agg(F.min(row_id).alias("first_row_id"), F.count("*").alias("copies"))

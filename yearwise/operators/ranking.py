@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 ID_LANES = 1 << 16
 
@@ -11,18 +12,21 @@ ID_LANES = 1 << 16
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*")
+    others = [field for field in rows.schema if field.name not in keys]
+    if len(order) == 1 and all(isinstance(field.dataType, NumericType) for field in others):
+        # Plain numbers can be aggregated in a hash table, whereas structs make Spark sort first.
+        return rows.groupBy(*keys).agg(*[pick(field.name, *order).alias(field.name) for field in others])
+    row = F.struct(*[field.name for field in others])
+    return rows.groupBy(*keys).agg(pick(row, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row that sorts first by ``order``, in which nulls are lowest."""
+    """Each key's whole row that sorts first by ``order``, which is unique and has nulls lowest."""
     return _one_per_key(rows, keys, order, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row that sorts last by ``order``, in which nulls are lowest."""
+    """Each key's whole row that sorts last by ``order``, which is unique and has nulls lowest."""
     return _one_per_key(rows, keys, order, F.max_by)
 
 

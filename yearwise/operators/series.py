@@ -2,31 +2,41 @@
 
 A window partitioned by series sends each series to one task, which fails when one of them holds
 a large share of the table. ``Series`` runs its windows over segments instead (see ``segments``)
-and hands each segment the little it must know about the others: how many rows precede it, the
-nearest observed values on either side, the last few rows before it. These summaries have one row
-per segment, so ``MAX_CUTS`` bounds them and they are broadcast. A chain of operations shuffles
-the table once, and with no long series it is nothing but plain windows.
+and tells each segment the little it must know about the others:
+
+* counts and running totals get the other segments' totals from a broadcast summary, which has
+  one row per segment and is thus bounded by ``MAX_CUTS``;
+* nearest values and lags see a few rows borrowed from other segments (see ``borrowing``).
+
+Either takes one extra pass over the long series only. A chain of operations shuffles the table
+once, and with no long series it is nothing but plain windows.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearwise.functions.text import quoted
+from yearwise.functions.windows import earlier_rows, nearest_after, nearest_before, whole_partition
+from yearwise.operators.borrowing import BORROWED, POSITION, with_borrowed_rows
 from yearwise.operators.segments import SEGMENT, UNCUT, Cuts, find_cuts
 from yearwise.session import task_count
 from yearwise.sources.scratch import checkpoint
 
+# Segments always borrow this many earlier rows, so the usual lags after a fill cost no new pass.
+USUAL_REACH = 8
+
+_NEAREST = {"before": nearest_before, "after": nearest_after}
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
+class _Loan(NamedTuple):
+    """What the borrowed rows are still good for: searching these columns and looking this far back."""
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gaps: frozenset[str]
+    reach: int
 
 
 @dataclass(frozen=True)
@@ -37,23 +47,26 @@ class Series:
     constructor is for series whose length is bounded by construction.
     """
 
-    rows: DataFrame
+    _frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None = None
+    _loan: _Loan | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Group rows into series, running one small job to find those that must be cut.
 
-        Rows with a null key belong to no series and are left out. Without keys the whole table
-        is one series.
+        The keys must not be null. Without any keys the whole table is one series.
         """
-        for key in keys:
-            rows = rows.where(f"{quoted(key)} IS NOT NULL")
         cuts = find_cuts(rows, keys, order)
         return cls(cuts.assign(rows) if cuts else rows, keys, order, cuts)
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with all of ``partition_keys``."""
+        return self._frame.where(f"NOT {BORROWED}").drop(BORROWED, POSITION) if self._loan else self._frame
+
     @property
     def partition_keys(self) -> list[str]:
         """Columns whose groups are small enough for one task."""
@@ -77,102 +90,74 @@ class Series:
         return self.rows.groupBy(*self.keys).agg(*aggregates)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
-        """Add or replace columns other than the keys and the order."""
-        return replace(self, rows=self.rows.withColumns(dict(columns))) if columns else self
+        """Add or replace columns other than the keys and the order, row by row."""
+        loan = self._loan and self._loan._replace(gaps=self._loan.gaps - columns.keys())
+        return replace(self, _frame=self._frame.withColumns(dict(columns)), _loan=loan) if columns else self
 
     def where(self, condition: Column | str) -> Self:
         """Keep some rows; later operations count only those."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._with_own(self.rows.where(condition))
 
     def drop(self, *columns: str) -> Self:
         """Remove columns."""
-        return replace(self, rows=self.rows.drop(*columns)) if columns else self
+        return replace(self, _frame=self._frame.drop(*columns)) if columns else self
 
     def spread(self) -> Self:
         """Shuffle now, into enough tasks for later work that is heavy per row."""
-        tasks = task_count(self.rows.sparkSession)
-        return replace(self, rows=self.rows.repartition(tasks, *self.partition_keys))
+        tasks = task_count(self._frame.sparkSession)
+        return replace(self, _frame=self._frame.repartition(tasks, *self.partition_keys))
 
     def attach(self, per_series: DataFrame, how: str = "inner") -> Self:
         """Join a table with one row per series to every row, segment by segment."""
         table = self.cuts.replicate(per_series) if self.cuts else per_series
-        return replace(self, rows=self.rows.join(table, self.partition_keys, how))
+        return replace(self, _frame=self._frame.join(table, self.partition_keys, how))
 
     def with_position(self, name: str, length: str | None = None) -> Self:
         """Number each series' rows from 0 and, if asked, add the length of the series."""
-        local = {name: F.row_number().over(self._window).cast("bigint") - 1}
-        elsewhere = {name: F.sum("_rows").over(_earlier(self._segments))}
+        if self._loan and not length:
+            return self.with_columns({name: F.col(POSITION)})
+        own = {name: F.row_number().over(self._window).cast("bigint") - 1}
+        others = {name: F.sum("_total").over(earlier_rows(self._segments))}
         if length:
-            local[length] = F.count("*").over(_whole(self._window))
-            total = F.sum("_rows").over(_whole(self._segments))
-            elsewhere[length] = total - F.col("_rows")
-        return self._add_up(local, [F.count("*").alias("_rows")], elsewhere)
+            own[length] = F.count("*").over(whole_partition(self._window))
+            others[length] = F.sum("_total").over(whole_partition(self._segments)) - F.col("_total")
+        return self._add_up(own, F.count("*"), others)
 
     def with_sum_before(self, name: str, amount: Column) -> Self:
         """Add the total of ``amount`` over the earlier rows of the series, 0 in the first."""
-        local = F.coalesce(F.sum(amount).over(_earlier(self._window)), F.lit(0))
-        elsewhere = F.sum("_amount").over(_earlier(self._segments))
-        return self._add_up({name: local}, [F.sum(amount).alias("_amount")], {name: elsewhere})
+        own = F.coalesce(F.sum(amount).over(earlier_rows(self._window)), F.lit(0))
+        others = F.sum("_total").over(earlier_rows(self._segments))
+        return self._add_up({name: own}, F.sum(amount), {name: others})
 
     def with_nearest(
-        self, before: Mapping[str, str] | None = None, after: Mapping[str, str] | None = None
+        self, columns: Sequence[str], sides: Sequence[str] = tuple(_NEAREST), position: str | None = None
     ) -> Self:
-        """Add the nearest non-null values strictly before or after each row, however far away.
+        """Add ``<column>_before`` and ``<column>_after``: the nearest values in other rows.
 
-        Both mappings lead from the name of a new column to the column that is searched.
+        With ``position``, also number the rows under that name, and add as ``<column>_before_at``
+        and ``<column>_after_at`` the positions that the values come from.
         """
-        before, after = before or {}, after or {}
-        window, earlier = self._window, _earlier(self._window)
-        # ``lead`` looks ahead in linear time, unlike a frame that reaches the end of the series.
-        nearest = {name: F.last(column, True).over(earlier) for name, column in before.items()} | {
-            name: F.expr(f"lead({quoted(column)}) IGNORE NULLS").over(window)
-            for name, column in after.items()
-        }
-        if not self.cuts or not nearest:
-            return self.with_columns(nearest)
-
-        backwards = Window.partitionBy(*self.keys).orderBy(F.desc(SEGMENT))
-        edges, carried = [], {}
-        for columns, pick, segments in ((before, "max_by", self._segments), (after, "min_by", backwards)):
-            for name, column in columns.items():
-                value = quoted(column)
-                edge = f"{pick}({value}, _row) FILTER (WHERE {value} IS NOT NULL)"
-                edges.append(F.expr(edge).alias(name))
-                carried[name] = F.last(name, True).over(_earlier(segments))
-        summary = self._per_segment(self._numbered_cut_rows(), edges)
-        return self._combine(
-            summary,
-            carried,
-            {name: F.coalesce(value, F.col("_carried")[name]) for name, value in nearest.items()},
-        )
+        series = self._borrowing(columns, 0)
+        series = series.with_position(position) if position else series
+        window, nearest = self._window, {}
+        for name in columns:
+            for side in sides:
+                nearest[f"{name}_{side}"] = _NEAREST[side](quoted(name), window)
+                if position:
+                    observed_at = f"IF({quoted(name)} IS NULL, NULL, {quoted(position)})"
+                    nearest[f"{name}_{side}_at"] = _NEAREST[side](observed_at, window)
+        return series.with_columns(nearest)
 
     def with_lags(self, column: str, lags: Mapping[str, int]) -> Self:
         """Add the values of ``column`` some rows earlier; ``lags`` maps new names to distances."""
         if any(distance < 0 for distance in lags.values()):
             raise ValueError("A lag cannot be negative")
         window = self._window
-        lagged = {name: F.lag(column, distance).over(window) for name, distance in lags.items()}
-        reach = max(lags.values(), default=0)
-        if not self.cuts or not reach:
-            return self.with_columns(lagged)
-
-        last_rows = (
-            self._numbered_cut_rows()
-            .withColumn("_later", F.lead("_row", reach).over(window))
-            .where("_later IS NULL")
-        )
-        tail = F.sort_array(F.collect_list(F.struct("_row", F.col(column).alias("value"))))["value"]
-        # Every summarized segment has a row, so ``reach`` of them always reach far enough back.
-        tails = F.collect_list("_tail").over(self._segments.rowsBetween(-reach, -1))
-        row, history = F.row_number().over(window), F.col("_carried.newest_first")
-        return self._combine(
-            self._per_segment(last_rows, [tail.alias("_tail")]),
-            {"newest_first": F.slice(F.reverse(F.flatten(tails)), 1, reach)},
-            {
-                name: F.when(row > distance, lagged[name]).otherwise(F.get(history, distance - row))
-                for name, distance in lags.items()
-            },
+        series = self._borrowing([], max(lags.values(), default=0)).with_columns(
+            {name: F.lag(quoted(column), distance).over(window) for name, distance in lags.items()}
         )
+        # The borrowed rows' own lags are incomplete, so nothing may look back at them again.
+        return replace(series, _loan=series._loan and series._loan._replace(reach=0))
 
     @property
     def _window(self) -> WindowSpec:
@@ -182,29 +167,23 @@ class Series:
     def _segments(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SEGMENT)
 
-    def _numbered_cut_rows(self) -> DataFrame:
-        return self.rows.where(self.is_cut).withColumn("_row", F.row_number().over(self._window))
+    def _with_own(self, rows: DataFrame) -> Self:
+        return replace(self, _frame=rows, _loan=None)
 
-    def _per_segment(self, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        return rows.groupBy(*self.partition_keys).agg(*aggregates)
+    def _borrowing(self, gaps: Sequence[str], reach: int) -> Self:
+        """The series with the borrowed rows that it takes to search ``gaps`` and look ``reach`` back."""
+        if not self.cuts or (self._loan and self._loan.gaps >= set(gaps) and self._loan.reach >= reach):
+            return self
+        loan = _Loan(frozenset(gaps), max(reach, USUAL_REACH))
+        return replace(self, _frame=with_borrowed_rows(self.rows, self.cuts, gaps, loan.reach), _loan=loan)
 
-    def _add_up(
-        self, local: Mapping[str, Column], totals: Sequence[Column], elsewhere: Mapping[str, Column]
-    ) -> Self:
-        """Add columns that sum a part from the row's own segment and a part from the others."""
+    def _add_up(self, own: Mapping[str, Column], total: Column, others: Mapping[str, Column]) -> Self:
+        """Add columns that sum a part from the row's own segment and one from the others' ``_total``."""
         if not self.cuts:
-            return self.with_columns(local)
-        return self._combine(
-            self._per_segment(self.rows.where(self.is_cut), totals),
-            elsewhere,
-            {name: own + F.coalesce(F.col("_carried")[name], F.lit(0)) for name, own in local.items()},
-        )
-
-    def _combine(
-        self, summary: DataFrame, carried: Mapping[str, Column], columns: Mapping[str, Column]
-    ) -> Self:
-        """Add ``columns``, which see as ``_carried`` what ``carried`` makes of the summary."""
-        packed = F.struct(*[value.alias(name) for name, value in carried.items()])
-        handover = checkpoint(summary.select(*self.partition_keys, packed.alias("_carried")))
-        rows = self.rows.join(F.broadcast(handover), self.partition_keys, "left")
-        return replace(self, rows=rows.withColumns(dict(columns)).drop("_carried"))
+            return self.with_columns(own)
+        totals = self.rows.where(self.is_cut).groupBy(*self.partition_keys).agg(total.alias("_total"))
+        parts = F.struct(*[part.alias(name) for name, part in others.items()])
+        summary = checkpoint(totals.select(*self.partition_keys, parts.alias("_others")))
+        sums = {name: part + F.coalesce(F.col("_others")[name], F.lit(0)) for name, part in own.items()}
+        rows = self.rows.join(F.broadcast(summary), self.partition_keys, "left")
+        return self._with_own(rows.withColumns(sums).drop("_others"))

@@ -1,5 +1,7 @@
 """Gap filling and features over ordered series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ _PANEL_ROW = ("row_id", "country_name", "year")
 _DOCUMENT = ("id", "country_name", "year")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> Series:
-    return document_series(read_table(spark, data_dir, "economic_records"))
+def _documents(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> Series:
+    return document_series(read_table(spark, data_dir, "economic_records"), measures)
 
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +58,14 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four measures of every document with gaps interpolated; a series' leading nulls stay."""
     measures = ["gdp", "population", "final_consumption_expenditure", "per_capita_gni"]
-    filled = gaps.interpolate(_documents(spark, data_dir), measures, fill_start=False)
+    filled = gaps.interpolate(_documents(spark, data_dir, measures), measures, fill_start=False)
     return filled.select(*_DOCUMENT, *measures)
 
 
 def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's GDP and exports carried forward, carried backward, and both in turn."""
     measures = ("gdp", "exports")
-    nearest = _documents(spark, data_dir).with_nearest(
-        before={f"{name}_before": name for name in measures},
-        after={f"{name}_after": name for name in measures},
-    )
+    nearest = _documents(spark, data_dir, measures).with_nearest(measures)
     sources = {"forward": ["before"], "backward": ["after"], "filled": ["before", "after"]}
     carried = [
         F.coalesce(name, *[f"{name}_{side}" for side in sides]).alias(f"{name}_{method}")
@@ -78,13 +77,13 @@ def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position in its series and the GDP one, three and seven rows earlier."""
-    lagged = add_history(_documents(spark, data_dir).with_position("position"), "gdp", lags=[1, 3, 7])
+    lagged = add_history(_documents(spark, data_dir, ["gdp"]), "gdp", lags=[1, 3, 7]).with_position("position")
     return lagged.select(*_DOCUMENT, "position", "gdp", "gdp_lag_1", "gdp_lag_3", "gdp_lag_7")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's mean GDP over three, five and seven rows, and over the five before it."""
-    means = add_history(_documents(spark, data_dir), "gdp", windows=[3, 5, 7], prior_windows=[5])
+    means = add_history(_documents(spark, data_dir, ["gdp"]), "gdp", windows=[3, 5, 7], prior_windows=[5])
     return means.select(*_DOCUMENT, "gdp", "gdp_ma_3", "gdp_ma_5", "gdp_ma_7", "gdp_prior_ma_5")
 
 

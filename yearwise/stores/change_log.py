@@ -129,16 +129,17 @@ class ChangeLog:
         ``held`` has each stored ``target`` with its patchable measures, and in ``holds_rates``
         whether rates can be set on it.
         """
-        earlier = {f"earlier_{name}": f"sent_{name}" for name in PATCHABLE}
+        sent = [f"sent_{name}" for name in PATCHABLE]
+        edits = self.edits().select("seq", "op", "target", "deleted_at", *sent).distinct()
         outcome = (
-            F.when(F.isnull("holds_rates") | F.isnotnull("earlier_delete"), "not_found")
+            F.when(F.isnull("holds_rates") | F.isnotnull("deleted_at_before"), "not_found")
             .when(F.col("op") == "delete", "deleted")
-            .when(changes_a_value("coalesce(earlier_{name}, {name})"), "updated")
+            .when(changes_a_value("coalesce(sent_{name}_before, {name})"), "updated")
             .otherwise("unchanged")
         )
         return (
-            Series.of(self.edits().dropDuplicates(["seq", "op", "target"]), ["target"], ["seq"])
+            Series.of(edits, ["target"], ["seq"])
             .attach(held, "left")
-            .with_nearest(before=earlier | {"earlier_delete": "deleted_at"})
+            .with_nearest(["deleted_at", *sent], ["before"])
             .select("seq", "op", outcome.alias("outcome"))
         )

@@ -16,6 +16,8 @@ from yearwise.stores.relational import RelationalStore
 
 COUNTRY = ("country_name",)
 
+_FLAT = tuple(FLAT_MEASURES)
+
 
 def tidy(panel: DataFrame) -> DataFrame:
     """All rows of a release, with trimmed country names and null for every missing number."""
@@ -48,22 +50,24 @@ def with_trend(series: Series) -> Series:
     return add_history(series, "gdp", lags=[1], windows=[5])
 
 
-def _dated(rows: DataFrame, *columns: str) -> DataFrame:
+def _dated(rows: DataFrame, columns: Sequence[str], measures: Sequence[str] = _FLAT) -> DataFrame:
     flat = rows.withColumnRenamed(STORED_IMF_RATE, SENT_IMF_RATE)
-    return flat.select(*columns, year_start(F.col("year")).alias("date"), *FLAT_MEASURES)
+    return flat.select(*columns, year_start(F.col("year")).alias("date"), *measures)
 
 
 def flat_panel_series(panel: DataFrame) -> Series:
     """A release's series in the columns that saved models use: the flat measures and ``date``."""
-    return Series.of(_dated(series_rows(panel), "row_id", *COUNTRY, "year"), COUNTRY, ["year", "row_id"])
+    order = ["year", "row_id"]
+    return Series.of(_dated(series_rows(panel), [*COUNTRY, *order]), COUNTRY, order)
 
 
 def record_series(store: RelationalStore) -> Series:
-    """The same for each country id of the relational store."""
-    return Series(_dated(store.records_with_rates(), *FACT_KEY), ["country_id"], ["year"])
+    """The same for each country id of the relational store, which holds each year only once."""
+    return Series(_dated(store.records_with_rates(), FACT_KEY), ["country_id"], ["year"])
 
 
-def document_series(documents: DataFrame) -> Series:
+def document_series(documents: DataFrame, measures: Sequence[str] = _FLAT) -> Series:
     """The same for each exact country name of the document store; repeated years stay, by id."""
     flat = flat_records(documents).where("year IS NOT NULL").withColumnRenamed("country", "country_name")
-    return Series.of(_dated(flat, "id", *COUNTRY, "year"), COUNTRY, ["year", "id"])
+    order = ["year", "id"]
+    return Series.of(_dated(flat, [*COUNTRY, *order], measures), COUNTRY, order)

@@ -96,7 +96,7 @@ def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_
         written = written.select(*batch.columns, F.struct(*features).alias("written"))
         rows = materialize(batch.unionByName(written, allowMissingColumns=True))
         series = Series.of(rows.withColumn("gdp", F.col("observed")), COUNTRY, ["year", "row_id"])
-        trend = with_trend(fill_gaps(series, ["gdp"], backward=False))
+        trend = with_trend(fill_gaps(series, ["gdp"], ["before"]))
         changed = trend.where(~F.struct(*features).eqNullSafe(F.col("written")))
         revision.write(trend=changed.select(*batch.columns, *features))
 
