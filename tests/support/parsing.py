@@ -47,8 +47,8 @@ def json_value(text):
         return None
 
 
-def delivery_lines(panel_files):
-    """The accepted lines in delivery order."""
+def data_lines(panel_files):
+    """The non-empty data lines in delivery order."""
     for file in sorted(panel_files, key=lambda file: file["file_id"]):
         header, *lines = file["csv_text"].removeprefix(chr(0xFEFF)).split("\n")
         headers = [name.strip() for name in next(csv.reader([header]))]
@@ -61,7 +61,7 @@ def delivery_lines(panel_files):
             row |= {name: number(text[name]) for name in MEASURES}
             if row["population"] is not None:
                 row["population"] = int(row["population"])
-            if None not in (row["country_id"], row["country_name"], row["year"]):
+            if line not in ("", "\r"):
                 yield row
 
 
@@ -114,3 +114,14 @@ def request_verdict(request):
     if op == "create":
         accepted |= {"currency": "US Dollar"} | {k: v for k, v in sent.items() if k not in SENT_MEASURES}
     return accepted
+
+
+def requested_change(request):
+    """The change that an accepted request asks for."""
+    body = {} if request["op"] == "delete" else json_value(request["body"])
+    return (
+        request_verdict(request)
+        | {"seq": request["request_id"], "op": request["op"]}
+        | {"record_id": integer(request["target_id"], 64), "document_id": request["target_id"]}
+        | {name: number(body.get(name)) for name in SENT_MEASURES}
+    )

@@ -5,8 +5,8 @@ from tests.support.tables import stored_rows
 from yearwise.schema import IDENTITY, INDICATORS, MEASURES, PARENT, PATCHABLE, RATES
 
 
-def ordered_changes(data_dir, table, op=None):
-    by_seq = {row["seq"]: row for row in stored_rows(data_dir, table) if op in (None, row["op"])}
+def ordered_changes(log, op=None):
+    by_seq = {row["seq"]: row for row in log if op in (None, row["op"])}
     for _, change in sorted(by_seq.items()):
         change["imf_based_exchange_rate"] = change["imf_exchange_rate"]
         if change["population"] is not None:
@@ -27,7 +27,7 @@ def _patch(row, values):
 
 
 class RecordReplay:
-    def __init__(self, data_dir, op=None):
+    def __init__(self, data_dir, op=None, log=None):
         self.countries = {row["country_id"]: row for row in stored_rows(data_dir, "countries")}
         self.stored_countries = set(self.countries)
         self.rates, self.records = (
@@ -38,7 +38,7 @@ class RecordReplay:
         self.resolved = []
         self.outcomes = [
             {"seq": change["seq"], "op": change["op"], "outcome": getattr(self, change["op"])(change)}
-            for change in ordered_changes(data_dir, "record_changes", op)
+            for change in ordered_changes(log or stored_rows(data_dir, "record_changes"), op)
         ]
 
     def create(self, change):
@@ -92,7 +92,7 @@ class RecordReplay:
 
 
 class DocumentReplay:
-    def __init__(self, data_dir, op=None):
+    def __init__(self, data_dir, op=None, log=None):
         self.stored = {
             row["_id"]: {"origin": row["_id"]}
             | {name: row[name] for name in IDENTITY}
@@ -102,7 +102,7 @@ class DocumentReplay:
         self.created = []
         self.outcomes = [
             {"seq": change["seq"], "op": change["op"], "outcome": self.apply(change)}
-            for change in ordered_changes(data_dir, "document_changes", op)
+            for change in ordered_changes(log or stored_rows(data_dir, "document_changes"), op)
         ]
 
     def apply(self, change):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import scoring
 from tests.support.tables import assert_same_rows, sql_rows
-from yearwise.models.experiment import FEATURES, FOREST, LINEAR, TREE
+from yearwise.models.experiment import FEATURES, FOREST, LINEAR, NO_CHANGE, TREE
 from yearwise.plans.training import GDP_CONFIG
 from yearwise.queries import common_sql, forecasts, models, profiles, reads_sql, series_sql
 from yearwise.schema import FLAT_MEASURES, MEASURES
@@ -168,6 +168,22 @@ def test_compare_models_per_country(spark, data_dir):
             assert (own.rmse[own.model != LINEAR] >= unreachable * (1 - 1e-9)).all()
 
 
+def test_one_step_accuracy(spark, data_dir):
+    panel = sql_frame(data_dir, f"WITH {common_sql.PANEL} SELECT * FROM panel ORDER BY year, row_id")
+    country = panel.country_name
+    inputs = panel[["gdp", "population", "final_consumption_expenditure"]]
+    known = inputs.groupby(country).ffill().groupby(country).shift().add_prefix("last_")
+    known["mean_gdp"] = known.last_gdp.groupby(country).transform(lambda gdp: gdp.rolling(5).mean())
+    rows = known.assign(gdp=panel.gdp).dropna()
+    early = rows.groupby(country).cumcount() < rows.gdp.groupby(country).transform("size") * 4 // 5
+    train, test = rows[early], rows[~early]
+
+    scores = models.one_step_accuracy(spark, data_dir).toPandas().set_index("model")
+    assert (set(scores.train_rows), set(scores.test_rows)) == ({len(train)}, {len(test)})
+    assert scores.rmse[NO_CHANGE] == pytest.approx(rmse(test.gdp, test.last_gdp))
+    assert scores.rmse[LINEAR] == pytest.approx(rmse(test.gdp, least_squares(train, known, "gdp")(test)))
+
+
 def test_approx_describe_by_year(spark, data_dir):
     panel = sql_frame(data_dir, f"WITH {common_sql.PANEL} SELECT * FROM tidy")
     groups = panel.melt("year", list(MEASURES)).dropna().groupby(["year", "variable"])

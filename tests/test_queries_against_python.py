@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+from collections import Counter
 
 import pandas as pd
 
@@ -10,7 +11,7 @@ from tests.support import parsing, scoring
 from tests.support.replay import DocumentReplay, RecordReplay
 from tests.support.tables import assert_same_rows, rows_of, sql_rows, stored_rows
 from yearwise.queries import changes, forecasts, loading, reads_sql, reports, streams
-from yearwise.schema import FLAT_MEASURES
+from yearwise.schema import FLAT_MEASURES, REQUIRED
 
 
 def without(rows, *columns):
@@ -26,7 +27,8 @@ def assert_unique(rows, column):
 
 
 def delivery_lines(data_dir):
-    return list(parsing.delivery_lines(stored_rows(data_dir, "panel_files")))
+    lines = parsing.data_lines(stored_rows(data_dir, "panel_files"))
+    return [line for line in lines if all(line[name] is not None for name in REQUIRED)]
 
 
 def first_lines(data_dir, *key):
@@ -47,6 +49,16 @@ def test_ingest_panel_csv(spark, data_dir):
     assert_same_rows(loading.ingest_panel_csv(spark, data_dir), delivery_lines(data_dir), rel=0)
 
 
+def test_delivery_quality(spark, data_dir):
+    files = {}
+    for line in parsing.data_lines(stored_rows(data_dir, "panel_files")):
+        lacking = [f"missing_{name}" for name in REQUIRED if line[name] is None]
+        tallies = ["lines_read", "lines_rejected" if lacking else "lines_accepted", *lacking[:1]]
+        files.setdefault(line["file_id"], Counter(file_id=line["file_id"])).update(tallies)
+    result = loading.delivery_quality(spark, data_dir)
+    assert_same_rows(result, only(files.values(), result.columns))
+
+
 def test_load_relational_store(spark, data_dir):
     countries = first_lines(data_dir, "country_id")
     expected = []
@@ -117,6 +129,18 @@ def test_validate_write_requests(spark, data_dir):
     assert_same_rows(changes.validate_write_requests(spark, data_dir), expected)
 
 
+def test_write_request_outcomes(spark, data_dir):
+    requests = stored_rows(data_dir, "write_requests")
+    outcomes = {row["request_id"]: parsing.request_verdict(row)["verdict"] for row in requests}
+    accepted = [row for row in requests if outcomes[row["request_id"]] == "ok"]
+    for store, replay in (("relational", RecordReplay), ("document", DocumentReplay)):
+        log = [parsing.requested_change(row) for row in accepted if row["store"] == store]
+        outcomes |= {row["seq"]: row["outcome"] for row in replay(data_dir, log=log).outcomes}
+    result = changes.write_request_outcomes(spark, data_dir)
+    expected = [row | {"outcome": outcomes[row["request_id"]]} for row in requests]
+    assert_same_rows(result, only(expected, result.columns))
+
+
 def test_apply_record_changes(spark, data_dir):
     assert_same_rows(changes.apply_record_changes(spark, data_dir), RecordReplay(data_dir).final_records())
 

@@ -39,6 +39,9 @@ def nonzero_or(number: Column | str, fallback: Column | str) -> Column:
 
 def with_thousands(number: Column, decimals: int = 0) -> Column:
     """Print form such as ``-1,234.50``: halves round to even and the locale plays no role."""
-    # Beyond 2**53 the formatter would pad a double's shortest digits with zeros.
-    whole = F.when(~number.between(-(2**53), 2**53), truncated(number))
+    # Beyond 2**53 the formatter pads a double's shortest digits with zeros, so such a number is
+    # rebuilt as an exact decimal from two halves.
+    low = number % 2**62
+    high = truncated((number - low) / 2**62).cast("decimal(19)")
+    whole = F.when(~number.between(-(2**53), 2**53), high * 2**62 + truncated(low))
     return F.coalesce(F.format_number(whole, decimals), F.format_number(number, decimals))

@@ -35,10 +35,11 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Means and population deviations; a constant feature gets scale 1 and so becomes 0."""
-        return cls._of(_feature_spreads(rows, features))
+        return cls.from_spreads(_feature_spreads(rows, features))
 
     @classmethod
-    def _of(cls, spreads: Sequence[tuple[float, float]]) -> Self:
+    def from_spreads(cls, spreads: Sequence[tuple[float, float]]) -> Self:
+        """The scaler for features with these means and deviations."""
         return cls([mean for mean, _ in spreads], [deviation or 1.0 for _, deviation in spreads])
 
     def terms(self, columns: Sequence[str]) -> list[str]:
@@ -99,7 +100,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearMo
     Constant features get weight 0 and are kept from the solver, which they would make singular.
     """
     *spreads, (mean_label, _) = _feature_spreads(rows, [*features, label])
-    scaler = Scaler._of(spreads)
+    scaler = Scaler.from_spreads(spreads)
     varying = [f"z_{name}" for name, (_, deviation) in zip(features, spreads) if deviation]
     if not varying:
         return LinearModel([0.0] * len(features), mean_label, scaler)

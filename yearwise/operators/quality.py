@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearwise.functions.text import quoted
@@ -50,3 +50,25 @@ def missing_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     all_observed = F.aggregate("_observed", F.lit(0).cast("bigint"), lambda a, b: a + b)
     total = entry(F.lit("total"), all_observed, size * len(columns))
     return counts.select(*keys, F.inline(F.concat(per_column, F.array(total))))
+
+
+def period_coverage(rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """How well each series covers the whole-numbered periods between its first and its last.
+
+    Lags and moving averages count rows, so they count periods only in a ``regular`` series.
+    """
+    per_period = rows.groupBy(*keys, F.col(period).cast("bigint").alias("_period")).count()
+    skipped = F.col("_period") - F.lag("_period").over(Window.partitionBy(*keys).orderBy("_period")) - 1
+    return (
+        per_period.withColumn("_skipped", F.coalesce(skipped, F.lit(0)))
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.min("_period").alias(f"first_{period}"),
+            F.max("_period").alias(f"last_{period}"),
+            F.sum("_skipped").alias("skipped"),
+            F.max("_skipped").alias("longest_skip"),
+            F.count_if(F.col("count") > 1).alias("repeated"),
+        )
+        .withColumn("regular", F.expr("skipped = 0 AND repeated = 0"))
+    )

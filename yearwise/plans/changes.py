@@ -59,6 +59,20 @@ def validate_requests(requests: DataFrame, target: str) -> Snapshot:
     return publish(requests.sparkSession, target, tables)
 
 
+def rehearse_requests(requests: DataFrame, store: RelationalStore, documents: DataFrame) -> DataFrame:
+    """What would become of each raw write request if all were run in id order; nothing is changed.
+
+    The ``outcome`` is the verdict of a request that validation refuses, and otherwise the store's.
+    """
+    judged = materialize(write_requests.judge_requests(requests))
+    record_log = ChangeLog.of_records(write_requests.accepted_changes(judged, "relational"))
+    document_log = ChangeLog.of_documents(write_requests.accepted_changes(judged, "document"))
+    outcomes = record_changes.outcomes(store, record_log).union(document_changes.outcomes(documents, document_log))
+    return judged.join(outcomes.selectExpr("seq AS request_id", "outcome"), "request_id", "left").selectExpr(
+        "request_id", "store", "op", "coalesce(outcome, verdict) AS outcome"
+    )
+
+
 def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore | None = None) -> Snapshot:
     """Apply a change log to the relational store at ``target``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearwise.operators.cleaning import all_present
 from yearwise.plans.changes import carried_ledger
 from yearwise.schema import ECONOMIC_RECORDS, REQUIRED
-from yearwise.sources.panel_csv import LINE_ORDER, accepted_lines, read_deliveries, rejected_lines
+from yearwise.sources.panel_csv import LINE_ORDER, accepted_lines, line_counts, read_deliveries, rejected_lines
 from yearwise.sources.payloads import read_payloads, typed_records
 from yearwise.sources.scratch import materialize, materialize_all
 from yearwise.sources.snapshots import Output, Snapshot, latest, publish
@@ -23,14 +23,6 @@ def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def _line_counts(parsed: DataFrame) -> DataFrame:
-    return parsed.agg(
-        F.count("*").alias("lines_read"),
-        F.count_if(F.isnull("reason")).alias("lines_accepted"),
-        F.count("reason").alias("lines_rejected"),
-    )
-
-
 def _merge_counts(additions: RelationalStore, offered: DataFrame) -> DataFrame:
     added = [
         F.struct(F.lit(name).alias("table_name"), _row_count(getattr(additions, name)).alias("rows_added"))
@@ -51,7 +43,7 @@ def ingest_deliveries(spark: SparkSession, source: str, target: str) -> Snapshot
     """Read a folder of CSV deliveries into ``panel``, ``rejected`` and ``line_counts``."""
     parsed = materialize(read_deliveries(spark, source))
     tables = {"panel": accepted_lines(parsed), "rejected": rejected_lines(parsed)}
-    return publish(spark, target, tables | {"line_counts": _line_counts(parsed)})
+    return publish(spark, target, tables | {"line_counts": line_counts(parsed)})
 
 
 def load_relational(spark: SparkSession, source: str, target: str) -> Snapshot:
@@ -65,7 +57,7 @@ def load_relational(spark: SparkSession, source: str, target: str) -> Snapshot:
     previous = latest(spark, target)
     store = RelationalStore.published(previous) if previous else RelationalStore.empty(spark)
     tables = _merged(store, accepted_lines(parsed), list(LINE_ORDER))
-    tables |= {"rejected": rejected_lines(parsed), "line_counts": _line_counts(parsed)}
+    tables |= {"rejected": rejected_lines(parsed), "line_counts": line_counts(parsed)}
     loaded = publish(spark, target, tables | carried_ledger(previous))
     reports = relational_reports.standard_reports(RelationalStore.published(loaded))
     publish(spark, f"{target}/{REPORTS}", reports)
@@ -95,7 +87,7 @@ def load_documents(spark: SparkSession, source: str, target: str) -> Snapshot:
     parsed = materialize(read_deliveries(spark, source))
     document_id = F.concat(sortable_hex(F.col("file_id")), F.format_string("%08x", "line_no"))
     documents = by_year_and(nest(accepted_lines(parsed), document_id), "country_name", "_id")
-    tables = {"rejected": rejected_lines(parsed), "line_counts": _line_counts(parsed)}
+    tables = {"rejected": rejected_lines(parsed), "line_counts": line_counts(parsed)}
     loaded = publish(spark, target, {"economic_records": documents, **tables})
 
     written = loaded["economic_records"]

@@ -37,6 +37,13 @@ def validate_write_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.validate_requests(requests, scratch_folder(spark, "requests"))["verdicts"]
 
 
+def write_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the raw write requests, through validation and on against both stores."""
+    requests = read_table(spark, data_dir, "write_requests")
+    documents = read_table(spark, data_dir, "economic_records")
+    return changes.rehearse_requests(requests, RelationalStore.read(spark, data_dir), documents)
+
+
 def apply_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational store's records after its whole change log."""
     store = RelationalStore.published(_changed_records(spark, data_dir))

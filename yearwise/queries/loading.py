@@ -14,6 +14,7 @@ from yearwise.queries.common import (
     written,
 )
 from yearwise.schema import IDENTITY
+from yearwise.sources.panel_csv import line_counts, read_deliveries
 from yearwise.sources.scratch import scratch_folder
 from yearwise.sources.tables import read_table
 from yearwise.stores import constraints
@@ -27,6 +28,11 @@ def ingest_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.ingest_deliveries(spark, source, scratch_folder(spark, "panel"))["panel"]
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each CSV delivery are usable, and what the others lack."""
+    return line_counts(read_deliveries(spark, landed_deliveries(spark, data_dir)), "file_id")
+
+
 def load_relational_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of a new relational store loaded from the CSV deliveries."""
     source = landed_deliveries(spark, data_dir)

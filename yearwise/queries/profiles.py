@@ -37,6 +37,11 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_counts(tidy(_panel(spark, data_dir)), COUNTRY, list(CSV_HEADERS))
 
 
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's skipped and repeated years, which make a lag of one row differ from one year."""
+    return quality.period_coverage(series_rows(_panel(spark, data_dir), []), COUNTRY, "year")
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every measure."""
     return summaries.describe(tidy(_panel(spark, data_dir)), MEASURES)

@@ -45,6 +45,17 @@ SELECT country_name, coalesce(name, 'total') AS column_name,
        count(*) FILTER (WHERE missing) AS missing_count, count(*) AS cell_count
 FROM ({_CELLS}) GROUP BY country_name, ROLLUP (name)"""
 
+SERIES_COVERAGE = f"""
+WITH {PANEL}
+SELECT country_name, count(*) AS row_count,
+       min(year)::BIGINT AS first_year, max(year)::BIGINT AS last_year,
+       last_year - first_year + 1 - count(DISTINCT year) AS skipped,
+       greatest(max(step) - 1, 0)::BIGINT AS longest_skip,
+       count(DISTINCT year) FILTER (WHERE step = 0) AS repeated,
+       coalesce(bool_and(step = 1), TRUE) AS regular
+FROM (SELECT *, year - lag(year) OVER (PARTITION BY country_name ORDER BY year) AS step FROM panel)
+GROUP BY country_name"""
+
 DESCRIBE_MEASURES = f"""
 WITH {PANEL} SELECT measure, {_STATISTICS} FROM ({_long("tidy", MEASURES)}) GROUP BY measure"""
 

@@ -115,3 +115,20 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that were set aside, with their text and the reason."""
     return parsed.where("reason IS NOT NULL").select(*REJECTED.names)
+
+
+def line_counts(parsed: DataFrame, *by: str) -> DataFrame:
+    """How many data lines were read, accepted and rejected, the last also by reason."""
+    reasons = [f"missing_{name}" for name in REQUIRED]
+    return parsed.groupBy(*by).agg(
+        F.count("*").alias("lines_read"),
+        F.count_if(F.isnull("reason")).alias("lines_accepted"),
+        F.count("reason").alias("lines_rejected"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons],
+    )
+
+
+def read_release(spark: SparkSession, path: str) -> DataFrame:
+    """The accepted lines of a CSV file or folder as a wide panel, with a ``row_id`` in line order."""
+    row_id = F.col("file_id").cast("decimal(19)") * 2**31 + F.col("line_no")
+    return materialize(accepted_lines(read_deliveries(spark, path)).select(row_id.alias("row_id"), *CSV_HEADERS))

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from yearwise.functions.text import quoted
 from yearwise.session import empty_table, side_by_side
 from yearwise.sources import files
 
@@ -49,10 +50,12 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        file_format = self.tables[name]["format"]
+        file_format, schema = self.tables[name]["format"], self.schema(name)
         if file_format is None:
-            return empty_table(self.spark, self.schema(name))
-        return self.spark.read.load(self.path(name), file_format, self.schema(name))
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.load(self.path(name), file_format, schema)
+        # A scan moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
     def path(self, name: str) -> str:
         """Where a table or attachment lies."""

@@ -33,14 +33,13 @@ def any_sent(measures: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"sent_{name} IS NOT NULL" for name in measures))
 
 
-def changes_a_value(held: str = "{name}") -> Column:
-    """Whether an edit sends a value other than the one that the template ``held`` selects."""
-    differs = f"(sent_{{name}} IS NOT NULL AND sent_{{name}} IS DISTINCT FROM {held})"
-    indicators, rates = (
-        " OR ".join(differs.format(name=name) for name in PATCHABLE if (name in RATES) == wanted)
-        for wanted in (False, True)
-    )
-    return F.expr(f"{indicators} OR (holds_rates AND ({rates}))")
+def changes_a_value() -> Column:
+    """Whether an edit, joined to the values that its target holds, sends a different one."""
+
+    def any_differs(measures: Iterable[str]) -> Column:
+        return F.expr(" OR ".join(f"coalesce(sent_{m}, {m}) IS DISTINCT FROM {m}" for m in measures))
+
+    return any_differs(PATCHABLE[len(RATES) :]) | (F.col("holds_rates") & any_differs(RATES))
 
 
 def fold_edits(edits: DataFrame, *about_target: str) -> DataFrame:
@@ -134,12 +133,13 @@ class ChangeLog:
         outcome = (
             F.when(F.isnull("holds_rates") | F.isnotnull("deleted_at_before"), "not_found")
             .when(F.col("op") == "delete", "deleted")
-            .when(changes_a_value("coalesce(sent_{name}_before, {name})"), "updated")
+            .when(changes_a_value(), "updated")
             .otherwise("unchanged")
         )
         return (
             Series.of(edits, ["target"], ["seq"])
             .attach(held, "left")
             .with_nearest(["deleted_at", *sent], ["before"])
+            .with_columns({name: F.coalesce(f"sent_{name}_before", name) for name in PATCHABLE})
             .select("seq", "op", outcome.alias("outcome"))
         )

@@ -6,13 +6,14 @@ The records are then joined to the stretches in bounded tiles, because one count
 the records, the requests or both.
 """
 
+import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearwise.functions.dates import parse_date
-from yearwise.functions.text import trimmed
+from yearwise.functions.text import matches_name, trimmed
 from yearwise.operators.joins import look_up
 from yearwise.operators.ranking import last_per_key
 from yearwise.operators.series import Series
@@ -53,6 +54,20 @@ class ReadModel:
     records: DataFrame
     id_column: str
 
+    def history(self, country: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+        """One country's records in year order, or only those in the years of two ISO dates."""
+        records = self.records.where(matches_name("country", country))
+        if start_date is not None or end_date is not None:
+            first, last = (datetime.date.fromisoformat(text or "").year for text in (start_date, end_date))
+            if first > last:
+                raise ValueError(f"{end_date} lies in an earlier year than {start_date}")
+            records = records.where(F.col("year").between(first, last))
+        return records.orderBy("year", self.id_column)
+
+    def newest(self, country: str) -> DataFrame:
+        """One country's newest record, if it has any."""
+        return self.history(country).orderBy(F.desc("year"), F.desc(self.id_column)).limit(1)
+
     def latest(self, requests: DataFrame) -> DataFrame:
         """The newest record for each latest-record request that matches a country."""
         asked = self._asked(requests.where("endpoint = 'latest'")).select("request_id", "name_key")
@@ -64,7 +79,10 @@ class ReadModel:
         return self.records_in(self.stretches(requests))
 
     def stretches(self, requests: DataFrame) -> DataFrame:
-        """Each valid request to this store, with the size, years and ``start`` of its answer."""
+        """Each valid request to this store, with the size, years and ``start`` of its answer.
+
+        ``lanes`` says over how many tiles the requests for its country should be dealt.
+        """
         asked = self._asked(requests)
         years = self._keyed.groupBy("name_key", "year").agg(F.count("*").alias("records"))
 
@@ -74,29 +92,30 @@ class ReadModel:
         matched = F.coalesce(F.sum(F.when(inside, F.col("records"))), F.lit(0))
         size = F.when(latest, F.least(matched, F.lit(1))).otherwise(matched)
         last_year = F.max(F.when(inside, year))
+        requests_for_name = F.sum("times_asked").over(Window.partitionBy("name_key"))
         replies = (
-            asked.select(*_QUESTION)
-            .distinct()
+            asked.groupBy(*_QUESTION)
+            .agg(F.count("*").alias("times_asked"))
             .join(years, "name_key", "left")
-            .groupBy(*_QUESTION)
+            .groupBy(*_QUESTION, "times_asked")
             .agg(
                 size.alias("record_count"),
                 (F.sum(F.when(not_after, F.col("records"))) - size).alias("start"),
                 F.when(latest, last_year).otherwise(F.min(F.when(inside, year))).alias("first_year"),
                 last_year.alias("last_year"),
             )
+            .withColumn("lanes", F.ceil(requests_for_name / TILE_REQUESTS))
         )
         return materialize(look_up(asked, replies, _QUESTION, "request_id"))
 
     def records_in(self, stretches: DataFrame, *request_columns: str) -> DataFrame:
         """One row per request and record of its stretch, with any further ``request_columns``."""
         answered = stretches.where("record_count > 0")
-        lanes = answered.groupBy("name_key").agg(F.ceil(F.count("*") / TILE_REQUESTS).alias("lanes"))
         tile = ["name_key", "lane", "block"]
 
         records = (
             Series.of(self._keyed, ["name_key"], ["year", self.id_column])
-            .attach(lanes)
+            .attach(answered.select("name_key", "lanes").distinct())
             .with_position("index")
             .to_frame()
             .withColumn("block", F.expr(f"index DIV {TILE_RECORDS}"))
@@ -105,13 +124,13 @@ class ReadModel:
         )
         blocks = f"sequence(start DIV {TILE_RECORDS}, (start + size - 1) DIV {TILE_RECORDS})"
         wanted = answered.select(
-            "request_id", "name_key", "start", F.col("record_count").alias("size"), *request_columns
-        )
-        wanted = (
-            look_up(wanted, lanes, ["name_key"], "request_id")
-            .withColumn("lane", F.pmod(F.xxhash64("request_id"), "lanes"))
-            .withColumn("block", F.explode(F.expr(blocks)))
-        )
+            "request_id",
+            *request_columns,
+            "name_key",
+            "start",
+            F.col("record_count").alias("size"),
+            F.pmod(F.xxhash64("request_id"), "lanes").alias("lane"),
+        ).withColumn("block", F.explode(F.expr(blocks)))
 
         # The output can dwarf both inputs, so their sizes must not decide the number of tasks.
         tasks = task_count(stretches.sparkSession)
