@@ -56,7 +56,8 @@ def test_loading_the_same_deliveries_twice_changes_nothing(spark, awkward_dir, t
     lines = first["line_counts"].first()
     assert 0 < lines.lines_rejected == first["rejected"].where("line != ''").count()
     for counts in first["merge_counts"].collect():
-        assert counts.rows_added == first[counts.table_name].count() == lines.lines_accepted - counts.rows_ignored
+        assert counts.rows_added == first[counts.table_name].count()
+        assert counts.rows_added + counts.rows_ignored == lines.lines_accepted
     reports = current(spark, f"{target}/reports")
     assert len(reports.tables) == 5
     assert reports["latest"].count() == first["countries"].count()
@@ -69,7 +70,8 @@ def test_a_document_load_replaces_the_collection(spark, awkward_dir, tmp_path):
     assert second["economic_records"].schema == ECONOMIC_RECORDS
     reports = current(spark, f"{target}/reports")
     assert reports["size"].first().documents == second["line_counts"].first().lines_accepted
-    assert [list(json.loads(line)) for (line,) in reports["preview"].collect()] == [ECONOMIC_RECORDS.names] * 2
+    previewed_fields = [list(json.loads(line)) for (line,) in reports["preview"].collect()]
+    assert previewed_fields == [ECONOMIC_RECORDS.names] * 2
 
 
 def test_merging_a_release_is_repeatable_and_idempotent(table, store, tmp_path):
@@ -128,7 +130,8 @@ def test_a_document_log_is_applied_once_and_leaves_the_rest_alone(awkward_dir, t
 
 
 @pytest.mark.parametrize(
-    ("prefixes", "free"), [([], "00000000"), (["0000000f"], "00000010"), (["ffffffff", "fffffffe"], "fffffffd")]
+    ("prefixes", "free"),
+    [([], "00000000"), (["0000000f"], "00000010"), (["ffffffff", "fffffffe"], "fffffffd")],
 )
 def test_new_document_ids_avoid_all_stored_ones(spark, prefixes, free):
     stored = spark.createDataFrame([(prefix + "f" * 16,) for prefix in prefixes], "_id string")
@@ -140,7 +143,8 @@ def test_validation_splits_every_request_into_a_log_or_the_quarantine(table, tmp
     snapshot = changes.validate_requests(requests, str(tmp_path))
     assert snapshot["record_changes"].schema == RECORD_CHANGES
     assert snapshot["document_changes"].schema == DOCUMENT_CHANGES
-    ids = [row[0] for name in ("record_changes", "document_changes", "rejected") for row in snapshot[name].collect()]
+    parts = ("record_changes", "document_changes", "rejected")
+    ids = [row[0] for name in parts for row in snapshot[name].collect()]
     assert sorted(ids) == list(range(requests.count()))
     assert snapshot["rejected"].select(*requests.columns).subtract(requests).isEmpty()
 
@@ -149,12 +153,13 @@ def test_served_answers_are_whole_even_in_tiny_tiles(awkward_dir, table, store,
     monkeypatch.setattr(reads, "TILE_REQUESTS", 3)
     monkeypatch.setattr(reads, "TILE_RECORDS", 7)
     snapshot = serving.serve_reads(table("read_requests"), store, table("economic_records"), str(tmp_path))
-    expected = sql_rows(awkward_dir, f"({reads_sql.DOC_RECORDS_ALL}) UNION ALL ({reads_sql.DOC_RECORDS_RANGE})")
+    expected = sql_rows(awkward_dir, reads_sql.DOC_RECORDS_ALL)
+    expected += sql_rows(awkward_dir, reads_sql.DOC_RECORDS_RANGE)
     expected += [row | {"position": 1} for row in sql_rows(awkward_dir, reads_sql.DOC_RECORDS_LATEST)]
     assert_same_rows(snapshot["document_answers"].select(*expected[0]), expected)
 
     answers = rows_of(snapshot["document_answers"]) + rows_of(snapshot["relational_answers"])
-    sizes = {row.request_id: row.record_count for row in snapshot["statuses"].where("status = 'ok'").collect()}
+    sizes = dict(snapshot["statuses"].where("status = 'ok'").select("request_id", "record_count").collect())
     assert Counter(row["request_id"] for row in answers) == sizes
     assert snapshot["unanswered"].count() == table("read_requests").count() - len(sizes)
 

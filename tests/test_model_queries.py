@@ -199,7 +199,8 @@ def test_approx_describe_by_year(spark, data_dir):
 
 
 def test_lag_regression_band(spark, data_dir):
-    pairs = sql_frame(data_dir, series_sql.TREND_FEATURES).dropna(subset=["gdp_lag_1"]).groupby("country_name")
+    trend = sql_frame(data_dir, series_sql.TREND_FEATURES)
+    pairs = trend.dropna(subset=["gdp_lag_1"]).groupby("country_name")
     bands = profiles.lag_regression_band(spark, data_dir).orderBy("point").toPandas()
     assert set(bands.country_name) == {name for name, own in pairs if own.gdp_lag_1.nunique() > 1}
 
@@ -216,5 +217,6 @@ def test_lag_regression_band(spark, data_dir):
         dx, dy = x[drawn] - mean_x, y[drawn] - mean_y
         lines = mean_y + ((dx * dy).sum(axis=1) / (dx * dx).sum(axis=1))[:, None] * (grid - mean_x)
         a, b, c, d = np.percentile(lines, [0.5, 6, 94, 99.5], axis=0)
-        plausible.append(band.band_low.between(a - noise, b + noise) & band.band_high.between(c - noise, d + noise))
+        low_is_plausible = band.band_low.between(a - noise, b + noise)
+        plausible.append(low_is_plausible & band.band_high.between(c - noise, d + noise))
     assert np.mean(plausible) >= 0.98

@@ -83,7 +83,8 @@ def test_a_tree_grown_in_cells_predicts_the_exact_means_of_its_leaves(spark, cut
     cut_at(60)
     # Many test rows beyond the training range fall into one cell, which has to be sharded.
     beyond = table[:150].assign(id=range(1000, 1150), a=np.arange(150) + 50.0, b=1.0, fold=None)
-    predicted = predict(spark, pd.concat([table.astype({"fold": object}), beyond]), [Candidate(2), Candidate(6)])
+    extended = pd.concat([table.astype({"fold": object}), beyond])
+    predicted = predict(spark, extended, [Candidate(2), Candidate(6)])
     assert len(predicted) == len(table) + len(beyond)
     for depth, prediction in zip((2, 6), np.stack(predicted.predictions).T):
         trains = predicted.fold.notna()
@@ -158,15 +159,18 @@ def test_bundles_may_differ_in_time_field_and_use_any_field_name(spark):
         return ModelBundle(name, LinearModel([1.0, 1.0, 1.0], 0.0), ["x_lag_1", "X", "a `b`.c"], config)
 
     bundles = [bundle("by t", "t", ()), bundle("by u", "u", ()), bundle("filled", "u", ("a `b`.c",))]
-    results = {row.bundle_name: (row.prediction, row.reason) for row in forecast_payloads(payloads, bundles).collect()}
+    forecasts = forecast_payloads(payloads, bundles).collect()
+    results = {row.bundle_name: (row.prediction, row.reason) for row in forecasts}
     assert results == {"by t": (112, None), "by u": (None, "unfit_feature"), "filled": (121, None)}
 
 
 def test_any_spark_classifier_can_score_the_latest_rows(spark):
-    rows = spark.range(6).selectExpr("id % 2 AS key", "make_date(2000 + int(id), 1, 1) AS date", "id * (key - 0.5D) AS gdp")
+    rows = spark.range(6).selectExpr(
+        "id % 2 AS key", "make_date(2000 + int(id), 1, 1) AS date", "id * (key - 0.5D) AS gdp"
+    )
     series, config = Series.of(rows, ["key"], ["date"]), FeatureConfig("Date", "GDP", (), (1,), ())
-    examples = spark.createDataFrame([(Vectors.dense(-1.0), 0.0), (Vectors.dense(1.0), 1.0)], ["features", "label"])
-    classifier = LogisticRegression(regParam=0.1).fit(examples)
+    examples = [(Vectors.dense(-1.0), 0.0), (Vectors.dense(1.0), 1.0)]
+    classifier = LogisticRegression(regParam=0.1).fit(spark.createDataFrame(examples, ["features", "label"]))
 
     low, high = score_latest_with(series, classifier, config, ["GDP_lag_1"]).orderBy("key").collect()
     assert (low.date.year, low.prediction, high.date.year, high.prediction) == (2004, 0, 2005, 1)

@@ -147,10 +147,8 @@ def test_apply_record_changes(spark, data_dir):
 
 def test_stream_record_changes(spark, data_dir):
     replay = RecordReplay(data_dir)
-    expected = [
-        row | {"stored_country_id": row["country_id"] if row["country_id"] in replay.stored_countries else None}
-        for row in replay.final_records()
-    ]
+    initial = {country_id: country_id for country_id in replay.stored_countries}
+    expected = [row | {"stored_country_id": initial.get(row["country_id"])} for row in replay.final_records()]
     assert_same_rows(streams.stream_record_changes(spark, data_dir), without(expected, "country_id"))
 
 

@@ -92,7 +92,11 @@ def test_filtered_rows_no_longer_count(series, panel):
     kept = fill_gaps(series, ["once"]).where("sparse IS NOT NULL")
     result = kept.with_lags("sparse", {"previous": 2}).with_position("position", "length")
     by_key = panel.dropna(subset="sparse").groupby("key")["sparse"]
-    expected = {"previous": by_key.shift(2), "position": by_key.cumcount(), "length": by_key.transform("size")}
+    expected = {
+        "previous": by_key.shift(2),
+        "position": by_key.cumcount(),
+        "length": by_key.transform("size"),
+    }
     assert_equals_frame(result, expected)
 
 

@@ -45,7 +45,8 @@ def test_a_read_by_year_opens_only_that_year(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3)).inputFiles())
+    paths = materialize(spark.range(3)).inputFiles()
+    assert paths and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in paths)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -17,7 +17,7 @@ from yearwise.streaming.replay import replay
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_stopped_stream_resumes_without_loss_or_repetition(spark, awkward_dir, tmp_path, monkeypatch, published):
+def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, published):
     documents = replay(read_table(spark, awkward_dir, "economic_records"), str(tmp_path / "input"))
     target, publish = str(tmp_path / "live"), Draft.publish
 
@@ -41,7 +41,7 @@ def test_a_late_row_revises_only_the_rows_it_changes(spark, tmp_path):
     source, target = str(tmp_path / "input"), str(tmp_path / "live")
 
     def deliver(years):
-        rows = [{"row_id": year, "country_name": "Avalon", "year": year, "gdp": float(year)} for year in years]
+        rows = [{"row_id": n, "country_name": "Avalon", "year": n, "gdp": float(n)} for n in years]
         spark.createDataFrame(rows, WIDE_PANEL).write.mode("append").parquet(source)
         views.follow_trend(spark.readStream.schema(WIDE_PANEL).parquet(source), target).awaitTermination()
 
@@ -56,7 +56,8 @@ def test_late_changes_overturn_earlier_batches_but_not_their_ids(spark, tmp_path
     spark.conf.set(REVISIONS_PER_COPY_SETTING, "2")
     request.addfinalizer(lambda: spark.conf.unset(REVISIONS_PER_COPY_SETTING))
     stored = {"id": 5, "country_id": 1, "year": 2020, "country_name": "Avalon", "ama_exchange_rate": 2.0}
-    initial = RelationalStore.of(lambda name: spark.createDataFrame([stored], DECLARED_SCHEMAS[name]).checkpoint())
+    tables = {name: spark.createDataFrame([stored], DECLARED_SCHEMAS[name]) for name in TABLES}
+    initial = RelationalStore.published(Draft(spark, str(tmp_path / "initial")).publish(tables))
     source, live = str(tmp_path / "input"), LiveTables(spark, str(tmp_path / "live"))
 
     def create(seq, name, year, **fields):
@@ -68,7 +69,8 @@ def test_late_changes_overturn_earlier_batches_but_not_their_ids(spark, tmp_path
         stream = spark.readStream.schema(RECORD_CHANGES).parquet(source)
         stores.follow_record_changes(stream, initial, live.folder).awaitTermination()
         records = RelationalStore(*live.read_together(*TABLES)).flat_records("country_id").collect()
-        return {(row.country, row.year): row for row in records}, {row.seq for row in live.read("rejected").collect()}
+        rejected = {row.seq for row in live.read("rejected").collect()}
+        return {(row.country, row.year): row for row in records}, rejected
 
     first, rejected = deliver(
         create(50, "avalon", 2020),

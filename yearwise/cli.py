@@ -117,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yearwise", description="Panel time series on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run in COMMANDS:
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=purpose, description=purpose)
         command.set_defaults(run=run)
         for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
             option = "--" + name.replace("_", "-")

@@ -73,7 +73,8 @@ def _bands_of_whole_series(chunks: DataFrame, keys: list[str], points: int, resa
         ]
         return pd.DataFrame(bands, columns=["band_low", "band_high"])
 
-    return chunks.select(*keys, band("_pairs.x", "_pairs.y", "_seed").alias("_band"))
+    spread = chunks.repartition(task_count(chunks.sparkSession))
+    return spread.select(*keys, band("_pairs.x", "_pairs.y", "_seed").alias("_band"))
 
 
 def _bands_of_cut_series(chunks: DataFrame, keys: list[str], points: int, resamples: int) -> DataFrame:
@@ -98,18 +99,18 @@ def _bands_of_cut_series(chunks: DataFrame, keys: list[str], points: int, resamp
 
     dealt = StructType([*chunks.select(*keys, SEGMENT).schema, StructField("_draws", ArrayType(LongType()))])
     draws = chunks.select(*keys, SEGMENT, "_size", "_seed").groupBy(*keys).applyInPandas(deal, dealt)
-    combined = F.array(*map(F.sum, _SUMS), F.min("lowest"), F.max("highest"))
+    per_resample = F.arrays_zip(*[f"_all.{name}" for name in _MOMENTS])
+    sums = [F.sum(f"_one.{name}") for name in _SUMS]
     return (
         chunks.join(draws, [*keys, SEGMENT])
-        .select(*keys, resample("_pairs.x", "_pairs.y", "_draws", "_seed").alias("_of"))
-        .select(F.struct(*keys).alias("_series"), "_of.*")
-        .select("_series", F.posexplode(F.arrays_zip(*_MOMENTS)).alias("_resample", "_of"))
-        .select("_series", "_resample", "_of.*")
-        .groupBy("_series", "_resample")
-        .agg(combined.alias("_moments"))
-        .groupBy("_series")
+        .repartition(task_count(chunks.sparkSession))
+        .select(*keys, resample("_pairs.x", "_pairs.y", "_draws", "_seed").alias("_all"))
+        .select(*keys, F.posexplode(per_resample).alias("_resample", "_one"))
+        .groupBy(*keys, "_resample")
+        .agg(F.array(*sums, F.min("_one.lowest"), F.max("_one.highest")).alias("_moments"))
+        .groupBy(*keys)
         .agg(F.flatten(F.collect_list("_moments")).alias("_moments"))
-        .select("_series.*", band("_moments").alias("_band"))
+        .select(*keys, band("_moments").alias("_band"))
     )
 
 
@@ -150,11 +151,14 @@ def line_with_band(
         .rows.groupBy(*pairs.partition_keys)
         .agg(F.sort_array(F.collect_list(pair)).alias("_pairs"), F.count("*").alias("_size"))
         .withColumn("_seed", F.xxhash64(*pairs.partition_keys, F.lit(seed)))
-        .repartition(task_count(lines.sparkSession))
     )
-    bands = _bands_of_whole_series(chunks.where(~pairs.is_cut), keys, points, resamples)
     if pairs.cuts:
-        bands = bands.union(_bands_of_cut_series(chunks.where(pairs.is_cut), keys, points, resamples))
+        chunks = materialize(chunks)
+        bands = _bands_of_whole_series(chunks.where(~pairs.is_cut), keys, points, resamples).union(
+            _bands_of_cut_series(chunks.where(pairs.is_cut), keys, points, resamples)
+        )
+    else:
+        bands = _bands_of_whole_series(chunks, keys, points, resamples)
 
     at = F.col("_low") + F.col("point") * F.col("_extent") / (points - 1)
     offsets = F.arrays_zip("_band.band_low", "_band.band_high")

@@ -116,7 +116,7 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         .agg(*_quartiles(first_rank + F.col("_rank"), F.col("_copies"), count))
     )
 
-    listed = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(measures))).alias("measure"))
+    listed = rows.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
     described = listed.join(moments.join(quartiles, "measure"), "measure", "left")
     return described.fillna({"value_count": 0}).select("measure", *STATISTICS)
 

@@ -51,7 +51,7 @@ def validate_requests(requests: DataFrame, target: str) -> Snapshot:
     """
     judged = materialize(write_requests.judge_requests(requests))
     tables = {
-        "verdicts": judged.select("request_id", "verdict", "country_name", "year", "currency", "measure_count"),
+        "verdicts": write_requests.verdicts(judged),
         "record_changes": write_requests.accepted_changes(judged, "relational"),
         "document_changes": write_requests.accepted_changes(judged, "document"),
         "rejected": write_requests.rejected_requests(judged),
@@ -67,8 +67,12 @@ def rehearse_requests(requests: DataFrame, store: RelationalStore, documents: Da
     judged = materialize(write_requests.judge_requests(requests))
     record_log = ChangeLog.of_records(write_requests.accepted_changes(judged, "relational"))
     document_log = ChangeLog.of_documents(write_requests.accepted_changes(judged, "document"))
-    outcomes = record_changes.outcomes(store, record_log).union(document_changes.outcomes(documents, document_log))
-    return judged.join(outcomes.selectExpr("seq AS request_id", "outcome"), "request_id", "left").selectExpr(
+    outcomes = (
+        record_changes.outcomes(store, record_log)
+        .union(document_changes.outcomes(documents, document_log))
+        .selectExpr("seq AS request_id", "outcome")
+    )
+    return judged.join(outcomes, "request_id", "left").selectExpr(
         "request_id", "store", "op", "coalesce(outcome, verdict) AS outcome"
     )
 

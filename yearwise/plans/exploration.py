@@ -56,7 +56,8 @@ def explore(panel: DataFrame, target: str, country: str | None = None) -> Snapsh
         .join(statistics, key, "left")
         .join(spans, list(COUNTRY))
         .fillna({"value_count": 0})
-        .selectExpr(*key, "first_year", "last_year", "missing_count", *STATISTICS, "correlation AS gdp_correlation")
+        .withColumnRenamed("correlation", "gdp_correlation")
+        .select(*key, "first_year", "last_year", "missing_count", *STATISTICS, "gdp_correlation")
     )
     tables = {
         "summary": summary,

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from yearwise.operators.cleaning import all_present
 from yearwise.plans.changes import carried_ledger
 from yearwise.schema import ECONOMIC_RECORDS, REQUIRED
-from yearwise.sources.panel_csv import LINE_ORDER, accepted_lines, line_counts, read_deliveries, rejected_lines
+from yearwise.sources.panel_csv import (
+    LINE_ORDER,
+    accepted_lines,
+    line_counts,
+    read_deliveries,
+    rejected_lines,
+)
 from yearwise.sources.payloads import read_payloads, typed_records
 from yearwise.sources.scratch import materialize, materialize_all
 from yearwise.sources.snapshots import Output, Snapshot, latest, publish

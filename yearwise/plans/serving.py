@@ -20,7 +20,8 @@ def serve_reads(requests: DataFrame, store: RelationalStore, documents: DataFram
     def answer(model: ReadModel) -> tuple[DataFrame, DataFrame]:
         stretches = model.stretches(requests)
         echoed = stretches.withColumnRenamed("country", "requested_country")
-        return stretches, model.records_in(echoed, "requested_country", "start_date", "end_date", "record_count")
+        records = model.records_in(echoed, "requested_country", "start_date", "end_date", "record_count")
+        return stretches, records.sortWithinPartitions("request_id", "position")
 
     models = [relational_reads(store), document_reads(documents)]
     stretches, answers = zip(*side_by_side(spark, answer, models))

@@ -63,6 +63,6 @@ def documents_after(documents: DataFrame, created: DataFrame) -> DataFrame:
 
 def rates_after(merged: DataFrame, initial: DataFrame) -> DataFrame:
     """Merged rates with their ``stored_id`` and whether each was kept, overwritten or inserted."""
-    stored_id = if_stored("id", initial)
     action = F.when(F.isnull("seq"), "kept").when(F.isnull("stored_id"), "inserted").otherwise("overwritten")
-    return merged.withColumn("stored_id", stored_id).select(*FACT_KEY, "stored_id", *RATES, action.alias("action"))
+    traced = merged.withColumn("stored_id", if_stored("id", initial))
+    return traced.select(*FACT_KEY, "stored_id", *RATES, action.alias("action"))

@@ -65,8 +65,8 @@ def doc_records_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, size and years of the answer to every read request."""
-    requests, documents = (read_table(spark, data_dir, name) for name in ("read_requests", "economic_records"))
-    store = RelationalStore.read(spark, data_dir)
+    requests = read_table(spark, data_dir, "read_requests")
+    store, documents = RelationalStore.read(spark, data_dir), read_table(spark, data_dir, "economic_records")
     return serve_reads(requests, store, documents, scratch_folder(spark, "answers"))["statuses"]
 
 

@@ -77,8 +77,9 @@ def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's position in its series and the GDP one, three and seven rows earlier."""
-    lagged = add_history(_documents(spark, data_dir, ["gdp"]), "gdp", lags=[1, 3, 7]).with_position("position")
-    return lagged.select(*_DOCUMENT, "position", "gdp", "gdp_lag_1", "gdp_lag_3", "gdp_lag_7")
+    lagged = add_history(_documents(spark, data_dir, ["gdp"]), "gdp", lags=[1, 3, 7])
+    numbered = lagged.with_position("position")
+    return numbered.select(*_DOCUMENT, "position", "gdp", "gdp_lag_1", "gdp_lag_3", "gdp_lag_7")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def event_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' preprocessing applied to another panel: each user's event values over time."""
     # A row's place in its file sets exact copies apart, so even a run of them can be cut.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-    events = read_table(spark, data_dir, "events").where("ts IS NOT NULL")
+    events = read_table(spark, data_dir, "events").where("user_id IS NOT NULL AND ts IS NOT NULL")
     events = clean_numbers(events.select("event_id", "user_id", "ts", "value", place), ["value"])
     series = Series.of(
         events.withColumn("observed", F.col("value")), ["user_id"], ["ts", "event_id", "observed", "place"]

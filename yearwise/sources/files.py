@@ -1,8 +1,8 @@
-"""Small file operations on whatever file system the cluster's Hadoop settings name."""
+"""File operations on whatever file system the cluster's Hadoop settings name."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,3 +57,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"Could not create {path}")
+
+
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that refuses an existing path, with the options that all tables are written with."""
+    labels = [name for name, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+    options = {
+        # A snapshot's manifest says what is complete, so tables need no marker file of their own.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        # Measures rarely repeat; trying a dictionary on them only costs time.
+        "parquet.enable.dictionary": "false",
+        **{f"parquet.enable.dictionary#{name}": "true" for name in labels},
+    }
+    return rows.write.options(**options)

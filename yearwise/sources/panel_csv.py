@@ -21,8 +21,8 @@ LINE_ORDER = ("file_id", "line_no")
 NULL_CELLS = ("", "NA")
 
 _PLACE = [StructField("file_id", LongType()), StructField("line_no", IntegerType())]
-ACCEPTED = StructType([*_PLACE, *[WIDE_PANEL[name] for name in CSV_HEADERS]])
-REJECTED = StructType([*_PLACE, *[StructField(name, StringType()) for name in ("file_name", "line", "reason")]])
+ACCEPTED = StructType(_PLACE + [WIDE_PANEL[name] for name in CSV_HEADERS])
+REJECTED = StructType(_PLACE + [StructField(name, StringType()) for name in ("file_name", "line", "reason")])
 
 # A cell follows a comma; it may be enclosed in double quotes, with inner quotes doubled.
 _CELL = r',([ \t]*+"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
@@ -131,4 +131,5 @@ def line_counts(parsed: DataFrame, *by: str) -> DataFrame:
 def read_release(spark: SparkSession, path: str) -> DataFrame:
     """The accepted lines of a CSV file or folder as a wide panel, with a ``row_id`` in line order."""
     row_id = F.col("file_id").cast("decimal(19)") * 2**31 + F.col("line_no")
-    return materialize(accepted_lines(read_deliveries(spark, path)).select(row_id.alias("row_id"), *CSV_HEADERS))
+    lines = accepted_lines(materialize(read_deliveries(spark, path)))
+    return lines.select(row_id.alias("row_id"), *CSV_HEADERS)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from yearwise.session import side_by_side
-from yearwise.sources.snapshots import WRITE_OPTIONS
+from yearwise.sources.files import table_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
+    table_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

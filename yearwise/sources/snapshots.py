@@ -20,8 +20,6 @@ from yearwise.session import empty_table, side_by_side
 from yearwise.sources import files
 
 MANIFEST = "_manifest.json"
-# The manifest, not a marker file per table, says what is complete.
-WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -129,8 +127,8 @@ class Draft:
             self._tables[name] = {"format": None, "schema": table.jsonValue()}
             return
         output = table if isinstance(table, Output) else Output(table)
-        writer = output.rows.write.format(output.file_format).partitionBy(*output.partition_by)
-        writer.options(**WRITE_OPTIONS).save(self._snapshot.path(name))
+        writer = files.table_writer(output.rows).format(output.file_format).partitionBy(*output.partition_by)
+        writer.save(self._snapshot.path(name))
         self._tables[name] = {"format": output.file_format, "schema": output.rows.schema.jsonValue()}
 
 

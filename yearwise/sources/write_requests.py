@@ -83,6 +83,11 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def verdicts(judged: DataFrame) -> DataFrame:
+    """Every request's verdict, with a summary of what an accepted one says."""
+    return judged.select("request_id", "verdict", "country_name", "year", "currency", "measure_count")
+
+
 def accepted_changes(judged: DataFrame, store: str) -> DataFrame:
     """One store's accepted requests as a change log, in which the request id is the ``seq``."""
     return judged.where((F.col("verdict") == "ok") & (F.col("store") == store)).selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.operators.joins import among
-from yearwise.schema import PATCHABLE, SUB_DOCUMENTS
+from yearwise.schema import PARENT, PATCHABLE, SUB_DOCUMENTS
 from yearwise.stores.change_log import ChangeLog, any_sent
 from yearwise.stores.documents import measure_paths, nest, sortable_hex
 
@@ -44,20 +44,18 @@ def held_values(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("_id AS target", "TRUE AS holds_rates", *measure_paths(PATCHABLE))
 
 
+def _patched(parent: str) -> Column:
+    """A sub-document with the sent values in place; an absent one is created only if any is sent."""
+    fields = {name: f"{parent}.{name}" for name in SUB_DOCUMENTS[parent]}
+    patchable = [name for name in fields if name in PATCHABLE]
+    fields |= {name: f"coalesce(sent_{name}, {fields[name]}) AS {name}" for name in patchable}
+    rebuilt = F.expr(f"struct({', '.join(fields.values())})")
+    return F.when(any_sent(patchable), rebuilt).otherwise(F.col(parent))
+
+
 def edited(documents: DataFrame, net_edits: DataFrame) -> DataFrame:
-    """The documents that are not deleted, with the sent values in place.
-
-    An absent sub-document is created only if one of its fields is set.
-    """
-    patched = {}
-    for parent, measures in SUB_DOCUMENTS.items():
-        patchable = [name for name in measures if name in PATCHABLE]
-        fields = ", ".join(
-            f"coalesce(sent_{name}, {parent}.{name}) AS {name}" if name in patchable else f"{parent}.{name}"
-            for name in measures
-        )
-        if patchable:
-            patched[parent] = F.when(any_sent(patchable), F.expr(f"struct({fields})")).otherwise(F.col(parent))
+    """The documents that are not deleted, with the sent values in place."""
+    patched = {parent: _patched(parent) for parent in {PARENT[name] for name in PATCHABLE}}
     return (
         documents.join(net_edits.withColumnRenamed("target", "_id"), "_id", "left")
         .where("deleted_at IS NULL")

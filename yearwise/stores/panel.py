@@ -17,6 +17,7 @@ from yearwise.stores.relational import RelationalStore
 COUNTRY = ("country_name",)
 
 _FLAT = tuple(FLAT_MEASURES)
+_HAS_A_PLACE = "country_name IS NOT NULL AND year IS NOT NULL"
 
 
 def tidy(panel: DataFrame) -> DataFrame:
@@ -26,8 +27,7 @@ def tidy(panel: DataFrame) -> DataFrame:
 
 def series_rows(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The tidied rows that have a place in a series, which takes a name and a year."""
-    placed = tidy(panel).where("country_name IS NOT NULL AND year IS NOT NULL")
-    return placed.selectExpr("row_id", *COUNTRY, "year", *measures)
+    return tidy(panel.where(_HAS_A_PLACE)).selectExpr("row_id", *COUNTRY, "year", *measures)
 
 
 def rows_lacking(panel: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -68,6 +68,6 @@ def record_series(store: RelationalStore) -> Series:
 
 def document_series(documents: DataFrame, measures: Sequence[str] = _FLAT) -> Series:
     """The same for each exact country name of the document store; repeated years stay, by id."""
-    flat = flat_records(documents).where("year IS NOT NULL").withColumnRenamed("country", "country_name")
+    flat = flat_records(documents.where(_HAS_A_PLACE)).withColumnRenamed("country", "country_name")
     order = ["year", "id"]
     return Series.of(_dated(flat, [*COUNTRY, *order], measures), COUNTRY, order)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from yearwise.functions.dates import parse_date
 from yearwise.functions.text import matches_name, trimmed
-from yearwise.operators.joins import look_up
+from yearwise.operators.joins import among, look_up
 from yearwise.operators.ranking import last_per_key
+from yearwise.operators.segments import segment_rows
 from yearwise.operators.series import Series
 from yearwise.schema import FLAT_MEASURES
 from yearwise.session import task_count
@@ -46,13 +47,21 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.expr("country IS NOT NULL AND (from_year <= to_year) IS TRUE"))
 
 
+def _by_name(records: DataFrame) -> DataFrame:
+    return records.where("country IS NOT NULL").withColumn("name_key", F.lower("country"))
+
+
 @dataclass(frozen=True)
 class ReadModel:
-    """One store's flat records, their id column, and the name that requests call the store by."""
+    """One store's flat records, their id column, and the name that requests call the store by.
+
+    ``index`` has at least the ``country`` and ``year`` of every record, and is cheaper to compute.
+    """
 
     store: str
     records: DataFrame
     id_column: str
+    index: DataFrame
 
     def history(self, country: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
         """One country's records in year order, or only those in the years of two ISO dates."""
@@ -71,7 +80,7 @@ class ReadModel:
     def latest(self, requests: DataFrame) -> DataFrame:
         """The newest record for each latest-record request that matches a country."""
         asked = self._asked(requests.where("endpoint = 'latest'")).select("request_id", "name_key")
-        newest = last_per_key(self._keyed, ["name_key"], ["year", self.id_column])
+        newest = last_per_key(_by_name(self.records), ["name_key"], ["year", self.id_column])
         return look_up(asked, newest, ["name_key"], "request_id").drop("name_key")
 
     def answers(self, requests: DataFrame) -> DataFrame:
@@ -84,7 +93,7 @@ class ReadModel:
         ``lanes`` says over how many tiles the requests for its country should be dealt.
         """
         asked = self._asked(requests)
-        years = self._keyed.groupBy("name_key", "year").agg(F.count("*").alias("records"))
+        years = _by_name(self.index).groupBy("name_key", "year").agg(F.count("*").alias("records"))
 
         year, latest = F.col("year"), F.col("endpoint") == "latest"
         inside = (F.col("endpoint") != "range") | year.between(F.col("from_year"), F.col("to_year"))
@@ -99,6 +108,7 @@ class ReadModel:
             .join(years, "name_key", "left")
             .groupBy(*_QUESTION, "times_asked")
             .agg(
+                F.sum("records").alias("history_length"),
                 size.alias("record_count"),
                 (F.sum(F.when(not_after, F.col("records"))) - size).alias("start"),
                 F.when(latest, last_year).otherwise(F.min(F.when(inside, year))).alias("first_year"),
@@ -110,12 +120,16 @@ class ReadModel:
 
     def records_in(self, stretches: DataFrame, *request_columns: str) -> DataFrame:
         """One row per request and record of its stretch, with any further ``request_columns``."""
+        spark = stretches.sparkSession
         answered = stretches.where("record_count > 0")
         tile = ["name_key", "lane", "block"]
 
+        lanes = answered.select("name_key", "lanes").distinct()
+        all_short = answered.where(F.col("history_length") > segment_rows(spark)).isEmpty()
+        histories = among(_by_name(self.records), lanes, ["name_key"])
         records = (
-            Series.of(self._keyed, ["name_key"], ["year", self.id_column])
-            .attach(answered.select("name_key", "lanes").distinct())
+            (Series if all_short else Series.of)(histories, ["name_key"], ["year", self.id_column])
+            .attach(lanes)
             .with_position("index")
             .to_frame()
             .withColumn("block", F.expr(f"index DIV {TILE_RECORDS}"))
@@ -133,7 +147,7 @@ class ReadModel:
         ).withColumn("block", F.explode(F.expr(blocks)))
 
         # The output can dwarf both inputs, so their sizes must not decide the number of tasks.
-        tasks = task_count(stretches.sparkSession)
+        tasks = task_count(spark)
         return (
             records.repartition(tasks, *tile)
             .join(wanted.repartition(tasks, *tile), tile)
@@ -142,22 +156,20 @@ class ReadModel:
             .select("request_id", *request_columns, "position", *self.records.columns)
         )
 
-    @property
-    def _keyed(self) -> DataFrame:
-        return self.records.where("country IS NOT NULL").withColumn("name_key", F.lower("country"))
-
     def _asked(self, requests: DataFrame) -> DataFrame:
         return parse_requests(requests.where(F.col("store") == self.store)).where("valid")
 
 
 def relational_reads(store: RelationalStore) -> ReadModel:
     """The read model of the relational store."""
-    return ReadModel("relational", store.flat_records(), "record_id")
+    index = store.with_country(store.economic_indicators).selectExpr("country_name AS country", "year")
+    return ReadModel("relational", store.flat_records(), "record_id", index)
 
 
 def document_reads(documents: DataFrame) -> ReadModel:
     """The read model of the document store."""
-    return ReadModel("document", flat_records(documents), "id")
+    records = flat_records(documents)
+    return ReadModel("document", records, "id", records)
 
 
 def reconcile(relational: ReadModel, document: ReadModel) -> DataFrame:

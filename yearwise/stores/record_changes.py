@@ -117,12 +117,12 @@ def judge_creates(
 ) -> DataFrame:
     """Each distinct create with its ``country_id``, ``outcome`` and, if it fails, ``reason``."""
     place = ["name_key", "year"]
-    records = among(store.economic_indicators, directory, ["country_id"]).selectExpr(*FACT_KEY, "TRUE AS held")
+    records = among(store.economic_indicators, directory, ["country_id"])
     places = (
         creates.select(*place)
         .distinct()
         .join(directory.selectExpr("name_key", "country_id", "added_at", "TRUE AS known"), "name_key")
-        .join(records, list(FACT_KEY), "left")
+        .join(records.selectExpr(*FACT_KEY, "TRUE AS held"), list(FACT_KEY), "left")
         .join(edits.select(*FACT_KEY, "deleted_at"), list(FACT_KEY), "left")
     )
     has_country = F.expr("known IS TRUE AND (seq < added_at) IS NOT TRUE")

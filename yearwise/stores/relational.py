@@ -84,8 +84,10 @@ class RelationalStore:
 
     def flat_records(self, *extra: str) -> DataFrame:
         """The 13-field read model of every record, followed by any ``extra`` stored columns."""
-        records = self.with_country(self.records_with_rates())
-        return records.withColumnRenamed(STORED_IMF_RATE, SENT_IMF_RATE).select(
+        # Countries are joined first, so that a filter on their names shrinks the larger join.
+        named = replace(self, economic_indicators=self.with_country(self.economic_indicators))
+        records = named.records_with_rates().withColumnRenamed(STORED_IMF_RATE, SENT_IMF_RATE)
+        return records.select(
             "record_id",
             F.col("country_name").alias("country"),
             "year",
