@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,9 +46,35 @@ def awkward_dir(tmp_path_factory, sample_dir):
     return folder
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, cut_at):
-    """The sample tables as they are, and small awkward ones whose longer series get cut."""
-    if request.param == "awkward":
-        cut_at(12)
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=["sample_dir", "awkward_dir"], ids=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables, and small awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Starts the queries of the module's selected tests, a few at a time, since each leaves cores idle."""
+    sessions = {"sample_dir": spark, "awkward_dir": spark.newSession()}
+    sessions["awkward_dir"].conf.set(SEGMENT_ROWS_SETTING, "12")
+
+    def run(query, session, folder):
+        return query(session, folder).toArrow()
+
+    with ThreadPoolExecutor(3) as batch_pool, ThreadPoolExecutor(1) as stream_pool:
+        running = {}
+        for test in request.session.items:
+            if test.module is request.module:
+                query = test.get_closest_marker("query").kwargs["run"]
+                tables = test.callspec.params["data_dir"]
+                pool = stream_pool if query.__name__.startswith("stream") else batch_pool
+                running[test] = pool.submit(run, query, sessions[tables], request.getfixturevalue(tables))
+        yield running
+        for unfinished in running.values():
+            unfinished.cancel()
+
+
+@pytest.fixture
+def result(request, running_queries, data_dir):
+    """What the test's ``query`` returns for ``data_dir``; awkward series are cut every 12 rows."""
+    return running_queries[request.node].result()

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 
@@ -19,8 +20,8 @@ def sql_rows(data_dir, statement):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def rows_of(frame):
-    return frame.toArrow().to_pylist()
+def rows_of(table):
+    return (table if isinstance(table, pa.Table) else table.toArrow()).to_pylist()
 
 
 def values_of(frame, column, order):

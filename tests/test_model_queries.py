@@ -49,7 +49,8 @@ def complete_rows(rows, key):
     return pd.concat(featured).dropna(subset=[*POOLED_FEATURES, "GDP"])
 
 
-def test_linear_model_per_country(spark, data_dir):
+@pytest.mark.query(run=models.linear_model_per_country)
+def test_linear_model_per_country(result, data_dir):
     expected = []
     for name, rows in sql_frame(data_dir, series_sql.CHRONOLOGICAL_SPLIT).groupby("country_name"):
         train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -62,13 +63,14 @@ def test_linear_model_per_country(spark, data_dir):
             error = 0.0 if error < 1e-7 * test.gdp.mean() else error
             score = float(1 - error**2 / test.gdp.var(ddof=0) if test.gdp.nunique() > 1 else error == 0)
         expected.append(row | {"rmse": error, "r2": score})
-    assert_same_rows(models.linear_model_per_country(spark, data_dir), expected, rel=1e-7)
+    assert_same_rows(result, expected, rel=1e-7)
 
 
-def test_train_pooled_model(spark, data_dir):
+@pytest.mark.query(run=models.train_pooled_model)
+def test_train_pooled_model(result, data_dir):
     filled = sql_frame(data_dir, series_sql.FILL_ACROSS_SERIES).sort_values("position")
     train = complete_rows(filled, "country_name")
-    model = models.train_pooled_model(spark, data_dir).orderBy("position").toPandas()
+    model = result.sort_by("position").to_pandas()
 
     assert list(model.feature) == POOLED_FEATURES
     assert set(model.train_rows) == {len(train)}
@@ -83,7 +85,8 @@ def test_train_pooled_model(spark, data_dir):
     assert model.train_rmse[0] == pytest.approx(least, rel=1e-9)
 
 
-def test_train_then_forecast(spark, data_dir):
+@pytest.mark.query(run=forecasts.train_then_forecast)
+def test_train_then_forecast(result, data_dir):
     panel = sql_frame(data_dir, f"WITH {common_sql.PANEL} SELECT * FROM panel ORDER BY year, row_id")
     train = complete_rows(panel, "country_name")
     statement = f"""SELECT f.*, country_id FROM ({reads_sql.FLAT_RECORDS}) f
@@ -92,14 +95,13 @@ def test_train_then_forecast(spark, data_dir):
     expected = latest[["country_id", "year"]].assign(
         gdp=latest.GDP, train_rows=len(train), prediction=least_squares(train, POOLED_FEATURES, "GDP")(latest)
     )
-    result = forecasts.train_then_forecast(spark, data_dir)
     assert_same_rows(result, expected.to_dict("records"), absolute=1e-8 * train.GDP.std())
 
 
 def predicted_rows(result, data_dir):
     """A tree model's training rows, after checking what holds for every such model."""
     table = sql_frame(data_dir, series_sql.CHRONOLOGICAL_SPLIT)
-    predicted = result.toPandas()
+    predicted = result.to_pandas()
     shared = ["row_id", "split", "gdp"]
     assert_same_rows(predicted[shared].to_dict("records"), table[shared].to_dict("records"))
     rows = table.merge(predicted[["row_id", "prediction"]])
@@ -112,21 +114,24 @@ def predicted_rows(result, data_dir):
     return rows, train
 
 
-def test_decision_tree_predictions(spark, data_dir):
-    rows, train = predicted_rows(models.decision_tree_predictions(spark, data_dir), data_dir)
+@pytest.mark.query(run=models.decision_tree_predictions)
+def test_decision_tree_predictions(result, data_dir):
+    rows, train = predicted_rows(result, data_dir)
     assert rows.prediction.nunique() <= 32
     leaves = train.groupby("prediction").gdp.mean()
     np.testing.assert_allclose(leaves.index, leaves, rtol=1e-9)
     assert set(rows.prediction) == set(leaves.index)
 
 
-def test_random_forest_predictions(spark, data_dir):
-    predicted_rows(models.random_forest_predictions(spark, data_dir), data_dir)
+@pytest.mark.query(run=models.random_forest_predictions)
+def test_random_forest_predictions(result, data_dir):
+    predicted_rows(result, data_dir)
 
 
-def test_tree_grid_search(spark, data_dir):
+@pytest.mark.query(run=models.tree_grid_search)
+def test_tree_grid_search(result, data_dir):
     train, _ = split_tables(data_dir)
-    scores = models.tree_grid_search(spark, data_dir).toPandas()
+    scores = result.to_pandas()
     listed = [(depth, split) for depth in ("3", "5", "10", "unlimited") for split in (2, 5, 10)]
     assert sorted(zip(scores.max_depth, scores.min_split)) == sorted(listed * 3)
     assert list(scores.fold_rows) == list(train.fold.value_counts()[scores.fold])
@@ -139,9 +144,10 @@ def test_tree_grid_search(spark, data_dir):
     assert list(zip(best.max_depth, best.min_split)) == [max(listed, key=candidates.mean_r2.first().get)] * 3
 
 
-def test_compare_models(spark, data_dir):
+@pytest.mark.query(run=models.compare_models)
+def test_compare_models(result, data_dir):
     train, test = split_tables(data_dir)
-    scores = models.compare_models(spark, data_dir).toPandas().set_index("model")
+    scores = result.to_pandas().set_index("model")
     assert sorted(scores.index) == sorted([LINEAR, TREE, FOREST])
     assert (set(scores.train_rows), set(scores.test_rows)) == ({len(train)}, {len(test)})
     np.testing.assert_allclose(scores.train_stddev, train.gdp.std(ddof=0))
@@ -153,9 +159,10 @@ def test_compare_models(spark, data_dir):
     assert scores.rmse[LINEAR] == pytest.approx(rmse(test.gdp, line(test)), rel=1e-8)
 
 
-def test_compare_models_per_country(spark, data_dir):
+@pytest.mark.query(run=models.compare_models_per_country)
+def test_compare_models_per_country(result, data_dir):
     train, test = split_tables(data_dir)
-    scores = models.compare_models_per_country(spark, data_dir).toPandas()
+    scores = result.to_pandas()
     assert set(scores.country_name) == set(test.country_name)
     for name, own in scores.groupby("country_name"):
         past, future = train[train.country_name == name], test[test.country_name == name]
@@ -168,7 +175,8 @@ def test_compare_models_per_country(spark, data_dir):
             assert (own.rmse[own.model != LINEAR] >= unreachable * (1 - 1e-9)).all()
 
 
-def test_one_step_accuracy(spark, data_dir):
+@pytest.mark.query(run=models.one_step_accuracy)
+def test_one_step_accuracy(result, data_dir):
     panel = sql_frame(data_dir, f"WITH {common_sql.PANEL} SELECT * FROM panel ORDER BY year, row_id")
     country = panel.country_name
     inputs = panel[["gdp", "population", "final_consumption_expenditure"]]
@@ -178,16 +186,17 @@ def test_one_step_accuracy(spark, data_dir):
     early = rows.groupby(country).cumcount() < rows.gdp.groupby(country).transform("size") * 4 // 5
     train, test = rows[early], rows[~early]
 
-    scores = models.one_step_accuracy(spark, data_dir).toPandas().set_index("model")
+    scores = result.to_pandas().set_index("model")
     assert (set(scores.train_rows), set(scores.test_rows)) == ({len(train)}, {len(test)})
     assert scores.rmse[NO_CHANGE] == pytest.approx(rmse(test.gdp, test.last_gdp))
     assert scores.rmse[LINEAR] == pytest.approx(rmse(test.gdp, least_squares(train, known, "gdp")(test)))
 
 
-def test_approx_describe_by_year(spark, data_dir):
+@pytest.mark.query(run=profiles.approx_describe_by_year)
+def test_approx_describe_by_year(result, data_dir):
     panel = sql_frame(data_dir, f"WITH {common_sql.PANEL} SELECT * FROM tidy")
     groups = panel.melt("year", list(MEASURES)).dropna().groupby(["year", "variable"])
-    rows = profiles.approx_describe_by_year(spark, data_dir).collect()
+    rows = list(result.to_pandas().itertuples())
     assert len(rows) == groups.ngroups
     for row in rows:
         values = groups.get_group((row.year, row.measure)).value
@@ -198,10 +207,11 @@ def test_approx_describe_by_year(spark, data_dir):
             assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
 
 
-def test_lag_regression_band(spark, data_dir):
+@pytest.mark.query(run=profiles.lag_regression_band)
+def test_lag_regression_band(result, data_dir):
     trend = sql_frame(data_dir, series_sql.TREND_FEATURES)
     pairs = trend.dropna(subset=["gdp_lag_1"]).groupby("country_name")
-    bands = profiles.lag_regression_band(spark, data_dir).orderBy("point").toPandas()
+    bands = result.sort_by("point").to_pandas()
     assert set(bands.country_name) == {name for name, own in pairs if own.gdp_lag_1.nunique() > 1}
 
     generator, plausible = np.random.default_rng(0), []

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from tests.support import parsing, scoring
 from tests.support.replay import DocumentReplay, RecordReplay
@@ -45,57 +46,63 @@ def payload_forecasts(data_dir, name=None):
     return [scoring.payload_forecast(payload, bundle) for payload in payloads for bundle in bundles]
 
 
-def test_ingest_panel_csv(spark, data_dir):
-    assert_same_rows(loading.ingest_panel_csv(spark, data_dir), delivery_lines(data_dir), rel=0)
+@pytest.mark.query(run=loading.ingest_panel_csv)
+def test_ingest_panel_csv(result, data_dir):
+    assert_same_rows(result, delivery_lines(data_dir), rel=0)
 
 
-def test_delivery_quality(spark, data_dir):
+@pytest.mark.query(run=loading.delivery_quality)
+def test_delivery_quality(result, data_dir):
     files = {}
     for line in parsing.data_lines(stored_rows(data_dir, "panel_files")):
         lacking = [f"missing_{name}" for name in REQUIRED if line[name] is None]
         tallies = ["lines_read", "lines_rejected" if lacking else "lines_accepted", *lacking[:1]]
         files.setdefault(line["file_id"], Counter(file_id=line["file_id"])).update(tallies)
-    result = loading.delivery_quality(spark, data_dir)
-    assert_same_rows(result, only(files.values(), result.columns))
+    assert_same_rows(result, only(files.values(), result.column_names))
 
 
-def test_load_relational_store(spark, data_dir):
+@pytest.mark.query(run=loading.load_relational_store)
+def test_load_relational_store(result, data_dir):
     countries = first_lines(data_dir, "country_id")
     expected = []
     for line in first_lines(data_dir, "country_id", "year").values():
         name, currency = (countries[line["country_id"],][column] for column in ("country_name", "currency"))
         expected.append(line | {"country_name": name[:100], "currency": currency and currency[:50]})
-    rows = rows_of(loading.load_relational_store(spark, data_dir))
+    rows = rows_of(result)
     for column in ("record_id", "rates_id"):
         assert_unique(rows, column)
         assert all(row[column] > 0 for row in rows)
     assert_same_rows(without(rows, "record_id", "rates_id"), without(expected, "file_id", "line_no"))
 
 
-def test_load_document_store_keeps_delivery_order_in_its_ids(spark, data_dir):
-    rows = rows_of(loading.load_document_store(spark, data_dir).orderBy("id"))
+@pytest.mark.query(run=loading.load_document_store)
+def test_load_document_store_keeps_delivery_order_in_its_ids(result, data_dir):
+    rows = rows_of(result.sort_by("id"))
     assert_unique(rows, "id")
     assert all(parsing.is_document_id(row["id"]) for row in rows)
     assert without(rows, "id") == without(delivery_lines(data_dir), "file_id", "line_no")
 
 
-def test_stream_panel_load(spark, data_dir):
+@pytest.mark.query(run=streams.stream_panel_load)
+def test_stream_panel_load(result, data_dir):
     expected = without(first_lines(data_dir, "country_id", "year").values(), "line_no")
-    assert_same_rows(streams.stream_panel_load(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_json_payload_scan(spark, data_dir):
+@pytest.mark.query(run=loading.json_payload_scan)
+def test_json_payload_scan(result, data_dir):
     expected = [
         {"payload_id": payload["payload_id"], "position": position} | parsing.typed_record(record)
         for payload in stored_rows(data_dir, "api_payloads")
         for position, record in parsing.payload_records(payload["body"]).items()
     ]
-    assert_same_rows(loading.json_payload_scan(spark, data_dir), expected, rel=0)
+    assert_same_rows(result, expected, rel=0)
 
 
-def test_json_export_loses_nothing(spark, data_dir):
+@pytest.mark.query(run=loading.json_export)
+def test_json_export_loses_nothing(result, data_dir):
     documents = {row["_id"]: row for row in stored_rows(data_dir, "economic_records")}
-    rows = rows_of(loading.json_export(spark, data_dir))
+    rows = rows_of(result)
     assert len(rows) == len(documents)
     for row in rows:
         document = documents[row["id"]]
@@ -105,7 +112,8 @@ def test_json_export_loses_nothing(spark, data_dir):
         assert row["population"] == (document["demographics"] or {}).get("population")
 
 
-def test_series_envelope(spark, data_dir):
+@pytest.mark.query(run=reports.series_envelope)
+def test_series_envelope(result, data_dir):
     spellings = {"country": "Country", "year": "Year", "date": "Date", "record_id": "record_id"}
     country_of = {row["id"]: row["country_id"] for row in stored_rows(data_dir, "economic_indicators")}
     histories = {}
@@ -113,7 +121,7 @@ def test_series_envelope(spark, data_dir):
         record = {field: row[name] for name, field in (spellings | FLAT_MEASURES).items()}
         histories.setdefault(country_of[row["record_id"]], []).append(record)
 
-    rows = rows_of(reports.series_envelope(spark, data_dir))
+    rows = rows_of(result)
     assert sorted(row["country_id"] for row in rows) == sorted(histories)
     for row in rows:
         data = histories[row["country_id"]]
@@ -124,73 +132,83 @@ def test_series_envelope(spark, data_dir):
         assert (row["first_year"], row["last_year"]) == (data[0]["Year"], data[-1]["Year"])
 
 
-def test_validate_write_requests(spark, data_dir):
+@pytest.mark.query(run=changes.validate_write_requests)
+def test_validate_write_requests(result, data_dir):
     expected = [parsing.request_verdict(row) for row in stored_rows(data_dir, "write_requests")]
-    assert_same_rows(changes.validate_write_requests(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_write_request_outcomes(spark, data_dir):
+@pytest.mark.query(run=changes.write_request_outcomes)
+def test_write_request_outcomes(result, data_dir):
     requests = stored_rows(data_dir, "write_requests")
     outcomes = {row["request_id"]: parsing.request_verdict(row)["verdict"] for row in requests}
     accepted = [row for row in requests if outcomes[row["request_id"]] == "ok"]
     for store, replay in (("relational", RecordReplay), ("document", DocumentReplay)):
         log = [parsing.requested_change(row) for row in accepted if row["store"] == store]
         outcomes |= {row["seq"]: row["outcome"] for row in replay(data_dir, log=log).outcomes}
-    result = changes.write_request_outcomes(spark, data_dir)
     expected = [row | {"outcome": outcomes[row["request_id"]]} for row in requests]
-    assert_same_rows(result, only(expected, result.columns))
+    assert_same_rows(result, only(expected, result.column_names))
 
 
-def test_apply_record_changes(spark, data_dir):
-    assert_same_rows(changes.apply_record_changes(spark, data_dir), RecordReplay(data_dir).final_records())
+@pytest.mark.query(run=changes.apply_record_changes)
+def test_apply_record_changes(result, data_dir):
+    assert_same_rows(result, RecordReplay(data_dir).final_records())
 
 
-def test_stream_record_changes(spark, data_dir):
+@pytest.mark.query(run=streams.stream_record_changes)
+def test_stream_record_changes(result, data_dir):
     replay = RecordReplay(data_dir)
     initial = {country_id: country_id for country_id in replay.stored_countries}
     expected = [row | {"stored_country_id": initial.get(row["country_id"])} for row in replay.final_records()]
-    assert_same_rows(streams.stream_record_changes(spark, data_dir), without(expected, "country_id"))
+    assert_same_rows(result, without(expected, "country_id"))
 
 
-def test_record_change_outcomes(spark, data_dir):
-    assert_same_rows(changes.record_change_outcomes(spark, data_dir), RecordReplay(data_dir).outcomes)
+@pytest.mark.query(run=changes.record_change_outcomes)
+def test_record_change_outcomes(result, data_dir):
+    assert_same_rows(result, RecordReplay(data_dir).outcomes)
 
 
-def test_get_or_create_countries(spark, data_dir):
+@pytest.mark.query(run=changes.get_or_create_countries)
+def test_get_or_create_countries(result, data_dir):
     expected = RecordReplay(data_dir, "create").resolved
-    assert_same_rows(changes.get_or_create_countries(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_insert_records(spark, data_dir):
+@pytest.mark.query(run=changes.insert_records)
+def test_insert_records(result, data_dir):
     replay = RecordReplay(data_dir, "create")
     expected = [
         row | {"seq": replay.records[row["country_id"], row["year"]]["seq"]}
         for row in replay.final_records()
         if row["stored_id"] is None
     ]
-    rows = rows_of(changes.insert_records(spark, data_dir))
+    rows = rows_of(result)
     assert_unique(rows, "record_id")
     assert all(row["record_id"] > max(replay.live) for row in rows)
     assert_same_rows(without(rows, "record_id"), without(expected, "stored_id", "country_name", "currency"))
 
 
-def test_apply_document_changes(spark, data_dir):
+@pytest.mark.query(run=changes.apply_document_changes)
+def test_apply_document_changes(result, data_dir):
     expected = DocumentReplay(data_dir).final_documents()
-    assert_same_rows(changes.apply_document_changes(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_document_changes(spark, data_dir):
+@pytest.mark.query(run=streams.stream_document_changes)
+def test_stream_document_changes(result, data_dir):
     expected = DocumentReplay(data_dir).final_documents()
-    assert_same_rows(streams.stream_document_changes(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_document_change_outcomes(spark, data_dir):
-    assert_same_rows(changes.document_change_outcomes(spark, data_dir), DocumentReplay(data_dir).outcomes)
+@pytest.mark.query(run=changes.document_change_outcomes)
+def test_document_change_outcomes(result, data_dir):
+    assert_same_rows(result, DocumentReplay(data_dir).outcomes)
 
 
-def test_append_documents(spark, data_dir):
+@pytest.mark.query(run=changes.append_documents)
+def test_append_documents(result, data_dir):
     replay = DocumentReplay(data_dir, "create")
-    rows = rows_of(changes.append_documents(spark, data_dir))
+    rows = rows_of(result)
     assert_unique(rows, "id")
     newest = max(replay.stored)
     for row in rows:
@@ -198,31 +216,31 @@ def test_append_documents(spark, data_dir):
     assert_same_rows(without(rows, "id"), replay.final_documents())
 
 
-def test_check_series_ready(spark, data_dir):
-    result = forecasts.check_series_ready(spark, data_dir)
-    assert_same_rows(result, only(payload_forecasts(data_dir), result.columns))
+@pytest.mark.query(run=forecasts.check_series_ready)
+def test_check_series_ready(result, data_dir):
+    assert_same_rows(result, only(payload_forecasts(data_dir), result.column_names))
 
 
-def test_forecast_from_payloads(spark, data_dir):
-    result = forecasts.forecast_from_payloads(spark, data_dir)
-    assert_same_rows(result, only(payload_forecasts(data_dir, "gdp_scaled"), result.columns))
+@pytest.mark.query(run=forecasts.forecast_from_payloads)
+def test_forecast_from_payloads(result, data_dir):
+    assert_same_rows(result, only(payload_forecasts(data_dir, "gdp_scaled"), result.column_names))
 
 
-def test_forecast_all_bundles(spark, data_dir):
-    result = forecasts.forecast_all_bundles(spark, data_dir)
+@pytest.mark.query(run=forecasts.forecast_all_bundles)
+def test_forecast_all_bundles(result, data_dir):
     scored = [row for row in payload_forecasts(data_dir) if row["prediction"] is not None]
-    assert_same_rows(result, only(scored, result.columns))
+    assert_same_rows(result, only(scored, result.column_names))
 
 
-def test_stream_forecasts(spark, data_dir):
-    result = streams.stream_forecasts(spark, data_dir)
+@pytest.mark.query(run=streams.stream_forecasts)
+def test_stream_forecasts(result, data_dir):
     fetched = sorted(payload_forecasts(data_dir, "gdp_scaled"), key=lambda row: row["payload_id"])
     newest = {row["country"]: row for row in fetched if row["country"] is not None}
-    assert_same_rows(result, only(newest.values(), result.columns))
+    assert_same_rows(result, only(newest.values(), result.column_names))
 
 
-def test_preprocess_from_config(spark, data_dir):
-    result = forecasts.preprocess_from_config(spark, data_dir)
+@pytest.mark.query(run=forecasts.preprocess_from_config)
+def test_preprocess_from_config(result, data_dir):
     fields = ["Date", "GDP", *bundle_named(data_dir, "gdp_scaled")["feature_order"]]
     expected = [
         {"payload_id": payload["payload_id"], "position": position}
@@ -233,7 +251,8 @@ def test_preprocess_from_config(spark, data_dir):
     assert_same_rows(result, expected)
 
 
-def test_recursive_forecast(spark, data_dir):
+@pytest.mark.query(run=forecasts.recursive_forecast)
+def test_recursive_forecast(result, data_dir):
     bundle = bundle_named(data_dir, "gdp_scaled")
     config = scoring.configuration(bundle)
     statement = f"""SELECT f.*, country_id FROM ({reads_sql.FLAT_RECORDS}) f
@@ -251,4 +270,4 @@ def test_recursive_forecast(spark, data_dir):
                 break
             history.loc[len(history) - 1, "GDP"] = value
             expected.append({"country_id": country_id, "step": step, "year": year, "prediction": value})
-    assert_same_rows(forecasts.recursive_forecast(spark, data_dir), expected)
+    assert_same_rows(result, expected)

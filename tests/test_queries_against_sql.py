@@ -5,22 +5,16 @@ import importlib
 import pytest
 
 from tests.support.tables import assert_same_rows, sql_rows
-from yearwise.queries import changes_sql, streams
-
-AREAS = ("loading", "changes", "reports", "reads", "series", "profiles", "models", "forecasts", "streams")
+from yearwise.queries.catalog import named_queries
 
 
 def stated_queries():
-    for area in AREAS:
-        queries = importlib.import_module(f"yearwise.queries.{area}")
-        for name, statement in vars(importlib.import_module(f"yearwise.queries.{area}_sql")).items():
-            query = getattr(queries, name.lower(), None)
-            public = name.isupper() and not name.startswith("_")
-            if public and getattr(query, "__module__", None) == queries.__name__:
-                yield pytest.param(query, statement, id=query.__name__)
-    yield pytest.param(streams.stream_rate_upserts, changes_sql.UPSERT_RATES, id="stream_rate_upserts")
+    for name, query in named_queries().items():
+        statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if statement:
+            yield pytest.param(statement, id=name, marks=pytest.mark.query(run=query))
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), sql_rows(data_dir, statement))
+@pytest.mark.parametrize("statement", list(stated_queries()))
+def test_query_matches_its_statement(result, data_dir, statement):
+    assert_same_rows(result, sql_rows(data_dir, statement))

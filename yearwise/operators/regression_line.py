@@ -60,8 +60,8 @@ def _band(moments: np.ndarray, points: int) -> list[np.ndarray]:
     """Percentiles of the resamples' lines at ``points`` places from x = 0 to x = 1."""
     n, x, y, xx, xy = moments[moments[:, -2] < moments[:, -1], : len(_SUMS)].T
     slopes = (xy - x * y / n) / (xx - x * x / n)
-    lines = y / n + slopes * (np.linspace(0, 1, points)[:, None] - x / n)
-    return list(np.percentile(lines, BAND_PERCENTILES, axis=1))
+    heights = np.sort(np.outer(np.linspace(0, 1, points), slopes) + (y - slopes * x) / n, axis=1)
+    return [heights[:, round(percent / 100 * (len(n) - 1))].copy() for percent in BAND_PERCENTILES]
 
 
 def _bands_of_whole_series(chunks: DataFrame, keys: list[str], points: int, resamples: int) -> DataFrame:
@@ -148,14 +148,14 @@ def line_with_band(
     )
     chunks = (
         pairs.attach(lines)
-        .rows.groupBy(*pairs.partition_keys)
+        .rows.groupBy(*pairs.partition_keys, pairs.is_cut.alias("_cut"))
         .agg(F.sort_array(F.collect_list(pair)).alias("_pairs"), F.count("*").alias("_size"))
         .withColumn("_seed", F.xxhash64(*pairs.partition_keys, F.lit(seed)))
     )
     if pairs.cuts:
         chunks = materialize(chunks)
-        bands = _bands_of_whole_series(chunks.where(~pairs.is_cut), keys, points, resamples).union(
-            _bands_of_cut_series(chunks.where(pairs.is_cut), keys, points, resamples)
+        bands = _bands_of_whole_series(chunks.where("NOT _cut"), keys, points, resamples).union(
+            _bands_of_cut_series(chunks.where("_cut"), keys, points, resamples)
         )
     else:
         bands = _bands_of_whole_series(chunks, keys, points, resamples)

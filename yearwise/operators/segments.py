@@ -4,7 +4,6 @@ A sample finds the long series and picks the places to cut them, much as range p
 It decides only how work is spread: any choice of cuts gives the same results.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from yearwise.functions.search import last_index_where
+from yearwise.functions.windows import whole_partition
 
 SEGMENT = "_segment"
-UNCUT = -1
+IS_CUT = "_is_cut"
 
 SEGMENT_ROWS_SETTING = "spark.yearwise.segmentRows"
 DEFAULT_SEGMENT_ROWS = 20_000
@@ -25,6 +25,7 @@ MAX_CUTS = 50_000
 SAMPLED_PER_SEGMENT = 20
 SEED = 42
 
+_RANGE = ("_first_segment", "_last_segment")
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -50,28 +51,29 @@ class Cuts:
     count: int
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's segment, which is ``UNCUT`` throughout a short series."""
+        """Add ``IS_CUT`` and each row's ``SEGMENT``, which is 0 throughout a short series."""
         place = F.struct(*self.keys, *self.order)
-        segment = last_index_where(lambda i: F.try_element_at(self.places, i) <= place, self.count)
-        if not self.keys:
-            return rows.withColumn(SEGMENT, segment)
-        segment = F.when(F.col("_first_segment").isNotNull(), segment).otherwise(UNCUT)
-        return self._with_segment_range(rows, segment)
+        found = last_index_where(lambda i: F.try_element_at(self.places, i) <= place, self.count)
+        marked = self._with_segment_range(rows) if self.keys else rows
+        is_cut = F.isnotnull("_first_segment") if self.keys else F.lit(True)
+        columns = {IS_CUT: is_cut, SEGMENT: F.coalesce(F.when(is_cut, found), F.lit(0))}
+        return marked.withColumns(columns).drop(*_RANGE)
 
     def replicate(self, per_series: DataFrame) -> DataFrame:
         """Repeat rows that describe whole series once for each segment of their series."""
-        first, last = (F.coalesce(end, F.lit(UNCUT)) for end in ("_first_segment", "_last_segment"))
-        return self._with_segment_range(per_series, F.explode(F.sequence(first, last)))
+        segments = F.sequence(*[F.coalesce(end, F.lit(0)) for end in _RANGE])
+        return self._with_segment_range(per_series).withColumn(SEGMENT, F.explode(segments)).drop(*_RANGE)
 
-    def _with_segment_range(self, rows: DataFrame, segment: Column) -> DataFrame:
+    def _with_segment_range(self, rows: DataFrame) -> DataFrame:
+        """Add a long series' first and last segment, from a table of at most ``MAX_CUTS`` rows."""
         long_series = (
             rows.sparkSession.range(1, numPartitions=1)
             .select(F.posexplode(self.places).alias("index", "place"))
             .groupBy(*[F.col("place")[key].alias(key) for key in self.keys])
-            .agg(F.min("index").alias("_first_segment"), (F.max("index") + 1).alias("_last_segment"))
+            .agg(F.min("index"), F.max("index") + 1)
+            .toDF(*self.keys, *_RANGE)
         )
-        marked = rows.join(F.broadcast(long_series), list(self.keys), "left")
-        return marked.withColumn(SEGMENT, segment).drop("_first_segment", "_last_segment")
+        return rows.join(F.broadcast(long_series), list(self.keys), "left")
 
 
 def _sampling_rate(rows_per_segment: float) -> float:
@@ -97,18 +99,21 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     if length is None:
         return None
     rate = _sampling_rate(length)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    series = Window.partitionBy(*keys).orderBy(*order)
     places = (
         rows.sample(rate, SEED)
-        .select(F.struct("*").alias("place"), rank.alias("rank"))
-        .where(F.col("rank") % math.ceil(length * rate) == 0)
+        .select(
+            F.struct("*").alias("_place"),
+            F.row_number().over(series).alias("_rank"),
+            F.count("*").over(whole_partition(series)).alias("_sampled"),
+        )
+        .where(F.col("_rank") % round(length * rate) == 0)
     )
-    # Should chance yield more than MAX_CUTS, those deep inside the longest series are kept.
-    kept = F.sort_array(F.collect_list("place"))
+    # Should chance yield more than MAX_CUTS, the shortest series give theirs up, evenly.
     text, count = (
-        places.orderBy(F.desc("rank"))
+        places.orderBy(F.desc("_sampled"), F.xxhash64("_rank"))
         .limit(MAX_CUTS)
-        .agg(F.to_json(kept, _MICROSECONDS), F.count("*"))
+        .agg(F.to_json(F.sort_array(F.collect_list("_place")), _MICROSECONDS), F.count("*"))
         .first()
     )
     if not count:

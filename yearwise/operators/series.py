@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from yearwise.functions.text import quoted
 from yearwise.functions.windows import earlier_rows, nearest_after, nearest_before, whole_partition
 from yearwise.operators.borrowing import BORROWED, POSITION, with_borrowed_rows
-from yearwise.operators.segments import SEGMENT, UNCUT, Cuts, find_cuts
+from yearwise.operators.segments import IS_CUT, SEGMENT, Cuts, find_cuts
 from yearwise.session import task_count
 from yearwise.sources.scratch import checkpoint
 
@@ -75,11 +75,11 @@ class Series:
     @property
     def is_cut(self) -> Column:
         """Whether a row's series is spread over several segments."""
-        return F.col(SEGMENT) != UNCUT if self.cuts else F.lit(False)
+        return F.col(IS_CUT) if self.cuts else F.lit(False)
 
     def to_frame(self) -> DataFrame:
         """The rows as an ordinary DataFrame."""
-        return self.rows.drop(SEGMENT) if self.cuts else self.rows
+        return self.rows.drop(SEGMENT, IS_CUT) if self.cuts else self.rows
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Chosen columns as an ordinary DataFrame."""

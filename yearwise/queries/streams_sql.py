@@ -1,7 +1,10 @@
-"""The final tables of ``streams`` in DuckDB SQL, where no batch query has the same result."""
+"""The final tables of ``streams`` in DuckDB SQL."""
 
+from yearwise.queries.changes_sql import UPSERT_RATES
 from yearwise.queries.common_sql import FLAT_DOCUMENTS, PANEL
 
+STREAM_RATE_UPSERTS = UPSERT_RATES
+
 STREAM_LATEST_DOCUMENTS = f"""
 SELECT lower(country) AS country_key, count(*) OVER namesakes AS record_count, *
 FROM ({FLAT_DOCUMENTS}) WHERE country IS NOT NULL
