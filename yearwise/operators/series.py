@@ -44,7 +44,7 @@ class Series:
     """All series of a table: rows grouped by ``keys`` and sorted by ``order``, nulls first.
 
     ``order`` must tell the rows of a series apart. Build one with ``Series.of``; the plain
-    constructor is for series whose length is bounded by construction.
+    constructor is for series that are already known to be short.
     """
 
     _frame: DataFrame
@@ -54,12 +54,15 @@ class Series:
     _loan: _Loan | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+    ) -> Self:
         """Group rows into series, running one small job to find those that must be cut.
 
-        The keys must not be null. Without any keys the whole table is one series.
+        The keys must not be null. Without any keys the whole table is one series. ``like`` is a
+        table to sample instead, if one has the same keys and order and is cheaper to compute.
         """
-        cuts = find_cuts(rows, keys, order)
+        cuts = find_cuts(rows if like is None else like, keys, order)
         return cls(cuts.assign(rows) if cuts else rows, keys, order, cuts)
 
     @property

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearwise import schema
 from yearwise.functions.text import quoted
-from yearwise.session import task_count
 from yearwise.sources.snapshots import Output, Snapshot
 
 DECLARED_SCHEMAS = {
@@ -33,8 +32,7 @@ def by_year_and(rows: DataFrame, *columns: str) -> Output:
     skip the rest. End ``columns`` with a unique one: it spreads a dominant key over many files.
     """
     order = ["year", *columns]
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return Output(ranges.sortWithinPartitions(*order), partition_by=["year"])
+    return Output(rows.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=["year"])
 
 
 def register_tables(snapshot: Snapshot, database: str, names: Sequence[str]) -> None:

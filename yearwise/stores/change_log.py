@@ -129,7 +129,7 @@ class ChangeLog:
         whether rates can be set on it.
         """
         sent = [f"sent_{name}" for name in PATCHABLE]
-        edits = self.edits().select("seq", "op", "target", "deleted_at", *sent).distinct()
+        edits = self.edits().select("seq", "op", "target", "deleted_at", *sent)
         outcome = (
             F.when(F.isnull("holds_rates") | F.isnotnull("deleted_at_before"), "not_found")
             .when(F.col("op") == "delete", "deleted")
@@ -137,7 +137,7 @@ class ChangeLog:
             .otherwise("unchanged")
         )
         return (
-            Series.of(edits, ["target"], ["seq"])
+            Series.of(edits.distinct(), ["target"], ["seq"], like=edits)
             .attach(held, "left")
             .with_nearest(["deleted_at", *sent], ["before"])
             .with_columns({name: F.coalesce(f"sent_{name}_before", name) for name in PATCHABLE})

@@ -62,8 +62,9 @@ def flat_panel_series(panel: DataFrame) -> Series:
 
 
 def record_series(store: RelationalStore) -> Series:
-    """The same for each country id of the relational store, which holds each year only once."""
-    return Series(_dated(store.records_with_rates(), FACT_KEY), ["country_id"], ["year"])
+    """The same for each country id of the relational store."""
+    records = _dated(store.records_with_rates(), FACT_KEY)
+    return Series.of(records, ["country_id"], ["year"], like=store.economic_indicators)
 
 
 def document_series(documents: DataFrame, measures: Sequence[str] = _FLAT) -> Series:

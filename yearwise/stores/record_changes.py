@@ -130,7 +130,7 @@ def judge_creates(
     failed = ~eligible | (F.col("rivals") > 0)
     contents = creates.drop("country_name", "currency").dropDuplicates(["seq", *place])
     return (
-        Series.of(contents, place, ["seq"])
+        Series.of(contents, place, ["seq"], like=creates)
         .attach(places, "left")
         .with_sum_before("rivals", eligible.cast("int"))
         .select(
