@@ -5,13 +5,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support.replay import DocumentReplay, RecordReplay
+from tests.support.replay import DocumentReplay, RecordReplay, ordered_changes
 from tests.support.tables import assert_same_rows, rows_of, sql_rows, stored_rows
 from yearwise import cli
 from yearwise.plans import changes, exploration, loading, serving
 from yearwise.queries import reads_sql, series_sql
 from yearwise.queries.common import landed_deliveries, landed_payloads
-from yearwise.schema import DOCUMENT_CHANGES, ECONOMIC_RECORDS, RECORD_CHANGES
+from yearwise.schema import DOCUMENT_CHANGES, ECONOMIC_RECORDS, RATES, RECORD_CHANGES
 from yearwise.sources.snapshots import current
 from yearwise.sources.tables import read_table
 from yearwise.stores import reads
@@ -112,6 +112,20 @@ def test_the_first_country_of_an_empty_store_gets_id_one(spark, table, tmp_path)
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_rates_that_cannot_be_placed_are_kept_and_new_rows_get_new_ids(awkward_dir, table, tmp_path):
+    inputs = map(table, ("record_changes", "countries", "exchange_rates"))
+    snapshot = changes.merge_rates(*inputs, str(tmp_path))
+    known = {row["country_name"].lower() for row in stored_rows(awkward_dir, "countries")}
+    expected = [
+        change["seq"]
+        for change in ordered_changes(stored_rows(awkward_dir, "record_changes"), "create")
+        if any(change[name] is not None for name in RATES)
+        and (None in (change["country_name"], change["year"]) or change["country_name"].lower() not in known)
+    ]
+    assert sorted(row.seq for row in snapshot["rejected"].collect()) == expected
+    assert snapshot["exchange_rates"].groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty()
+
+
 def test_a_document_log_is_applied_once_and_leaves_the_rest_alone(awkward_dir, table, tmp_path):
     first = changes.apply_document_log(table("document_changes"), str(tmp_path), table("economic_records"))
     failures = [row for row in DocumentReplay(awkward_dir).outcomes if row["outcome"] in FAILURES]

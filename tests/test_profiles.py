@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from yearwise.operators.correlation import correlations_with
 from yearwise.operators.distributions import histogram
 from yearwise.operators.summaries import describe, describe_series, sorted_values
 
@@ -48,3 +49,9 @@ def test_describe_is_exact_for_ties_signs_and_narrow_ranges(spark, cut_at):
     )
     result = describe(spark.createDataFrame(frame), list(frame)).toPandas().set_index("measure")
     np.testing.assert_allclose(result.loc[list(frame)], frame.describe().T, rtol=1e-9)
+
+
+def test_an_empty_table_still_has_a_row_per_measure(spark):
+    rows = spark.range(0).selectExpr("double(id) AS x", "double(id) AS y")
+    assert describe(rows, ["x"]).collect() == [("x", 0, *[None] * 7)]
+    assert correlations_with(rows, [], "y", ["x"]).collect() == [("x", 0, None)]

@@ -57,7 +57,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_lines_keep_their_numbers_and_header_when_a_file_is_split(spark, tmp_path):
     lines = [f"Avalon,{year},1" if year % 7 else "" for year in range(2, 600)]
-    (tmp_path / "delivery_3.csv").write_text("\r\n".join(["Country,Year,CountryID", *lines]))
+    (tmp_path / "v1.2 delivery 3 + notes.csv").write_text("\r\n".join(["Country,Year,CountryID", *lines]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
         rows = panel_csv.accepted_lines(panel_csv.read_deliveries(spark, str(tmp_path))).collect()

@@ -1,4 +1,4 @@
-"""Streams end up the same after stops, repeated batches, full copies and late input."""
+"""Streams end up the same after stops, repeated batches, merged revisions and late input."""
 
 import datetime
 
@@ -12,7 +12,7 @@ from yearwise.sources.snapshots import Draft, current, history
 from yearwise.sources.tables import DECLARED_SCHEMAS, read_table
 from yearwise.stores.relational import TABLES, RelationalStore
 from yearwise.streaming import stores, views
-from yearwise.streaming.live_tables import REVISIONS_PER_COPY_SETTING, LiveTables
+from yearwise.streaming.live_tables import MERGE_INTERVAL_SETTING, LiveTables
 from yearwise.streaming.replay import replay
 
 
@@ -22,9 +22,9 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path
     target, publish = str(tmp_path / "live"), Draft.publish
 
     def stop_in_second_batch(draft, tables=None, **notes):
-        if notes["batch"] != 1 or published:
+        if notes.get("batch") != 1 or published:
             publish(draft, tables, **notes)
-        if notes["batch"] == 1:
+        if notes.get("batch") == 1:
             raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -32,7 +32,7 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path
         views.follow_latest_documents(documents, target).awaitTermination()
     views.follow_latest_documents(documents, target).awaitTermination()
 
-    assert [snapshot.notes["batch"] for snapshot in history(spark, target)] == [2, 1, 0, -1]
+    assert [snapshot.notes.get("batch") for snapshot in history(spark, target)] == [2, 1, 0, None]
     expected = sql_rows(awkward_dir, streams_sql.STREAM_LATEST_DOCUMENTS)
     assert_same_rows(LiveTables(spark, target).read("latest"), expected)
 
@@ -53,8 +53,8 @@ def test_a_late_row_revises_only_the_rows_it_changes(spark, tmp_path):
 
 
 def test_late_changes_overturn_earlier_batches_but_not_their_ids(spark, tmp_path, request):
-    spark.conf.set(REVISIONS_PER_COPY_SETTING, "2")
-    request.addfinalizer(lambda: spark.conf.unset(REVISIONS_PER_COPY_SETTING))
+    spark.conf.set(MERGE_INTERVAL_SETTING, "2")
+    request.addfinalizer(lambda: spark.conf.unset(MERGE_INTERVAL_SETTING))
     stored = {"id": 5, "country_id": 1, "year": 2020, "country_name": "Avalon", "ama_exchange_rate": 2.0}
     tables = {name: spark.createDataFrame([stored], DECLARED_SCHEMAS[name]) for name in TABLES}
     initial = RelationalStore.published(Draft(spark, str(tmp_path / "initial")).publish(tables))
@@ -68,7 +68,7 @@ def test_late_changes_overturn_earlier_batches_but_not_their_ids(spark, tmp_path
         spark.createDataFrame(rows, RECORD_CHANGES).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(RECORD_CHANGES).parquet(source)
         stores.follow_record_changes(stream, initial, live.folder).awaitTermination()
-        records = RelationalStore(*live.read_together(*TABLES)).flat_records("country_id").collect()
+        records = RelationalStore.of(live.version().read).flat_records("country_id").collect()
         rejected = {row.seq for row in live.read("rejected").collect()}
         return {(row.country, row.year): row for row in records}, rejected
 
@@ -82,7 +82,7 @@ def test_late_changes_overturn_earlier_batches_but_not_their_ids(spark, tmp_path
 
     second, _ = deliver({"seq": 45, "op": "delete", "record_id": 5}, create(50, "avalon", 2020))
     assert (second["Avalon", 2020].gdp, second["Avalon", 2020].ama_exchange_rate) == (50, None)
-    assert current(spark, live.folder).notes["full"]
+    assert current(spark, live.folder).notes["merged"]
 
     third, rejected = deliver(create(10, "NEWLAND", 2020))
     assert {key: (row.gdp, row.ama_exchange_rate) for key, row in third.items()} == {

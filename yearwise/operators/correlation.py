@@ -13,6 +13,10 @@ def pair_correlations(
     rows: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """``pair_count`` and ``correlation`` per group and listed pair of columns, in one pass."""
+    if not keys:
+        # A row of nulls changes no result, but gives every pair a row even in an empty table.
+        nulls = rows.sparkSession.range(1, numPartitions=1).drop("id")
+        rows = rows.unionByName(nulls, allowMissingColumns=True)
     measures = list(dict.fromkeys(name for pair in pairs for name in pair))
     sides = [F.lit([measures.index(pair[side]) for pair in pairs])[F.col("_pair")] for side in (0, 1)]
     x, y = (F.col("_values")[side] for side in sides)

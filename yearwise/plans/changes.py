@@ -124,12 +124,11 @@ def apply_document_log(changes: DataFrame, target: str, initial: DataFrame | Non
     changes, ledger = _pending(changes, previous)
     log = ChangeLog.of_documents(changes)
 
-    net_edits = materialize(fold_edits(log.edits()))
-    reached = net_edits.join(document_changes.held_values(documents), "target")
+    reached = materialize(fold_edits(log.edits()).join(document_changes.held_values(documents), "target"))
     prefix = document_changes.unused_id_prefix(documents)
     additions = document_changes.created_documents(log, prefix)
     tables = {
-        "economic_records": document_changes.edited(documents, net_edits).unionByName(additions),
+        "economic_records": document_changes.edited(documents, reached).unionByName(additions),
         "created": document_changes.receipts(log, prefix),
         "edited": _edit_report(reached),
         "rejected": _quarantine(changes, log.invalid().union(log.not_found(reached))),

@@ -15,7 +15,7 @@ from yearwise.queries.common import (
 from yearwise.schema import FACT_KEY, MEASURES
 from yearwise.sources.scratch import scratch_folder
 from yearwise.sources.tables import read_table
-from yearwise.stores.relational import TABLES, RelationalStore
+from yearwise.stores.relational import RelationalStore
 from yearwise.streaming import stores, views
 from yearwise.streaming.live_tables import LiveTables
 from yearwise.streaming.replay import BATCHES, replay
@@ -72,7 +72,7 @@ def stream_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     initial = RelationalStore.read(spark, data_dir)
     stores.follow_record_changes(changes, initial, live.folder).awaitTermination()
     country_id = if_stored("country_id", initial.countries, "country_id").alias("stored_country_id")
-    records = records_after(RelationalStore(*live.read_together(*TABLES)), initial)
+    records = records_after(RelationalStore.of(live.version().read), initial)
     return records.select(country_id, "country_name", "year", "stored_id", "currency", *MEASURES)
 
 
@@ -81,4 +81,4 @@ def stream_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, live = _replayed(spark, data_dir, "document_changes"), _fresh_tables(spark)
     initial = read_table(spark, data_dir, "economic_records")
     stores.follow_document_changes(changes, initial, live.folder).awaitTermination()
-    return documents_after(*live.read_together("economic_records", "created")).drop("id")
+    return documents_after(live.read("economic_records"), live.read("created")).drop("id")

@@ -1,9 +1,10 @@
 """The final tables of ``streams`` in DuckDB SQL."""
 
-from yearwise.queries.changes_sql import UPSERT_RATES
+from yearwise.queries.changes_sql import APPLY_DOCUMENT_CHANGES, UPSERT_RATES
 from yearwise.queries.common_sql import FLAT_DOCUMENTS, PANEL
 
 STREAM_RATE_UPSERTS = UPSERT_RATES
+STREAM_DOCUMENT_CHANGES = APPLY_DOCUMENT_CHANGES
 
 STREAM_LATEST_DOCUMENTS = f"""
 SELECT lower(country) AS country_key, count(*) OVER namesakes AS record_count, *

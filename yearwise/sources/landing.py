@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from yearwise.sources import files
 
 
-def delivery_number(file_name: Column | str) -> Column:
+def file_name(path: Column | str) -> Column:
+    """The name at the end of a file's URI, without its percent-encoding."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def delivery_number(path: Column | str) -> Column:
     """The last number in a file's name before its extension, or 0 if there is none."""
-    stem = F.regexp_replace(file_name, r"\..*", "")
+    stem = F.regexp_replace(file_name(path), r"(\.[A-Za-z][A-Za-z0-9]*)+\z", "")
     digits = F.regexp_extract(stem, r"(\A-[0-9]+|[0-9]+)[^0-9]*\z", 1)
     return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 
 def require_distinct_numbers(spark: SparkSession, folder: str) -> None:
     """Refuse a folder in which two files have the same number, since their order is unknown."""
-    names = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    paths = spark.read.format("binaryFile").load(folder).select("_metadata.file_path")
     clash = (
-        names.groupBy(delivery_number("file_name"))
-        .agg(F.min("file_name").alias("one"), F.max("file_name").alias("other"))
+        paths.groupBy(delivery_number("file_path"))
+        .agg(F.min("file_path").alias("one"), F.max("file_path").alias("other"))
         .where("one != other")
         .first()
     )

@@ -13,7 +13,7 @@ from yearwise.functions.numbers import parse_integer, parse_number, truncated
 from yearwise.functions.text import BYTE_ORDER_MARK, trimmed
 from yearwise.operators.cleaning import first_missing
 from yearwise.schema import CSV_HEADERS, IDENTITY, MEASURES, REQUIRED, WIDE_PANEL
-from yearwise.sources.landing import delivery_number, require_distinct_numbers
+from yearwise.sources.landing import delivery_number, file_name, require_distinct_numbers
 from yearwise.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n"}
@@ -45,16 +45,16 @@ def _label(cell: Column) -> Column:
 
 def located_lines(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text scan, with the file and block that they came from."""
-    return text.select("value", "_metadata.file_name", "_metadata.file_block_start")
+    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
     """Add ``file_id``, ``line_no`` and ``places``: where the file keeps each known column."""
-    block = ["file_name", "file_block_start"]
+    block = ["file_path", "file_block_start"]
     # Tickets count up within a block. A second scan might cut other blocks, so the first is kept.
     ticket = F.monotonically_increasing_id().alias("ticket")
     lines = materialize(lines.select(*block, F.rtrim("value", F.lit("\r")).alias("line"), ticket))
-    file_so_far = Window.partitionBy("file_name").orderBy("file_block_start")
+    file_so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     header = F.ltrim(F.first("first_line").over(file_so_far), F.lit(BYTE_ORDER_MARK))
     blocks = (
         lines.groupBy(*block)
@@ -70,10 +70,15 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
         )
     )
     places = F.array(*[F.array_position("headers", name) for name in CSV_HEADERS.values()])
-    file_id = delivery_number("file_name").alias("file_id")
-    blocks = materialize(blocks.select(*block, "shift", file_id, places.cast("array<int>").alias("places")))
+    blocks = blocks.select(
+        *block,
+        "shift",
+        delivery_number("file_path").alias("file_id"),
+        file_name("file_path").alias("file_name"),
+        places.cast("array<int>").alias("places"),
+    )
     line_no = (F.col("ticket") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(blocks, block).select("file_id", "file_name", line_no, "line", "places")
+    return lines.join(materialize(blocks), block).select("file_id", "file_name", line_no, "line", "places")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ A target has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -77,13 +77,20 @@ def _folder(target: str, number: int) -> str:
     return f"{target.rstrip('/')}/v{number:08d}"
 
 
+def _complete(spark: SparkSession, target: str, numbers: Iterable[int]) -> Iterator[Snapshot]:
+    for folder in (_folder(target, number) for number in numbers):
+        if files.exists(spark, f"{folder}/{MANIFEST}"):
+            yield Snapshot(spark, folder, **json.loads(files.read_text(spark, f"{folder}/{MANIFEST}")))
+
+
 def history(spark: SparkSession, target: str) -> Iterator[Snapshot]:
     """The complete snapshots of a target, newest first."""
-    for number in reversed(_numbers(spark, target)):
-        folder = _folder(target, number)
-        if files.exists(spark, f"{folder}/{MANIFEST}"):
-            manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
-            yield Snapshot(spark, folder, **manifest)
+    return _complete(spark, target, reversed(_numbers(spark, target)))
+
+
+def earliest(spark: SparkSession, target: str) -> Snapshot | None:
+    """The oldest complete snapshot of a target, if there is one."""
+    return next(_complete(spark, target, _numbers(spark, target)), None)
 
 
 def latest(spark: SparkSession, target: str) -> Snapshot | None:

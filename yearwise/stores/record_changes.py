@@ -203,10 +203,12 @@ def upserted_rates(last_sent: DataFrame, countries: DataFrame, rates: DataFrame)
 
 
 def unplaced_rates(log: ChangeLog, countries: DataFrame) -> DataFrame:
-    """The creates that send a rate which cannot be placed, with the reason."""
-    sent = log.rows.where(f"op = 'create' AND ({_SENDS_A_RATE})")
-    sent = sent.select("seq", "country_name", "year", *RATES, "flaw").distinct()
-    names = countries.select(F.lower("country_name").alias("name_key"))
-    placed = (F.lower("country_name") == F.col("name_key")) & F.isnull("flaw")
-    unplaced = sent.join(names, placed, "left_anti")
-    return unplaced.withColumn("reason", F.coalesce("flaw", F.lit("unknown_country"))).drop("flaw")
+    """The creates that send a rate but are invalid or name no stored country, with the reason."""
+    content = ["seq", "country_name", "year", *RATES]
+    invalid = log.rows.where("op = 'create' AND flaw IS NOT NULL").where(_SENDS_A_RATE)
+    sent = log.creates().where(_SENDS_A_RATE).select("name_key", *content).distinct()
+    known = _by_name(countries).select("name_key", "country_id")
+    unknown = look_up(sent, known, ["name_key"], "seq", "left").where("country_id IS NULL")
+    return unknown.selectExpr(*content, "'unknown_country' AS reason").union(
+        invalid.select(*content, "flaw").distinct()
+    )

@@ -2,9 +2,9 @@
 
 Rewriting a large table for every micro-batch would cost far more than the batch. Instead each
 batch publishes only the rows it revises, for all its tables at once, and a table reads as its
-last full copy overlaid with the newest revision of each key. Every so often a batch is followed
-by a new full copy. A snapshot records its batch id, so a batch that Spark repeats after a stop
-is not applied again.
+initial rows overlaid with the newest revision of each key. Every so often the revisions are merged
+into one. A snapshot records its batch id, so a batch that Spark repeats after a stop is not
+applied again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,17 +18,17 @@ from pyspark.sql.types import StructType
 
 from yearwise.operators.joins import among
 from yearwise.operators.ranking import last_per_key
-from yearwise.sources.snapshots import Draft, Snapshot, history, latest, publish
+from yearwise.sources.snapshots import Draft, Snapshot, earliest, history, publish
 
-REVISIONS_PER_COPY_SETTING = "spark.yearwise.revisionsPerCopy"
-DEFAULT_REVISIONS_PER_COPY = 25
+MERGE_INTERVAL_SETTING = "spark.yearwise.revisionsPerMerge"
+DEFAULT_MERGE_INTERVAL = 25
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 Trigger = Mapping[str, Any]
 
 
 class Table(NamedTuple):
-    """A table's first rows, or just its schema, and its key. Without a key rows only accumulate."""
+    """A table's initial rows, or just its schema, and its key. Without a key rows only accumulate."""
 
     initial: DataFrame | StructType
     key: Sequence[str] = ()
@@ -40,50 +40,59 @@ def with_removals(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return rows.withColumn("_present", F.lit(True)).unionByName(removals, allowMissingColumns=True)
 
 
-def _overlay(snapshots: Sequence[Snapshot], name: str, matching: DataFrame | None) -> DataFrame:
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if matching is None else among(rows, matching, matching.columns)
-
-    *revisions, copy = snapshots
-    base, key = narrowed(copy[name]), copy.notes["keys"][name]
-    if not revisions:
-        return base
-    paths = [snapshot.path(name) for snapshot in revisions]
-    revised = narrowed(copy.spark.read.schema(revisions[0].schema(name)).parquet(*paths))
-    if key:
-        base = base.join(revised.select(*key), key, "left_anti")
+@dataclass(frozen=True)
+class Version:
+    """All tables of a stream as one finished batch left them."""
+
+    initial: Snapshot
+    revisions: Sequence[Snapshot]
+
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table; ``matching`` narrows it early, by columns that a key's revisions never change."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else among(rows, matching, matching.columns)
+
+        columns, key = self.initial.schema(name).names, self.initial.notes["keys"][name]
+        kept = narrowed(self.initial[name])
+        if not self.revisions:
+            return kept.selectExpr(*columns)
+        revised = narrowed(self._all_revisions(name))
+        if key:
+            kept = kept.join(revised.select(*key), key, "left_anti")
+        present = self._newest(name, revised).where("_present")
+        return kept.selectExpr(*columns).union(present.selectExpr(*columns))
+
+    def merged_revisions(self) -> dict[str, DataFrame]:
+        """For each table, one revision with the same effect as all of them."""
+        return {name: self._newest(name, self._all_revisions(name)) for name in self.initial.tables}
+
+    def _all_revisions(self, name: str) -> DataFrame:
+        paths = [snapshot.path(name) for snapshot in self.revisions]
+        return self.initial.spark.read.schema(self.revisions[0].schema(name)).parquet(*paths)
+
+    def _newest(self, name: str, revised: DataFrame) -> DataFrame:
+        key = self.initial.notes["keys"][name]
         # Within a batch, a key's row outranks its removal.
-        revised = last_per_key(revised, key, ["_batch", "_present"]).where("_present")
-    columns = copy.schema(name).names
-    return base.selectExpr(*columns).union(revised.selectExpr(*columns))
+        return last_per_key(revised, key, ["_batch", "_present"]) if key else revised
 
 
 @dataclass(frozen=True)
 class Revision:
-    """What one batch reads and writes."""
+    """What one batch finds ``before`` it, and where it writes."""
 
     batch_id: int
-    earlier: Sequence[Snapshot]
+    before: Version
     draft: Draft
 
-    def before(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as the previous batch left it.
-
-        ``matching`` narrows it early, by columns that the revisions of a key never change.
-        """
-        return _overlay(self.earlier, name, matching)
-
     def write(self, **tables: DataFrame) -> list[DataFrame]:
         """Write some tables' revised rows side by side, and return scans of them."""
-        stamp = {"_batch": F.lit(self.batch_id).cast("bigint")}
-        present = {"_present": F.lit(True)}
-        written = self.draft.write(
-            {
-                name: rows.withColumns(stamp if "_present" in rows.columns else stamp | present)
-                for name, rows in tables.items()
-            }
-        )
-        return [written[name].drop(*stamp, *present) for name in tables]
+        written = self.draft.write({name: self._stamped(rows) for name, rows in tables.items()})
+        return [written[name].drop("_batch", "_present") for name in tables]
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        present = F.col("_present") if "_present" in rows.columns else F.lit(True)
+        return rows.withColumns({"_batch": F.lit(self.batch_id).cast("bigint"), "_present": present})
 
 
 @dataclass(frozen=True)
@@ -93,53 +102,51 @@ class LiveTables:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of the last finished batch."""
-        return _overlay(self._since_last_copy(), name, None)
+    def create(self, **tables: Table) -> Snapshot:
+        """Publish the initial tables, unless an earlier start has, and return them."""
+        keys = {name: list(table.key) for name, table in tables.items()}
+        initial = {name: table.initial for name, table in tables.items()}
+        return earliest(self.spark, self.folder) or publish(self.spark, self.folder, initial, keys=keys)
+
+    def version(self) -> Version:
+        """The tables as of the last finished batch, consistent even while the stream runs on."""
+        initial = earliest(self.spark, self.folder)
+        if initial is None:
+            raise FileNotFoundError(f"{self.folder} holds no live tables")
+        revisions = []
+        for snapshot in history(self.spark, self.folder):
+            if snapshot.folder != initial.folder:
+                revisions.append(snapshot)
+            if snapshot.notes.get("merged"):
+                break
+        return Version(initial, revisions)
 
-    def read_together(self, *names: str) -> list[DataFrame]:
-        """Several tables as of the same finished batch, even while the stream runs."""
-        snapshots = self._since_last_copy()
-        return [_overlay(snapshots, name, None) for name in names]
+    def read(self, name: str) -> DataFrame:
+        """One table as of the last finished batch."""
+        return self.version().read(name)
 
     def follow(
         self,
         stream: DataFrame,
-        tables: Mapping[str, Table],
         revise: Callable[[DataFrame, Revision], object],
         trigger: Trigger,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Create the tables unless they exist, and start the stream.
-
-        ``revise`` is given each batch, and must write the revised rows of every table.
-        """
-        keys = {name: list(table.key) for name, table in tables.items()}
-        interval = int(self.spark.conf.get(REVISIONS_PER_COPY_SETTING, str(DEFAULT_REVISIONS_PER_COPY)))
-        if latest(self.spark, self.folder) is None:
-            initial = {name: table.initial for name, table in tables.items()}
-            publish(self.spark, self.folder, initial, batch=-1, full=True, keys=keys)
+        """Start the stream. ``revise`` gets each batch and must write every table's revised rows."""
+        interval = int(self.spark.conf.get(MERGE_INTERVAL_SETTING, str(DEFAULT_MERGE_INTERVAL)))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            earlier = self._since_last_copy()
-            if batch_id <= earlier[0].notes["batch"]:
+            before = self.version()
+            if before.revisions and batch_id <= before.revisions[0].notes["batch"]:
                 # Stateful operators commit their state only if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
             draft = Draft(self.spark, self.folder)
-            revise(batch, Revision(batch_id, earlier, draft))
-            draft.publish(batch=batch_id, full=False)
-            if len(earlier) >= interval:
-                copies = dict(zip(tables, self.read_together(*tables)))
-                publish(self.spark, self.folder, copies, batch=batch_id, full=True, keys=keys)
+            revise(batch, Revision(batch_id, before, draft))
+            draft.publish(batch=batch_id)
+            if len(before.revisions) + 1 >= interval:
+                merged = self.version().merged_revisions()
+                publish(self.spark, self.folder, merged, batch=batch_id, merged=True)
 
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-
-    def _since_last_copy(self) -> list[Snapshot]:
-        snapshots = []
-        for snapshot in history(self.spark, self.folder):
-            snapshots.append(snapshot)
-            if snapshot.notes["full"]:
-                return snapshots
-        raise FileNotFoundError(f"{self.folder} holds no live tables")

@@ -2,7 +2,7 @@
 
 A late change can overturn what earlier batches decided. So beside the store, each stream keeps
 every batch's net edits and, for records, its creates. A batch derives the rows that it affects
-afresh from the initial store and these. A restart must be given the same initial store.
+afresh from the initial store and these. A restart keeps the initial store of the first start.
 """
 
 from pyspark.sql import DataFrame
@@ -37,18 +37,27 @@ def follow_rates(
     spark = changes.sparkSession
 
     def revise(last_sent: DataFrame, revision: Revision) -> None:
-        last_sent, held = materialize(last_sent, spark), revision.before("exchange_rates")
+        last_sent, held = materialize(last_sent, spark), revision.before.read("exchange_rates")
         revision.write(exchange_rates=record_changes.upserted_rates(last_sent, countries, held))
 
     stream = record_changes.last_sent_rates(ChangeLog.of_records(changes))
-    tables = {"exchange_rates": Table(rates.withColumn("seq", F.lit(None).cast("bigint")), FACT_KEY)}
-    return LiveTables(spark, target).follow(stream, tables, revise, trigger, "update")
+    live = LiveTables(spark, target)
+    live.create(exchange_rates=Table(rates.withColumn("seq", F.lit(None).cast("bigint")), FACT_KEY))
+    return live.follow(stream, revise, trigger, "update")
 
 
 def follow_document_changes(
     changes: DataFrame, initial: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``economic_records`` current, with each create's id in ``created``, and ``rejected``."""
+    stream = ChangeLog.of_documents(changes)
+    live = LiveTables(changes.sparkSession, target)
+    initial = live.create(
+        economic_records=Table(initial, ["_id"]),
+        edits=Table(fold_edits(stream.edits()).schema),
+        created=Table(document_changes.receipts(stream, prefix="").schema, ["seq"]),
+        rejected=Table(stream.invalid().schema, ["seq"]),
+    )["economic_records"]
     prefix = document_changes.unused_id_prefix(initial)
 
     def revise(batch: DataFrame, revision: Revision) -> None:
@@ -58,7 +67,7 @@ def follow_document_changes(
             created=document_changes.receipts(log, prefix),
             rejected=log.invalid(),
         )
-        earlier = revision.before("edits", matching=arrived.select("target"))
+        earlier = revision.before.read("edits", matching=arrived.select("target"))
         reached = arrived.selectExpr("target AS _id")
         edited = document_changes.edited(
             among(initial, reached, ["_id"]), fold_edits(arrived.unionByName(earlier))
@@ -66,14 +75,7 @@ def follow_document_changes(
         documents = edited.unionByName(document_changes.created_documents(log, prefix))
         revision.write(economic_records=with_removals(documents, reached))
 
-    stream = ChangeLog.of_documents(changes)
-    tables = {
-        "economic_records": Table(initial, ["_id"]),
-        "edits": Table(fold_edits(stream.edits()).schema),
-        "created": Table(document_changes.receipts(stream, prefix).schema, ["seq"]),
-        "rejected": Table(stream.invalid().schema, ["seq"]),
-    }
-    return LiveTables(changes.sparkSession, target).follow(stream.rows, tables, revise, trigger)
+    return live.follow(stream.rows, revise, trigger)
 
 
 def _named_edits(log: ChangeLog, initial: RelationalStore) -> DataFrame:
@@ -118,32 +120,34 @@ def follow_record_changes(
 
     New countries, records and rates rows get ids above the initial ones, and keep them.
     """
+    stream = ChangeLog.of_records(changes)
+    live = LiveTables(changes.sparkSession, target)
+    first_snapshot = live.create(
+        countries=Table(initial.countries, ["country_id"]),
+        exchange_rates=Table(initial.exchange_rates, FACT_KEY),
+        economic_indicators=Table(initial.economic_indicators, FACT_KEY),
+        creates=Table(stream.creates().withColumn("ticket", F.col("seq")).schema),
+        edits=Table(_named_edits(stream, initial).schema),
+        rejected=Table(stream.invalid().schema, ["seq"]),
+    )
+    initial = RelationalStore.published(first_snapshot)
 
     def revise(batch: DataFrame, revision: Revision) -> None:
         log = ChangeLog(batch)
-        last_ticket = highest(revision.before("creates"), "ticket")
+        last_ticket = highest(revision.before.read("creates"), "ticket")
         creates, edits = revision.write(
             creates=with_new_ids(log.creates().distinct(), "ticket", last_ticket, ["seq"]),
             edits=_named_edits(log, initial),
         )
         names = materialize(creates.select("name_key").union(edits.select("name_key")).distinct())
         revisions, judged = _settle_names(
-            creates.unionByName(revision.before("creates", matching=names)),
-            edits.unionByName(revision.before("edits", matching=names)),
+            creates.unionByName(revision.before.read("creates", matching=names)),
+            edits.unionByName(revision.before.read("edits", matching=names)),
             initial,
         )
         # A create that was too long to add its country becomes valid if an earlier one adds it.
         too_long = judged.where("outcome = 'invalid'").select("seq", "op", "outcome", "reason")
-        reconsidered = revision.before("rejected", matching=judged.select("seq")).select("seq")
+        reconsidered = revision.before.read("rejected", matching=judged.select("seq")).select("seq")
         revision.write(**revisions, rejected=with_removals(too_long.union(log.invalid()), reconsidered))
 
-    stream = ChangeLog.of_records(changes)
-    tables = {
-        "countries": Table(initial.countries, ["country_id"]),
-        "exchange_rates": Table(initial.exchange_rates, FACT_KEY),
-        "economic_indicators": Table(initial.economic_indicators, FACT_KEY),
-        "creates": Table(stream.creates().withColumn("ticket", F.col("seq")).schema),
-        "edits": Table(_named_edits(stream, initial).schema),
-        "rejected": Table(stream.invalid().schema, ["seq"]),
-    }
-    return LiveTables(changes.sparkSession, target).follow(stream.rows, tables, revise, trigger)
+    return live.follow(stream.rows, revise, trigger)

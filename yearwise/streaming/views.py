@@ -53,7 +53,7 @@ def follow_deliveries(
     def revise(lines: DataFrame, revision: Revision) -> None:
         parsed = materialize(panel_csv.parse_lines(lines))
         accepted = panel_csv.accepted_lines(parsed)
-        held = revision.before("panel", matching=accepted.select(*FACT_KEY).distinct())
+        held = revision.before.read("panel", matching=accepted.select(*FACT_KEY).distinct())
         revision.write(
             panel=_winners(accepted, held, first_per_key, FACT_KEY, panel_csv.LINE_ORDER),
             rejected=panel_csv.rejected_lines(parsed),
@@ -62,8 +62,9 @@ def follow_deliveries(
     # By default the source would ignore a file that is a week older than the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     lines = panel_csv.located_lines(reader.text(source, **panel_csv.TEXT_OPTIONS))
-    tables = {"panel": Table(panel_csv.ACCEPTED, FACT_KEY), "rejected": Table(panel_csv.REJECTED)}
-    return LiveTables(spark, target).follow(lines, tables, revise, trigger)
+    live = LiveTables(spark, target)
+    live.create(panel=Table(panel_csv.ACCEPTED, FACT_KEY), rejected=Table(panel_csv.REJECTED))
+    return live.follow(lines, revise, trigger)
 
 
 def follow_latest_documents(
@@ -77,10 +78,9 @@ def follow_latest_documents(
         .agg(F.count("*").alias("record_count"), newest.alias("newest"))
         .select("country_key", "record_count", "newest.*")
     )
-    tables = {"latest": Table(summaries.schema, ["country_key"])}
-    return LiveTables(documents.sparkSession, target).follow(
-        summaries, tables, lambda changed, revision: revision.write(latest=changed), trigger, "update"
-    )
+    live = LiveTables(documents.sparkSession, target)
+    live.create(latest=Table(summaries.schema, ["country_key"]))
+    return live.follow(summaries, lambda changed, revision: revision.write(latest=changed), trigger, "update")
 
 
 def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -92,7 +92,7 @@ def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_
     features = ("gdp", "gdp_lag_1", "gdp_ma_5")
 
     def revise(batch: DataFrame, revision: Revision) -> None:
-        written = revision.before("trend", matching=materialize(batch.select(*COUNTRY).distinct()))
+        written = revision.before.read("trend", matching=materialize(batch.select(*COUNTRY).distinct()))
         written = written.select(*batch.columns, F.struct(*features).alias("written"))
         rows = materialize(batch.unionByName(written, allowMissingColumns=True))
         series = Series.of(rows.withColumn("gdp", F.col("observed")), COUNTRY, ["year", "row_id"])
@@ -101,8 +101,9 @@ def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_
         revision.write(trend=changed.select(*batch.columns, *features))
 
     columns = arrivals.withColumns(dict.fromkeys(features, F.col("observed"))).schema
-    tables = {"trend": Table(columns, ["row_id"])}
-    return LiveTables(panel.sparkSession, target).follow(arrivals, tables, revise, trigger)
+    live = LiveTables(panel.sparkSession, target)
+    live.create(trend=Table(columns, ["row_id"]))
+    return live.follow(arrivals, revise, trigger)
 
 
 def follow_forecasts(
@@ -115,11 +116,12 @@ def follow_forecasts(
         reason = F.coalesce("reason", F.when(F.isnull("country"), "no_country"))
         results = materialize(forecast_payloads(batch, [bundle]).withColumn("reason", reason))
         scored = results.where("reason IS NULL").select(*forecast.names)
-        held = revision.before("forecasts", matching=scored.select("country").distinct())
+        held = revision.before.read("forecasts", matching=scored.select("country").distinct())
         revision.write(
             forecasts=_winners(scored, held, last_per_key, ["country"], ["payload_id"]),
             unscored=unscored(results),
         )
 
-    tables = {"forecasts": Table(forecast, ["country"]), "unscored": Table(StructType.fromDDL(_UNSCORED))}
-    return LiveTables(payloads.sparkSession, target).follow(payloads, tables, revise, trigger)
+    live = LiveTables(payloads.sparkSession, target)
+    live.create(forecasts=Table(forecast, ["country"]), unscored=Table(StructType.fromDDL(_UNSCORED)))
+    return live.follow(payloads, revise, trigger)
