@@ -117,7 +117,7 @@ def _solve_normal_equations(covariances: pd.Series) -> pd.DataFrame:
     systems = np.array([np.stack(rows) for rows in covariances])
     deviations = np.sqrt(np.einsum("sii->si", systems[:, :, :-1]))
     inverse = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
-    correlations = systems[:, :, :-1] * inverse[:, :, None] * inverse[:, None, :]
+    correlations = np.nan_to_num(systems[:, :, :-1] * inverse[:, :, None] * inverse[:, None, :])
     solver = np.linalg.pinv(correlations, rcond=1e-13, hermitian=True)
     weights = np.einsum("sij,sj->si", solver, systems[:, :, -1] * inverse) * inverse
     return pd.DataFrame({"weights": list(weights), "determinant": np.linalg.det(correlations)})
