@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import parsing
 from yearwise.functions import dates, numbers, statistics, text
-from yearwise.functions.json_values import parse_object
+from yearwise.functions.json_values import parse_json
 from yearwise.functions.search import last_index_where
 from yearwise.operators.cleaning import clean_numbers, trim_headers
 
@@ -73,7 +73,7 @@ def test_only_exactly_one_object_parses(spark):
     # Made-up bodies, most of them deliberately broken.
     good = ['{"a": 1}', ' {"b": {"a": 2}, "a": 1}\n', '{"a": 2, "a": 1}', '{"a": 1, "_end": 5}']
     bad = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", "1", "", None]
-    parsed = evaluate(spark, lambda body: parse_object(body, "a: string")["a"], good + bad)
+    parsed = evaluate(spark, lambda body: parse_json(body, "struct<a: string>")["a"], good + bad)
     assert parsed == ["1"] * len(good) + [None] * len(bad)
 
 

@@ -1,12 +1,16 @@
 """Files in, files out, and snapshots that appear whole or not at all."""
 
+import csv
+import itertools
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from yearwise.sources import panel_csv
+from tests.support import parsing
+from tests.support.tables import assert_same_rows
+from yearwise.sources import panel_csv, write_requests
 from yearwise.sources.landing import land_files
 from yearwise.sources.payloads import read_payloads, typed_records
 from yearwise.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
@@ -90,3 +94,45 @@ def test_payloads_without_records_say_why(spark, tmp_path):
     folder = land_files(bodies, "id", "body", str(tmp_path / "new folder"), "json")
     rows = typed_records(read_payloads(spark, folder)).orderBy("payload_id").collect()
     assert [row.reason for row in rows] == list(reasons.values())
+
+
+def damaged_copies(text):
+    """Every way to cut a text short, drop one character, or insert one that matters to JSON."""
+    for i in range(len(text)):
+        yield from (text[:i], text[:i] + text[i + 1 :])
+        yield from (text[:i] + extra + text[i:] for extra in '{}[],:"\\\t0x')
+
+
+def test_damaged_payloads_give_records_only_if_they_are_still_json(spark):
+    # A made-up response, deliberately corrupted in every position.
+    intact = '{"data": [{"Country": "A", "GDP": [1, {"b": 2}], "Year": 20}, {"Exports": 1.5}], "n": [true]}'
+    bodies = list(enumerate([*damaged_copies(intact), *damaged_copies('[{"GDP": 1}, 2], "n": 1')]))
+    expected = [
+        {"payload_id": payload_id, "position": position} | parsing.typed_record(record)
+        for payload_id, body in bodies
+        for position, record in parsing.payload_records(body).items()
+    ]
+    records = typed_records(spark.createDataFrame(bodies, "payload_id bigint, body string"))
+    assert_same_rows(records.where("reason IS NULL").drop("reason"), expected)
+
+
+def test_damaged_request_bodies_get_the_verdict_of_a_strict_parser(spark):
+    # A made-up request, deliberately corrupted in every position.
+    intact = '{"country_name": "A", "year": 20, "gdp": 1.5, "currency": {"a": [1, 2]}, "imports": [3, 4]}'
+    requests = [
+        {"request_id": i, "store": "relational", "op": "create", "target_id": "", "body": body}
+        for i, body in enumerate(damaged_copies(intact))
+    ]
+    judged = write_requests.judge_requests(spark.createDataFrame(requests))
+    assert_same_rows(write_requests.verdicts(judged), list(map(parsing.request_verdict, requests)))
+
+
+def test_any_cell_that_a_csv_writer_quotes_is_read_back(spark, tmp_path):
+    names = ["".join(letters) for size in range(5) for letters in itertools.product('a", \\', repeat=size)]
+    with open(tmp_path / "1.csv", "w", newline="") as file:
+        csv.writer(file).writerows(
+            [["Currency", "Year", "CountryID", "Country"], *[[name, 2000, 1, name] for name in names]]
+        )
+    lines = parsing.data_lines([{"file_id": 1, "csv_text": (tmp_path / "1.csv").read_text()}])
+    accepted = panel_csv.accepted_lines(panel_csv.read_deliveries(spark, str(tmp_path)))
+    assert_same_rows(accepted, [line for line in lines if line["country_name"]])

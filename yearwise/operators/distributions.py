@@ -71,12 +71,11 @@ def density(values: Series, statistics: DataFrame, points: int = DENSITY_POINTS)
     """A Gaussian kernel density with Scott's bandwidth, from each series' minimum to its maximum.
 
     ``scaled_count`` is the curve at the height of the series' histogram. Constant series have no
-    curve. Kernels add up, so each segment sums its own and only the sums are combined.
+    curve. Each point of the curve is a plain sum over the values, so the sums of segments add up.
     """
-    keys = list(values.keys)
-    count, extent = F.col("value_count"), F.col("_extent")
+    count, extent, bandwidth = F.col("value_count"), F.col("_extent"), F.col("_bandwidth")
     shape = statistics.where("min_value < max_value").select(
-        *keys,
+        *values.keys,
         "value_count",
         "min_value",
         (F.col("max_value") - F.col("min_value")).alias("_extent"),
@@ -84,30 +83,23 @@ def density(values: Series, statistics: DataFrame, points: int = DENSITY_POINTS)
         automatic_bin_count().alias("_bins"),
     )
 
-    def location(point: Column) -> Column:
-        return F.col("min_value") + point * extent / (points - 1)
-
-    def in_kernel_units(x: Column) -> Column:
-        return (x - F.col("min_value")) / (F.col("_bandwidth") * math.sqrt(2))
-
-    def kernel_sum(at: Column) -> Column:
-        return F.aggregate("_centres", F.lit(0.0), lambda total, c: total + F.exp((at - c) * (c - at)))
-
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda p: in_kernel_units(location(p)))
-    sums = (
+    # Measured in steps of the grid, the points lie at 0, 1, 2 and so on.
+    step = extent / (points - 1)
+    in_steps = {"_at": (F.col("value") - F.col("min_value")) / step, "_decay": F.pow(step / bandwidth, 2) / 2}
+    kernel_sums = ", ".join(f"sum(exp((_at - {i}D) * ({i}D - _at) * _decay))" for i in range(points))
+    height = F.col("_sum") / (count * bandwidth * math.sqrt(2 * math.pi))
+    return (
         values.spread()
         .attach(shape)
-        .rows.groupBy(*dict.fromkeys([*values.partition_keys, *shape.columns]))
-        .agg(F.collect_list(in_kernel_units(F.col("value"))).alias("_centres"))
-        .select(*shape.columns, F.posexplode(F.transform(grid, kernel_sum)).alias("point", "_sum"))
-    )
-    if values.cuts:
-        sums = sums.groupBy(*shape.columns, "point").agg(F.sum("_sum").alias("_sum"))
-    height = F.col("_sum") / (count * F.col("_bandwidth") * math.sqrt(2 * math.pi))
-    return sums.select(
-        *keys,
-        "point",
-        location(F.col("point")).alias("x"),
-        height.alias("density"),
-        (height * count * extent / F.col("_bins")).alias("scaled_count"),
+        .with_columns(in_steps)
+        .rows.groupBy(*shape.columns)
+        .agg(F.expr(f"array({kernel_sums})").alias("_sums"))
+        .select(*shape.columns, F.posexplode("_sums").alias("point", "_sum"))
+        .select(
+            *values.keys,
+            "point",
+            (F.col("min_value") + F.col("point") * extent / (points - 1)).alias("x"),
+            height.alias("density"),
+            (height * count * extent / F.col("_bins")).alias("scaled_count"),
+        )
     )

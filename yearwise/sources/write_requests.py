@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearwise.functions.json_values import as_string, as_whole_number, is_given, parse_object
+from yearwise.functions.json_values import as_string, as_whole_number, is_given, parse_json
 from yearwise.functions.numbers import parse_integer, parse_number
 from yearwise.functions.text import document_id
 from yearwise.schema import DEFAULT_CURRENCY, PATCHABLE, SENT_MEASURES
@@ -45,7 +45,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
         return is_given(F.col(f"parsed.{name}"))
 
     typed = (
-        requests.withColumn("parsed", parse_object(F.col("body"), ", ".join(known)))
+        requests.withColumn("parsed", parse_json(F.col("body"), f"struct<{', '.join(known)}>"))
         .withColumn("sent", sent)
         .withColumns(
             {

@@ -92,7 +92,7 @@ def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_
     features = ("gdp", "gdp_lag_1", "gdp_ma_5")
 
     def revise(batch: DataFrame, revision: Revision) -> None:
-        written = revision.before.read("trend", matching=materialize(batch.select(*COUNTRY).distinct()))
+        written = revision.before.read("trend", matching=batch.select(*COUNTRY).distinct())
         written = written.select(*batch.columns, F.struct(*features).alias("written"))
         rows = materialize(batch.unionByName(written, allowMissingColumns=True))
         series = Series.of(rows.withColumn("gdp", F.col("observed")), COUNTRY, ["year", "row_id"])
