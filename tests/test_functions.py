@@ -98,6 +98,11 @@ def test_statistics_survive_constants_and_gaps(spark):
     assert result.first() == (pytest.approx(0.848555), None, 0, 0, None, 1, 0, pytest.approx(-4.608))
 
 
+def test_correlation_does_not_overflow_on_huge_values(spark):
+    x = F.col("id") * 1e140
+    assert spark.range(5).agg(statistics.pearson(x, x), statistics.pearson(x, -x)).first() == (1, -1)
+
+
 def test_any_table_can_be_tidied(spark):
     rows = spark.createDataFrame([(" 1e3 ", math.nan), ("1d", -math.inf), ("2", 2.0)], [" a.b\t", "c "])
     tidied = clean_numbers(trim_headers(rows), ["a.b", "c"])

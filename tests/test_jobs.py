@@ -2,8 +2,10 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.replay import DocumentReplay, RecordReplay, ordered_changes
 from tests.support.tables import assert_same_rows, rows_of, sql_rows, stored_rows
@@ -105,6 +107,17 @@ def test_a_record_log_is_applied_once_and_its_failures_are_kept(awkward_dir, tab
     assert second["rejected"].isEmpty()
 
 
+def test_the_id_of_a_deleted_record_is_never_given_out_again(spark, store, tmp_path):
+    def apply(**change):
+        log = spark.createDataFrame([change], RECORD_CHANGES).checkpoint()
+        return changes.apply_record_log(log, str(tmp_path), initial)["economic_indicators"]
+
+    only_record = store.economic_indicators.limit(1).withColumn("id", F.lit(10**12))
+    initial = replace(store, economic_indicators=only_record)
+    assert apply(seq=1, op="delete", record_id=10**12).isEmpty()
+    assert apply(seq=2, op="create", country_name="Avalon", year=1999).first().id > 10**12
+
+
 def test_the_first_country_of_an_empty_store_gets_id_one(spark, table, tmp_path):
     snapshot = changes.apply_record_log(table("record_changes"), str(tmp_path), RelationalStore.empty(spark))
     assert_sound(snapshot)

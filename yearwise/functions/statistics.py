@@ -32,7 +32,9 @@ def _complete_pairs(x: Column, y: Column) -> tuple[Column, Column]:
 def pearson(x: Column, y: Column) -> Column:
     """Correlation over the rows that have both values; null if either is constant on them."""
     x, y = _complete_pairs(x, y)
-    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.covar_pop(x, x) * F.covar_pop(y, y)))
+    xy, xx, yy = F.covar_pop(x, y), F.covar_pop(x, x), F.covar_pop(y, y)
+    # This form cannot overflow in a product of variances, and gives exactly 1 if x is y.
+    ratio = F.try_divide(xy, xx) * F.sqrt(F.try_divide(xx, yy))
     bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     return F.when(varies(x) & varies(y), bounded)
 

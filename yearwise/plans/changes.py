@@ -15,19 +15,19 @@ from yearwise.sources.scratch import materialize, materialize_all
 from yearwise.sources.snapshots import Snapshot, current, latest, publish
 from yearwise.stores import document_changes, record_changes
 from yearwise.stores.change_log import ChangeLog, changes_a_value, fold_edits
-from yearwise.stores.relational import RelationalStore
+from yearwise.stores.relational import HIGHEST_IDS, TABLES, RelationalStore
 
 LEDGER = "seen_changes"
 
 
-def carried_ledger(previous: Snapshot | None) -> dict[str, DataFrame]:
-    """A store's ledger, if it has one, for publishing with its next snapshot."""
-    return {LEDGER: previous[LEDGER]} if previous and LEDGER in previous else {}
+def bookkeeping(previous: Snapshot | None) -> dict[str, DataFrame]:
+    """A store's ledger and highest ids, if it has them, for publishing with its next snapshot."""
+    return {name: previous[name] for name in (LEDGER, HIGHEST_IDS) if previous and name in previous}
 
 
 def _pending(changes: DataFrame, previous: Snapshot | None) -> tuple[DataFrame, DataFrame]:
     """The changes that a store has not seen yet, and its ledger once it has."""
-    seen = carried_ledger(previous).get(LEDGER)
+    seen = bookkeeping(previous).get(LEDGER)
     if seen is None:
         return changes, changes.select("seq").distinct()
     pending = materialize(changes.distinct().join(seen, "seq", "left_anti"))
@@ -99,6 +99,7 @@ def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore |
     judged = materialize(record_changes.judge_creates(creates, directory, store, edits))
     created = judged.where("outcome = 'created'")
 
+    highest_ids = [store.highest_id(name).alias(name) for name in TABLES if name != "countries"]
     ticketed = with_new_ids(created, "ticket", F.lit(0), ["seq"])
     refused = judged.where("outcome != 'created'").select("seq", "op", "outcome", "reason")
     tables = record_changes.apply_to_facts(store, edits, ticketed, store).tables() | {
@@ -106,6 +107,7 @@ def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore |
         "created": created.select("seq", *FACT_KEY),
         "edited": _edit_report(edits.join(record_changes.held_values(store, edits), "target")),
         "rejected": _quarantine(changes, refused.union(log.invalid()).union(log.not_found(edits))),
+        HIGHEST_IDS: spark.range(1, numPartitions=1).select(*highest_ids),
         LEDGER: ledger,
     }
     return publish(spark, target, tables)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.operators.cleaning import all_present
-from yearwise.plans.changes import carried_ledger
+from yearwise.plans.changes import bookkeeping
 from yearwise.schema import ECONOMIC_RECORDS, REQUIRED
 from yearwise.sources.panel_csv import (
     LINE_ORDER,
@@ -64,7 +64,7 @@ def load_relational(spark: SparkSession, source: str, target: str) -> Snapshot:
     store = RelationalStore.published(previous) if previous else RelationalStore.empty(spark)
     tables = _merged(store, accepted_lines(parsed), list(LINE_ORDER))
     tables |= {"rejected": rejected_lines(parsed), "line_counts": line_counts(parsed)}
-    loaded = publish(spark, target, tables | carried_ledger(previous))
+    loaded = publish(spark, target, tables | bookkeeping(previous))
     reports = relational_reports.standard_reports(RelationalStore.published(loaded))
     publish(spark, f"{target}/{REPORTS}", reports)
     return loaded
@@ -81,7 +81,7 @@ def merge_release(panel: DataFrame, target: str, initial: RelationalStore | None
     store = RelationalStore.published(previous) if previous else initial or RelationalStore.empty(spark)
     tables = _merged(store, tidy(panel).where(all_present(REQUIRED)), ["row_id"])
     tables |= {"rejected": rows_lacking(panel, REQUIRED)}
-    return publish(spark, target, tables | carried_ledger(previous))
+    return publish(spark, target, tables | bookkeeping(previous))
 
 
 def load_documents(spark: SparkSession, source: str, target: str) -> Snapshot:

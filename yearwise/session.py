@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON record that names a field twice keeps the last value instead of being malformed.
+    # A JSON object that names a field twice does not count as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs compile hundreds of classes, and streams compile the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -170,9 +170,9 @@ def apply_to_facts(
     """
     ticket = F.col("ticket")
     records = created.select(
-        (highest(store.economic_indicators, "id") + ticket).alias("id"), *FACT_KEY, *INDICATORS
+        (store.highest_id("economic_indicators") + ticket).alias("id"), *FACT_KEY, *INDICATORS
     )
-    sent = created.where(_SENDS_A_RATE).withColumn("new_id", highest(store.exchange_rates, "id") + ticket)
+    sent = created.where(_SENDS_A_RATE).withColumn("new_id", store.highest_id("exchange_rates") + ticket)
     rates = _edited(facts.exchange_rates, edits, RATES)
     return replace(
         facts,

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.functions.dates import year_start_text
@@ -30,15 +30,21 @@ from yearwise.sources.snapshots import Snapshot
 from yearwise.sources.tables import DECLARED_SCHEMAS, read_table
 
 TABLES = ("countries", "exchange_rates", "economic_indicators")
+HIGHEST_IDS = "highest_ids"
 
 
 @dataclass(frozen=True)
 class RelationalStore:
-    """The three tables. A row of ``economic_indicators`` is called a record."""
+    """The three tables. A row of ``economic_indicators`` is called a record.
+
+    ``highest_ids`` has one row with the highest id that each fact table has ever held, so that the
+    id of a deleted row is never given out again.
+    """
 
     countries: DataFrame
     exchange_rates: DataFrame
     economic_indicators: DataFrame
+    highest_ids: DataFrame | None = None
 
     @classmethod
     def of(cls, table_named: Callable[[str], DataFrame]) -> Self:
@@ -53,7 +59,8 @@ class RelationalStore:
     @classmethod
     def published(cls, snapshot: Snapshot) -> Self:
         """The store that a job published."""
-        return cls.of(lambda name: snapshot[name])
+        store = cls.of(lambda name: snapshot[name])
+        return replace(store, highest_ids=snapshot[HIGHEST_IDS]) if HIGHEST_IDS in snapshot else store
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Self:
@@ -64,6 +71,11 @@ class RelationalStore:
         """The tables by name, with their declared columns in order."""
         return {name: getattr(self, name).selectExpr(*DECLARED_SCHEMAS[name].names) for name in TABLES}
 
+    def highest_id(self, table: str) -> Column:
+        """The id that new rows of a fact table must exceed, as a scalar subquery."""
+        ids = getattr(self, table).select("id")
+        return highest(ids if self.highest_ids is None else ids.union(self.highest_ids.select(table)), "id")
+
     def facts_among(self, keys: DataFrame) -> Self:
         """The store with only the fact rows whose country and year occur in ``keys``."""
         return replace(
@@ -112,8 +124,9 @@ def unseen_rows(store: RelationalStore, panel: DataFrame, order: Sequence[str])
         first = first_per_key(panel.select(*key, *order, *columns), key, order)
         return first.drop(*order).join(stored, list(key), "left_anti")
 
-    def facts(stored: DataFrame, measures: Sequence[str]) -> DataFrame:
-        return with_new_ids(unseen(stored, FACT_KEY, measures), "id", highest(stored, "id"), FACT_KEY)
+    def facts(table: str, measures: Sequence[str]) -> DataFrame:
+        added = unseen(getattr(store, table), FACT_KEY, measures)
+        return with_new_ids(added, "id", store.highest_id(table), FACT_KEY)
 
     countries = unseen(store.countries, ["country_id"], ["country_name", "currency"]).select(
         "country_id",
@@ -121,5 +134,5 @@ def unseen_rows(store: RelationalStore, panel: DataFrame, order: Sequence[str])
         F.substring(trimmed("currency"), 1, MAX_CURRENCY_LENGTH).alias("currency"),
     )
     return RelationalStore(
-        countries, facts(store.exchange_rates, RATES), facts(store.economic_indicators, INDICATORS)
+        countries, facts("exchange_rates", RATES), facts("economic_indicators", INDICATORS)
     )
