@@ -1,7 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-import functools
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +10,10 @@ from yearwise.sources.files import table_writer
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-@functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="yearwise-")
-
-
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
-        return _local_root()
-    raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    """The checkpoint folder or, if none is set, one in the warehouse, which executors share too."""
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
