@@ -1,6 +1,7 @@
 """What the batch jobs publish beside their main result, and how they behave when run again."""
 
 import json
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.support.replay import DocumentReplay, RecordReplay, ordered_changes
 from tests.support.tables import assert_same_rows, rows_of, sql_rows, stored_rows
 from yearwise import cli
-from yearwise.plans import changes, exploration, loading, serving
+from yearwise.plans import changes, exploration, loading, maintenance, serving
 from yearwise.queries import reads_sql, series_sql
-from yearwise.queries.common import landed_deliveries, landed_payloads
+from yearwise.queries.common import fresh_stores, landed_deliveries, landed_payloads
 from yearwise.schema import DOCUMENT_CHANGES, ECONOMIC_RECORDS, RATES, RECORD_CHANGES
-from yearwise.sources.snapshots import current
+from yearwise.sources.snapshots import Draft, current
 from yearwise.sources.tables import read_table
 from yearwise.stores import reads
 from yearwise.stores.document_changes import unused_id_prefix
@@ -38,11 +39,19 @@ def assert_same_tables(one, other, names):
         assert_same_rows(one[name], rows_of(other[name]), rel=0)
 
 
+def assert_laid_out(table):
+    """A read of one year opens only that year's folder."""
+    assert all("/year=" in path for path in table.inputFiles())
+    plan = table.where("year = 2020")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2020", plan)
+
+
 def assert_sound(snapshot):
     countries = [row["country_id"] for row in rows_of(snapshot["countries"])]
     assert len(set(countries)) == len(countries)
     for name in TABLES[1:]:
         facts = rows_of(snapshot[name])
+        assert_laid_out(snapshot[name])
         assert len({row["id"] for row in facts}) == len(facts)
         assert len({(row["country_id"], row["year"]) for row in facts}) == len(facts)
         assert {row["country_id"] for row in facts} <= set(countries)
@@ -144,6 +153,7 @@ def test_a_document_log_is_applied_once_and_leaves_the_rest_alone(awkward_dir, t
     failures = [row for row in DocumentReplay(awkward_dir).outcomes if row["outcome"] in FAILURES]
     assert_same_rows(first["rejected"].where("reason IS NOT NULL").select("seq", "op", "outcome"), failures)
 
+    assert_laid_out(first["economic_records"])
     after = {row["_id"]: row for row in rows_of(first["economic_records"])}
     edited = {row.target: row for row in first["edited"].where("deleted OR modified").collect()}
     for before in stored_rows(awkward_dir, "economic_records"):
@@ -156,6 +166,37 @@ def test_a_document_log_is_applied_once_and_leaves_the_rest_alone(awkward_dir, t
     assert_same_tables(first, second, ["economic_records"])
 
 
+def test_committing_the_logs_again_gives_the_same_receipts(spark, awkward_dir, table, tmp_path):
+    stores, logs = fresh_stores(spark, awkward_dir), [table("record_changes"), table("document_changes")]
+    first, second = (changes.commit_logs(stores, *logs, str(tmp_path)) for _ in range(2))
+    assert_same_tables(first, second, ["receipts"])
+    stored = current(spark, stores.relational)["economic_indicators"].selectExpr("string(id)", "year")
+    stored = stored.union(current(spark, stores.documents)["economic_records"].select("_id", "year"))
+    assert second["receipts"].select("id", "year").subtract(stored).isEmpty()
+
+
+def test_a_stopped_sync_resumes_and_a_finished_one_copies_nothing(spark, awkward_dir, table, monkeypatch):
+    stores, publish = fresh_stores(spark, awkward_dir), Draft.publish
+
+    def stop_before_the_documents(draft, tables):
+        if "economic_records" in tables:
+            raise OSError("stopped")
+        return publish(draft, tables)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Draft, "publish", stop_before_the_documents)
+        maintenance.sync_stores(stores)
+    assert {row.target for row in maintenance.sync_stores(stores).collect()} == {"document"}
+    assert maintenance.sync_stores(stores).isEmpty()
+
+    relational, documents = current(spark, stores.relational), current(spark, stores.documents)
+    assert_sound(relational)
+    assert documents["economic_records"].groupBy("_id").count().where("count > 1").isEmpty()
+    for snapshot, name in [(documents, "economic_records"), *[(relational, name) for name in TABLES]]:
+        assert table(name).subtract(snapshot[name]).isEmpty()
+    assert {"missing_country_name", "missing_year"} <= {row.reason for row in documents["skipped"].collect()}
+
+
 @pytest.mark.parametrize(
     ("prefixes", "free"),
     [([], "00000000"), (["0000000f"], "00000010"), (["ffffffff", "fffffffe"], "fffffffd")],
@@ -230,3 +271,16 @@ def test_commands_lead_from_csv_files_to_forecasts(spark, sample_dir, tmp_path,
     assert current(spark, target)["forecasts"].where("prediction IS NOT NULL").count() > 10
     with pytest.raises(SystemExit, match="trend_features"):
         cli.main(["query", "trend", sample_dir])
+
+
+def test_commands_score_a_date_range_with_a_saved_tree_and_answer_sql(spark, sample_dir, tmp_path, capsys):
+    relational, artifacts, target = (str(tmp_path / name) for name in ("relational", "model", "forecasts"))
+    store = RelationalStore.read(spark, sample_dir)
+    Draft(spark, relational).publish(store.laid_out())
+    name = store.flat_records().dropna().groupBy("country").count().orderBy("count", "country").tail(1)[0].country
+    cli.main(["train", f"{sample_dir}/wide_panel.parquet", artifacts, "--model", "tree"])
+    for start, status in (("1970-01-01", "ok"), ("2021-01-01", "too_short")):
+        cli.main(["forecast-range", relational, artifacts, name, start, "2021-12-31", target])
+        assert current(spark, target)["forecasts"].first().status == status
+    cli.main(["sql", relational, "SELECT count(year) AS records FROM published.economic_indicators"])
+    assert f"|{store.economic_indicators.count()} " in capsys.readouterr().out

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import scoring
 from tests.support.tables import assert_same_rows, sql_rows
+from yearwise.models import cart
 from yearwise.models.experiment import FEATURES, FOREST, LINEAR, NO_CHANGE, TREE
 from yearwise.plans.training import GDP_CONFIG
 from yearwise.queries import common_sql, forecasts, models, profiles, reads_sql, series_sql
@@ -125,7 +126,24 @@ def test_decision_tree_predictions(result, data_dir):
 
 @pytest.mark.query(run=models.random_forest_predictions)
 def test_random_forest_predictions(result, data_dir):
-    predicted_rows(result, data_dir)
+    rows, train = predicted_rows(result, data_dir)
+    # A single tree predicts only its leaves' training means.
+    leaves = train.groupby("prediction").gdp.mean()
+    assert np.isclose(leaves.index, leaves, rtol=1e-9).mean() < 0.1
+    assert set(rows.prediction) > set(leaves.index)
+
+
+def one_tree(train, asked, max_depth, min_split):
+    """The predictions of a single tree that is grown under these limits on all the rows at once."""
+    x, ones = train[list(FEATURES)].to_numpy(), np.ones(len(train), int)
+    tree = cart.grow(x, train.gdp.to_numpy(), ones, ones - 1, max_depth=max_depth, min_split=min_split)
+    return tree.mean[tree.leaves(asked[list(FEATURES)].to_numpy(), np.zeros(len(asked), int))]
+
+
+def fold_r2(train, fold, max_depth, min_split):
+    held = train[train.fold == fold]
+    predicted = one_tree(train[train.fold != fold], held, max_depth, min_split)
+    return 1 - rmse(held.gdp, predicted) ** 2 / held.gdp.var(ddof=0)
 
 
 @pytest.mark.query(run=models.tree_grid_search)
@@ -136,7 +154,9 @@ def test_tree_grid_search(result, data_dir):
     assert sorted(zip(scores.max_depth, scores.min_split)) == sorted(listed * 3)
     assert list(scores.fold_rows) == list(train.fold.value_counts()[scores.fold])
     assert set(scores.fit_rows + scores.fold_rows) == {len(train)}
-    assert (scores.r2 <= 1).all()
+    for row in scores.itertuples():
+        depth = float(row.max_depth.replace("unlimited", "inf"))
+        assert row.r2 == pytest.approx(fold_r2(train, row.fold, depth, row.min_split), abs=1e-9)
 
     candidates = scores.groupby(["max_depth", "min_split"])
     np.testing.assert_allclose(scores.mean_r2, candidates.r2.transform("mean"))
@@ -173,6 +193,39 @@ def test_compare_models_per_country(result, data_dir):
             # Trees cannot predict outside their own country's training range.
             unreachable = rmse(future.gdp, future.gdp.clip(past.gdp.min(), past.gdp.max()))
             assert (own.rmse[own.model != LINEAR] >= unreachable * (1 - 1e-9)).all()
+        inputs, own = past[list(FEATURES)], own.set_index("model")
+        if len(past) > 5 and past.groupby("fold").gdp.nunique().min() > 1:
+            limits = np.nan_to_num(own.max_depth[TREE], nan=np.inf), own.min_split[TREE]
+            assert own.cv_r2[TREE] == pytest.approx(np.mean([fold_r2(past, fold, *limits) for fold in range(3)]))
+            assert own.rmse[TREE] == pytest.approx(rmse(future.gdp, one_tree(past, future, *limits)))
+        if len(past) > 5 and inputs.nunique().min() > 1 and np.linalg.det(inputs.corr()) > 1e-10:
+            error = rmse(future.gdp, least_squares(past, FEATURES, "gdp")(future))
+            assert own.rmse[LINEAR] == pytest.approx(error, rel=1e-6, abs=1e-7 * abs(future.gdp.mean()))
+
+
+@pytest.mark.query(run=forecasts.forecast_with_saved_models)
+def test_forecast_with_saved_models(result, data_dir):
+    train = sql_frame(data_dir, series_sql.CHRONOLOGICAL_SPLIT).sort_values("gdp_ma_5")
+    records = sql_frame(data_dir, "SELECT * FROM economic_indicators ORDER BY country_id, year")
+    for name in ("gdp", "population", "final_consumption_expenditure"):
+        records[name] = records[name].astype(float).groupby(records.country_id).transform(lambda x: x.interpolate().bfill())
+    gdp = records.groupby("country_id").gdp
+    records = records.assign(gdp_lag_1=gdp.shift(), gdp_ma_5=gdp.transform(lambda x: x.rolling(5).mean()))
+    latest = records.dropna(subset=list(FEATURES)).groupby("country_id").tail(1)[["country_id", "year", *FEATURES]]
+    eighths = train.groupby(np.arange(len(train)) * 8 // len(train)).gdp.transform("mean")
+
+    by_model = dict(list(result.sort_by("country_id").to_pandas().groupby("model")))
+    assert sorted(by_model) == ["forest", "linear", "tree"]
+    for rows in by_model.values():
+        np.testing.assert_allclose(rows[list(latest)], latest, rtol=1e-9, atol=1e-9)
+        assert set(rows.train_rows) == {len(train)}
+    linear, line = by_model.pop("linear"), least_squares(train, FEATURES, "gdp")
+    np.testing.assert_allclose(linear.prediction, line(latest), atol=1e-8 * train.gdp.std())
+    np.testing.assert_allclose(linear.train_rmse, rmse(train.gdp, line(train)))
+    assert by_model["tree"].prediction.nunique() <= 32
+    for rows in by_model.values():
+        assert rows.prediction.between(train.gdp.min(), train.gdp.max()).all()
+        assert (rows.train_rmse <= rmse(train.gdp, eighths)).all()
 
 
 @pytest.mark.query(run=models.one_step_accuracy)

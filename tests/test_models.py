@@ -8,15 +8,20 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
+from tests.support.tables import assert_same_rows, rows_of
 from yearwise.models import cart, experiment
-from yearwise.models.bundles import ModelBundle, load_bundle, save_bundle
+from yearwise.models.bundles import ModelBundle, load_bundle, save_bundle, with_predictions
+from yearwise.models.fixed_depth import fit_forest, fit_tree
 from yearwise.models.forest import FINAL_FIT, Candidate, fit_and_predict
 from yearwise.models.linear import LinearModel, Scaler, fit_linear
 from yearwise.models.payload_scoring import forecast_payloads
-from yearwise.models.series_scoring import score_latest, score_latest_with
+from yearwise.models.series_scoring import score_latest
 from yearwise.operators.features import FeatureConfig
 from yearwise.operators.series import Series
+from yearwise.plans import training
 from yearwise.schema import WIDE_PANEL
+from yearwise.sources.scratch import materialize
+from yearwise.sources.tables import read_table
 
 
 def searched_tree(x, y, points, max_depth=np.inf, min_split=2):
@@ -67,7 +72,9 @@ def test_trees_grown_together_equal_trees_searched_alone():
         np.testing.assert_allclose(predicted.T, expected, atol=1e-12)
 
 
-def test_every_candidate_fold_and_group_gets_its_own_tree(spark, table):
+@pytest.mark.parametrize("segment_rows", [10_000, 12], ids=["in tasks", "from Spark sums"])
+def test_every_candidate_fold_and_group_gets_its_own_tree(spark, cut_at, table, segment_rows):
+    cut_at(segment_rows)
     candidates = [Candidate(2), Candidate(None, min_split=10), Candidate()]
     predicted = predict(spark, table, candidates, folds=3, by="series")
     assert len(predicted) == len(table) + table.fold.count()
@@ -80,8 +87,8 @@ def test_every_candidate_fold_and_group_gets_its_own_tree(spark, table):
 
 
 def test_a_tree_grown_in_cells_predicts_the_exact_means_of_its_leaves(spark, cut_at, table):
-    cut_at(60)
-    # Many test rows beyond the training range fall into one cell, which has to be sharded.
+    cut_at(20)
+    # Many test rows beyond the training range fall into one leaf, which never fits a task.
     beyond = table[:150].assign(id=range(1000, 1150), a=np.arange(150) + 50.0, b=1.0, fold=None)
     extended = pd.concat([table.astype({"fold": object}), beyond])
     predicted = predict(spark, extended, [Candidate(2), Candidate(6)])
@@ -93,7 +100,7 @@ def test_a_tree_grown_in_cells_predicts_the_exact_means_of_its_leaves(spark, cut
         np.testing.assert_allclose(means.index, means)
 
 
-@pytest.mark.parametrize("segment_rows", [10_000, 200], ids=["whole", "in cells"])
+@pytest.mark.parametrize("segment_rows", [10_000, 40], ids=["in tasks", "from Spark sums"])
 def test_forests_are_accurate_and_depend_only_on_the_seed(spark, cut_at, table, segment_rows):
     cut_at(segment_rows)
     forests = [Candidate(trees=30)]
@@ -105,6 +112,70 @@ def test_forests_are_accurate_and_depend_only_on_the_seed(spark, cut_at, table,
     assert np.mean((test.y - np.stack(test.predictions)[:, 0]) ** 2) < 0.02 * test.y.var()
 
 
+def test_tuning_gives_the_same_scores_wherever_nodes_are_split(spark, cut_at):
+    generator, size = np.random.default_rng(6), 7000
+    level = generator.lognormal(20, 1, size)
+    frame = pd.DataFrame({name: (level * generator.normal(1, 0.1, size)).round(-6) for name in experiment.FEATURES})
+    rows = spark.createDataFrame(frame.assign(gdp=level, row_id=range(size))).selectExpr(
+        "*", "nullif(int(row_id % 4), 3) AS fold", "IF(fold IS NULL, 'test', 'train') AS split"
+    )
+    rows, grid = materialize(rows), [*experiment.TREE_GRID, Candidate(2, trees=3), Candidate(trees=3)]
+    whole = rows_of(experiment.tune(rows, grid).drop("fold_r2"))
+    cut_at(400)
+    assert whole[0]["train_rows"] == 5250
+    assert_same_rows(experiment.tune(rows, grid).drop("fold_r2"), whole, rel=1e-11)
+
+
+@pytest.mark.parametrize("segment_rows", [10_000, 40], ids=["in tasks", "from Spark sums"])
+def test_every_tree_of_a_forest_has_its_own_resample(spark, cut_at, table, segment_rows):
+    cut_at(segment_rows)
+    fifty, hundred = np.stack(predict(spark, table, [Candidate(1, trees=n) for n in (50, 100)]).predictions).T
+    assert (np.abs(fifty - hundred) > 1e-6).all()
+
+
+def test_an_mllib_forest_does_not_depend_on_partitions_or_segments(spark, cut_at, awkward_dir):
+    def predictions(partitions):
+        table = experiment.model_table(read_table(spark, awkward_dir, "wide_panel"))
+        return rows_of(experiment.forest_predictions(materialize(table.repartition(partitions)), 5, 4))
+
+    first = predictions(1)
+    cut_at(12)
+    assert_same_rows(predictions(7), first)
+
+
+def test_models_are_compared_on_one_named_country(spark, sample_dir, tmp_path):
+    panel = read_table(spark, sample_dir, "wide_panel")
+    name, size = experiment.model_table(panel).groupBy("country_name").count().orderBy("count", "country_name").tail(1)[0]
+    alone = training.compare_models(panel, str(tmp_path / "alone"), f" {name} ")["comparison"]
+    among_all = training.compare_models_per_country(panel, str(tmp_path / "all"))["comparison"]
+    scores = ["model", "train_rows", "test_rows", "rmse", "r2"]
+    expected = rows_of(among_all.where(among_all.country_name == name).select(*scores))
+    assert expected[0]["train_rows"] + expected[0]["test_rows"] == size
+    assert_same_rows(alone.select(*scores), expected, rel=1e-6)
+
+
+def test_a_model_scores_with_the_fill_method_that_it_was_saved_with(spark, tmp_path):
+    # A made-up response with a gap.
+    body = '[{"Date": "2000-01-01", "GDP": 10}, {"Date": "2001-01-01"}, {"Date": "2002-01-01", "GDP": 30}]'
+    payloads = spark.createDataFrame([(1, body)], "payload_id bigint, body string")
+    rows = spark.createDataFrame([(1, "2000-01-01", 10.0), (1, "2001-01-01", None), (1, "2002-01-01", 30.0)])
+    series = Series.of(rows.toDF("key", "date", "gdp"), ["key"], ["date"])
+    for fill, previous in (("carry", 10), ("interpolate", 20)):
+        config = FeatureConfig("Date", "GDP", (), (1,), (), fill)
+        save_bundle(spark, ModelBundle(fill, LinearModel([1.0, 1.0], -1.0), ["GDP_lag_1", "month"], config), str(tmp_path))
+        bundle = load_bundle(spark, str(tmp_path))
+        assert score_latest(series, bundle).first().prediction == previous
+        assert forecast_payloads(payloads, [bundle]).first().prediction == previous
+
+
+def test_a_saved_tree_and_forest_predict_as_they_did_before(spark, table, tmp_path):
+    rows = spark.createDataFrame(table[["id", "a", "b", "y"]])
+    for model in (fit_tree(rows, ["a", "b"], "y"), fit_forest(rows, ["a", "b"], "y", trees=4, max_depth=3)):
+        save_bundle(spark, ModelBundle("grown", model, ["a", "b"], FeatureConfig("Date", "y")), str(tmp_path))
+        reloaded = with_predictions(rows, load_bundle(spark, str(tmp_path)).model, ["a", "b"])
+        assert_same_rows(reloaded, rows_of(with_predictions(rows, model, ["a", "b"])), rel=0)
+
+
 def test_only_the_linear_model_follows_a_rising_trend(spark):
     generator = np.random.default_rng(0)
     rows = [
@@ -172,8 +243,13 @@ def test_any_spark_classifier_can_score_the_latest_rows(spark):
     examples = [(Vectors.dense(-1.0), 0.0), (Vectors.dense(1.0), 1.0)]
     classifier = LogisticRegression(regParam=0.1).fit(spark.createDataFrame(examples, ["features", "label"]))
 
-    low, high = score_latest_with(series, classifier, config, ["GDP_lag_1"]).orderBy("key").collect()
+    bundle = ModelBundle("rising", classifier, ["GDP_lag_1"], config)
+    low, high = score_latest(series, bundle).orderBy("key").collect()
     assert (low.date.year, low.prediction, high.date.year, high.prediction) == (2004, 0, 2005, 1)
     assert high.confidence == pytest.approx(classifier.predictProbability(Vectors.dense(1.5))[1])
+    # A made-up response that ends like the second series.
+    body = '[{"Date": "2003-01-01", "GDP": 1.5}, {"Date": "2005-01-01", "GDP": 2.5}]'
+    fetched = forecast_payloads(spark.createDataFrame([(1, body)], "payload_id bigint, body string"), [bundle]).first()
+    assert (fetched.prediction, fetched.confidence) == (1, high.confidence)
     with pytest.raises(ValueError, match="GDP_lag_3"):
         score_latest(series, ModelBundle("wanting", LinearModel([1.0], 0.0), ["GDP_lag_3"], config))

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from yearwise.operators import borrowing
 from yearwise.queries import profiles, reads, reports, series
+from yearwise.stores.reads import TILE_RECORDS, TILE_REQUESTS, ReadModel
 
 
 @pytest.fixture
@@ -35,6 +37,41 @@ def test_cut_series_are_scanned_once_and_partitioned_by_segment(plan, cut_at):
     assert re.search(r"hashpartitioning\(country_name#\d+, _segment#\d+", text)
 
 
+def test_the_pass_for_borrowed_rows_reads_only_the_long_series(plan, cut_at, monkeypatch):
+    cut_at(100)
+    monkeypatch.setattr(borrowing, "checkpoint", lambda loans: loans)
+    pushed = re.findall(r"PushedFilters: .*", plan(series.lag_features))
+    assert sorted(bool(re.search(r"(In|EqualTo)\(country_name", scan)) for scan in pushed) == [False, True]
+
+
+def test_rates_are_joined_only_to_the_latest_records(spark, sample_dir, capsys):
+    reads.records_latest(spark, sample_dir).explain()
+    picked = re.findall(r"partial_max_by.*", capsys.readouterr().out)
+    assert picked and not any("exchange_rate" in aggregate for aggregate in picked)
+
+
+def shuffled_rows(plan):
+    """How many rows the shuffles of an executed plan wrote."""
+    inner = {"AdaptiveSparkPlan": "executedPlan"}.get(plan.nodeName(), "plan" if "QueryStage" in plan.nodeName() else "")
+    children = [getattr(plan, inner)()] if inner else map(plan.children().apply, range(plan.children().size()))
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(map(shuffled_rows, children))
+
+
+@pytest.mark.parametrize("endpoint, rows_per_request", [("latest", 1), ("range", 2 + TILE_RECORDS / TILE_REQUESTS)])
+def test_many_small_reads_do_not_copy_a_long_history(spark, endpoint, rows_per_request):
+    records = spark.range(15_000).selectExpr("id", "'Avalon' AS country", "IF(id = 14999, 2021, 2000) AS year")
+    requests = spark.range(25_600).selectExpr(
+        "id AS request_id",
+        f"inline(array(named_struct('store', 'document', 'endpoint', '{endpoint}', 'country', 'avalon')))",
+        "'2021-01-01' AS start_date",
+        "'2021-12-31' AS end_date",
+    )
+    answers = ReadModel("document", records, "id", lambda rows: rows.select(*records.columns)).answers(requests)
+    assert [(row.id, row.position) for row in answers.collect()] == [(14_999, 1)] * 25_600
+    assert shuffled_rows(answers._jdf.queryExecution().executedPlan()) <= 15_000 + 25_600 * rows_per_request
+
+
 def test_filters_and_nested_fields_reach_the_scan(plan):
     text = plan(reports.doc_avg_gni_by_currency)
     assert "EqualTo(year,2021)" in text

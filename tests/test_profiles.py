@@ -4,8 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.support.tables import assert_same_rows, rows_of
 from yearwise.operators.correlation import correlations_with
 from yearwise.operators.distributions import histogram
+from yearwise.operators.regression_line import line_with_band
+from yearwise.operators.series import Series
 from yearwise.operators.summaries import describe, describe_series, sorted_values
 
 
@@ -55,3 +58,11 @@ def test_an_empty_table_still_has_a_row_per_measure(spark):
     rows = spark.range(0).selectExpr("double(id) AS x", "double(id) AS y")
     assert describe(rows, ["x"]).collect() == [("x", 0, *[None] * 7)]
     assert correlations_with(rows, [], "y", ["x"]).collect() == [("x", 0, None)]
+
+
+def test_a_long_series_leaves_the_bands_of_the_others_unchanged(spark, cut_at):
+    cut_at(200)
+    rows = spark.range(2060).selectExpr("least(id DIV 20, 3) AS key", "double(id) AS x", "id + 9 * sin(id) AS y")
+    alone, together = (Series.of(table, ["key"], ["x"]) for table in (rows.where("key < 3"), rows))
+    assert together.cuts and not alone.cuts
+    assert_same_rows(line_with_band(together, "x", "y").where("key < 3"), rows_of(line_with_band(alone, "x", "y")))

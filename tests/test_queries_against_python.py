@@ -53,11 +53,11 @@ def test_ingest_panel_csv(result, data_dir):
 
 @pytest.mark.query(run=loading.delivery_quality)
 def test_delivery_quality(result, data_dir):
-    files = {}
+    files = {row["file_id"]: Counter(file_id=row["file_id"]) for row in stored_rows(data_dir, "panel_files")}
     for line in parsing.data_lines(stored_rows(data_dir, "panel_files")):
         lacking = [f"missing_{name}" for name in REQUIRED if line[name] is None]
         tallies = ["lines_read", "lines_rejected" if lacking else "lines_accepted", *lacking[:1]]
-        files.setdefault(line["file_id"], Counter(file_id=line["file_id"])).update(tallies)
+        files[line["file_id"]].update(tallies)
     assert_same_rows(result, only(files.values(), result.column_names))
 
 
@@ -138,6 +138,27 @@ def test_validate_write_requests(result, data_dir):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.query(run=changes.commit_change_logs)
+def test_commit_change_logs(result, data_dir):
+    records, documents = RecordReplay(data_dir), DocumentReplay(data_dir)
+    succeeded = {("relational", row["seq"]): key[0] for key, row in records.records.items() if row["id"] is None}
+    succeeded |= {("document", int(row["origin"])): None for row in documents.created}
+    logs = {"relational": "record_changes", "document": "document_changes"}
+    sent = {(store, row["seq"]): row for store, log in logs.items() for row in stored_rows(data_dir, log)}
+    expected = [sent[key] | {"store": key[0], "country_id": country_id} for key, country_id in succeeded.items()]
+    rows = rows_of(result)
+    assert_same_rows(without(rows, "id"), only(expected, ["store", "seq", "country_id", "country_name", "year"]))
+
+    assert_unique(rows, "id")
+    highest = max(row["id"] for row in stored_rows(data_dir, "economic_indicators"))
+    taken = {row["_id"] for row in stored_rows(data_dir, "economic_records")}
+    for row in rows:
+        if row["store"] == "relational":
+            assert int(row["id"]) > highest
+        else:
+            assert parsing.is_document_id(row["id"]) and row["id"] not in taken
+
+
 @pytest.mark.query(run=changes.write_request_outcomes)
 def test_write_request_outcomes(result, data_dir):
     requests = stored_rows(data_dir, "write_requests")

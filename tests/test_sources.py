@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import parsing
 from tests.support.tables import assert_same_rows
+from yearwise.models.bundles import save_bundle
+from yearwise.plans.forecasting import forecast_folder
+from yearwise.plans.loading import ingest_payloads
+from yearwise.queries.common import main_bundle
 from yearwise.sources import panel_csv, write_requests
 from yearwise.sources.landing import land_files
 from yearwise.sources.payloads import read_payloads, typed_records
@@ -53,10 +57,10 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert paths and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in paths)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse():
+    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs://shared/warehouse"})
+    assert scratch_folder(session, "table").startswith("hdfs://shared/warehouse/_scratch/")
 
 
 def test_lines_keep_their_numbers_and_header_when_a_file_is_split(spark, tmp_path):
@@ -72,11 +76,24 @@ def test_lines_keep_their_numbers_and_header_when_a_file_is_split(spark, tmp_pat
     ]
 
 
-def test_files_whose_order_is_unknown_are_refused(spark, tmp_path):
-    for name in ("north_1.csv", "south_1.csv"):
-        (tmp_path / name).write_text("Country,Year,CountryID\n")
-    with pytest.raises(ValueError, match="different numbers"):
-        panel_csv.read_deliveries(spark, str(tmp_path))
+def test_files_are_ordered_by_number_or_date_and_then_by_path(spark, tmp_path):
+    ids = {"notes.csv": 0, "north 1.csv": 1, "south 1.csv": 2, "east_2.csv": 3, "9.csv": 9}
+    ids |= {"b 2024-03-01.csv": 20240301, "2024-03-15.csv": 20240315, "a 2024-04-01.csv": 20240401}
+    for name in ids:
+        (tmp_path / name).write_text(f"Country,Year,CountryID\n{name},2000,1", encoding="utf-8")
+    lines = panel_csv.read_deliveries(spark, str(tmp_path))
+    assert dict(lines.select("country_name", "file_id").collect()) == ids
+
+
+def test_empty_files_are_reported_by_every_folder_job(spark, sample_dir, tmp_path):
+    source, artifacts = tmp_path / "landed", str(tmp_path / "model")
+    source.mkdir()
+    (source / "7.txt").touch()
+    assert panel_csv.counts_per_file(spark, str(source)).collect() == [(7, 0, 0, 0, 0, 0, 0)]
+    assert ingest_payloads(spark, str(source), str(tmp_path / "records"))["rejected"].collect() == [(7, "no_body")]
+    save_bundle(spark, main_bundle(spark, sample_dir), artifacts)
+    unscored = forecast_folder(spark, str(source), artifacts, str(tmp_path / "forecasts"))["unscored"]
+    assert unscored.select("payload_id", "reason").collect() == [(7, "no_body")]
 
 
 def test_payloads_without_records_say_why(spark, tmp_path):

@@ -5,30 +5,40 @@ import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.tables import assert_same_rows, sql_rows
-from yearwise.queries import streams_sql
-from yearwise.schema import RECORD_CHANGES, WIDE_PANEL
+from tests.support.tables import assert_same_rows, rows_of, sql_rows
+from yearwise.queries import streams, streams_sql
+from yearwise.queries.catalog import named_queries
+from yearwise.schema import ECONOMIC_RECORDS, RECORD_CHANGES, WIDE_PANEL
 from yearwise.sources.snapshots import Draft, current, history
 from yearwise.sources.tables import DECLARED_SCHEMAS, read_table
+from yearwise.stores import record_changes
 from yearwise.stores.relational import TABLES, RelationalStore
 from yearwise.streaming import stores, views
-from yearwise.streaming.live_tables import MERGE_INTERVAL_SETTING, LiveTables
+from yearwise.streaming.live_tables import BUCKETS_SETTING, MERGE_INTERVAL_SETTING, LiveTables, Version
 from yearwise.streaming.replay import replay
 
+STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == streams.__name__}
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, published):
-    documents = replay(read_table(spark, awkward_dir, "economic_records"), str(tmp_path / "input"))
-    target, publish = str(tmp_path / "live"), Draft.publish
 
-    def stop_in_second_batch(draft, tables=None, **notes):
-        if notes.get("batch") != 1 or published:
-            publish(draft, tables, **notes)
+def stopping_in_the_second_batch(published):
+    publish = Draft.publish
+
+    def stop(draft, tables=None, **notes):
+        snapshot = publish(draft, tables, **notes) if notes.get("batch") != 1 or published else None
         if notes.get("batch") == 1:
             raise OSError("stopped")
+        return snapshot
+
+    return stop
+
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Draft, "publish", stop_in_second_batch)
+@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, published):
+    documents = replay(read_table(spark, awkward_dir, "economic_records"), str(tmp_path / "input"))
+    target = str(tmp_path / "live")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Draft, "publish", stopping_in_the_second_batch(published))
         views.follow_latest_documents(documents, target).awaitTermination()
     views.follow_latest_documents(documents, target).awaitTermination()
 
@@ -37,7 +47,62 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path
     assert_same_rows(LiveTables(spark, target).read("latest"), expected)
 
 
-def test_a_late_row_revises_only_the_rows_it_changes(spark, tmp_path):
+@pytest.mark.parametrize("query", STREAMS.values(), ids=STREAMS)
+def test_every_stream_ends_the_same_if_stopped_in_mid_batch_and_folded(spark, awkward_dir, monkeypatch, query):
+    expected, follow = rows_of(query(spark, awkward_dir)), LiveTables.follow
+
+    def stop_and_resume(*arguments):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(Draft, "publish", stopping_in_the_second_batch(published=False))
+            follow(*arguments).awaitTermination()
+        return follow(*arguments)
+
+    monkeypatch.setattr(LiveTables, "follow", stop_and_resume)
+    folding = spark.newSession()
+    folding.conf.set(MERGE_INTERVAL_SETTING, "2")
+    folding.conf.set(BUCKETS_SETTING, "3")
+    assert_same_rows(query(folding, awkward_dir), expected)
+
+
+def test_a_redelivered_document_is_counted_once(spark, tmp_path):
+    source, target = str(tmp_path / "input"), str(tmp_path / "live")
+    for ids in ("aab", "bc"):
+        rows = [{"_id": digit * 24, "country_name": "Avalon"} for digit in ids]
+        spark.createDataFrame(rows, ECONOMIC_RECORDS).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(ECONOMIC_RECORDS).parquet(source)
+        views.follow_latest_documents(stream, target).awaitTermination()
+    assert LiveTables(spark, target).read("latest").select("record_count", "id").collect() == [(3, "c" * 24)]
+
+
+def test_a_small_batch_reads_only_its_buckets_and_judges_only_its_years(spark, awkward_dir, tmp_path, monkeypatch):
+    session, source, target = spark.newSession(), str(tmp_path / "input"), str(tmp_path / "live")
+    session.conf.set(BUCKETS_SETTING, "8")
+
+    def deliver(creates):
+        rows = [{"seq": seq, "op": "create", "country_name": name, "year": year} for seq, name, year in creates]
+        session.createDataFrame(rows, RECORD_CHANGES).write.mode("append").parquet(source)
+        stream = session.readStream.schema(RECORD_CHANGES).parquet(source)
+        stores.follow_record_changes(stream, RelationalStore.read(session, awkward_dir), target).awaitTermination()
+
+    deliver([(seq, f"Land {seq % 20}", 2000 + seq // 20) for seq in range(200)])
+    judged, opened, judge, read = [], [], record_changes.judge_creates, Version.read_buckets
+
+    def watch_judging(creates, *others):
+        judged.extend(row.seq for row in creates.collect())
+        return judge(creates, *others)
+
+    def watch_reading(version, name, buckets, matching=None):
+        opened.append({path.split("/")[-2] for path in read(version, name, buckets).inputFiles()})
+        return read(version, name, buckets, matching)
+
+    monkeypatch.setattr(record_changes, "judge_creates", watch_judging)
+    monkeypatch.setattr(Version, "read_buckets", watch_reading)
+    deliver([(500, "land 3", 2005)])
+    assert sorted(judged) == [103, 500]
+    assert max(map(len, opened)) == 1
+
+
+def test_a_late_row_revises_only_the_rows_it_changes_and_a_repeated_one_none(spark, tmp_path):
     source, target = str(tmp_path / "input"), str(tmp_path / "live")
 
     def deliver(years):
@@ -48,6 +113,8 @@ def test_a_late_row_revises_only_the_rows_it_changes(spark, tmp_path):
     deliver([year for year in range(20) if year != 8])
     deliver([8])
     assert sorted(row.year for row in current(spark, target)["trend"].collect()) == [8, 9, 10, 11, 12]
+    deliver([2, 15, 15])
+    assert current(spark, target)["trend"].isEmpty()
     trend = LiveTables(spark, target).read("trend").orderBy("year").collect()
     assert [row.gdp_ma_5 for row in trend] == [None] * 4 + list(range(2, 18))
 

@@ -3,19 +3,26 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearwise.plans import changes, exploration, forecasting, loading, serving, training
+from yearwise.operators.cleaning import trim_headers
+from yearwise.plans import changes, exploration, forecasting, loading, maintenance, serving, training
 from yearwise.queries.catalog import named_queries
 from yearwise.session import create_session
 from yearwise.sources.panel_csv import read_release
 from yearwise.sources.snapshots import Snapshot, current, publish
+from yearwise.sources.tables import register_tables
 from yearwise.stores.relational import RelationalStore
 
 
 def _panel(spark: SparkSession, path: str, csv: bool) -> DataFrame:
-    return read_release(spark, path) if csv else spark.read.parquet(path)
+    return read_release(spark, path) if csv else trim_headers(spark.read.parquet(path))
+
+
+def _store(spark: SparkSession, folder: str) -> RelationalStore:
+    return RelationalStore.published(current(spark, folder))
 
 
 def load_relational(spark: SparkSession, source: str, store: str) -> Snapshot:
@@ -43,9 +50,27 @@ def apply_document_log(spark: SparkSession, log: str, store: str) -> Snapshot:
     return changes.apply_document_log(spark.read.parquet(log), store)
 
 
+def commit(
+    spark: SparkSession, record_log: str, document_log: str, relational: str, documents: str, target: str
+) -> Snapshot:
+    """Apply a change log to each store and write the receipts of the creates."""
+    logs = map(spark.read.parquet, (record_log, document_log))
+    return changes.commit_logs(changes.BothStores(spark, relational, documents), *logs, target)
+
+
+def sync(spark: SparkSession, relational: str, documents: str) -> DataFrame:
+    """Copy into each store the country-years that only the other holds."""
+    return maintenance.sync_stores(changes.BothStores(spark, relational, documents)).groupBy("target").count()
+
+
+def audit(spark: SparkSession, panel: str, relational: str, target: str, csv: bool = False) -> Snapshot:
+    """List the stored figures that a release adds to, withdraws or revises."""
+    return maintenance.audit_release(_panel(spark, panel, csv), _store(spark, relational), target)
+
+
 def answer(spark: SparkSession, requests: str, relational: str, documents: str, target: str) -> Snapshot:
     """Answer a log of read requests from the two stores."""
-    store = RelationalStore.published(current(spark, relational))
+    store = _store(spark, relational)
     collection = current(spark, documents)["economic_records"]
     return serving.serve_reads(spark.read.parquet(requests), store, collection, target)
 
@@ -68,18 +93,26 @@ def explore(
 
 
 def compare(
-    spark: SparkSession, panel: str, target: str, per_country: bool = False, csv: bool = False
+    spark: SparkSession,
+    panel: str,
+    target: str,
+    country: str | None = None,
+    per_country: bool = False,
+    csv: bool = False,
 ) -> Snapshot:
-    """Compare a linear model, a tuned tree and a tuned forest on a release."""
+    """Compare a linear model, a tuned tree and a tuned forest on a release, or on one country of it."""
     job = training.compare_models_per_country if per_country else training.compare_models
-    return job(_panel(spark, panel, csv), target)
+    return job(_panel(spark, panel, csv), target, country)
 
 
 def train(
-    spark: SparkSession, panel: str, artifacts: str, fill: str = "carry", csv: bool = False
+    spark: SparkSession, panel: str, artifacts: str, model: str = "linear", fill: str = "carry", csv: bool = False
 ) -> DataFrame:
-    """Train the pooled GDP model and save it. Gaps: carry, interpolate or across_series."""
-    return training.train_model(_panel(spark, panel, csv), artifacts, fill=fill)
+    """Train a pooled GDP model (linear, tree or forest) and save it. Gaps: carry, interpolate or across_series."""
+    release, config = _panel(spark, panel, csv), replace(training.GDP_CONFIG, fill=fill)
+    if model == "linear":
+        return training.train_model(release, artifacts, config)
+    return training.train_models(release, {model: artifacts}, config)
 
 
 def forecast(spark: SparkSession, payloads: str, artifacts: str, target: str) -> Snapshot:
@@ -87,6 +120,27 @@ def forecast(spark: SparkSession, payloads: str, artifacts: str, target: str) ->
     return forecasting.forecast_folder(spark, payloads, artifacts, target)
 
 
+def forecast_store(spark: SparkSession, relational: str, artifacts: str, target: str) -> Snapshot:
+    """Score every country of the relational store with a saved model."""
+    return forecasting.forecast_records(_store(spark, relational), artifacts, target)
+
+
+def forecast_range(
+    spark: SparkSession, relational: str, artifacts: str, country: str, start_date: str, end_date: str, target: str
+) -> DataFrame:
+    """Score one country from its records between two dates."""
+    request = forecasting.range_request(spark, country, start_date, end_date)
+    return forecasting.forecast_ranges(_store(spark, relational), artifacts, request, target)["forecasts"]
+
+
+def sql(spark: SparkSession, target: str, statement: str) -> DataFrame:
+    """Run SQL over a job's newest tables, named published.<table>."""
+    snapshot = current(spark, target)
+    stored = [name for name, table in snapshot.tables.items() if table["format"] == "parquet"]
+    register_tables(snapshot, "published", [name for name in stored if snapshot[name].inputFiles()])
+    return spark.sql(statement)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> Snapshot | DataFrame:
     """Run a named query, and show its first rows or publish all of them."""
     queries = named_queries()
@@ -102,6 +156,9 @@ COMMANDS = (
     validate,
     apply_record_log,
     apply_document_log,
+    commit,
+    sync,
+    audit,
     answer,
     export,
     clean,
@@ -109,6 +166,9 @@ COMMANDS = (
     compare,
     train,
     forecast,
+    forecast_store,
+    forecast_range,
+    sql,
     query,
 )
 

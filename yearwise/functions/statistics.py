@@ -13,13 +13,6 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def repeatable_mean(value: Column) -> Column:
-    """A mean that does not depend on the order of the rows, for values that decimals can hold."""
-    fits = F.max(F.abs(value)).between(1e-3, 1e15)
-    exact = F.when(fits, F.try_avg(value.try_cast("decimal(34, 16)")).cast("double"))
-    return F.when(varies(value), F.coalesce(exact, F.avg(value))).otherwise(F.min(value))
-
-
 def sample_deviation(value: Column) -> Column:
     """Sample standard deviation: null below two values and exactly 0 for a constant."""
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from yearwise.functions.text import quoted
 from yearwise.functions.windows import earlier_rows, nearest_after, nearest_before, whole_partition
-from yearwise.operators.segments import IS_CUT, SEGMENT, Cuts
+from yearwise.operators.segments import SEGMENT, Cuts
 from yearwise.sources.scratch import checkpoint
 
 BORROWED = "_borrowed"
@@ -34,7 +34,7 @@ def _edge_rows(rows: DataFrame, cuts: Cuts, gaps: Sequence[str], reach: int) ->
     ]
     in_tail = F.col("_row") > F.col("_size") - reach
     return (
-        rows.where(IS_CUT)
+        cuts.long_series(rows)
         .withColumns({"_row": F.row_number().over(segment), "_size": F.count("*").over(whole)})
         .withColumn("_edge", in_tail | F.col("_row").isin(*marks) if marks else in_tail)
         .where("_edge")

@@ -7,7 +7,7 @@ from typing import Any, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearwise.functions.dates import CALENDAR_FEATURES, calendar_features
+from yearwise.functions.dates import CALENDAR_FEATURES, calendar_features, parse_timestamp
 from yearwise.functions.text import quoted
 from yearwise.operators.gaps import fill_across_series, fill_gaps, interpolate
 from yearwise.operators.series import Series
@@ -27,10 +27,15 @@ class FeatureConfig:
     base_features: Sequence[str] = ()
     lags: Sequence[int] = (1, 3, 7)
     moving_average_windows: Sequence[int] = (3, 7)
+    fill: str = "carry"
+
+    def __post_init__(self) -> None:
+        if self.fill not in FILL_METHODS:
+            raise ValueError(f"The fill method must be one of {list(FILL_METHODS)}, not {self.fill!r}")
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Self:
-        """Read a saved configuration; omitted lags and windows take the defaults."""
+        """Read a saved configuration; omitted lags, windows and fill method take the defaults."""
         given = {f.name: settings[f.name] for f in fields(cls) if settings.get(f.name) is not None}
         return cls(**{name: v if isinstance(v, str) else tuple(v) for name, v in given.items()})
 
@@ -47,6 +52,10 @@ class FeatureConfig:
             base_features=tuple(map(column_of, self.base_features)),
         )
 
+    def for_lone_series(self) -> Self:
+        """The configuration for series that are each scored on their own, with no others to fill from."""
+        return replace(self, fill="carry") if self.fill == "across_series" else self
+
     @property
     def filled(self) -> list[str]:
         """The fields whose gaps are filled: the base features and the target."""
@@ -93,19 +102,21 @@ def add_history(
     return series.with_lags(column, shifted).with_columns(features).drop(*shifted)
 
 
-def build_features(series: Series, config: FeatureConfig, fill: str = "carry") -> Series:
+def build_features(series: Series, config: FeatureConfig) -> Series:
     """Fill the target and the base features, then add the configured features.
 
-    ``fill`` names one of ``FILL_METHODS``. Base features that the table lacks are skipped, and
-    rows with too little history stay, with nulls.
+    Base features that the table lacks are skipped. Rows with too little history stay, with nulls,
+    and so do those whose time is text that is no ISO date or timestamp.
     """
-    columns = set(series.rows.columns)
-    lacking = {config.timestamp_col, config.target_col} - columns
+    columns = dict(series.rows.dtypes)
+    lacking = {config.timestamp_col, config.target_col} - columns.keys()
     if lacking:
         raise ValueError(f"The table lacks the configured columns {sorted(lacking)}")
-    filled = FILL_METHODS[fill](series, [name for name in config.filled if name in columns])
+    filled = FILL_METHODS[config.fill](series, [name for name in config.filled if name in columns])
     featured = add_history(filled, config.target_col, config.lags, config.moving_average_windows)
-    return featured.with_columns(calendar_features(config.timestamp_col))
+    time = F.col(quoted(config.timestamp_col))
+    is_text = columns[config.timestamp_col] == "string"
+    return featured.with_columns(calendar_features(parse_timestamp(time) if is_text else time))
 
 
 def split_by_time(series: Series, train_percent: int = TRAIN_PERCENT, folds: int = FOLDS) -> Series:

@@ -150,12 +150,13 @@ def line_with_band(
         pairs.attach(lines)
         .rows.groupBy(*pairs.partition_keys, pairs.is_cut.alias("_cut"))
         .agg(F.sort_array(F.collect_list(pair)).alias("_pairs"), F.count("*").alias("_size"))
-        .withColumn("_seed", F.xxhash64(*pairs.partition_keys, F.lit(seed)))
+        .withColumn("_seed", F.xxhash64(*keys, F.lit(seed)))
     )
     if pairs.cuts:
         chunks = materialize(chunks)
+        segments = chunks.where("_cut").withColumn("_seed", F.xxhash64("_seed", SEGMENT))
         bands = _bands_of_whole_series(chunks.where("NOT _cut"), keys, points, resamples).union(
-            _bands_of_cut_series(chunks.where("_cut"), keys, points, resamples)
+            _bands_of_cut_series(segments, keys, points, resamples)
         )
     else:
         bands = _bands_of_whole_series(chunks, keys, points, resamples)

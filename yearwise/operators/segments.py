@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from yearwise.functions.search import last_index_where
 from yearwise.functions.windows import whole_partition
@@ -22,6 +22,8 @@ DEFAULT_SEGMENT_ROWS = 20_000
 # Segments grow once a table would need more cuts than this, which bounds everything that is
 # collected or broadcast per segment whatever the size of the data.
 MAX_CUTS = 50_000
+# A scan is told the long series' keys if there are at most this many; more would skip little.
+MAX_PUSHED_KEYS = 1000
 SAMPLED_PER_SEGMENT = 20
 SEED = 42
 
@@ -42,13 +44,19 @@ class Cuts:
     """The places where a table's long series are cut.
 
     ``places`` is a constant, sorted array of ``count`` (keys, order) structs. A row of a long
-    series lies in the segment numbered by how many of them are at or before it.
+    series lies in the segment numbered by how many of them are at or before it. ``may_be_cut``
+    holds for every such row, and is simple enough for Spark to push it into a scan.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     places: Column
     count: int
+    may_be_cut: Column
+
+    def long_series(self, assigned: DataFrame) -> DataFrame:
+        """The rows of the series that are cut."""
+        return assigned.where(self.may_be_cut & F.col(IS_CUT))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``IS_CUT`` and each row's ``SEGMENT``, which is 0 throughout a short series."""
@@ -80,11 +88,9 @@ def _sampling_rate(rows_per_segment: float) -> float:
     return min(1.0, SAMPLED_PER_SEGMENT / rows_per_segment)
 
 
-def _choose_segment_rows(rows: DataFrame, keys: Sequence[str]) -> float | None:
+def _choose_segment_rows(sample: DataFrame, keys: Sequence[str], floor: int) -> float | None:
     """How long segments should be, or None if no series is longer than that."""
-    floor = segment_rows(rows.sparkSession)
-    rate = _sampling_rate(floor)
-    lengths = rows.sample(rate, SEED).groupBy(*keys).agg((F.count("*") / rate).alias("_length"))
+    lengths = sample.groupBy(*keys).agg((F.count("*") / _sampling_rate(floor)).alias("_length"))
     longest = lengths.select("_length").where(F.col("_length") > floor).orderBy(F.desc("_length"))
     # Series beyond the limit are shorter than the mean of those within it, and so stay whole.
     too_long = [length for (length,) in longest.take(MAX_CUTS)]
@@ -93,16 +99,23 @@ def _choose_segment_rows(rows: DataFrame, keys: Sequence[str]) -> float | None:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose where to cut the long series of a table; None if every series fits one task."""
-    rows = rows.select(*keys, *order)
-    length = _choose_segment_rows(rows, keys)
-    if length is None:
-        return None
+    """Choose, in one scan, where to cut the long series of a table; None if every series fits one task."""
+    floor = segment_rows(rows.sparkSession)
+    sample = rows.select(*keys, *order).sample(_sampling_rate(floor), SEED).persist()
+    try:
+        length = _choose_segment_rows(sample, keys, floor)
+        if length is None:
+            return None
+        return _cuts_every(length, sample.sample(_sampling_rate(length) / _sampling_rate(floor), SEED + 1), keys, order)
+    finally:
+        sample.unpersist()
+
+
+def _cuts_every(length: float, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     rate = _sampling_rate(length)
     series = Window.partitionBy(*keys).orderBy(*order)
     places = (
-        rows.sample(rate, SEED)
-        .select(
+        sample.select(
             F.struct("*").alias("_place"),
             F.row_number().over(series).alias("_rank"),
             F.count("*").over(whole_partition(series)).alias("_sampled"),
@@ -110,12 +123,19 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .where(F.col("_rank") % round(length * rate) == 0)
     )
     # Should chance yield more than MAX_CUTS, the shortest series give theirs up, evenly.
-    text, count = (
+    leading = sample.schema[0]
+    text, count, long_keys = (
         places.orderBy(F.desc("_sampled"), F.xxhash64("_rank"))
         .limit(MAX_CUTS)
-        .agg(F.to_json(F.sort_array(F.collect_list("_place")), _MICROSECONDS), F.count("*"))
+        .agg(
+            F.to_json(F.sort_array(F.collect_list("_place")), _MICROSECONDS),
+            F.count("*"),
+            F.slice(F.collect_set(F.col("_place")[leading.name]), 1, MAX_PUSHED_KEYS + 1),
+        )
         .first()
     )
     if not count:
         return None
-    return Cuts(keys, order, F.from_json(F.lit(text), ArrayType(rows.schema), _MICROSECONDS), count)
+    pushable = keys and isinstance(leading.dataType, StringType | IntegralType) and len(long_keys) <= MAX_PUSHED_KEYS
+    may_be_cut = F.col(leading.name).isin(long_keys) if pushable else F.lit(True)
+    return Cuts(keys, order, F.from_json(F.lit(text), ArrayType(sample.schema), _MICROSECONDS), count, may_be_cut)

@@ -12,7 +12,7 @@ Either takes one extra pass over the long series only. A chain of operations shu
 once, and with no long series it is nothing but plain windows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -52,12 +52,13 @@ class Series:
     order: Sequence[str]
     cuts: Cuts | None = None
     _loan: _Loan | None = None
+    _is_spread: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
     ) -> Self:
-        """Group rows into series, running one small job to find those that must be cut.
+        """Group rows into series, scanning the keys and order once to find those that must be cut.
 
         The keys must not be null. Without any keys the whole table is one series. ``like`` is a
         table to sample instead, if one has the same keys and order and is cheaper to compute.
@@ -97,6 +98,10 @@ class Series:
         loan = self._loan and self._loan._replace(gaps=self._loan.gaps - columns.keys())
         return replace(self, _frame=self._frame.withColumns(dict(columns)), _loan=loan) if columns else self
 
+    def extend(self, add_columns: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that only adds columns, row by row."""
+        return replace(self, _frame=add_columns(self._frame))
+
     def where(self, condition: Column | str) -> Self:
         """Keep some rows; later operations count only those."""
         return self._with_own(self.rows.where(condition))
@@ -107,8 +112,10 @@ class Series:
 
     def spread(self) -> Self:
         """Shuffle now, into enough tasks for later work that is heavy per row."""
+        if self._is_spread:
+            return self
         tasks = task_count(self._frame.sparkSession)
-        return replace(self, _frame=self._frame.repartition(tasks, *self.partition_keys))
+        return replace(self, _frame=self._frame.repartition(tasks, *self.partition_keys), _is_spread=True)
 
     def attach(self, per_series: DataFrame, how: str = "inner") -> Self:
         """Join a table with one row per series to every row, segment by segment."""
@@ -184,7 +191,7 @@ class Series:
         """Add columns that sum a part from the row's own segment and one from the others' ``_total``."""
         if not self.cuts:
             return self.with_columns(own)
-        totals = self.rows.where(self.is_cut).groupBy(*self.partition_keys).agg(total.alias("_total"))
+        totals = self.cuts.long_series(self.rows).groupBy(*self.partition_keys).agg(total.alias("_total"))
         parts = F.struct(*[part.alias(name) for name, part in others.items()])
         summary = checkpoint(totals.select(*self.partition_keys, parts.alias("_others")))
         sums = {name: part + F.coalesce(F.col("_others")[name], F.lit(0)) for name, part in own.items()}

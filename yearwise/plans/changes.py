@@ -1,37 +1,69 @@
 """Validating write requests and applying change logs to the stores.
 
-A store's snapshot carries a ledger of the seq values it has seen. Both are published together,
-so a stop leaves no change half applied, and a rerun skips what the last complete run covered.
+A store's snapshot carries a ledger of the seq values it has seen, with the id that each successful
+create was given. Both are published together, so a stop leaves no change half applied, and a rerun
+skips what the last complete run covered.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.operators.joins import replace_rows
 from yearwise.operators.ranking import with_new_ids
 from yearwise.schema import FACT_KEY
+from yearwise.session import side_by_side
 from yearwise.sources import write_requests
 from yearwise.sources.scratch import materialize, materialize_all
-from yearwise.sources.snapshots import Snapshot, current, latest, publish
+from yearwise.sources.snapshots import Draft, Snapshot, current, latest, publish
 from yearwise.stores import document_changes, record_changes
 from yearwise.stores.change_log import ChangeLog, changes_a_value, fold_edits
-from yearwise.stores.relational import HIGHEST_IDS, TABLES, RelationalStore
+from yearwise.stores.documents import laid_out
+from yearwise.stores.relational import FACT_TABLES, HIGHEST_IDS, RelationalStore
 
 LEDGER = "seen_changes"
 
 
+@dataclass(frozen=True)
+class BothStores:
+    """The folders of the two stores, and what each starts from while its folder is still empty."""
+
+    spark: SparkSession
+    relational: str
+    documents: str
+    initial_records: RelationalStore | None = None
+    initial_documents: DataFrame | None = None
+
+
+def open_relational(
+    spark: SparkSession, target: str, initial: RelationalStore | None
+) -> tuple[Snapshot | None, RelationalStore]:
+    """The newest snapshot at ``target`` and its store or, if there is none yet, ``initial``."""
+    previous = current(spark, target) if initial is None else latest(spark, target)
+    return previous, RelationalStore.published(previous) if previous else initial
+
+
+def open_documents(spark: SparkSession, target: str, initial: DataFrame | None) -> tuple[Snapshot | None, DataFrame]:
+    """The newest snapshot at ``target`` and its collection or, if there is none yet, ``initial``."""
+    previous = current(spark, target) if initial is None else latest(spark, target)
+    return previous, previous["economic_records"] if previous else initial
+
+
 def bookkeeping(previous: Snapshot | None) -> dict[str, DataFrame]:
     """A store's ledger and highest ids, if it has them, for publishing with its next snapshot."""
     return {name: previous[name] for name in (LEDGER, HIGHEST_IDS) if previous and name in previous}
 
 
-def _pending(changes: DataFrame, previous: Snapshot | None) -> tuple[DataFrame, DataFrame]:
-    """The changes that a store has not seen yet, and its ledger once it has."""
+def _pending(changes: DataFrame, previous: Snapshot | None) -> DataFrame:
+    """The changes that a store has not seen yet."""
     seen = bookkeeping(previous).get(LEDGER)
-    if seen is None:
-        return changes, changes.select("seq").distinct()
-    pending = materialize(changes.distinct().join(seen, "seq", "left_anti"))
-    return pending, seen.union(pending.select("seq"))
+    return changes if seen is None else materialize(changes.distinct().join(seen, "seq", "left_anti"))
+
+
+def _ledger(pending: DataFrame, created: DataFrame, previous: Snapshot | None) -> DataFrame:
+    entries, seen = pending.select("seq").distinct().join(created, "seq", "left"), bookkeeping(previous).get(LEDGER)
+    return entries if seen is None else entries.unionByName(seen, allowMissingColumns=True)
 
 
 def _quarantine(changes: DataFrame, failures: DataFrame) -> DataFrame:
@@ -81,13 +113,12 @@ def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore |
     """Apply a change log to the relational store at ``target``.
 
     ``initial`` is the store to start from while the target is still empty. Beside the three new
-    tables, ``created`` gives each successful create's key, ``edited`` tells for each record that
-    was reached whether it was deleted or modified, and ``rejected`` holds the failed changes.
+    tables, ``created`` gives each successful create's key and ``id``, ``edited`` tells for each record
+    that was reached whether it was deleted or modified, and ``rejected`` holds the failed changes.
     """
     spark = changes.sparkSession
-    previous = current(spark, target) if initial is None else latest(spark, target)
-    store = RelationalStore.published(previous) if previous else initial
-    changes, ledger = _pending(changes, previous)
+    previous, store = open_relational(spark, target, initial)
+    changes = _pending(changes, previous)
     log = ChangeLog.of_records(changes)
 
     creates = log.creates()
@@ -99,18 +130,19 @@ def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore |
     judged = materialize(record_changes.judge_creates(creates, directory, store, edits))
     created = judged.where("outcome = 'created'")
 
-    highest_ids = [store.highest_id(name).alias(name) for name in TABLES if name != "countries"]
+    highest_ids = [store.highest_id(name).alias(name) for name in FACT_TABLES]
     ticketed = with_new_ids(created, "ticket", F.lit(0), ["seq"])
     refused = judged.where("outcome != 'created'").select("seq", "op", "outcome", "reason")
-    tables = record_changes.apply_to_facts(store, edits, ticketed, store).tables() | {
+    tables = record_changes.apply_to_facts(store, edits, ticketed, store.highest_id).laid_out() | {
         "countries": store.countries.unionByName(record_changes.added_countries(directory)),
-        "created": created.select("seq", *FACT_KEY),
         "edited": _edit_report(edits.join(record_changes.held_values(store, edits), "target")),
         "rejected": _quarantine(changes, refused.union(log.invalid()).union(log.not_found(edits))),
         HIGHEST_IDS: spark.range(1, numPartitions=1).select(*highest_ids),
-        LEDGER: ledger,
     }
-    return publish(spark, target, tables)
+    draft = Draft(spark, target)
+    records = draft.write(tables)["economic_indicators"]
+    receipts = created.select("seq", *FACT_KEY).join(records, list(FACT_KEY)).select("seq", "id", *FACT_KEY)
+    return draft.publish({"created": receipts, LEDGER: _ledger(changes, receipts, previous)})
 
 
 def apply_document_log(changes: DataFrame, target: str, initial: DataFrame | None = None) -> Snapshot:
@@ -121,22 +153,44 @@ def apply_document_log(changes: DataFrame, target: str, initial: DataFrame | Non
     that was reached whether it was deleted or modified, and ``rejected`` holds the failed changes.
     """
     spark = changes.sparkSession
-    previous = current(spark, target) if initial is None else latest(spark, target)
-    documents = previous["economic_records"] if previous else initial
-    changes, ledger = _pending(changes, previous)
+    previous, documents = open_documents(spark, target, initial)
+    changes = _pending(changes, previous)
     log = ChangeLog.of_documents(changes)
 
     reached = materialize(fold_edits(log.edits()).join(document_changes.held_values(documents), "target"))
     prefix = document_changes.unused_id_prefix(documents)
     additions = document_changes.created_documents(log, prefix)
     tables = {
-        "economic_records": document_changes.edited(documents, reached).unionByName(additions),
-        "created": document_changes.receipts(log, prefix),
+        "economic_records": laid_out(document_changes.edited(documents, reached).unionByName(additions)),
         "edited": _edit_report(reached),
         "rejected": _quarantine(changes, log.invalid().union(log.not_found(reached))),
-        LEDGER: ledger,
     }
-    return publish(spark, target, tables)
+    draft = Draft(spark, target)
+    new_ids = draft.write(tables)["economic_records"].select("_id").where(F.col("_id").startswith(prefix))
+    receipts = document_changes.receipts(log, prefix).join(new_ids, "_id").select("seq", "_id")
+    return draft.publish({"created": receipts, LEDGER: _ledger(changes, receipts, previous)})
+
+
+def commit_logs(stores: BothStores, record_log: DataFrame, document_log: DataFrame, target: str) -> Snapshot:
+    """Apply a log to each store, and publish ``receipts`` with the id of every successful create.
+
+    The ids come from the stores' ledgers, so a rerun gives the same receipts. Failed changes are
+    ``rejected`` in the snapshot of the store that first saw them.
+    """
+
+    def receipts(store: str) -> DataFrame:
+        if store == "relational":
+            log, ids = record_log, ["string(id) AS id", "country_id"]
+            ledger = apply_record_log(log, stores.relational, stores.initial_records)[LEDGER]
+        else:
+            log, ids = document_log, ["_id AS id", "bigint(NULL) AS country_id"]
+            ledger = apply_document_log(log, stores.documents, stores.initial_documents)[LEDGER]
+        sent = log.where("op = 'create'").select("seq", "country_name", "year").distinct()
+        answered = ledger.selectExpr("seq", *ids).where("id IS NOT NULL").join(sent, "seq")
+        return answered.select(F.lit(store).alias("store"), "*")
+
+    both = side_by_side(stores.spark, receipts, ["relational", "document"])
+    return publish(stores.spark, target, {"receipts": DataFrame.union(*both)})
 
 
 def register_countries(changes: DataFrame, countries: DataFrame, target: str) -> Snapshot:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearwise.functions.text import trimmed
 from yearwise.operators.correlation import correlation_matrix, correlations_with
 from yearwise.operators.distributions import density, histogram
 from yearwise.operators.quality import missing_counts
 from yearwise.operators.regression_line import fit_line
+from yearwise.operators.series import Series
 from yearwise.operators.summaries import STATISTICS, describe_series, sorted_values
 from yearwise.schema import CSV_HEADERS, MEASURES
 from yearwise.sources.scratch import materialize
 from yearwise.sources.snapshots import Draft, Snapshot, publish
-from yearwise.stores.panel import COUNTRY, filled_series, rows_lacking, series_rows, with_trend
+from yearwise.stores.panel import COUNTRY, filled_series, of_country, rows_lacking, series_rows, with_trend
 
 # The measures that are described, drawn as distributions, and correlated with one another.
 DESCRIBED = ("gdp", "population", "final_consumption_expenditure", "per_capita_gni")
@@ -35,16 +35,22 @@ def explore(panel: DataFrame, target: str, country: str | None = None) -> Snapsh
     ``missing`` counts the gaps before filling. ``summary``, ``trend``, ``histograms``,
     ``densities``, ``lag_lines``, ``correlations`` and ``wealth`` describe the filled series.
     """
-    if country is not None:
-        panel = panel.where(trimmed("country_name") == trimmed(F.lit(country)))
+    panel = of_country(panel, country)
     trend = with_trend(filled_series(panel, list(dict.fromkeys(DESCRIBED + CORRELATED))))
     unfilled = series_rows(panel, ["country_id", "currency", *MEASURES])
     missing = missing_counts(unfilled, COUNTRY, list(CSV_HEADERS))
     draft = Draft(panel.sparkSession, target)
     staged = draft.write({"trend": trend.to_frame(), "missing": missing})
-    filled = staged["trend"]
+    # Statistics, histograms and densities all work on these partitions.
+    values = sorted_values(staged["trend"], COUNTRY, "row_id", DESCRIBED).spread()
+    values.rows.persist()
+    try:
+        return draft.publish(_charts(staged["trend"], staged["missing"], values))
+    finally:
+        values.rows.unpersist()
 
-    values = sorted_values(filled, COUNTRY, "row_id", DESCRIBED)
+
+def _charts(filled: DataFrame, missing: DataFrame, values: Series) -> dict[str, DataFrame]:
     statistics = materialize(describe_series(values))
     drawn = F.col("measure").isin(*DRAWN)
 
@@ -52,14 +58,14 @@ def explore(panel: DataFrame, target: str, country: str | None = None) -> Snapsh
     spans = filled.groupBy(*COUNTRY).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     summary = (
         correlations_with(filled, COUNTRY, "gdp", DESCRIBED)
-        .join(staged["missing"].withColumnRenamed("column_name", "measure"), key)
+        .join(missing.withColumnRenamed("column_name", "measure"), key)
         .join(statistics, key, "left")
         .join(spans, list(COUNTRY))
         .fillna({"value_count": 0})
         .withColumnRenamed("correlation", "gdp_correlation")
         .select(*key, "first_year", "last_year", "missing_count", *STATISTICS, "gdp_correlation")
     )
-    tables = {
+    return {
         "summary": summary,
         "histograms": histogram(values.where(drawn), statistics.where(drawn)),
         "densities": density(values.where(drawn), statistics.where(drawn)),
@@ -67,4 +73,3 @@ def explore(panel: DataFrame, target: str, country: str | None = None) -> Snapsh
         "correlations": correlation_matrix(filled, COUNTRY, CORRELATED),
         "wealth": filled.select("row_id", *COUNTRY, "year", "per_capita_gni", "population"),
     }
-    return draft.publish(tables)

@@ -14,11 +14,11 @@ from yearwise.sources.panel_csv import (
     rejected_lines,
 )
 from yearwise.sources.payloads import read_payloads, typed_records
-from yearwise.sources.scratch import materialize, materialize_all
-from yearwise.sources.snapshots import Output, Snapshot, latest, publish
+from yearwise.sources.scratch import materialize
+from yearwise.sources.snapshots import Draft, Output, Snapshot, Tables, latest, publish
 from yearwise.sources.tables import by_year_and
 from yearwise.stores import document_reports, relational_reports
-from yearwise.stores.documents import nest, sortable_hex
+from yearwise.stores.documents import laid_out, nest, sortable_hex
 from yearwise.stores.panel import rows_lacking, tidy
 from yearwise.stores.relational import TABLES, RelationalStore, unseen_rows
 
@@ -29,22 +29,19 @@ def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def _merge_counts(additions: RelationalStore, offered: DataFrame) -> DataFrame:
-    added = [
-        F.struct(F.lit(name).alias("table_name"), _row_count(getattr(additions, name)).alias("rows_added"))
-        for name in TABLES
-    ]
-    counts = offered.agg(F.count("*").alias("offered")).withColumn("added", F.array(*added))
-    return counts.select("offered", F.inline("added")).selectExpr(
-        "table_name", "rows_added", "offered - rows_added AS rows_ignored"
+def _merge(store: RelationalStore, panel: DataFrame, order: list[str], target: str, others: Tables) -> Snapshot:
+    """Publish the store with the panel's unseen rows, their ``merge_counts`` and some other tables."""
+    draft = Draft(panel.sparkSession, target)
+    merged = draft.write({**store.plus(unseen_rows(store, panel, order)).laid_out(), **others})
+    growth = {name: _row_count(merged[name]) - _row_count(getattr(store, name)) for name in TABLES}
+    added = [F.struct(F.lit(name).alias("table_name"), rows.alias("rows_added")) for name, rows in growth.items()]
+    counts = panel.agg(F.count("*").alias("offered")).withColumn("added", F.array(*added))
+    counts = counts.select("offered", F.inline("added"))
+    return draft.publish(
+        {"merge_counts": counts.selectExpr("table_name", "rows_added", "offered - rows_added AS rows_ignored")}
     )
 
 
-def _merged(store: RelationalStore, panel: DataFrame, order: list[str]) -> dict[str, DataFrame]:
-    additions = RelationalStore(*materialize_all(*unseen_rows(store, panel, order).tables().values()))
-    return store.plus(additions).tables() | {"merge_counts": _merge_counts(additions, panel)}
-
-
 def ingest_deliveries(spark: SparkSession, source: str, target: str) -> Snapshot:
     """Read a folder of CSV deliveries into ``panel``, ``rejected`` and ``line_counts``."""
     parsed = materialize(read_deliveries(spark, source))
@@ -62,9 +59,8 @@ def load_relational(spark: SparkSession, source: str, target: str) -> Snapshot:
     parsed = materialize(read_deliveries(spark, source))
     previous = latest(spark, target)
     store = RelationalStore.published(previous) if previous else RelationalStore.empty(spark)
-    tables = _merged(store, accepted_lines(parsed), list(LINE_ORDER))
-    tables |= {"rejected": rejected_lines(parsed), "line_counts": line_counts(parsed)}
-    loaded = publish(spark, target, tables | bookkeeping(previous))
+    others = {"rejected": rejected_lines(parsed), "line_counts": line_counts(parsed), **bookkeeping(previous)}
+    loaded = _merge(store, accepted_lines(parsed), list(LINE_ORDER), target, others)
     reports = relational_reports.standard_reports(RelationalStore.published(loaded))
     publish(spark, f"{target}/{REPORTS}", reports)
     return loaded
@@ -79,9 +75,8 @@ def merge_release(panel: DataFrame, target: str, initial: RelationalStore | None
     spark = panel.sparkSession
     previous = latest(spark, target)
     store = RelationalStore.published(previous) if previous else initial or RelationalStore.empty(spark)
-    tables = _merged(store, tidy(panel).where(all_present(REQUIRED)), ["row_id"])
-    tables |= {"rejected": rows_lacking(panel, REQUIRED)}
-    return publish(spark, target, tables | bookkeeping(previous))
+    others = {"rejected": rows_lacking(panel, REQUIRED), **bookkeeping(previous)}
+    return _merge(store, tidy(panel).where(all_present(REQUIRED)), ["row_id"], target, others)
 
 
 def load_documents(spark: SparkSession, source: str, target: str) -> Snapshot:
@@ -92,7 +87,7 @@ def load_documents(spark: SparkSession, source: str, target: str) -> Snapshot:
     """
     parsed = materialize(read_deliveries(spark, source))
     document_id = F.concat(sortable_hex(F.col("file_id")), F.format_string("%08x", "line_no"))
-    documents = by_year_and(nest(accepted_lines(parsed), document_id), "country_name", "_id")
+    documents = laid_out(nest(accepted_lines(parsed), document_id))
     tables = {"rejected": rejected_lines(parsed), "line_counts": line_counts(parsed)}
     loaded = publish(spark, target, {"economic_records": documents, **tables})
 
@@ -118,7 +113,7 @@ def cluster_stores(rates: DataFrame, indicators: DataFrame, documents: DataFrame
     copies = {
         "exchange_rates": by_year_and(rates, "country_id"),
         "economic_indicators": by_year_and(indicators, "country_id"),
-        "economic_records": by_year_and(documents, "country_name", "_id"),
+        "economic_records": laid_out(documents),
     }
     return publish(rates.sparkSession, target, copies)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.plans import changes
-from yearwise.queries.common import documents_after, rates_after, records_after, written
+from yearwise.queries.common import documents_after, fresh_stores, rates_after, records_after, written
 from yearwise.schema import FACT_KEY, MEASURES, PATCHABLE
 from yearwise.sources.scratch import scratch_folder
 from yearwise.sources.snapshots import Snapshot
@@ -44,6 +44,12 @@ def write_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.rehearse_requests(requests, RelationalStore.read(spark, data_dir), documents)
 
 
+def commit_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that each successful create gets when both logs are committed to their stores."""
+    logs = [read_table(spark, data_dir, name) for name in ("record_changes", "document_changes")]
+    return changes.commit_logs(fresh_stores(spark, data_dir), *logs, scratch_folder(spark, "receipts"))["receipts"]
+
+
 def apply_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relational store's records after its whole change log."""
     store = RelationalStore.published(_changed_records(spark, data_dir))

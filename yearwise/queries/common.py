@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.models.bundles import ModelBundle, named_bundle
+from yearwise.plans.changes import BothStores
 from yearwise.schema import FACT_KEY, IDENTITY, MEASURES, RATES
 from yearwise.sources.landing import land_files
 from yearwise.sources.scratch import scratch_folder
@@ -33,6 +34,13 @@ def landed_payloads(spark: SparkSession, data_dir: str) -> str:
     return land_files(payloads, "payload_id", "body", scratch_folder(spark, "payloads"), "json")
 
 
+def fresh_stores(spark: SparkSession, data_dir: str) -> BothStores:
+    """New folders for both stores, which start from the standard tables."""
+    folders = scratch_folder(spark, "relational"), scratch_folder(spark, "documents")
+    documents = read_table(spark, data_dir, "economic_records")
+    return BothStores(spark, *folders, RelationalStore.read(spark, data_dir), documents)
+
+
 def main_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
     """The saved GDP model that scoring uses unless told otherwise."""
     return named_bundle(read_table(spark, data_dir, "model_bundles"), MAIN_BUNDLE)

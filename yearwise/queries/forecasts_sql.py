@@ -1,6 +1,7 @@
 """The results of ``forecasts`` on stored series in DuckDB SQL, for the main model's features."""
 
 from yearwise.queries.common_sql import DOCUMENT_SERIES, each
+from yearwise.queries.reads_sql import RECORDS_RANGE, SERVE_READ_REQUESTS
 from yearwise.schema import FLAT_MEASURES
 
 _FILLED = [name for name in FLAT_MEASURES if name != "final_consumption_expenditure"]
@@ -49,6 +50,21 @@ SELECT country_name, count(*) AS records_fetched, count(*) FILTER (WHERE usable)
        last(score ORDER BY year, id) FILTER (WHERE usable) AS prediction
 FROM scored GROUP BY country_name"""
 
+FORECAST_FROM_DATE_RANGE = f"""
+WITH fetched AS (SELECT *, record_id AS id FROM ({RECORDS_RANGE})),
+scored AS (
+    SELECT *, score + final_consumption_expenditure IS NOT NULL AS usable
+    FROM ({_scored("fetched", "request_id")})),
+asked AS (
+    SELECT request_id, status AS read_status FROM ({SERVE_READ_REQUESTS}) JOIN read_requests USING (request_id)
+    WHERE store = 'relational' AND endpoint = 'range')
+SELECT request_id, count(id) AS records_fetched, count(*) FILTER (WHERE usable) AS records_used,
+       CASE WHEN read_status = 'ok' AND records_used = 0 THEN 'too_short' ELSE read_status END AS status,
+       last(id ORDER BY year, id) FILTER (WHERE usable) AS scored_id,
+       max(year) FILTER (WHERE usable) AS scored_year,
+       last(score ORDER BY year, id) FILTER (WHERE usable) AS prediction
+FROM asked LEFT JOIN scored USING (request_id) GROUP BY request_id, read_status"""
+
 BACKTEST_STORED_MODEL = f"""
 WITH records AS (
     SELECT e.*, ama_exchange_rate, imf_based_exchange_rate AS imf_exchange_rate

@@ -5,8 +5,9 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearwise.plans import loading
+from yearwise.plans import loading, maintenance
 from yearwise.queries.common import (
+    fresh_stores,
     landed_deliveries,
     landed_payloads,
     records_after,
@@ -14,7 +15,7 @@ from yearwise.queries.common import (
     written,
 )
 from yearwise.schema import IDENTITY
-from yearwise.sources.panel_csv import line_counts, read_deliveries
+from yearwise.sources.panel_csv import counts_per_file
 from yearwise.sources.scratch import scratch_folder
 from yearwise.sources.tables import read_table
 from yearwise.stores import constraints
@@ -30,7 +31,7 @@ def ingest_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each CSV delivery are usable, and what the others lack."""
-    return line_counts(read_deliveries(spark, landed_deliveries(spark, data_dir)), "file_id")
+    return counts_per_file(spark, landed_deliveries(spark, data_dir))
 
 
 def load_relational_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,17 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.union, counts)
 
 
+def sync_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country-years that only one store held, as the other stores them once they are copied."""
+    return maintenance.sync_stores(fresh_stores(spark, data_dir))
+
+
+def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and measure, how many stored figures the release adds, withdraws or revises, and how far."""
+    panel, store = read_table(spark, data_dir, "wide_panel"), RelationalStore.read(spark, data_dir)
+    return maintenance.audit_release(panel, store, scratch_folder(spark, "audit"))["summary"]
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the release that the relational store's rules would refuse, and why."""
     panel = read_table(spark, data_dir, "wide_panel")

@@ -1,6 +1,6 @@
 """The results of ``loading`` in DuckDB SQL, as far as they involve no files."""
 
-from yearwise.queries.common_sql import PANEL, each, trim
+from yearwise.queries.common_sql import DOCUMENT_MEASURES, FLAT_DOCUMENTS, PANEL, each, trim
 from yearwise.schema import INDICATORS, MEASURES, RATES
 
 
@@ -58,3 +58,55 @@ CHECK_FOREIGN_KEYS = each(
     ("wide_panel", "exchange_rates", "economic_indicators", "economic_records"),
     " UNION ALL ",
 )
+
+SYNC_STORES = f"""
+WITH records AS (
+    SELECT e.*, country_name, currency, lower(country_name) AS name_key, {each("r.{0}", RATES)}
+    FROM economic_indicators e JOIN countries USING (country_id)
+    LEFT JOIN exchange_rates r USING (country_id, year)),
+flat_documents AS (
+    SELECT d.* REPLACE (f.ama_exchange_rate AS ama_exchange_rate, f.imf_exchange_rate AS imf_based_exchange_rate)
+    FROM (SELECT _id, country_name, lower(country_name) AS name_key, currency, year, {DOCUMENT_MEASURES}
+          FROM economic_records d WHERE length(country_name) <= 100 AND year IS NOT NULL) d
+    JOIN ({FLAT_DOCUMENTS}) f ON f.id = d._id),
+copied AS (
+    SELECT * FROM flat_documents ANTI JOIN records USING (name_key, year)
+    QUALIFY _id = max(_id) OVER (PARTITION BY name_key, year)),
+known AS (
+    SELECT lower(country_name) AS name_key, country_id, country_name, currency FROM countries
+    QUALIFY country_id = min(country_id) OVER (PARTITION BY name_key)),
+directory AS (
+    SELECT * FROM known UNION ALL
+    SELECT name_key, (SELECT coalesce(max(country_id), 0) FROM countries) + row_number() OVER (ORDER BY _id),
+           country_name, left(coalesce(currency, 'US Dollar'), 50)
+    FROM (SELECT * FROM copied ANTI JOIN known USING (name_key)
+          QUALIFY _id = min(_id) OVER (PARTITION BY name_key)))
+SELECT 'relational' AS target, _id AS source_id, n.country_id, n.country_name, n.currency, c.year,
+       {each("CASE WHEN r.id IS NULL THEN c.{0} ELSE r.{0} END AS {0}", RATES)}, {each("c.{0}", INDICATORS)}
+FROM copied c JOIN directory n USING (name_key)
+LEFT JOIN exchange_rates r ON r.country_id = n.country_id AND r.year = c.year
+UNION ALL
+SELECT 'document', id::VARCHAR, country_id, country_name, currency, year, {each("{0}", MEASURES)}
+FROM records ANTI JOIN flat_documents USING (name_key, year)
+QUALIFY id = max(id) OVER (PARTITION BY name_key, year)"""
+
+
+def _value_pairs(table: str, measures: tuple[str, ...]) -> str:
+    pair = f"""
+    SELECT year, '{{0}}' AS measure, s.{{0}}::DOUBLE AS old, p.{{0}}::DOUBLE AS new, s.{{0}} <> p.{{0}} AS differs
+    FROM first_rows p JOIN {table} s USING (country_id, year)"""
+    return each(pair, measures, " UNION ALL ")
+
+
+RELEASE_REVISIONS = f"""
+WITH {PANEL},
+first_rows AS (
+    SELECT * FROM panel WHERE country_id IS NOT NULL
+    QUALIFY row_id = min(row_id) OVER (PARTITION BY country_id, year)),
+pairs AS (
+    SELECT *, CASE WHEN differs AND old <> 0 THEN abs(new - old) / abs(old) END AS size
+    FROM ({_value_pairs("exchange_rates", RATES)} UNION ALL {_value_pairs("economic_indicators", INDICATORS)}))
+SELECT year, measure, count(*) AS compared, count(new) FILTER (WHERE old IS NULL) AS added,
+       count(old) FILTER (WHERE new IS NULL) AS withdrawn, count(*) FILTER (WHERE differs) AS revised,
+       median(size) AS median_size, max(size) AS max_size
+FROM pairs GROUP BY year, measure"""

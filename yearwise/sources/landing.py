@@ -1,7 +1,11 @@
-"""Folders of delivered files, which carry their delivery number in their name."""
+"""Folders of delivered files, which are ordered by the number or date in their name, then by path."""
 
+import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -10,6 +14,12 @@ from pyspark.sql import functions as F
 
 from yearwise.sources import files
 
+_SCHEME = r"^[^/]*/+"
+_EXTENSIONS = r"(\.[A-Za-z][A-Za-z0-9]*)+$"
+# A whole name may be a negative number. A date, perhaps with a time, counts as one number.
+_LAST_NUMBER = r"(^-[0-9]+|(?<![0-9])[0-9]{4}(?:[-_T][0-9]{2})+|[0-9]+)[^0-9]*$"
+_DATE_MARKS = r"(?<=.)[-_T]"
+
 
 def file_name(path: Column | str) -> Column:
     """The name at the end of a file's URI, without its percent-encoding."""
@@ -17,30 +27,59 @@ def file_name(path: Column | str) -> Column:
 
 
 def delivery_number(path: Column | str) -> Column:
-    """The last number in a file's name before its extension, or 0 if there is none."""
-    stem = F.regexp_replace(file_name(path), r"(\.[A-Za-z][A-Za-z0-9]*)+\z", "")
-    digits = F.regexp_extract(stem, r"(\A-[0-9]+|[0-9]+)[^0-9]*\z", 1)
-    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
-
-
-def require_distinct_numbers(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder in which two files have the same number, since their order is unknown."""
-    paths = spark.read.format("binaryFile").load(folder).select("_metadata.file_path")
-    clash = (
-        paths.groupBy(delivery_number("file_path"))
-        .agg(F.min("file_path").alias("one"), F.max("file_path").alias("other"))
-        .where("one != other")
-        .first()
-    )
-    if clash:
-        raise ValueError(f"{clash.one} and {clash.other} in {folder} need different numbers")
+    """The last number or date in a file's name before its extension, or 0 if there is none."""
+    number = F.regexp_extract(F.regexp_replace(file_name(path), _EXTENSIONS, ""), _LAST_NUMBER, 1)
+    return F.coalesce(F.regexp_replace(number, _DATE_MARKS, "").try_cast("bigint"), F.lit(0))
+
+
+def _number_in(path: str) -> int:
+    found = re.search(_LAST_NUMBER, re.sub(_EXTENSIONS, "", unquote(path.rpartition("/")[2])))
+    number = int(re.sub(_DATE_MARKS, "", found[1])) if found else 0
+    return number if -(2**63) <= number < 2**63 else 0
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The ``ids`` of a folder's files by path, taken from the listing that Spark holds for any scan.
+
+    Unlike a scan, it includes empty files. An id is the file's ``delivery_number``, raised just as
+    far as it takes to come after the file before it.
+    """
+
+    spark: SparkSession
+    ids: dict[str, int]
+
+    @classmethod
+    def of(cls, scan: DataFrame) -> Self:
+        """The files behind a scan."""
+        ids, last = {}, -(2**63) - 1
+        for number, path in sorted((_number_in(path), re.sub(_SCHEME, "", path)) for path in scan.inputFiles()):
+            ids[path] = last = max(number, last + 1)
+        return cls(scan.sparkSession, ids)
+
+    def table(self) -> DataFrame:
+        """Each file's ``path`` and ``file_id``."""
+        columns = {"path": pa.array(self.ids, pa.string()), "file_id": pa.array(self.ids.values(), pa.int64())}
+        return self.spark.createDataFrame(pa.table(columns))
+
+    def identify(self, rows: DataFrame) -> DataFrame:
+        """Add the ``file_id`` of each row's ``file_path``."""
+        raised = {path: file_id for path, file_id in self.ids.items() if file_id != _number_in(path)}
+        if not raised:
+            return rows.withColumn("file_id", delivery_number("file_path"))
+        return (
+            rows.withColumn("path", F.regexp_replace("file_path", _SCHEME, ""))
+            .join(Listing(self.spark, raised).table(), "path", "left")
+            .withColumn("file_id", F.coalesce("file_id", delivery_number("file_path")))
+            .drop("path")
+        )
 
 
 def land_files(rows: DataFrame, number: str, text: str, folder: str, extension: str) -> str:
     """Write each row's text to ``<folder>/<number>.<extension>`` from the executors.
 
-    A final newline is added, because Spark does not see empty files. A retried task writes the
-    same bytes to the same names. Returns the folder.
+    A null text gives an empty file. A retried task writes the same bytes to the same names.
+    Returns the folder.
     """
     files.make_folder(rows.sparkSession, folder)
     uri = files.qualified(rows.sparkSession, folder).replace("s3a://", "s3://", 1)
@@ -51,13 +90,13 @@ def land_files(rows: DataFrame, number: str, text: str, folder: str, extension:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
+                    stream.write(content.as_py())
                 file_system.move(draft, f"{root}/{name}")
         yield from ()
 
     deliveries = rows.select(
         F.concat(F.col(number).cast("string"), F.lit(f".{extension}")).alias("name"),
-        F.concat_ws("", text, F.lit("\n")).alias("content"),
+        F.coalesce(text, F.lit("")).cast("binary").alias("content"),
     )
     deliveries.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return folder

@@ -13,7 +13,7 @@ from yearwise.functions.numbers import parse_integer, parse_number, truncated
 from yearwise.functions.text import BYTE_ORDER_MARK, trimmed
 from yearwise.operators.cleaning import first_missing
 from yearwise.schema import CSV_HEADERS, IDENTITY, MEASURES, REQUIRED, WIDE_PANEL
-from yearwise.sources.landing import delivery_number, file_name, require_distinct_numbers
+from yearwise.sources.landing import Listing, file_name
 from yearwise.sources.scratch import materialize
 
 TEXT_OPTIONS = {"lineSep": "\n"}
@@ -48,7 +48,7 @@ def located_lines(text: DataFrame) -> DataFrame:
     return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
+def _numbered_lines(lines: DataFrame, listing: Listing) -> DataFrame:
     """Add ``file_id``, ``line_no`` and ``places``: where the file keeps each known column."""
     block = ["file_path", "file_block_start"]
     # Tickets count up within a block. A second scan might cut other blocks, so the first is kept.
@@ -70,10 +70,10 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
         )
     )
     places = F.array(*[F.array_position("headers", name) for name in CSV_HEADERS.values()])
-    blocks = blocks.select(
+    blocks = listing.identify(blocks).select(
         *block,
         "shift",
-        delivery_number("file_path").alias("file_id"),
+        "file_id",
         file_name("file_path").alias("file_name"),
         places.cast("array<int>").alias("places"),
     )
@@ -81,13 +81,16 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
     return lines.join(materialize(blocks), block).select("file_id", "file_name", line_no, "line", "places")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type every non-empty data line; ``reason`` is set where it lacks a usable key."""
+def parse_lines(lines: DataFrame, listing: Listing | None = None) -> DataFrame:
+    """Type every non-empty data line; ``reason`` is set where it lacks a usable key.
+
+    Without a ``listing``, as in a stream, files with equal numbers share a ``file_id``.
+    """
     in_column_order = ", ".join(f"get(cells, places[{i}] - 1)" for i in range(len(CSV_HEADERS)))
     text = {name: F.col("texts")[i] for i, name in enumerate(IDENTITY)}
     numbers = F.transform(F.slice("texts", len(IDENTITY) + 1, len(MEASURES)), parse_number)
     return (
-        _numbered_lines(lines)
+        _numbered_lines(lines, listing or Listing(lines.sparkSession, {}))
         .where("line_no > 1 AND line != ''")
         .withColumn("cells", _cells(F.col("line")))
         .withColumn("texts", F.expr(f"array({in_column_order})"))
@@ -108,8 +111,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """``parse_lines`` over a folder of CSV files."""
-    require_distinct_numbers(spark, folder)
-    return parse_lines(located_lines(spark.read.text(folder, **TEXT_OPTIONS)))
+    text = spark.read.text(folder, **TEXT_OPTIONS)
+    return parse_lines(located_lines(text), Listing.of(text))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -133,6 +136,12 @@ def line_counts(parsed: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line_counts`` of every file in a folder, with zeros for those without data lines."""
+    listed = Listing.of(spark.read.text(folder)).table().select("file_id")
+    return listed.join(line_counts(read_deliveries(spark, folder), "file_id"), "file_id", "left").fillna(0)
+
+
 def read_release(spark: SparkSession, path: str) -> DataFrame:
     """The accepted lines of a CSV file or folder as a wide panel, with a ``row_id`` in line order."""
     row_id = F.col("file_id").cast("decimal(19)") * 2**31 + F.col("line_no")

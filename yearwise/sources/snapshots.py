@@ -114,6 +114,10 @@ class Draft:
         folder = _folder(target, max(_numbers(spark, target), default=0) + 1)
         self._snapshot = Snapshot(spark, folder, self._tables, {})
 
+    def path(self, name: str) -> str:
+        """Where a table or attachment goes."""
+        return self._snapshot.path(name)
+
     def write(self, tables: Tables) -> Snapshot:
         """Write some tables side by side, and return all that has been written so far."""
         side_by_side(self._snapshot.spark, lambda name: self._write(name, tables[name]), tables)

@@ -16,6 +16,8 @@ from yearwise.schema import (
     RATES,
     SUB_DOCUMENTS,
 )
+from yearwise.sources.snapshots import Output
+from yearwise.sources.tables import by_year_and
 
 # Where a rate was kept before it moved to ``exchange_rates``, by the name it has there now.
 _OLD_RATE_FIELDS = dict(zip(RATES, ECONOMIC_RECORDS["trade"].dataType.names))
@@ -41,6 +43,11 @@ def nest(rows: DataFrame, document_id: Column) -> DataFrame:
     )
 
 
+def laid_out(documents: DataFrame) -> Output:
+    """The collection ready for publishing, arranged for reads by year and by country."""
+    return by_year_and(documents, "country_name", "_id")
+
+
 def keep_nested(*measures: str) -> list[Column]:
     """Sub-documents cut down to some measures; an absent sub-document stays null."""
     parents = dict.fromkeys(PARENT[name] for name in measures)
@@ -53,12 +60,14 @@ def keep_nested(*measures: str) -> list[Column]:
     ]
 
 
+def current_rates() -> list[Column]:
+    """A document's two rates; one that is null or 0 is taken from ``trade`` instead."""
+    return [nonzero_or(f"exchange_rates.{new}", f"trade.{old}").alias(new) for new, old in _OLD_RATE_FIELDS.items()]
+
+
 def flat_records(documents: DataFrame) -> DataFrame:
-    """The 13-field read model; a rate that is null or 0 is taken from ``trade`` instead."""
-    rates = {
-        old: nonzero_or(f"exchange_rates.{new}", f"trade.{old}").alias(old)
-        for new, old in _OLD_RATE_FIELDS.items()
-    }
+    """The 13-field read model, with the ``current_rates``."""
+    rates = {name: rate.alias(name) for name, rate in zip(_OLD_RATE_FIELDS.values(), current_rates())}
     return documents.select(
         F.col("_id").alias("id"),
         F.col("country_name").alias("country"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.functions.dates import year_start
+from yearwise.functions.text import trimmed
 from yearwise.operators.cleaning import clean_numbers, first_missing, trim_values
 from yearwise.operators.features import add_history
 from yearwise.operators.gaps import interpolate
@@ -25,6 +26,11 @@ def tidy(panel: DataFrame) -> DataFrame:
     return clean_numbers(trim_values(panel, COUNTRY), MEASURES)
 
 
+def of_country(panel: DataFrame, country: str | None) -> DataFrame:
+    """The rows of one country, however its name is padded, or of all if none is named."""
+    return panel if country is None else panel.where(trimmed("country_name") == trimmed(F.lit(country)))
+
+
 def series_rows(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The tidied rows that have a place in a series, which takes a name and a year."""
     return tidy(panel.where(_HAS_A_PLACE)).selectExpr("row_id", *COUNTRY, "year", *measures)

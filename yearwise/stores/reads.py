@@ -3,13 +3,14 @@
 Every answer is a stretch of one country's history, sorted by year and id. Requests are first
 resolved to such stretches using only record counts per year, which already gives their status.
 The records are then joined to the stretches in bounded tiles, because one country can dominate
-the records, the requests or both.
+the records, the requests or both. A latest record needs no history: an aggregate picks it.
 """
 
 import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.functions.dates import parse_date
@@ -28,7 +29,7 @@ from yearwise.stores.relational import RelationalStore
 TILE_REQUESTS = 256
 TILE_RECORDS = 1024
 
-_QUESTION = ["name_key", "endpoint", "from_year", "to_year"]
+QUESTION = ["name_key", "endpoint", "from_year", "to_year"]
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -53,15 +54,21 @@ def _by_name(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReadModel:
-    """One store's flat records, their id column, and the name that requests call the store by.
+    """One store's records, their id column, and the name that requests call the store by.
 
-    ``index`` has at least the ``country`` and ``year`` of every record, and is cheaper to compute.
+    ``index`` has a row with the id, ``country`` and ``year`` of every record. ``flatten`` turns such
+    rows into flat records, which may take a join, so it comes after any narrowing.
     """
 
     store: str
-    records: DataFrame
-    id_column: str
     index: DataFrame
+    id_column: str
+    flatten: Callable[[DataFrame], DataFrame]
+
+    @property
+    def records(self) -> DataFrame:
+        """All flat records."""
+        return self.flatten(self.index)
 
     def history(self, country: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
         """One country's records in year order, or only those in the years of two ISO dates."""
@@ -79,19 +86,14 @@ class ReadModel:
 
     def latest(self, requests: DataFrame) -> DataFrame:
         """The newest record for each latest-record request that matches a country."""
-        asked = self._asked(requests.where("endpoint = 'latest'")).select("request_id", "name_key")
-        newest = last_per_key(_by_name(self.records), ["name_key"], ["year", self.id_column])
-        return look_up(asked, newest, ["name_key"], "request_id").drop("name_key")
+        return self._latest(self._asked(requests.where("endpoint = 'latest'")).select("request_id", "name_key"))
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """The records that answer each request, with their ``position`` from 1 in year order."""
         return self.records_in(self.stretches(requests))
 
     def stretches(self, requests: DataFrame) -> DataFrame:
-        """Each valid request to this store, with the size, years and ``start`` of its answer.
-
-        ``lanes`` says over how many tiles the requests for its country should be dealt.
-        """
+        """Each valid request to this store, with the size, years and ``start`` of its answer."""
         asked = self._asked(requests)
         years = _by_name(self.index).groupBy("name_key", "year").agg(F.count("*").alias("records"))
 
@@ -101,12 +103,11 @@ class ReadModel:
         matched = F.coalesce(F.sum(F.when(inside, F.col("records"))), F.lit(0))
         size = F.when(latest, F.least(matched, F.lit(1))).otherwise(matched)
         last_year = F.max(F.when(inside, year))
-        requests_for_name = F.sum("times_asked").over(Window.partitionBy("name_key"))
         replies = (
-            asked.groupBy(*_QUESTION)
-            .agg(F.count("*").alias("times_asked"))
+            asked.select(*QUESTION)
+            .distinct()
             .join(years, "name_key", "left")
-            .groupBy(*_QUESTION, "times_asked")
+            .groupBy(*QUESTION)
             .agg(
                 F.sum("records").alias("history_length"),
                 size.alias("record_count"),
@@ -114,40 +115,49 @@ class ReadModel:
                 F.when(latest, last_year).otherwise(F.min(F.when(inside, year))).alias("first_year"),
                 last_year.alias("last_year"),
             )
-            .withColumn("lanes", F.ceil(requests_for_name / TILE_REQUESTS))
         )
-        return materialize(look_up(asked, replies, _QUESTION, "request_id"))
+        return materialize(look_up(asked, replies, QUESTION, "request_id"))
 
     def records_in(self, stretches: DataFrame, *request_columns: str) -> DataFrame:
         """One row per request and record of its stretch, with any further ``request_columns``."""
-        spark = stretches.sparkSession
         answered = stretches.where("record_count > 0")
-        tile = ["name_key", "lane", "block"]
+        latest = answered.where("endpoint = 'latest'").select("request_id", *request_columns, "name_key")
+        longer = answered.where("endpoint != 'latest'")
+        longest, any_latest = answered.selectExpr(
+            "nvl(max(history_length) FILTER (WHERE endpoint != 'latest'), 0)", "any(endpoint = 'latest')"
+        ).first()
+        records = self._tiled(longer, request_columns, longest <= segment_rows(stretches.sparkSession))
+        if not any_latest:
+            return records
+        return records.unionByName(self._latest(latest).withColumn("position", F.lit(1).cast("bigint")))
+
+    def _latest(self, asked: DataFrame) -> DataFrame:
+        wanted = among(_by_name(self.index), asked.select("name_key").distinct(), ["name_key"])
+        newest = self.flatten(last_per_key(wanted, ["name_key"], ["year", self.id_column]))
+        return look_up(asked, _by_name(newest), ["name_key"], "request_id").drop("name_key")
+
+    def _tiled(self, stretches: DataFrame, request_columns: tuple[str, ...], all_short: bool) -> DataFrame:
+        """A block of a history is copied once per ``TILE_REQUESTS`` requests that want a part of it."""
+        block, tile = ["name_key", "block"], ["name_key", "block", "lane"]
+        blocks = f"sequence(start DIV {TILE_RECORDS}, (start + size - 1) DIV {TILE_RECORDS})"
+        wanted = stretches.select(
+            "request_id", *request_columns, "name_key", "start", F.col("record_count").alias("size")
+        ).withColumn("block", F.explode(F.expr(blocks)))
+        lanes = materialize(wanted.groupBy(*block).agg(F.ceil(F.count("*") / TILE_REQUESTS).alias("lanes")))
+        wanted = wanted.join(lanes, block).withColumn("lane", F.pmod(F.xxhash64("request_id"), "lanes"))
 
-        lanes = answered.select("name_key", "lanes").distinct()
-        all_short = answered.where(F.col("history_length") > segment_rows(spark)).isEmpty()
-        histories = among(_by_name(self.records), lanes, ["name_key"])
+        histories = _by_name(self.flatten(among(_by_name(self.index), lanes, ["name_key"])))
         records = (
             (Series if all_short else Series.of)(histories, ["name_key"], ["year", self.id_column])
-            .attach(lanes)
             .with_position("index")
             .to_frame()
             .withColumn("block", F.expr(f"index DIV {TILE_RECORDS}"))
+            .join(lanes, block)
             .withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)")))
-            .drop("lanes")
         )
-        blocks = f"sequence(start DIV {TILE_RECORDS}, (start + size - 1) DIV {TILE_RECORDS})"
-        wanted = answered.select(
-            "request_id",
-            *request_columns,
-            "name_key",
-            "start",
-            F.col("record_count").alias("size"),
-            F.pmod(F.xxhash64("request_id"), "lanes").alias("lane"),
-        ).withColumn("block", F.explode(F.expr(blocks)))
 
         # The output can dwarf both inputs, so their sizes must not decide the number of tasks.
-        tasks = task_count(spark)
+        tasks = task_count(stretches.sparkSession)
         return (
             records.repartition(tasks, *tile)
             .join(wanted.repartition(tasks, *tile), tile)
@@ -162,14 +172,13 @@ class ReadModel:
 
 def relational_reads(store: RelationalStore) -> ReadModel:
     """The read model of the relational store."""
-    index = store.with_country(store.economic_indicators).selectExpr("country_name AS country", "year")
-    return ReadModel("relational", store.flat_records(), "record_id", index)
+    return ReadModel("relational", store.named_records(), "record_id", store.flattened)
 
 
 def document_reads(documents: DataFrame) -> ReadModel:
     """The read model of the document store."""
     records = flat_records(documents)
-    return ReadModel("document", records, "id", records)
+    return ReadModel("document", records, "id", lambda rows: rows.select(*records.columns))
 
 
 def reconcile(relational: ReadModel, document: ReadModel) -> DataFrame:

@@ -7,10 +7,10 @@ Order matters in only three ways, each of which is settled per key:
 * A country and year goes to the first create after its country exists and its place is free.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearwise.operators.joins import among, look_up, replace_rows
@@ -33,24 +33,28 @@ TOO_LONG = "name_or_currency_too_long"
 _SENDS_A_RATE = " OR ".join(f"{name} IS NOT NULL" for name in RATES)
 
 
-def _by_name(countries: DataFrame) -> DataFrame:
+def by_name(countries: DataFrame) -> DataFrame:
     """The country that each lower-case name stands for: the one with the lowest id."""
     keyed = countries.withColumn("name_key", F.lower("country_name"))
     return first_per_key(keyed, ["name_key"], ["country_id"])
 
 
+def founding_create(*extra: str) -> Column:
+    """An aggregate of a name's creates: seq, name, currency and ``extra`` columns of the first that fits."""
+    fits = F.expr(f"length(country_name) <= {MAX_NAME_LENGTH} AND length(currency) <= {MAX_CURRENCY_LENGTH}")
+    return F.min_by(F.struct("seq", "country_name", "currency", *extra), F.when(fits, F.col("seq")))
+
+
 def country_directory(creates: DataFrame, countries: DataFrame) -> DataFrame:
     """The country behind each ``name_key`` of the creates.
 
     A country that is not stored has a null id, and in ``added_at`` the seq that adds it. Names
     that no create can add are left out.
     """
-    fits = F.expr(f"length(country_name) <= {MAX_NAME_LENGTH} AND length(currency) <= {MAX_CURRENCY_LENGTH}")
-    founder = F.min_by(F.struct("seq", "country_name", "currency"), F.when(fits, F.col("seq")))
     return (
         creates.groupBy("name_key")
-        .agg(founder.alias("founder"))
-        .join(_by_name(countries), "name_key", "left")
+        .agg(founding_create().alias("founder"))
+        .join(by_name(countries), "name_key", "left")
         .where("country_id IS NOT NULL OR founder IS NOT NULL")
         .selectExpr(
             "name_key",
@@ -162,17 +166,15 @@ def rates_rows(rates: DataFrame, sent: DataFrame) -> DataFrame:
 
 
 def apply_to_facts(
-    facts: RelationalStore, edits: DataFrame, created: DataFrame, store: RelationalStore
+    facts: RelationalStore, edits: DataFrame, created: DataFrame, highest_id: Callable[[str], Column | int]
 ) -> RelationalStore:
-    """Apply located edits and successful creates to ``facts``, which is all or part of ``store``.
+    """Apply located edits and successful creates to ``facts``, which is all or part of a store.
 
-    New rows take as their id the store's highest plus their create's unique, positive ``ticket``.
+    New rows take as their id their table's ``highest_id`` plus their create's unique, positive ``ticket``.
     """
     ticket = F.col("ticket")
-    records = created.select(
-        (store.highest_id("economic_indicators") + ticket).alias("id"), *FACT_KEY, *INDICATORS
-    )
-    sent = created.where(_SENDS_A_RATE).withColumn("new_id", store.highest_id("exchange_rates") + ticket)
+    records = created.select((ticket + highest_id("economic_indicators")).alias("id"), *FACT_KEY, *INDICATORS)
+    sent = created.where(_SENDS_A_RATE).withColumn("new_id", ticket + highest_id("exchange_rates"))
     rates = _edited(facts.exchange_rates, edits, RATES)
     return replace(
         facts,
@@ -198,7 +200,7 @@ def last_sent_rates(log: ChangeLog) -> DataFrame:
 
 def upserted_rates(last_sent: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
     """The rates rows that ``last_sent_rates`` sets for stored countries, with the setting ``seq``."""
-    sent = last_sent.join(_by_name(countries).select("name_key", "country_id"), "name_key")
+    sent = last_sent.join(by_name(countries).select("name_key", "country_id"), "name_key")
     return rates_rows(rates, with_new_ids(sent, "new_id", highest(rates, "id"), FACT_KEY))
 
 
@@ -207,7 +209,7 @@ def unplaced_rates(log: ChangeLog, countries: DataFrame) -> DataFrame:
     content = ["seq", "country_name", "year", *RATES]
     invalid = log.rows.where("op = 'create' AND flaw IS NOT NULL").where(_SENDS_A_RATE)
     sent = log.creates().where(_SENDS_A_RATE).select("name_key", *content).distinct()
-    known = _by_name(countries).select("name_key", "country_id")
+    known = by_name(countries).select("name_key", "country_id")
     unknown = look_up(sent, known, ["name_key"], "seq", "left").where("country_id IS NULL")
     return unknown.selectExpr(*content, "'unknown_country' AS reason").union(
         invalid.select(*content, "flaw").distinct()

@@ -21,15 +21,18 @@ from yearwise.schema import (
     INDICATORS,
     MAX_CURRENCY_LENGTH,
     MAX_NAME_LENGTH,
+    MEASURES,
     RATES,
     SENT_IMF_RATE,
     STORED_IMF_RATE,
 )
 from yearwise.session import empty_table
-from yearwise.sources.snapshots import Snapshot
-from yearwise.sources.tables import DECLARED_SCHEMAS, read_table
+from yearwise.sources.scratch import materialize
+from yearwise.sources.snapshots import Output, Snapshot
+from yearwise.sources.tables import DECLARED_SCHEMAS, by_year_and, read_table
 
-TABLES = ("countries", "exchange_rates", "economic_indicators")
+FACT_TABLES = ("exchange_rates", "economic_indicators")
+TABLES = ("countries", *FACT_TABLES)
 HIGHEST_IDS = "highest_ids"
 
 
@@ -71,6 +74,11 @@ class RelationalStore:
         """The tables by name, with their declared columns in order."""
         return {name: getattr(self, name).selectExpr(*DECLARED_SCHEMAS[name].names) for name in TABLES}
 
+    def laid_out(self) -> dict[str, DataFrame | Output]:
+        """The tables ready for publishing, the facts arranged for reads by year and by country."""
+        tables = self.tables()
+        return tables | {name: by_year_and(tables[name], "country_id") for name in FACT_TABLES}
+
     def highest_id(self, table: str) -> Column:
         """The id that new rows of a fact table must exceed, as a scalar subquery."""
         ids = getattr(self, table).select("id")
@@ -97,11 +105,19 @@ class RelationalStore:
     def flat_records(self, *extra: str) -> DataFrame:
         """The 13-field read model of every record, followed by any ``extra`` stored columns."""
         # Countries are joined first, so that a filter on their names shrinks the larger join.
-        named = replace(self, economic_indicators=self.with_country(self.economic_indicators))
-        records = named.records_with_rates().withColumnRenamed(STORED_IMF_RATE, SENT_IMF_RATE)
-        return records.select(
+        return self.flattened(self.named_records(), *extra)
+
+    def named_records(self) -> DataFrame:
+        """Every record with its ``record_id`` and its ``country``'s name, but without rates."""
+        names = {"id": "record_id", "country_name": "country"}
+        return self.with_country(self.economic_indicators).withColumnsRenamed(names)
+
+    def flattened(self, named: DataFrame, *extra: str) -> DataFrame:
+        """The read model of some ``named_records``."""
+        rates = self.exchange_rates.withColumnsRenamed({"id": "rates_id", STORED_IMF_RATE: SENT_IMF_RATE})
+        return named.join(rates, list(FACT_KEY), "left").select(
             "record_id",
-            F.col("country_name").alias("country"),
+            "country",
             "year",
             year_start_text(F.col("year")).alias("date"),
             *FLAT_MEASURES,
@@ -119,20 +135,17 @@ def unseen_rows(store: RelationalStore, panel: DataFrame, order: Sequence[str])
     Names and currencies are trimmed and cut to the stored lengths. Fact rows get ids above the
     stored ones. Merging the same panel a second time adds nothing.
     """
-
-    def unseen(stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        first = first_per_key(panel.select(*key, *order, *columns), key, order)
-        return first.drop(*order).join(stored, list(key), "left_anti")
+    first = first_per_key(panel.select(*FACT_KEY, *order, *MEASURES), FACT_KEY, order)
+    lines = materialize(with_new_ids(first, "ticket", F.lit(0), FACT_KEY))
 
     def facts(table: str, measures: Sequence[str]) -> DataFrame:
-        added = unseen(getattr(store, table), FACT_KEY, measures)
-        return with_new_ids(added, "id", store.highest_id(table), FACT_KEY)
+        added = lines.join(getattr(store, table), list(FACT_KEY), "left_anti")
+        return added.select((store.highest_id(table) + F.col("ticket")).alias("id"), *FACT_KEY, *measures)
 
-    countries = unseen(store.countries, ["country_id"], ["country_name", "currency"]).select(
+    named = first_per_key(panel.select("country_id", *order, "country_name", "currency"), ["country_id"], order)
+    countries = named.join(store.countries, "country_id", "left_anti").select(
         "country_id",
         F.substring(trimmed("country_name"), 1, MAX_NAME_LENGTH).alias("country_name"),
         F.substring(trimmed("currency"), 1, MAX_CURRENCY_LENGTH).alias("currency"),
     )
-    return RelationalStore(
-        countries, facts("exchange_rates", RATES), facts("economic_indicators", INDICATORS)
-    )
+    return RelationalStore(countries, facts("exchange_rates", RATES), facts("economic_indicators", INDICATORS))

@@ -1,37 +1,48 @@
-"""Keyed tables that a stream keeps current.
+"""Keyed tables that a stream keeps current, at a cost that follows what each batch touches.
 
-Rewriting a large table for every micro-batch would cost far more than the batch. Instead each
-batch publishes only the rows it revises, for all its tables at once, and a table reads as its
-initial rows overlaid with the newest revision of each key. Every so often the revisions are merged
-into one. A snapshot records its batch id, so a batch that Spark repeats after a stop is not
-applied again.
+A table is divided into buckets by a hash. A batch publishes only the rows it revises, for all its
+tables at once, and reads only the buckets of its keys: their base rows, overlaid with the newest
+revision of each key. A bucket that has gathered enough revisions is folded into a new base. The
+newest manifest lists all these folders. It also records its batch id, so a batch that Spark
+repeats after a stop is not applied again.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import copy
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from yearwise.operators.joins import among
 from yearwise.operators.ranking import last_per_key
-from yearwise.sources.snapshots import Draft, Snapshot, earliest, history, publish
+from yearwise.session import empty_table
+from yearwise.sources import files
+from yearwise.sources.snapshots import Draft, Output, current, earliest
 
+BUCKETS_SETTING = "spark.yearwise.streamBuckets"
 MERGE_INTERVAL_SETTING = "spark.yearwise.revisionsPerMerge"
 DEFAULT_MERGE_INTERVAL = 25
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 Trigger = Mapping[str, Any]
 
+_STAMPS = "_batch bigint, _present boolean"
+
 
 class Table(NamedTuple):
-    """A table's initial rows, or just its schema, and its key. Without a key rows only accumulate."""
+    """A table's initial rows, or just its schema, and its key. Without a key rows only accumulate.
+
+    ``bucket_by`` are the columns that batches look rows up by, if not the key. A key's revisions
+    must never change them.
+    """
 
     initial: DataFrame | StructType
     key: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
 
 def with_removals(rows: DataFrame, scope: DataFrame) -> DataFrame:
@@ -42,57 +53,96 @@ def with_removals(rows: DataFrame, scope: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Version:
-    """All tables of a stream as one finished batch left them."""
+    """All tables of a stream as one finished batch left them; ``notes`` is that batch's manifest."""
 
-    initial: Snapshot
-    revisions: Sequence[Snapshot]
+    spark: SparkSession
+    folder: str
+    notes: Mapping[str, Any]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table; ``matching`` narrows it early, by columns that a key's revisions never change."""
-
-        def narrowed(rows: DataFrame) -> DataFrame:
+        """A table, or its rows that agree with one of ``matching``, which has the bucket columns."""
+        if matching is None:
+            return self.read_buckets(name, self.notes["layout"][name]["buckets"])
+        if not self.notes["layout"][name]["buckets"]:
+            return empty_table(self.spark, self.schema(name))
+        touched = matching.select(self.bucket(name)).distinct().collect()
+        return self.read_buckets(name, [f"bucket={number}" for (number,) in touched], matching)
+
+    def read_buckets(self, name: str, buckets: Iterable[str], matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of some buckets."""
+        table, schema = self.notes["layout"][name], self.schema(name)
+        chosen = {bucket: table["buckets"][bucket] for bucket in buckets if bucket in table["buckets"]}
+
+        def scan(layer: str, columns: StructType) -> DataFrame:
+            paths = [f"{self.folder}/{home}/{name}/{bucket}" for bucket in chosen for home in chosen[bucket][layer]]
+            rows = self.spark.read.schema(columns).parquet(*paths) if paths else empty_table(self.spark, columns)
             return rows if matching is None else among(rows, matching, matching.columns)
 
-        columns, key = self.initial.schema(name).names, self.initial.notes["keys"][name]
-        kept = narrowed(self.initial[name])
-        if not self.revisions:
-            return kept.selectExpr(*columns)
-        revised = narrowed(self._all_revisions(name))
-        if key:
-            kept = kept.join(revised.select(*key), key, "left_anti")
-        present = self._newest(name, revised).where("_present")
-        return kept.selectExpr(*columns).union(present.selectExpr(*columns))
-
-    def merged_revisions(self) -> dict[str, DataFrame]:
-        """For each table, one revision with the same effect as all of them."""
-        return {name: self._newest(name, self._all_revisions(name)) for name in self.initial.tables}
+        kept = scan("base", schema)
+        if not any(layers["revisions"] for layers in chosen.values()):
+            return kept.selectExpr(*schema.names)
+        revised = scan("revisions", StructType([*schema, *StructType.fromDDL(_STAMPS)]))
+        if table["key"]:
+            kept = kept.join(revised.select(*table["key"]), table["key"], "left_anti")
+            # Within a batch, a key's row outranks its removal.
+            revised = last_per_key(revised, table["key"], ["_batch", "_present"]).where("_present")
+        return kept.selectExpr(*schema.names).union(revised.selectExpr(*schema.names))
 
-    def _all_revisions(self, name: str) -> DataFrame:
-        paths = [snapshot.path(name) for snapshot in self.revisions]
-        return self.initial.spark.read.schema(self.revisions[0].schema(name)).parquet(*paths)
+    def schema(self, name: str) -> StructType:
+        """A table's columns."""
+        return StructType.fromJson(self.notes["layout"][name]["schema"])
 
-    def _newest(self, name: str, revised: DataFrame) -> DataFrame:
-        key = self.initial.notes["keys"][name]
-        # Within a batch, a key's row outranks its removal.
-        return last_per_key(revised, key, ["_batch", "_present"]) if key else revised
+    def bucket(self, name: str) -> Column:
+        """The bucket that a row falls into. A table that is never looked up has just one."""
+        schema = self.schema(name)
+        columns = [F.col(column).cast(schema[column].dataType) for column in self.notes["layout"][name]["bucket_by"]]
+        return F.pmod(F.xxhash64(F.lit(0), *columns), self.notes["bucket_count"])
 
 
-@dataclass(frozen=True)
 class Revision:
-    """What one batch finds ``before`` it, and where it writes."""
+    """The next version in the making: what it finds ``before`` it, and where it writes.
+
+    ``counters`` are numbers that travel from batch to batch in the manifest, such as highest ids.
+    """
 
-    batch_id: int
-    before: Version
-    draft: Draft
+    def __init__(self, before: Version, batch_id: int | None):
+        self.before, self._batch_id = before, batch_id
+        self.counters = dict(before.notes["counters"])
+        self._layout = copy.deepcopy(before.notes["layout"])
+        self._draft = Draft(before.spark, before.folder)
 
     def write(self, **tables: DataFrame) -> list[DataFrame]:
         """Write some tables' revised rows side by side, and return scans of them."""
-        written = self.draft.write({name: self._stamped(rows) for name, rows in tables.items()})
-        return [written[name].drop("_batch", "_present") for name in tables]
+        written = self._write({name: self._stamped(rows) for name, rows in tables.items()}, "revisions")
+        return [rows.drop("_batch", "_present", "bucket") for rows in written]
+
+    def replace_buckets(self, tables: Mapping[str, DataFrame], replaced: Mapping[str, Iterable[str]]) -> None:
+        """Write new bases, in place of all that the ``replaced`` buckets held."""
+        for name, buckets in replaced.items():
+            for bucket in buckets:
+                del self._layout[name]["buckets"][bucket]
+        self._write(tables, "base")
+
+    def publish(self, **notes: Any) -> Version:
+        """Make all that was written visible at once."""
+        notes |= {"batch": self._batch_id, "counters": self.counters, "layout": self._layout}
+        published = self._draft.publish(bucket_count=self.before.notes["bucket_count"], **notes)
+        return Version(self.before.spark, self.before.folder, published.notes)
+
+    def _write(self, tables: Mapping[str, DataFrame], layer: str) -> list[DataFrame]:
+        placed = {name: rows.withColumn("bucket", self.before.bucket(name)) for name, rows in tables.items()}
+        written = self._draft.write(
+            {name: Output(rows.hint("rebalance", "bucket"), partition_by=["bucket"]) for name, rows in placed.items()}
+        )
+        for name in tables:
+            for bucket in files.list_names(written.spark, written.path(name)):
+                layers = self._layout[name]["buckets"].setdefault(bucket, {"base": [], "revisions": []})
+                layers[layer].append(written.folder.rpartition("/")[2])
+        return [written[name] for name in tables]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         present = F.col("_present") if "_present" in rows.columns else F.lit(True)
-        return rows.withColumns({"_batch": F.lit(self.batch_id).cast("bigint"), "_present": present})
+        return rows.withColumns({"_batch": F.lit(self._batch_id).cast("bigint"), "_present": present})
 
 
 @dataclass(frozen=True)
@@ -102,51 +152,58 @@ class LiveTables:
     spark: SparkSession
     folder: str
 
-    def create(self, **tables: Table) -> Snapshot:
-        """Publish the initial tables, unless an earlier start has, and return them."""
-        keys = {name: list(table.key) for name, table in tables.items()}
-        initial = {name: table.initial for name, table in tables.items()}
-        return earliest(self.spark, self.folder) or publish(self.spark, self.folder, initial, keys=keys)
+    def create(self, counters: Callable[[], Mapping[str, Any]] = dict, **tables: Table) -> Version:
+        """Publish the initial tables and ``counters()``, unless an earlier start has, and return them."""
+        if first := earliest(self.spark, self.folder):
+            return Version(self.spark, self.folder, first.notes)
+        filled = {name: table.initial for name, table in tables.items() if isinstance(table.initial, DataFrame)}
+        layout = {
+            name: {
+                "schema": (filled[name].schema if name in filled else table.initial).jsonValue(),
+                "key": list(table.key),
+                "bucket_by": list(table.bucket_by or table.key),
+                "buckets": {},
+            }
+            for name, table in tables.items()
+        }
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+        notes = {"bucket_count": count, "counters": counters(), "layout": layout}
+        start = Revision(Version(self.spark, self.folder, notes), None)
+        start.replace_buckets(filled, {})
+        return start.publish()
 
     def version(self) -> Version:
         """The tables as of the last finished batch, consistent even while the stream runs on."""
-        initial = earliest(self.spark, self.folder)
-        if initial is None:
-            raise FileNotFoundError(f"{self.folder} holds no live tables")
-        revisions = []
-        for snapshot in history(self.spark, self.folder):
-            if snapshot.folder != initial.folder:
-                revisions.append(snapshot)
-            if snapshot.notes.get("merged"):
-                break
-        return Version(initial, revisions)
+        return Version(self.spark, self.folder, current(self.spark, self.folder).notes)
 
     def read(self, name: str) -> DataFrame:
         """One table as of the last finished batch."""
         return self.version().read(name)
 
     def follow(
-        self,
-        stream: DataFrame,
-        revise: Callable[[DataFrame, Revision], object],
-        trigger: Trigger,
-        output_mode: str = "append",
+        self, stream: DataFrame, revise: Callable[[DataFrame, Revision], object], trigger: Trigger
     ) -> StreamingQuery:
-        """Start the stream. ``revise`` gets each batch and must write every table's revised rows."""
+        """Start the stream. ``revise`` gets each batch and writes the rows that it revises."""
         interval = int(self.spark.conf.get(MERGE_INTERVAL_SETTING, str(DEFAULT_MERGE_INTERVAL)))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             before = self.version()
-            if before.revisions and batch_id <= before.revisions[0].notes["batch"]:
-                # Stateful operators commit their state only if the batch is consumed.
-                batch.write.format("noop").mode("append").save()
-                return
-            draft = Draft(self.spark, self.folder)
-            revise(batch, Revision(batch_id, before, draft))
-            draft.publish(batch=batch_id)
-            if len(before.revisions) + 1 >= interval:
-                merged = self.version().merged_revisions()
-                publish(self.spark, self.folder, merged, batch=batch_id, merged=True)
-
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply)
+            if before.notes["batch"] is None or batch_id > before.notes["batch"]:
+                revision = Revision(before, batch_id)
+                revise(batch, revision)
+                _fold_crowded_buckets(revision.publish(), interval)
+
+        writer = stream.writeStream.trigger(**trigger).foreachBatch(apply)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+
+
+def _fold_crowded_buckets(version: Version, interval: int) -> None:
+    crowded = {
+        name: [bucket for bucket, layers in table["buckets"].items() if len(layers["revisions"]) >= interval]
+        for name, table in version.notes["layout"].items()
+    }
+    if any(crowded.values()):
+        merge = Revision(version, version.notes["batch"])
+        folded = {name: version.read_buckets(name, buckets) for name, buckets in crowded.items() if buckets}
+        merge.replace_buckets(folded, crowded)
+        merge.publish(merged=True)

@@ -9,22 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearwise.operators.joins import among
-from yearwise.operators.ranking import highest, with_new_ids
+from yearwise.operators.joins import replace_rows
+from yearwise.operators.ranking import with_new_ids
 from yearwise.schema import FACT_KEY
+from yearwise.session import side_by_side
 from yearwise.sources.scratch import materialize, materialize_all
 from yearwise.stores import document_changes, record_changes
 from yearwise.stores.change_log import ChangeLog, fold_edits
-from yearwise.stores.relational import RelationalStore
+from yearwise.stores.relational import FACT_TABLES, RelationalStore
 from yearwise.streaming.live_tables import (
     UNTIL_CAUGHT_UP,
     LiveTables,
     Revision,
     Table,
     Trigger,
+    Version,
     with_removals,
 )
 
+_PLACE = ["name_key", "year"]
+
+
+def _highest(rows: DataFrame, column: str, so_far: int = 0) -> int:
+    return rows.agg(F.greatest(F.max(column), F.lit(so_far))).first()[0]
+
 
 def follow_rates(
     changes: DataFrame,
@@ -34,16 +42,23 @@ def follow_rates(
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep ``exchange_rates`` at the rates last sent; ``seq`` names the create that set a row."""
-    spark = changes.sparkSession
 
-    def revise(last_sent: DataFrame, revision: Revision) -> None:
-        last_sent, held = materialize(last_sent, spark), revision.before.read("exchange_rates")
-        revision.write(exchange_rates=record_changes.upserted_rates(last_sent, countries, held))
+    def revise(batch: DataFrame, revision: Revision) -> None:
+        sent, highest_id = materialize(record_changes.last_sent_rates(ChangeLog(batch))), revision.counters["id"]
+        sent = sent.join(revision.before.read("names", matching=sent.select("name_key")), "name_key")
+        held = revision.before.read("exchange_rates", matching=sent.select(*FACT_KEY))
+        newer = sent.join(held.selectExpr(*FACT_KEY, "seq AS held_seq"), list(FACT_KEY), "left")
+        newer = with_new_ids(newer.where("(seq <= held_seq) IS NOT TRUE"), "new_id", F.lit(highest_id), FACT_KEY)
+        (written,) = revision.write(exchange_rates=record_changes.rates_rows(held, newer))
+        revision.counters["id"] = _highest(written, "id", highest_id)
 
-    stream = record_changes.last_sent_rates(ChangeLog.of_records(changes))
-    live = LiveTables(spark, target)
-    live.create(exchange_rates=Table(rates.withColumn("seq", F.lit(None).cast("bigint")), FACT_KEY))
-    return live.follow(stream, revise, trigger, "update")
+    live = LiveTables(changes.sparkSession, target)
+    live.create(
+        lambda: {"id": _highest(rates, "id")},
+        names=Table(record_changes.by_name(countries).select("name_key", "country_id"), ["name_key"]),
+        exchange_rates=Table(rates.withColumn("seq", F.lit(None).cast("bigint")), FACT_KEY),
+    )
+    return live.follow(ChangeLog.of_records(changes).rows, revise, trigger)
 
 
 def follow_document_changes(
@@ -52,16 +67,16 @@ def follow_document_changes(
     """Keep ``economic_records`` current, with each create's id in ``created``, and ``rejected``."""
     stream = ChangeLog.of_documents(changes)
     live = LiveTables(changes.sparkSession, target)
-    initial = live.create(
+    start = live.create(
+        lambda: {"id_prefix": document_changes.unused_id_prefix(initial)},
         economic_records=Table(initial, ["_id"]),
-        edits=Table(fold_edits(stream.edits()).schema),
+        edits=Table(fold_edits(stream.edits()).schema, bucket_by=["target"]),
         created=Table(document_changes.receipts(stream, prefix="").schema, ["seq"]),
         rejected=Table(stream.invalid().schema, ["seq"]),
-    )["economic_records"]
-    prefix = document_changes.unused_id_prefix(initial)
+    )
 
     def revise(batch: DataFrame, revision: Revision) -> None:
-        log = ChangeLog(batch)
+        log, prefix = ChangeLog(batch), revision.counters["id_prefix"]
         arrived, _, _ = revision.write(
             edits=fold_edits(log.edits()),
             created=document_changes.receipts(log, prefix),
@@ -70,7 +85,7 @@ def follow_document_changes(
         earlier = revision.before.read("edits", matching=arrived.select("target"))
         reached = arrived.selectExpr("target AS _id")
         edited = document_changes.edited(
-            among(initial, reached, ["_id"]), fold_edits(arrived.unionByName(earlier))
+            start.read("economic_records", matching=reached), fold_edits(arrived.unionByName(earlier))
         )
         documents = edited.unionByName(document_changes.created_documents(log, prefix))
         revision.write(economic_records=with_removals(documents, reached))
@@ -78,39 +93,42 @@ def follow_document_changes(
     return live.follow(stream.rows, revise, trigger)
 
 
-def _named_edits(log: ChangeLog, initial: RelationalStore) -> DataFrame:
-    names = initial.countries.selectExpr("country_id", "lower(country_name) AS name_key")
-    return record_changes.locate_edits(fold_edits(log.edits()), initial).join(names, "country_id")
-
-
-def _first_tickets(creates: DataFrame, *keys: str) -> DataFrame:
-    """Tickets rise from batch to batch, so no later create can lower these."""
-    return creates.groupBy(*keys).agg(F.min("ticket").alias("ticket"))
+def _founded_names(creates: DataFrame, held: DataFrame, highest_id: int) -> DataFrame:
+    """The directory rows of names that a batch adds, or adds at an earlier seq than was known."""
+    founder = record_changes.founding_create("ticket")
+    return (
+        creates.groupBy("name_key")
+        .agg(founder.alias("founder"))
+        .join(held, "name_key", "left")
+        .where("IF(country_id IS NULL, founder IS NOT NULL, founder.seq < added_at)")
+        .select(
+            "name_key",
+            F.coalesce("country_id", F.col("founder.ticket") + highest_id).alias("country_id"),
+            "founder.country_name",
+            "founder.currency",
+            F.col("founder.seq").alias("added_at"),
+        )
+    )
 
 
-def _settle_names(
-    creates: DataFrame, edits: DataFrame, initial: RelationalStore
+def _settle_places(
+    creates: DataFrame, edits: DataFrame, directory: DataFrame, start: Version
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The three tables' revisions and the judged creates, given all changes so far to some names."""
-    new_id = highest(initial.countries, "country_id") + F.col("ticket")
-    directory = (
-        record_changes.country_directory(creates, initial.countries)
-        .join(_first_tickets(creates, "name_key"), "name_key")
-        .withColumn("country_id", F.coalesce("country_id", new_id))
-    )
-    directory, edits = materialize_all(directory, fold_edits(edits, *FACT_KEY))
+    """The fact tables' revisions and the judged creates, given all changes so far to some names and years."""
+    keys = creates.select(*_PLACE).distinct().join(directory, "name_key").select(*FACT_KEY)
+    keys = keys.union(edits.select(*FACT_KEY))
+    stored = side_by_side(start.spark, lambda name: materialize(start.read(name, matching=keys)), FACT_TABLES)
+    initial = RelationalStore(directory, *stored)
     judged = materialize(record_changes.judge_creates(creates.drop("ticket"), directory, initial, edits))
 
-    place = ["name_key", "year"]
-    created = judged.where("outcome = 'created'").join(_first_tickets(creates, *place), place)
-    touched = judged.where("outcome = 'created'").select(*FACT_KEY).union(edits.select(*FACT_KEY))
-    facts = record_changes.apply_to_facts(initial.facts_among(touched), edits, created, initial)
-    revisions = {
-        "countries": record_changes.added_countries(directory),
-        "exchange_rates": with_removals(facts.exchange_rates, touched),
-        "economic_indicators": with_removals(facts.economic_indicators, touched),
-    }
-    return revisions, judged
+    # Tickets rise from batch to batch, so a place keeps its first, and its record keeps its id.
+    tickets = creates.groupBy(*_PLACE).agg(F.min("ticket").alias("ticket"))
+    created = judged.where("outcome = 'created'")
+    touched = created.select(*FACT_KEY).union(edits.select(*FACT_KEY))
+    facts = record_changes.apply_to_facts(
+        initial.facts_among(touched), edits, created.join(tickets, _PLACE), start.notes["counters"].get
+    )
+    return {name: with_removals(getattr(facts, name), touched) for name in FACT_TABLES}, judged
 
 
 def follow_record_changes(
@@ -118,36 +136,58 @@ def follow_record_changes(
 ) -> StreamingQuery:
     """Keep the three relational tables current, with the invalid changes in ``rejected``.
 
-    New countries, records and rates rows get ids above the initial ones, and keep them.
+    A batch settles only the names and years that it touches, and all years of a name only if it
+    moves the create that adds the name. New countries, records and rates rows get ids above the
+    initial ones, and keep them.
     """
     stream = ChangeLog.of_records(changes)
+    homes = initial.named_records().selectExpr("record_id AS target", *FACT_KEY, "lower(country) AS name_key")
+    names = record_changes.by_name(initial.countries).withColumn("added_at", F.lit(None).cast("bigint"))
+
+    def highest_ids() -> dict[str, int]:
+        facts = {name: _highest(getattr(initial, name), "id") for name in FACT_TABLES}
+        return facts | {"countries": _highest(initial.countries, "country_id"), "ticket": 0}
+
     live = LiveTables(changes.sparkSession, target)
-    first_snapshot = live.create(
+    start = live.create(
+        highest_ids,
         countries=Table(initial.countries, ["country_id"]),
         exchange_rates=Table(initial.exchange_rates, FACT_KEY),
         economic_indicators=Table(initial.economic_indicators, FACT_KEY),
-        creates=Table(stream.creates().withColumn("ticket", F.col("seq")).schema),
-        edits=Table(_named_edits(stream, initial).schema),
+        names=Table(names, ["name_key"]),
+        homes=Table(homes, ["target"]),
+        creates=Table(stream.creates().withColumn("ticket", F.col("seq")).schema, bucket_by=["name_key"]),
+        edits=Table(fold_edits(stream.edits()).join(homes, "target").schema, bucket_by=_PLACE),
         rejected=Table(stream.invalid().schema, ["seq"]),
     )
-    initial = RelationalStore.published(first_snapshot)
 
     def revise(batch: DataFrame, revision: Revision) -> None:
-        log = ChangeLog(batch)
-        last_ticket = highest(revision.before.read("creates"), "ticket")
+        log, before, counters = ChangeLog(batch), revision.before, revision.counters
+        targets = start.read("homes", matching=log.edits().select("target").distinct())
         creates, edits = revision.write(
-            creates=with_new_ids(log.creates().distinct(), "ticket", last_ticket, ["seq"]),
-            edits=_named_edits(log, initial),
+            creates=with_new_ids(log.creates().distinct(), "ticket", F.lit(counters["ticket"]), ["seq"]),
+            edits=fold_edits(log.edits()).join(targets, "target"),
         )
-        names = materialize(creates.select("name_key").union(edits.select("name_key")).distinct())
-        revisions, judged = _settle_names(
-            creates.unionByName(revision.before.read("creates", matching=names)),
-            edits.unionByName(revision.before.read("edits", matching=names)),
-            initial,
+        counters["ticket"] = _highest(creates, "ticket", counters["ticket"])
+        places = creates.select(*_PLACE).union(edits.select(*_PLACE))
+        held = materialize(before.read("names", matching=places.select("name_key").distinct()))
+        (founded,) = revision.write(names=_founded_names(creates, held, counters["countries"]))
+
+        reopened = before.read("creates", matching=founded.select("name_key")).select(*_PLACE)
+        places = materialize(places.union(reopened).distinct())
+        inputs = materialize_all(
+            creates.unionByName(before.read("creates", matching=places)),
+            fold_edits(edits.unionByName(before.read("edits", matching=places)), *FACT_KEY),
+            replace_rows(held, founded, ["name_key"]),
         )
+        facts, judged = _settle_places(*inputs, start)
         # A create that was too long to add its country becomes valid if an earlier one adds it.
         too_long = judged.where("outcome = 'invalid'").select("seq", "op", "outcome", "reason")
-        reconsidered = revision.before.read("rejected", matching=judged.select("seq")).select("seq")
-        revision.write(**revisions, rejected=with_removals(too_long.union(log.invalid()), reconsidered))
+        reconsidered = before.read("rejected", matching=judged.select("seq")).select("seq")
+        revision.write(
+            **facts,
+            countries=record_changes.added_countries(founded),
+            rejected=with_removals(too_long.union(log.invalid()), reconsidered),
+        )
 
     return live.follow(stream.rows, revise, trigger)

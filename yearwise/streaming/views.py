@@ -5,7 +5,7 @@ No watermark drops late rows: the tables end up the same however the input is or
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -48,14 +48,16 @@ def follow_deliveries(
     """Load CSV deliveries as they land, into ``panel`` and ``rejected``.
 
     Each country and year keeps its line from the lowest-numbered file, even if that comes late.
+    Files with equal numbers are ordered by name.
     """
+    columns = StructType([*panel_csv.ACCEPTED, panel_csv.REJECTED["file_name"]])
 
     def revise(lines: DataFrame, revision: Revision) -> None:
         parsed = materialize(panel_csv.parse_lines(lines))
-        accepted = panel_csv.accepted_lines(parsed)
+        accepted = parsed.where("reason IS NULL").selectExpr(*columns.names)
         held = revision.before.read("panel", matching=accepted.select(*FACT_KEY).distinct())
         revision.write(
-            panel=_winners(accepted, held, first_per_key, FACT_KEY, panel_csv.LINE_ORDER),
+            panel=_winners(accepted, held, first_per_key, FACT_KEY, ["file_id", "file_name", "line_no"]),
             rejected=panel_csv.rejected_lines(parsed),
         )
 
@@ -63,7 +65,7 @@ def follow_deliveries(
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     lines = panel_csv.located_lines(reader.text(source, **panel_csv.TEXT_OPTIONS))
     live = LiveTables(spark, target)
-    live.create(panel=Table(panel_csv.ACCEPTED, FACT_KEY), rejected=Table(panel_csv.REJECTED))
+    live.create(panel=Table(columns, FACT_KEY), rejected=Table(panel_csv.REJECTED))
     return live.follow(lines, revise, trigger)
 
 
@@ -72,37 +74,56 @@ def follow_latest_documents(
 ) -> StreamingQuery:
     """Keep ``latest``: each lower-case country name's document count and newest flat record."""
     flat = flat_records(documents).where("country IS NOT NULL")
-    newest = F.max_by(F.struct(*flat.columns), F.struct("year", "id"))
-    summaries = (
-        flat.groupBy(F.lower("country").alias("country_key"))
-        .agg(F.count("*").alias("record_count"), newest.alias("newest"))
-        .select("country_key", "record_count", "newest.*")
-    )
+    counted = [F.lower("country").alias("country_key"), F.lit(1).cast("bigint").alias("record_count"), *flat.columns]
+
+    def revise(batch: DataFrame, revision: Revision) -> None:
+        seen = revision.before.read("seen", matching=batch.select("id"))
+        unseen = materialize(batch.dropDuplicates(["id"]).join(seen, "id", "left_anti").select(*counted))
+        held = revision.before.read("latest", matching=unseen.select("country_key").distinct())
+        newest = F.max_by(F.struct(*flat.columns), F.struct("year", "id"))
+        summaries = (
+            unseen.unionByName(held)
+            .groupBy("country_key")
+            .agg(F.sum("record_count").alias("record_count"), newest.alias("newest"))
+        )
+        revision.write(latest=summaries.select("country_key", "record_count", "newest.*"), seen=unseen.select("id"))
+
     live = LiveTables(documents.sparkSession, target)
-    live.create(latest=Table(summaries.schema, ["country_key"]))
-    return live.follow(summaries, lambda changed, revision: revision.write(latest=changed), trigger, "update")
+    live.create(
+        latest=Table(flat.select(*counted).schema, ["country_key"]),
+        seen=Table(flat.select("id").schema, bucket_by=["id"]),
+    )
+    return live.follow(flat, revise, trigger)
 
 
 def follow_trend(panel: DataFrame, target: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep ``trend``: each row's GDP as ``observed`` and carried forward, its lag and five-row mean.
 
-    A batch recomputes the series that it touches and revises the rows whose features change.
+    A batch recomputes a series from its earliest arrival on, seeded with the four rows before, and
+    revises the rows whose features change. A row that is delivered again is ignored.
     """
     arrivals = series_rows(panel, ["gdp"]).withColumnRenamed("gdp", "observed")
-    features = ("gdp", "gdp_lag_1", "gdp_ma_5")
+    features, place = ("gdp", "gdp_lag_1", "gdp_ma_5"), F.struct("year", "row_id")
 
     def revise(batch: DataFrame, revision: Revision) -> None:
-        written = revision.before.read("trend", matching=batch.select(*COUNTRY).distinct())
-        written = written.select(*batch.columns, F.struct(*features).alias("written"))
-        rows = materialize(batch.unionByName(written, allowMissingColumns=True))
-        series = Series.of(rows.withColumn("gdp", F.col("observed")), COUNTRY, ["year", "row_id"])
-        trend = with_trend(fill_gaps(series, ["gdp"], ["before"]))
-        changed = trend.where(~F.struct(*features).eqNullSafe(F.col("written")))
+        starts = materialize(batch.groupBy(*COUNTRY).agg(F.min(place).alias("start")))
+        held = revision.before.read("trend", matching=starts.select(*COUNTRY)).join(starts, list(COUNTRY))
+        backwards = Window.partitionBy(*COUNTRY).orderBy(F.desc("year"), F.desc("row_id"))
+        earlier = held.where(place < F.col("start")).withColumn("back", F.row_number().over(backwards))
+        later = held.where(place >= F.col("start")).select(*batch.columns, F.struct(*features).alias("written"))
+        rows = (
+            batch.unionByName(later, allowMissingColumns=True)
+            .groupBy(*batch.columns)
+            .agg(F.col("observed").alias("gdp"), F.max("written").alias("written"))
+            .unionByName(earlier.where("back < 5").select(*batch.columns, "gdp", "back"), allowMissingColumns=True)
+        )
+        trend = with_trend(fill_gaps(Series.of(materialize(rows), COUNTRY, ["year", "row_id"]), ["gdp"], ["before"]))
+        changed = trend.where(F.isnull("back") & ~F.struct(*features).eqNullSafe(F.col("written")))
         revision.write(trend=changed.select(*batch.columns, *features))
 
     columns = arrivals.withColumns(dict.fromkeys(features, F.col("observed"))).schema
     live = LiveTables(panel.sparkSession, target)
-    live.create(trend=Table(columns, ["row_id"]))
+    live.create(trend=Table(columns, ["row_id"], COUNTRY))
     return live.follow(arrivals, revise, trigger)
 
 
@@ -114,7 +135,7 @@ def follow_forecasts(
 
     def revise(batch: DataFrame, revision: Revision) -> None:
         reason = F.coalesce("reason", F.when(F.isnull("country"), "no_country"))
-        results = materialize(forecast_payloads(batch, [bundle]).withColumn("reason", reason))
+        results = materialize(forecast_payloads(batch, [bundle], with_country=True).withColumn("reason", reason))
         scored = results.where("reason IS NULL").select(*forecast.names)
         held = revision.before.read("forecasts", matching=scored.select("country").distinct())
         revision.write(
