@@ -75,7 +75,7 @@ def test_scores_equal_the_definition_which_sums_to_one(spark, order):
     for gram in plain.grams(texts[0] + " unseen")[:5]:
         assert sum(plain.probability((*gram[:-1], word)) for word in [*plain.words, "?"]) == pytest.approx(1)
 
-    model = train_language_model(documents(spark, training), order)
+    model = train_language_model(documents(spark, training), order, max_shard_bytes=60_000)
     assert (model.train_tokens, model.distinct_tokens) == (plain.words.total(), len(plain.words))
     assert_same_rows(score_texts(documents(spark, rows), model), list(plain.scores(rows)))
 

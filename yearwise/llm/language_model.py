@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from yearwise.llm.batches import Batches, blocks
 from yearwise.llm.corpus import text_bytes
 from yearwise.llm.hash_arrays import HashArrays, column_hashes
-from yearwise.llm.ngram_counts import BEGIN, CONTEXT_VALUES, count_corpus, ngrams, tokens
+from yearwise.llm.ngram_counts import BEGIN, CONTEXT_VALUES, MAX_SHARD_BYTES, count_corpus, ngrams, shard_size, tokens
 
 # The customary discounts of the counts 0, 1, 2 and 3 or more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -44,6 +44,7 @@ class LanguageModel:
     vocabulary: HashArrays
     tables: Sequence[HashArrays]
     tallies: Sequence[Tally]
+    shard_bytes: int
 
     @property
     def train_tokens(self) -> int:
@@ -77,24 +78,27 @@ def _tally(spark: SparkSession, tables: Sequence[HashArrays]) -> list[Tally]:
     return [Tally(sums[6 * n], [sums[6 * n + k] for k in range(1, 6)]) for n in range(len(tables))]
 
 
-def train_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 3, max_shard_bytes: int = MAX_SHARD_BYTES) -> LanguageModel:
     """Count every n-gram of every row's text into the shared checkpoint folder; nothing is pruned.
 
     Tokens are the words between ASCII white space, ignoring ASCII case, and one end mark, which is
     all that a null or empty text has. Repeated rows count each time. Without rows, the only word
-    is the unknown one.
+    is the unknown one. ``max_shard_bytes`` bounds a task's memory; raise it for corpora of terabytes.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    vocabulary, tables = count_corpus(docs.select(text_bytes().alias("data")), order)
-    return LanguageModel(vocabulary, tables, _tally(docs.sparkSession, [vocabulary, *tables]))
+    texts = docs.select(text_bytes().alias("data"))
+    size = texts.agg(F.sum(F.length("data") + 1)).first()[0] or 0
+    shard_bytes = shard_size(size, max_shard_bytes)
+    vocabulary, tables = count_corpus(texts, order, -(-size // shard_bytes), shard_bytes)
+    return LanguageModel(vocabulary, tables, _tally(docs.sparkSession, [vocabulary, *tables]), shard_bytes)
 
 
 def _score(batches: Batches, model: LanguageModel) -> Batches:
     order, unigrams = len(model.tables), model.tallies[1]
     words, *orders = (table.open(width) for table, width in zip([model.vocabulary, *model.tables], _widths(order)))
     no_context = np.array([unigrams.total, *unigrams.frequencies[:2], sum(unigrams.frequencies[2:])])[:, None]
-    for block in blocks(batches, 3_000_000):
+    for block in blocks(batches, model.shard_bytes // 2):
         hashes, lengths = tokens(block["data"].to_pylist())
         numbers, plain_counts = words(hashes)
         grams, firsts = ngrams(numbers, lengths, order), np.cumsum(lengths) - lengths

@@ -26,9 +26,11 @@ END_HASH = 0
 # Below the longest order, an n-gram's count is followed by the sum of its continuations' counts and
 # by how many of those are 1, 2, and 3 or more.
 CONTEXT_VALUES = 4
-TEXT_BYTES_PER_SHARD = 6_000_000
+# A task holds the n-grams of this much text at a time, in about 25 times as much memory.
+MIN_SHARD_BYTES = 6_000_000
+MAX_SHARD_BYTES = 24_000_000
 
-_BLOCK_BYTES = 6_000_000
+_BYTES_PER_PARCEL = 50_000
 
 
 def tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,11 +97,11 @@ def _for_shorter_order(matrix: np.ndarray, order: int) -> np.ndarray:
     return shorter
 
 
-def count_words(texts: DataFrame, table: HashArrays) -> None:
+def count_words(texts: DataFrame, table: HashArrays, block_bytes: int) -> None:
     """Fill ``table`` with each token's number and count."""
 
     def pack(batches: Batches) -> Iterator[Parcel]:
-        for block in blocks(batches, 2 * _BLOCK_BYTES):
+        for block in blocks(batches, block_bytes):
             hashes, counts = np.unique(tokens(block["data"].to_pylist())[0], return_counts=True)
             pairs = np.stack([hashes, counts.view(np.uint64)], axis=1)
             yield from ((shard, pairs[places].tobytes()) for shard, places in groups(hashes % table.shards))
@@ -113,12 +115,12 @@ def count_words(texts: DataFrame, table: HashArrays) -> None:
     table.store.fill(deliver(send(texts, pack), table.shards, number))
 
 
-def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[HashArrays]) -> None:
+def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[HashArrays], block_bytes: int) -> None:
     """Fill a table per order, unigrams first, in one job with a shuffle for each."""
 
     def pack(batches: Batches) -> Iterator[Parcel]:
         look_up = vocabulary.open(2)
-        for block in blocks(batches, _BLOCK_BYTES):
+        for block in blocks(batches, block_bytes):
             hashes, lengths = tokens(block["data"].to_pylist())
             grams = ngrams(look_up(hashes)[0], lengths, len(tables))
             yield from _parcels(np.vstack([grams, np.ones_like(grams[0])]), len(tables), tables[-1].shards)
@@ -140,16 +142,23 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[Hash
     vocabulary.store.fill(parcels)
 
 
-def count_corpus(texts: DataFrame, order: int) -> tuple[HashArrays, list[HashArrays]]:
+def shard_size(corpus_bytes: int, max_shard_bytes: int) -> int:
+    """How much text makes a shard, and a block that a task counts or scores in one step.
+
+    Every block meets every shard. Both grow with the root of the corpus, as far as memory allows,
+    so that each of those meetings has enough n-grams to be worth its fixed cost.
+    """
+    return min(max(math.isqrt(corpus_bytes * _BYTES_PER_PARCEL), MIN_SHARD_BYTES), max_shard_bytes)
+
+
+def count_corpus(texts: DataFrame, order: int, shards: int, block_bytes: int) -> tuple[HashArrays, list[HashArrays]]:
     """The vocabulary of the binary column ``data``, and its n-gram tables from order 1 up."""
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.length("data") + 1)).first()[0] or 0
-    shards = max(math.ceil(size / TEXT_BYTES_PER_SHARD), spark.sparkContext.defaultParallelism)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     # A block of text has several times fewer distinct words than distinct n-grams.
-    word_shards = max(shards // 4, spark.sparkContext.defaultParallelism)
-    store = ArrayStore.create(spark, "ngrams")
+    shards, word_shards = max(shards, cores), max(shards // 4, cores)
+    store = ArrayStore.create(texts.sparkSession, "ngrams")
     vocabulary = HashArrays(store, "words", word_shards, stored_bits=64)
     tables = [HashArrays(store, f"{n}-grams", shards if n > 1 else word_shards) for n in range(1, order + 1)]
-    count_words(texts, vocabulary)
-    count_ngrams(texts, vocabulary, tables)
+    count_words(texts, vocabulary, block_bytes)
+    count_ngrams(texts, vocabulary, tables, block_bytes)
     return vocabulary, tables
