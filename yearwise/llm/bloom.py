@@ -18,10 +18,19 @@ from yearwise.llm.batches import Batches, groups, scramble
 from yearwise.llm.shards import ArrayStore, Parcel, deliver, send
 
 BITS_PER_HASH = 16
-HASHES_PER_SHARD = 16_000_000
+HASHES_PER_SHARD = 60_000_000
 _PROBES = 5
 
 
+def _locate(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's place, to be taken modulo a filter's length, and its bits in the word there."""
+    mixed = scramble(hashes)
+    bits = np.zeros_like(mixed)
+    for probe in range(_PROBES):
+        bits |= np.uint64(1) << ((mixed >> 6 * probe) & 63)
+    return (mixed >> 6 * _PROBES).astype(np.int64), bits
+
+
 class BloomFilter:
     """A filter over a power of two of 64-bit words. All bits of a hash lie in one word."""
 
@@ -33,21 +42,19 @@ class BloomFilter:
         """An empty filter."""
         return cls(np.zeros(1 << int(hashes * bits_per_hash / 64).bit_length(), np.uint64))
 
-    def _locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = scramble(hashes)
-        bits = np.zeros_like(mixed)
-        for probe in range(_PROBES):
-            bits |= np.uint64(1) << ((mixed >> 6 * probe) & 63)
-        return (mixed >> 6 * _PROBES).astype(np.int64) & (len(self.words) - 1), bits
-
     def add(self, hashes: np.ndarray) -> None:
         """Insert the hashes."""
-        np.bitwise_or.at(self.words, *self._locate(hashes))
+        places, bits = _locate(hashes)
+        np.bitwise_or.at(self.words, places & (len(self.words) - 1), bits)
+
+    def words_at(self, places: np.ndarray) -> np.ndarray:
+        """The word that each place falls into."""
+        return self.words.take(places & (len(self.words) - 1))
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """True for every inserted hash, and for few others."""
-        places, bits = self._locate(hashes)
-        return self.words[places] & bits == bits
+        places, bits = _locate(hashes)
+        return self.words_at(places) & bits == bits
 
     def fold(self) -> None:
         """Halve the filter for as long as at most a quarter of its bits would be set."""
@@ -67,10 +74,10 @@ class Repeats:
         shard_filter = functools.cache(lambda shard: BloomFilter(**self.store.map(f"twice-{shard}")))
 
         def suspected(hashes: np.ndarray) -> np.ndarray:
-            answers = np.zeros(len(hashes), bool)
-            for shard, places in groups(hashes % self.shards):
-                answers[places] = shard_filter(shard).holds(hashes[places])
-            return answers
+            (places, bits), words = _locate(hashes), np.empty_like(hashes)
+            for shard, own in groups(hashes % self.shards):
+                words[own] = shard_filter(shard).words_at(places[own])
+            return words & bits == bits
 
         return suspected
 

@@ -34,9 +34,10 @@ def splittable(summary: DataFrame) -> DataFrame:
     """Prepare per-key totals for a join back to their rows, so that Spark can split a hot key.
 
     Adaptive execution splits a skewed join only between two fresh shuffles. ``coalesce`` moves no
-    data, but makes the planner forget that the totals are already partitioned by the key.
+    data, but makes the planner forget that the totals are already partitioned by the key. The hint
+    rules out a late change to a broadcast, which would read the shuffled hot key in one task.
     """
-    return summary.coalesce(max(2, task_count(summary.sparkSession)))
+    return summary.coalesce(max(2, task_count(summary.sparkSession))).hint("merge")
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:

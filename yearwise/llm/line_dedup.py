@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from yearwise.llm.batches import Batches, blocks
 from yearwise.llm.bloom import BITS_PER_HASH, Repeats, find_repeats
 from yearwise.llm.corpus import ROW_KEY, ROW_KEY_TYPES, keyed, splittable
+from yearwise.llm.findings import join_findings
 from yearwise.sources.scratch import materialize
 
 
@@ -89,8 +90,7 @@ def drop_repeated_lines(
         "n_dropped": F.when(untouched, 0).otherwise(F.size("_dropped")).cast("long"),
     }
     return (
-        docs.drop("_dropped")
-        .join(dropped, ROW_KEY, "left")
+        join_findings(docs.drop("_dropped"), dropped, ROW_KEY, "left")
         .withColumn("_lines", F.split(F.coalesce("text", F.lit("")), "\n"))
         .withColumns(results)
         .drop(*ROW_KEY, "_dropped", "_lines")
