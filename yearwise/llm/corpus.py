@@ -12,6 +12,8 @@ ROW_KEY = ["_id", "_digest"]
 ROW_KEY_TYPES = "_id long, _digest long"
 LAST_ID = 2**63 - 1
 
+_SAMPLED_PER_LANE = 50
+
 
 def text_bytes() -> Column:
     """``text`` in UTF-8, with null as empty."""
@@ -43,16 +45,18 @@ def splittable(summary: DataFrame) -> DataFrame:
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """At most ``size`` rows of each stratum, chosen by a hash of ``doc_id``.
 
-    Rows are thinned before they are ranked, so a dominant stratum costs no more than another.
-    The strata are class labels: their sizes are broadcast, and the caller bounds their number.
+    Rows are thinned and then ranked in short lanes, so no task gets a whole stratum. The strata
+    are class labels: their sizes are broadcast, and the caller bounds their number.
     """
     draw = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**64) + 0.5
+    lanes = -(-size // _SAMPLED_PER_LANE)
+    lane = F.pmod(F.hash("doc_id"), lanes)
     rows = rows.withColumn("_stratum", F.struct(*strata))
     sizes = rows.groupBy("_stratum").agg(F.count("*").alias("_size"))
     return (
         rows.join(F.broadcast(sizes), "_stratum")
         .where(draw * F.col("_size") <= 1.25 * size + 25)
-        .withColumn("_turn", F.row_number().over(Window.partitionBy("_stratum").orderBy(draw, "doc_id")))
-        .where(F.col("_turn") <= size)
+        .withColumn("_turn", F.row_number().over(Window.partitionBy("_stratum", lane).orderBy(draw, "doc_id")))
+        .where((F.col("_turn") - 1) * lanes + lane < size)
         .drop("_stratum", "_size", "_turn")
     )
