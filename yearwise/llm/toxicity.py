@@ -50,12 +50,14 @@ class Training:
     """How a chain is fitted.
 
     It learns from at most ``max_examples`` documents for each combination of labels. A link weighs
-    up to ``max_terms`` terms whose likelihood-ratio statistic for its category reaches
-    ``min_evidence``, by default that of p = 0.001. ``penalty`` is the ridge on the summed log loss.
+    up to ``max_terms`` terms that raise the odds of its category ``min_lift``-fold, with a
+    likelihood-ratio statistic of ``min_evidence``, by default that of p = 0.001. ``penalty`` is the
+    ridge on the summed log loss.
     """
 
     max_examples: int = 5000
     max_terms: int = 2000
+    min_lift: float = 3.0
     min_evidence: float = 10.83
     folds: int = 3
     penalty: float = 0.05
@@ -78,14 +80,15 @@ def _scale() -> Column:
 
 
 def _telling_terms(examples: DataFrame, share: float, training: Training) -> list[str]:
-    """The terms whose holders are positive significantly more often than the ``share`` of all examples."""
+    """The terms whose holders are positive far more often than the ``share`` of all examples, and surely so."""
     holders, hits = F.count("*"), F.sum("label")
     outcomes = [(hits, share), (holders - hits, 1 - share)]
     evidence = 2 * sum(F.nvl(seen * F.log(seen / (holders * odds)), F.lit(0.0)) for seen, odds in outcomes)
+    lifted = hits * (1 - share) >= training.min_lift * share * (holders - hits)
     scored = (
         examples.select("label", F.explode(F.array_distinct("_terms")).alias("term"))
         .groupBy("term")
-        .agg(F.when(hits > share * holders, evidence).alias("evidence"))
+        .agg(F.when(lifted, evidence).alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
     )
     return [row.term for row in scored.orderBy(F.desc("evidence"), "term").head(training.max_terms)]
