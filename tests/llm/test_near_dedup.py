@@ -5,8 +5,9 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, Babble, documents, words_of
 from tests.support.tables import assert_same_rows
-from yearwise.llm import components, queries
-from yearwise.llm.near_dedup import NearDuplicates, find_near_duplicates
+from yearwise.llm import components, near_dedup, queries, tiles
+from yearwise.llm.min_max_hash import NearDuplicates
+from yearwise.llm.near_dedup import find_near_duplicates
 
 
 def smallest_reachable(nodes, links):
@@ -57,6 +58,24 @@ def test_groups_equal_brute_force(spark, rule):
     assert_same_rows(find_near_duplicates(documents(spark, rows), rule), brute_force(rows))
 
 
+def test_large_groups_leave_few_members_to_compare_with_everyone(spark, monkeypatch):
+    babble, outsiders = Babble(18), []
+    original, boilerplate = babble.text(150), babble.text(100)
+    # The smallest ids, which become the pivots, are too far from most other copies.
+    texts = [babble.edited(original, edits) for edits in [7] * 10 + [1, 2, 3, 6] * 100]
+    texts += [f"{boilerplate} {babble.text(20)}" for _ in range(200)]
+
+    def confirm_links(members, texts, rule, among_outsiders):
+        outsiders.append(members.where("outside").count())
+        return tiles.confirm_links(members, texts, rule, among_outsiders)
+
+    monkeypatch.setattr(near_dedup, "confirm_links", confirm_links)
+    rows, rule = list(enumerate(texts)), NearDuplicates(bands=12, band_rows=1, tile_shingles=1500)
+    assert_same_rows(find_near_duplicates(documents(spark, rows), rule), brute_force(rows))
+    with_pivot, with_typical, with_everyone = outsiders
+    assert with_pivot > with_typical > 10 * with_everyone
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b"), (2, None), (None, "a b")]
     result = find_near_duplicates(documents(spark, rows)).orderBy("doc_id", "n_shingles").collect()
@@ -76,7 +95,7 @@ def test_minima_and_maxima_estimate_the_similarity_without_bias():
 
 
 def test_components_of_links_that_no_task_sees_together(spark, monkeypatch):
-    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 5)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     nodes = Babble(10).sample(range(120), 120)

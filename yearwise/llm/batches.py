@@ -25,6 +25,18 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Batch
     return (batch[part] for batch in batches for part in slices(batch["data"], limit))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables of at least so many ``rows``, and a last one of the rest."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins."""
     changes = np.ones(len(values), bool)

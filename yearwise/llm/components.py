@@ -1,23 +1,24 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-import itertools
+Before each round, tasks contract bounded portions of the links into stars, which saves most rounds.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearwise.llm.batches import Batches
+from yearwise.llm.batches import Batches, gathered
 from yearwise.llm.corpus import splittable
 from yearwise.sources.scratch import materialize
 
-BATCHES_AT_ONCE = 100
+LINKS_PER_TASK = 500_000
 
 
 def _local_stars(batches: Batches) -> Batches:
     """Replace a bounded number of links at a time by stars that connect the same nodes."""
-    while some := list(itertools.islice(batches, BATCHES_AT_ONCE)):
-        links = np.array([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+    for portion in gathered(batches, LINKS_PER_TASK):
+        links = np.array([column.to_numpy() for column in portion.columns])
         nodes, ends = np.unique(links, return_inverse=True)
         roots = np.arange(len(nodes))
         while ((pairs := roots[ends])[0] != pairs[1]).any():
@@ -29,7 +30,9 @@ def _local_stars(batches: Batches) -> Batches:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    return materialize(edges.hint("rebalance", "parent").mapInArrow(_local_stars, "node long, parent long"))
+    edges = materialize(edges)
+    portions = edges.coalesce(edges.count() // LINKS_PER_TASK + 1)
+    return materialize(portions.mapInArrow(_local_stars, "node long, parent long"))
 
 
 def _with_least_parent(edges: DataFrame) -> DataFrame:
@@ -62,5 +65,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _contracted(links.toDF("node", "parent").selectExpr("bigint(node)", "bigint(parent)"))
     while not _is_settled(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = _contracted(_small_star(_large_star(edges)).distinct())
     return edges

@@ -1,221 +1,121 @@
-"""Grouping near-duplicate documents with min-max hashing (Ji et al., 2013).
+"""Grouping near-duplicate documents.
 
-Each permutation of the shingles gives two signature values, its minimum and its maximum. Documents
-that agree in a band of the signature share a bucket, and links are confirmed on their full sets.
-No bucket is expanded into its pairs, and none is cut short:
+Documents that agree in a band of their min-max signatures share a bucket. Its *pivot* is its
+smallest id, and the buckets of one pivot form a *circle*. No circle is expanded into its pairs, and
+none is cut short. Each step only passes on what it could not decide:
 
 1. Equal sets are linked outright, and one of them stands for all.
-2. Every member of a bucket is compared with its *pivot*, the smallest id.
-3. A bucket whose other members are now connected is settled. In the rest, members with too many
-   shingles of their own cannot match and leave, which empties buckets held together by boilerplate.
-   Those who remain are compared in bounded tiles, skipping whatever is already connected.
+2. Every member of a circle is compared with the pivot. That settles most circles.
+3. In the others, members leave who share too few shingles with other components to match. This
+   empties the circles that boilerplate holds together.
+4. Where many are still outside a circle's largest component, they meet its most typical members.
+5. Those still outside meet all the rest.
 """
 
-import functools
-import itertools
-import operator
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearwise.llm.batches import Batches, blocks, run_starts, scramble, word_hashes
-from yearwise.llm.bloom import find_repeats
 from yearwise.llm.components import connected_components
 from yearwise.llm.corpus import splittable, text_bytes
-from yearwise.session import task_count
+from yearwise.llm.findings import join_findings
+from yearwise.llm.min_max_hash import NearDuplicates, shingles, sign
+from yearwise.llm.tiles import blocks_filled, confirm_links
 from yearwise.sources.scratch import materialize
 
-# A tile compares its LEFT members with its RIGHT ones; a member can be both.
-LEFT, RIGHT = 1, 2
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class NearDuplicates:
-    """What counts as a near duplicate, and how they are searched for.
-
-    A pair of similarity ``s`` shares no band with probability at most ``(1 - s**band_rows)**bands``,
-    by default five in a million at the threshold. One side of a tile holds about ``tile_shingles``.
-    """
-
-    threshold: Fraction = Fraction(3, 4)
-    shingle_words: int = 5
-    bands: int = 32
-    band_rows: int = 4
-    tile_shingles: int = 100_000
-    seed: int = 42
-
-    def reached(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """Whether ``part / whole`` is at least the threshold, without rounding."""
-        return part * self.threshold.denominator >= whole * self.threshold.numerator
-
-    def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The sorted, distinct 64-bit shingle hashes of each text."""
-        words, counts = word_hashes(texts)
-        sets = []
-        for own in np.split(words, np.cumsum(counts)[:-1]):
-            width = max(1, min(self.shingle_words, len(own)))
-            shingles = own[width - 1 :].copy()
-            for back in range(1, width):
-                shingles *= _BASE
-                shingles += own[width - 1 - back : -back]
-            shingles.sort()
-            sets.append(shingles[run_starts(shingles)])
-        return sets
-
-    def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """A row of ``bands * band_rows`` values per non-empty set, from half as many permutations.
+# With more blocks of outsiders than this, a further round costs less than comparing them with everyone.
+MANY_BLOCKS = 8
 
-        All minima come before all maxima, so the values within a band are independent.
-        """
-        length = self.bands * self.band_rows
-        values = scramble(np.concatenate(sets)).astype(np.uint32)
-        starts = np.cumsum([0, *map(len, sets[:-1])])
-        minima, maxima = [], []
-        for factor in np.random.default_rng(self.seed).integers(1 << 32, size=-(-length // 2), dtype=np.uint32):
-            permuted = values * (factor | 1)
-            minima.append(np.minimum.reduceat(permuted, starts))
-            maxima.append(np.maximum.reduceat(permuted, starts))
-        return np.array([*minima, *maxima][:length]).T
 
-
-def _sign(batches: Batches, rule: NearDuplicates) -> Batches:
-    for block in blocks(batches):
-        sets = rule.shingle_sets(block["data"].to_pylist())
-        sizes = np.array([len(own) for own in sets])
-        buckets = np.tile(np.arange(rule.bands, dtype=np.uint64) << 32, np.count_nonzero(sizes))
-        if len(buckets):
-            for values in rule.signatures([own for own in sets if len(own)]).reshape(-1, rule.band_rows).T:
-                buckets = scramble(buckets ^ values)
-        bounds = np.cumulative_sum(sizes > 0, include_initial=True) * rule.bands
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_shingles": sizes,
-                "set_digest": [xxhash.xxh3_128_digest(own) for own in sets],
-                "buckets": pa.ListArray.from_arrays(bounds, buckets.view(np.int64)),
-            }
-        )
+def _circles(signed: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Each ``pivot`` with all that share a bucket with it, and itself, and the blocks that such a bucket fills."""
+    members = signed.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    shared = (
+        members.groupBy("bucket")
+        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), blocks_filled(rule).alias("blocks"))
+        .where("pivot < last")
+    )
+    return (
+        members.join(splittable(shared), "bucket")
+        .groupBy("pivot", "doc_id", "size")
+        .agg(F.ceil(F.max("blocks")).alias("outer_blocks"))
+    )
 
 
-def _tile_links(members: Sequence[tuple], rule: NearDuplicates) -> Iterator[tuple[int, int]]:
-    """Enough confirmed links to connect what the tile's matching pairs connect."""
-    _, ids, components, sides, sets = zip(*members)
-    components, sides, sizes = np.array(components), np.array(sides), np.array([len(own) for own in sets])
-    rights = np.flatnonzero(sides & RIGHT)
-    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(numbers, np.cumsum(sizes)[:-1])
-    right_numbers = numbers[(sides & RIGHT > 0).repeat(sizes)]
-    right_starts = np.cumsum(sizes[rights]) - sizes[rights]
-    for left in np.flatnonzero(sides & LEFT):
-        apart = components[rights] != components[left]
-        if not apart.any():
-            continue
-        held = np.zeros(len(distinct), bool)
-        held[sets[left]] = True
-        common = np.add.reduceat(held.take(right_numbers), right_starts, dtype=np.int64)
-        matches = rights[apart & rule.reached(common, sizes[left] + sizes[rights] - common)]
-        joined, firsts = np.unique(components[matches], return_index=True)
-        yield from ((ids[left], ids[right]) for right in matches[firsts])
-        components[np.isin(components, joined)] = components[left]
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    placed = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return placed.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
 
 
-def _compare(seats: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Links within tiles; a seat gives a ``doc_id`` and its ``component`` a ``side`` in a ``tile``."""
+def _unsettled(members: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The members of circles that span several components, and whether they are ``outside`` the largest."""
+    circles = (
+        members.groupBy("pivot", "component")
+        .agg(blocks_filled(rule).alias("blocks"))
+        .groupBy("pivot")
+        .agg(F.max(F.struct("blocks", "component")).alias("main"), F.sum("blocks").alias("blocks"))
+        .where("blocks > main.blocks")
+    )
+    places = {
+        "outside": F.expr("component != main.component"),
+        "outer_blocks": F.expr("ceil(blocks - main.blocks)"),
+        "inner_blocks": F.expr("ceil(main.blocks)"),
+    }
+    return materialize(members.join(splittable(circles), "pivot").withColumns(places).drop("main", "blocks"))
 
-    def members(batches: Batches) -> Iterator[tuple]:
-        for block in blocks(batches):
-            *columns, data = block.to_pydict().values()
-            yield from (member for member in zip(*columns, rule.shingle_sets(data)) if len(member[-1]))
 
-    def links(batches: Batches) -> Batches:
-        tiles = itertools.groupby(members(batches), operator.itemgetter(0))
-        found = (link for _, tile in tiles for link in _tile_links(list(tile), rule))
-        while some := list(itertools.islice(found, 10_000)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "parent"])
+def _reaches(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The ``reach`` of each ``doc_id`` and ``size``: the largest set of another component that it could match.
 
+    Two sets match only if they have ``t / (1 + t)`` of their summed sizes in common, and that is at
+    most what one of them shares with all other components together.
+    """
+    holders = texts.join(members.select("doc_id", "component").distinct().hint("shuffle_hash"), "doc_id")
+    sets = materialize(holders.select("doc_id", "component", shingles("data", rule).alias("shingles")))
+    held = sets.selectExpr("doc_id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    widespread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
+    part, whole = rule.threshold.as_integer_ratio()
     return (
-        seats.join(texts, "doc_id")
-        .select("tile", "doc_id", "component", "side", "data")
-        .repartition(task_count(seats.sparkSession), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(links, "node long, parent long")
+        held.join(splittable(widespread), "shingle")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(rule.reached(F.col("count"), F.col("size")))
+        .selectExpr("doc_id", "size", f"count * {part + whole} div {part} - size AS reach")
     )
 
 
-def _followers(signed: DataFrame) -> DataFrame:
-    """Every member of a bucket but its ``pivot``, and how many such ``followers`` it has."""
-    members = signed.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), (F.count("*") - 1).alias("followers"))
-        .where("followers > 0")
-    )
-    return members.join(splittable(shared), "bucket").where("doc_id != pivot")
-
-
-def _pivot_seats(followers: DataFrame) -> DataFrame:
-    pairs = followers.select("pivot", "doc_id").distinct()
-    seats = f"stack(2, pivot, pivot, {LEFT}, doc_id, doc_id, {RIGHT}) AS (doc_id, component, side)"
-    return pairs.selectExpr("array(pivot, doc_id) AS tile", seats)
+def _within_reach(members: DataFrame) -> DataFrame:
+    """The members that could match another of their circle. Of two that do, the smaller reaches its own size."""
+    smallest = members.where("reach >= size").groupBy("pivot").agg(F.min("size").alias("smallest"))
+    return materialize(members.join(splittable(smallest), "pivot").where("reach >= smallest").drop("smallest"))
 
 
-def _in_open_buckets(members: DataFrame, *totals) -> DataFrame:
-    """The members of buckets that span several components, with the smallest as ``main``."""
-    spans = members.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last"), *totals)
-    return members.join(splittable(spans.where("main < last").drop("last")), "bucket")
+def _outsiders_and_typical(members: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Each circle's outsiders and one inner block, for which lots of members send the one of widest reach."""
+    shown = ["doc_id", "component", "outer_blocks"]
+    lot = F.expr(f"pmod(hash(doc_id), greatest({rule.tile_shingles} div size, 1))")
+    widest = F.max(F.struct(F.col("reach") / F.col("size"), *shown)).alias("widest")
+    typical = members.groupBy("pivot", lot).agg(widest).selectExpr("pivot", "widest.*", "false AS outside")
+    sides = [side.select("pivot", *shown, "outside") for side in (members.where("outside"), typical)]
+    return DataFrame.union(*sides).withColumn("inner_blocks", F.lit(1))
 
 
-def _able_to_match(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Id and ``size`` of the texts that share enough of their shingles with the others taken together."""
+def _links(circles: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Links that connect every two members of a circle that match."""
+    around_pivot = circles.selectExpr("*", "doc_id AS component", "doc_id != pivot AS outside", "1 AS inner_blocks")
+    components = connected_components(confirm_links(around_pivot, texts, rule, among_outsiders=False))
 
-    def shingle(batches: Batches) -> Batches:
-        for block in blocks(batches):
-            sets = [own.view(np.int64) for own in rule.shingle_sets(block["data"].to_pylist())]
-            yield pa.record_batch({"doc_id": block["doc_id"], "hashes": pa.array(sets, pa.list_(pa.int64()))})
+    members = _unsettled(_with_component(circles.where("doc_id != pivot"), components), rule)
+    if members.isEmpty():
+        return components
+    members = materialize(members.join(_reaches(members, texts, rule), ["doc_id", "size"]))
+    members = _unsettled(_within_reach(members), rule)
 
-    def keep_able(batches: Batches) -> Batches:
-        suspected = repeats.open()
-        for block in blocks(batches):
-            sets = rule.shingle_sets(block["data"].to_pylist())
-            bounds = np.cumsum([0, *map(len, sets)])
-            shared = np.diff(np.cumulative_sum(suspected(np.concatenate(sets)), include_initial=True)[bounds])
-            sized = pa.record_batch({"doc_id": block["doc_id"], "size": np.diff(bounds)})
-            yield sized.filter(pa.array(rule.reached(shared, np.diff(bounds))))
-
-    repeats = find_repeats(materialize(texts.mapInArrow(shingle, "doc_id long, hashes array<long>")))
-    return texts.mapInArrow(keep_able, "doc_id long, size long")
-
-
-def _tile_seats(members: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Seats that bring together every two members of a bucket, unless both are in its main component.
-
-    Members are dealt into blocks: first those outside the main component, then those in it. A tile
-    is a pair of blocks.
-    """
-    members = _in_open_buckets(members).withColumn("outside", F.col("component") != F.col("main"))
-    block_counts = members.groupBy("bucket").agg(
-        F.expr(f"ceil(sum(if(outside, size, 0)) / {rule.tile_shingles}) AS outer"),
-        F.expr(f"ceil(sum(if(outside, 0, size)) / {rule.tile_shingles}) AS inner"),
-    )
-    block = "if(outside, pmod(xxhash64(doc_id), outer), outer + pmod(xxhash64(doc_id), inner))"
-    return (
-        members.join(splittable(block_counts), "bucket")
-        .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr("explode(sequence(0, outer + if(outside, inner, 0) - 1))"))
-        .selectExpr(
-            "array(bucket, least(block, other), greatest(block, other)) AS tile",
-            "doc_id",
-            "component",
-            f"if(block <= other, {LEFT}, 0) + if(block >= other, {RIGHT}, 0) AS side",
-        )
-    )
+    crowded = members.where(F.col("outer_blocks") > MANY_BLOCKS)
+    if not crowded.isEmpty():
+        trial = confirm_links(_outsiders_and_typical(crowded, rule), texts, rule, among_outsiders=False)
+        components = connected_components(components.union(trial))
+        members = _unsettled(_with_component(members, components), rule)
+    return components.union(confirm_links(members, texts, rule, among_outsiders=True))
 
 
 def find_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
@@ -230,33 +130,15 @@ def find_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(
     Rows that share an id stay or go together. A row without an id is not compared, and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
-    signed_types = "doc_id long, n_shingles long, set_digest binary, buckets array<long>"
-    signed = materialize(texts.mapInArrow(functools.partial(_sign, rule=rule), signed_types))
-    compared = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-
+    signed = materialize(sign(texts, rule))
+    compared = signed.where("size > 0 AND doc_id IS NOT NULL")
     firsts = compared.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
-    with_first = compared.join(splittable(firsts), "set_digest")
+    with_first = materialize(compared.join(splittable(firsts), "set_digest").drop("set_digest"))
     equal_sets = with_first.where("doc_id != first_id").select("doc_id", "first_id")
-    followers = materialize(_followers(with_first.where("doc_id = first_id")))
-
-    seats = _pivot_seats(followers)
-    texts = materialize(texts.join(seats.select("doc_id").distinct(), "doc_id", "left_semi"))
-    stars = connected_components(_compare(seats, texts, rule))
-
-    members = (
-        followers.where("followers > 1")
-        .join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("bucket", "doc_id", F.coalesce("parent", "doc_id").alias("component"))
-    )
-    members = materialize(_in_open_buckets(members).drop("main"))
-    texts = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
-    members = materialize(members.join(_able_to_match(texts, rule), "doc_id"))
-    further = _compare(_tile_seats(members, rule), texts, rule)
 
-    components = connected_components(stars.union(further).union(equal_sets))
-    return signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("parent", "doc_id").alias("component_id"),
-        F.col("parent").isNull().alias("kept"),
+    circles = materialize(_circles(with_first.where("doc_id = first_id"), rule))
+    candidates = materialize(join_findings(texts, circles.select("doc_id"), ["doc_id"], "left_semi"))
+    components = connected_components(_links(circles, candidates, rule).union(equal_sets))
+    return _with_component(signed, components).selectExpr(
+        "doc_id", "size AS n_shingles", "component AS component_id", "component <=> doc_id AS kept"
     )
