@@ -34,7 +34,8 @@ def test_held_out_texts_and_odd_rows(spark):
 def test_a_later_link_reads_the_probability_before_it(spark):
     chain = {"insult": Link({"zorblax": 8.0}, {}, -4.0), "toxic": Link({}, {"_probability_0": 6.0}, -3.0)}
     row = score_categories(documents(spark, ["ZORBLAX! zorblax"]), chain).first()
-    insult = 1 / (1 + np.exp(-4))
+    # The word occurs twice among five terms, two of them stems.
+    insult = 1 / (1 + np.exp(4 - 8 * 2 * 1000 / 1005))
     assert np.allclose([row.insult_probability, row.toxic_probability], [insult, 1 / (1 + np.exp(3 - 6 * insult))])
 
 

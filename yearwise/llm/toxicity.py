@@ -18,8 +18,9 @@ from yearwise.llm.corpus import stratified_sample
 from yearwise.session import side_by_side
 from yearwise.sources.scratch import materialize
 
-# A term is a word, or a run of symbols.
-TERM = r"[a-z0-9\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+# A term is a word, a run of symbols, or the stem of a longer word, which also covers its unseen forms.
+WORD_OR_SYMBOLS = r"([a-z0-9\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+)"
+STEM = r"([a-z\p{L}]{5})[a-z\p{L}]+"
 
 _SHORT_TEXT_TERMS = 1000
 _SHINGLE_TERMS = 5
@@ -69,7 +70,8 @@ Chain = Mapping[str, Link]
 
 
 def _with_terms(docs: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM), 0)
+    text = F.lower(F.coalesce("text", F.lit("")))
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(kind)) for kind in (WORD_OR_SYMBOLS, STEM)])
     # A generator keeps the optimizer from splitting the text again wherever the terms are used.
     return docs.withColumn("_terms", F.explode(F.array(found)))
 
