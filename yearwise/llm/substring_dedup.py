@@ -2,8 +2,9 @@
 
 A suffix array only finds the repeats within its shard, so equal windows must meet. Each window
 takes as its *anchor* the smallest hash among its shorter substrings, which depends on its content
-alone. Neighbouring windows mostly agree and travel together, as one *segment*, to the anchor's
-shard. Segments whose anchor occurs only once cannot repeat and stay where they are.
+alone. A window whose anchor occurs only once cannot repeat and stays where it is. Every other
+anchor picks one of the places that hold it as its *home*, and a home lies in one shard. The anchors
+of a repeated passage pick the same home, so its windows travel there together, as one *segment*.
 
 An anchor can be too common for a shard. Its identical segments are then merged, and the different
 ones are searched again under longer anchors, which tell them apart. The longest is the window
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 
 from yearwise.llm.batches import Batches, blocks, run_starts
 from yearwise.llm.corpus import ROW_KEY, ROW_KEY_TYPES, keyed, splittable, text_bytes
+from yearwise.llm.findings import join_findings
 from yearwise.llm.induced_sort import permuted_common_prefixes, suffix_array
 from yearwise.session import task_count
 from yearwise.sources.scratch import materialize
 
 SHARD_BYTES = 2 << 20
+# A home is a stretch of one text of this length, which bounds how many anchors can pick it.
+HOME_BYTES = 8 << 10
 
 _PLACE = [*ROW_KEY, "offset"]
 _PLACE_TYPES = f"{ROW_KEY_TYPES}, offset long"
@@ -70,39 +74,51 @@ def _anchor_runs(batches: Batches, width: int, anchor_bytes: int) -> Batches:
             rows, starts, ends = (column[cuts[:-1] < ends] for column in (rows, cuts[:-1], ends))
             anchors = hashes[least[starts] & 0xFFFFFFFF].view(np.int64)
             sightings = 1 + (least[starts] != least[ends - 1])
-            found.append((rows, anchors, base + starts - bounds[rows], ends - starts + width - 1, sightings))
+            shifts = base - bounds[rows]
+            found.append((rows, anchors, shifts + starts, shifts + ends + width - 1, sightings))
         if found:
             rows, *columns = np.concatenate(found, axis=1)
-            names = [*_PLACE, "anchor", "start", "length", "sightings"]
+            names = [*_PLACE, "anchor", "start", "end", "sightings"]
             yield pa.record_batch([*block.select(_PLACE).take(rows).columns, *columns], names)
 
 
 def _cut_segments(batches: Batches) -> Batches:
+    """Cut out each text's ``runs``. Overlapping neighbours with one home are joined, unless it is crowded."""
     for block in blocks(batches):
         texts, rows = block["data"].to_pylist(), block["runs"].value_parent_indices().to_numpy()
-        anchors, starts, lengths, totals = (field.to_numpy() for field in block["runs"].flatten().flatten())
-        data = [texts[row][start : start + length] for row, start, length in zip(rows, starts, lengths)]
-        columns = [block["offset"].to_numpy()[rows] + starts, anchors, totals, pa.array(data, pa.binary())]
+        starts, ends, homes, crowded = map(np.asarray, block["runs"].flatten().flatten())
+        apart = (rows[1:] != rows[:-1]) | (homes[1:] != homes[:-1]) | (starts[1:] > ends[:-1])
+        firsts = np.flatnonzero(np.append(True, apart | crowded[1:] | crowded[:-1]))
+        rows, starts, ends = rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
+        data = pa.array([texts[row][start:end] for row, start, end in zip(rows, starts, ends)], pa.binary())
+        columns = [block["offset"].to_numpy()[rows] + starts, homes[firsts], crowded[firsts], data]
         owners = block.select(ROW_KEY).take(rows)
-        yield pa.record_batch([*owners.columns, *columns], [*_PLACE, "anchor", "total", "data"])
+        yield pa.record_batch([*owners.columns, *columns], [*_PLACE, "home", "crowded", "data"])
 
 
-def _suspected_segments(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """The segments whose anchor is seen more than once, with the ``total`` of its sightings."""
+def _suspected_segments(texts: DataFrame, width: int, anchor_bytes: int, crowd: int) -> DataFrame:
+    """The segments whose anchors recur. One that is seen over ``crowd`` times is ``crowded``, and its own home."""
     runs = materialize(
         texts.mapInArrow(
             lambda batches: _anchor_runs(batches, width, anchor_bytes),
-            f"{_PLACE_TYPES}, anchor long, start long, length long, sightings long",
+            f"{_PLACE_TYPES}, anchor long, start long, end long, sightings long",
         )
     )
-    recurring = runs.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1")
+    stretch = F.xxhash64(*_PLACE, F.expr(f"start div {HOME_BYTES}"))
+    homes = (
+        runs.groupBy("anchor")
+        .agg(F.sum("sightings").alias("total"), F.min(stretch).alias("home"))
+        .where("total > 1")
+        .withColumn("crowded", F.col("total") > crowd)
+        .selectExpr("anchor", "if(crowded, anchor, home) AS home", "crowded")
+    )
     wanted = (
-        runs.join(splittable(recurring), "anchor")
+        runs.join(splittable(homes), "anchor")
         .groupBy(*_PLACE)
-        .agg(F.sort_array(F.collect_set(F.struct("anchor", "start", "length", "total"))).alias("runs"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "home", "crowded"))).alias("runs"))
     )
-    segment_types = f"{_PLACE_TYPES}, anchor long, total long, data binary"
-    return materialize(texts.join(wanted, _PLACE).mapInArrow(_cut_segments, segment_types))
+    segment_types = f"{_PLACE_TYPES}, home long, crowded boolean, data binary"
+    return materialize(join_findings(texts, wanted, _PLACE).mapInArrow(_cut_segments, segment_types))
 
 
 def _search_shard(places: dict[bytes, list[tuple]], width: int) -> pa.RecordBatch:
@@ -131,7 +147,7 @@ def _search_shard(places: dict[bytes, list[tuple]], width: int) -> pa.RecordBatc
 
 
 def _search_partition(batches: Batches, width: int) -> Batches:
-    """Fill one shard after another with whole anchors, which arrive sorted."""
+    """Fill one shard after another with whole homes, which arrive sorted."""
     rows = (row for block in blocks(batches) for row in zip(*block.to_pydict().values()))
     places, size = defaultdict(list), 0
     for _, segments in itertools.groupby(rows, operator.itemgetter(0)):
@@ -147,9 +163,9 @@ def _search_partition(batches: Batches, width: int) -> Batches:
 
 def _search_shards(segments: DataFrame, width: int) -> DataFrame:
     return (
-        segments.select("anchor", "data", *_PLACE)
-        .repartition(task_count(segments.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
+        segments.select("home", "data", *_PLACE)
+        .repartition(task_count(segments.sparkSession), "home")
+        .sortWithinPartitions("home")
         .mapInArrow(lambda rows: _search_partition(rows, width), f"{ROW_KEY_TYPES}, start long, end long")
     )
 
@@ -157,13 +173,13 @@ def _search_shards(segments: DataFrame, width: int) -> DataFrame:
 def _search(texts: DataFrame, width: int, anchors: Sequence[int], crowd: int) -> Iterator[DataFrame]:
     """Tables of repeated spans, which may overlap."""
     for anchor_bytes in anchors:
-        segments = _suspected_segments(texts, width, anchor_bytes)
-        yield _search_shards(segments.where(F.col("total") <= crowd), width)
-        crowded = segments.where(F.col("total") > crowd)
+        segments = _suspected_segments(texts, width, anchor_bytes, crowd)
+        yield _search_shards(segments.where("NOT crowded"), width)
+        crowded = segments.where("crowded")
         if crowded.isEmpty():
             return
         place = F.min(F.struct(*_PLACE)).alias("place")
-        variants = materialize(crowded.groupBy("anchor", "data").agg(F.count("*").alias("copies"), place))
+        variants = materialize(crowded.groupBy("home", "data").agg(F.count("*").alias("copies"), place))
         content = F.unhex(F.sha2("data", 256)).alias("content")
         end = (F.col("offset") + F.length("data")).alias("end")
         yield (
@@ -173,7 +189,7 @@ def _search(texts: DataFrame, width: int, anchors: Sequence[int], crowd: int) ->
         )
         texts = variants.select("place.*", "data")
     # Segments that differ although their whole windows hash alike are few: runs of one byte, by length.
-    yield _search_shards(variants.select("anchor", "place.*", "data"), width)
+    yield _search_shards(variants.select("home", "place.*", "data"), width)
 
 
 def _remove(data: bytes, spans: list[dict] | None) -> dict:
@@ -194,7 +210,7 @@ def _remove_spans(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(rows, result).add_column(0, "doc_id", block["doc_id"])
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, crowd: int = 1000) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, crowd: int = 100) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` bytes that also starts somewhere else.
 
     All occurrences go, within a document too, and no match crosses documents. An anchor with more
@@ -211,8 +227,6 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, crowd: int
     anchors = sorted({min_bytes // 4 + 1, min_bytes - min_bytes // 16, min_bytes})
     spans = functools.reduce(DataFrame.unionByName, _search(texts, min_bytes, anchors, crowd))
     by_row = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return (
-        docs.join(by_row, ROW_KEY, "left")
-        .select(F.col("doc_id").cast("long"), "data", "spans")
-        .mapInArrow(_remove_spans, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
-    )
+    marked = join_findings(docs, by_row, ROW_KEY, "left").select(F.col("doc_id").cast("long"), "data", "spans")
+    result_types = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+    return marked.mapInArrow(_remove_spans, result_types)
