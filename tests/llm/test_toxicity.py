@@ -1,9 +1,9 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, Babble, documents
 from tests.support.tables import rows_of, stored_rows
 from yearwise.llm import queries, toxicity
+from yearwise.llm.logistic import Features, fit_logistic
 from yearwise.llm.toxicity import Link, Training, score_categories, train_chain
 
 LABELS = "doc_id long, insult int, toxic int"
@@ -42,16 +42,26 @@ def test_a_later_link_reads_the_probability_before_it(spark):
 def test_later_links_learn_from_out_of_fold_probabilities(spark, monkeypatch):
     fed = []
 
-    def memorise(examples, inputs, training):
-        if "_probability_0" in inputs:
-            fed.extend(row[0] for row in examples.select("_probability_0").collect())
-        return Link({row[0]: 20.0 for row in examples.select(F.explode("_terms")).collect()}, {}, -10.0)
+    def memorise(terms, rates, inputs, labels, training):
+        fed.extend(inputs.get("_probability_0", ()))
+        return Link({}, {}, float(np.sum(labels == 1))), np.where(labels == 1, 0.9, 0.1)
 
     monkeypatch.setattr(toxicity, "_fit_link", memorise)
     docs = documents(spark, [f"word{n % 20}" for n in range(40)])
     chain = train_chain(docs, spark.createDataFrame([(n, 1, 1) for n in range(40)], LABELS), ["insult", "toxic"])
-    assert len(chain["insult"].terms) == 20
-    assert len(fed) == 40 and max(fed) < 0.001
+    # The link that stays has seen all twenty texts once each; no probability fed on comes from one that saw the text.
+    assert chain["insult"].intercept == 20
+    assert fed == [0.1] * 20 * (Training().folds + 1)
+
+
+def test_the_fit_is_where_the_penalised_loss_is_flat():
+    generator = np.random.default_rng(3)
+    dense = generator.poisson(0.2, (500, 30)) * generator.lognormal(0, 1, 30)
+    labels, weights = dense[:, :3].sum(axis=1) + generator.normal(size=500) > 1, generator.integers(0, 3, 500)
+    features = Features(*dense.nonzero(), dense[dense != 0], *dense.shape)
+    fitted, intercept = fit_logistic(features, labels, weights, 0.05, 30)
+    errors = weights * (1 / (1 + np.exp(-dense @ fitted - intercept)) - labels)
+    assert np.allclose([*(errors @ dense + 0.05 * fitted), errors.sum()], 0, atol=1e-3)
 
 
 def test_without_examples_or_with_one_class_every_text_gets_the_same_answer(spark):

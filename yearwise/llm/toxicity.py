@@ -5,17 +5,19 @@ categories before it. In training, those probabilities come from models that hav
 example, so a later link trusts them only as far as they hold on new text.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+import functools
+import itertools
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Interaction, VectorAssembler
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearwise.llm.corpus import stratified_sample
-from yearwise.session import side_by_side
+from yearwise.llm.logistic import Features, fit_logistic, sigmoid
 from yearwise.sources.scratch import materialize
 
 # A term is a word, a run of symbols, or the stem of a longer word, which also covers its unseen forms.
@@ -24,7 +26,8 @@ STEM = r"([a-z\p{L}]{5})[a-z\p{L}]+"
 
 _SHORT_TEXT_TERMS = 1000
 _SHINGLE_TERMS = 5
-_EXAMPLES_PER_TASK = 5000
+_UNLABELLED = -1
+_SURE_LOG_ODDS = 10.0
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,7 @@ class Link:
         if self.terms:
             pairs = " ".join(f"{term}\t{weight!r}" for term, weight in self.terms.items())
             weights = F.str_to_map(F.lit(pairs), F.lit(" "), F.lit("\t")).cast("map<string, double>")
-            known = F.filter("_terms", lambda term: term.isin(*self.terms))
-            margin += _scale() * F.aggregate(known, F.lit(0.0), lambda total, term: total + weights[term])
+            margin += _scale() * F.aggregate(_among(self.terms), F.lit(0.0), lambda total, term: total + weights[term])
         return 1 / (1 + F.exp(-margin))
 
 
@@ -50,10 +52,10 @@ class Link:
 class Training:
     """How a chain is fitted.
 
-    It learns from at most ``max_examples`` documents for each combination of labels. A link weighs
-    up to ``max_terms`` terms that raise the odds of its category ``min_lift``-fold, with a
-    likelihood-ratio statistic of ``min_evidence``, by default that of p = 0.001. ``penalty`` is the
-    ridge on the summed log loss.
+    It learns from at most ``max_examples`` documents for each combination of labels, of which
+    the counts of at most ``max_terms`` terms are collected. A link weighs the terms that raise the
+    odds of its category ``min_lift``-fold, with a likelihood-ratio statistic of ``min_evidence``,
+    by default that of p = 0.001. ``penalty`` is the ridge on the summed log loss.
     """
 
     max_examples: int = 5000
@@ -81,45 +83,12 @@ def _scale() -> Column:
     return _SHORT_TEXT_TERMS / (F.size("_terms") + _SHORT_TEXT_TERMS)
 
 
-def _telling_terms(examples: DataFrame, share: float, training: Training) -> list[str]:
-    """The terms whose holders are positive far more often than the ``share`` of all examples, and surely so."""
-    holders, hits = F.count("*"), F.sum("label")
-    outcomes = [(hits, share), (holders - hits, 1 - share)]
-    evidence = 2 * sum(F.nvl(seen * F.log(seen / (holders * odds)), F.lit(0.0)) for seen, odds in outcomes)
-    lifted = hits * (1 - share) >= training.min_lift * share * (holders - hits)
-    scored = (
-        examples.select("label", F.explode(F.array_distinct("_terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.when(lifted, evidence).alias("evidence"))
-        .where(F.col("evidence") >= training.min_evidence)
-    )
-    return [row.term for row in scored.orderBy(F.desc("evidence"), "term").head(training.max_terms)]
-
-
-def _fit_link(examples: DataFrame, inputs: Sequence[str], training: Training) -> Link:
-    """Fit the column ``label``. The rarer class weighs more, but the other still wins without evidence."""
-    examples = examples.where("label IS NOT NULL").withColumn("scale", _scale())
-    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, total):
-        return Link({}, {}, 10.0 if positives else -10.0)
-    odds, terms = positives / (total - positives), _telling_terms(examples, positives / total, training)
-    if terms:
-        examples = CountVectorizerModel.from_vocabulary(terms, "_terms", "counts").transform(examples)
-        examples = Interaction(inputCols=["counts", "scale"], outputCol="rates").transform(examples)
-    elif not inputs:
-        return Link({}, {}, math.log(odds))
-    assembler = VectorAssembler(inputCols=[*inputs, "rates"] if terms else inputs, outputCol="features")
-    weight = F.when(F.col("label") == 1, odds**-0.5).otherwise(1.0)
-    vectors = assembler.transform(examples).select("features", "label", weight.alias("weight"))
-    model = LogisticRegression(
-        weightCol="weight", regParam=training.penalty / total, standardization=False, maxIter=training.iterations
-    ).fit(vectors.repartition(1 + total // _EXAMPLES_PER_TASK))
-    weights = model.coefficients.toArray().tolist()
-    return Link(dict(zip(terms, weights[len(inputs) :])), dict(zip(inputs, weights)), model.intercept)
-
-
-def _without_copies(examples: DataFrame, answers: Sequence[str], folds: int) -> DataFrame:
-    """One example of those with the same smallest shingle hash and labels, and a ``fold`` by that hash.
+def _among(terms: Iterable[str]) -> Column:
+    return F.filter("_terms", lambda term: term.isin(list(terms)))
+
+
+def _without_copies(examples: DataFrame, answers: Sequence[str]) -> DataFrame:
+    """One example of those with the same labels and ``least`` shingle hash, which also decides the fold.
 
     Copies would pass off every word of one text as evidence, and carry it into other folds.
     """
@@ -129,10 +98,69 @@ def _without_copies(examples: DataFrame, answers: Sequence[str], folds: int) ->
         examples.withColumn("least", F.nvl(F.array_min(hashes), F.lit(0)))
         .withColumn("turn", turn)
         .where("turn = 1")
-        .select("_terms", *answers, F.pmod("least", folds).alias("fold"))
+        .select("_terms", "least", *answers)
     )
 
 
+def _telling_terms(examples: DataFrame, answers: Sequence[str], training: Training) -> tuple[list[str], np.ndarray]:
+    """The vocabulary, and which of it tells of a category without the help of a fold: by category, fold and term.
+
+    The fold after the last holds no examples.
+    """
+    fold, folds = F.pmod("least", training.folds), range(training.folds + 1)
+    labels = [F.when((F.col(name) != _UNLABELLED) & (fold != out), F.col(name)) for name in answers for out in folds]
+
+    def evidence(label: Column, share: float | None) -> Column:
+        holders, hits, share = F.count(label), F.sum(label), share or 0.0
+        outcomes = [(hits, holders * share), (holders - hits, holders * (1 - share))]
+        statistic = 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) for seen, expected in outcomes)
+        return F.when(hits * (1 - share) > training.min_lift * share * (holders - hits), statistic).otherwise(0.0)
+
+    strongest = (
+        examples.withColumn("term", F.explode(F.array_distinct("_terms")))
+        .groupBy("term")
+        .agg(F.array(*map(evidence, labels, examples.agg(*map(F.avg, labels)).first())).alias("evidence"))
+        .where(F.array_max("evidence") >= training.min_evidence)
+        .orderBy(F.desc(F.array_max("evidence")), "term")
+        .head(training.max_terms)
+    )
+    telling = np.array([row.evidence for row in strongest]).T >= training.min_evidence
+    return [row.term for row in strongest], telling.reshape(len(answers), len(folds), len(strongest))
+
+
+def _term_rates(examples: DataFrame, keys: Sequence[str], vocabulary: Sequence[str]) -> tuple[np.ndarray, Features]:
+    """The integer ``keys`` that tell the examples apart, column by column, and their scaled term counts."""
+    found = (
+        examples.select(*keys, _scale().alias("scale"), F.explode_outer(_among(vocabulary)).alias("term"))
+        .groupBy(*keys, "term")
+        .agg(F.sum("scale").alias("rate"))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in (*keys, "term")])
+    )
+    distinct, rows = np.unique([found[key].to_numpy() for key in keys], axis=1, return_inverse=True)
+    columns = pc.index_in(found["term"], pa.array(vocabulary, pa.string()))
+    entries = pa.table({"row": rows, "column": columns, "rate": found["rate"]}).drop_null()
+    return distinct, Features(*[part.to_numpy() for part in entries.columns], distinct.shape[1], len(vocabulary))
+
+
+def _fit_link(
+    terms: Sequence[str], rates: Features, inputs: Mapping[str, np.ndarray], labels: np.ndarray, training: Training
+) -> tuple[Link, np.ndarray]:
+    """A link fitted to the labelled examples, and its probability for all of them.
+
+    The rarer class weighs more, but the other still wins without evidence.
+    """
+    positives, negatives = np.sum(labels == 1), np.sum(labels == 0)
+    if not (positives and negatives):
+        intercept = _SURE_LOG_ODDS if positives else -_SURE_LOG_ODDS
+        return Link({}, {}, intercept), sigmoid(np.full(len(labels), intercept))
+    features = functools.reduce(Features.beside, inputs.values(), rates)
+    weights = (labels == 0) + (labels == 1) * np.sqrt(negatives / positives)
+    fitted, intercept = fit_logistic(features, labels, weights, training.penalty, training.iterations)
+    link = Link(dict(zip(terms, fitted.tolist())), dict(zip(inputs, fitted[len(terms) :].tolist())), intercept)
+    return link, sigmoid(features.margins(fitted) + intercept)
+
+
 def train_chain(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training = Training()
 ) -> Chain:
@@ -146,21 +174,21 @@ def train_chain(
     flags = [F.max(F.col(name).cast("boolean").cast("int")).alias(n) for name, n in zip(categories, answers)]
     labels = labels.groupBy("doc_id").agg(*flags).join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = stratified_sample(labels.dropna("all", subset=answers), answers, training.max_examples, training.seed)
-    sample = _with_terms(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    examples = materialize(_without_copies(sample, answers, training.folds))
-
-    chain, inputs = {}, []
-    for number, (category, answer) in enumerate(zip(categories, answers)):
-        labelled = examples.withColumn("label", F.col(answer))
-        held_out = range(training.folds) if number + 1 < len(categories) else ()
-        subsets = [labelled, *[labelled.where(F.col("fold") != fold) for fold in held_out]]
-        chain[category], *by_fold = side_by_side(
-            docs.sparkSession, lambda subset: _fit_link(subset, inputs, training), subsets
-        )
-        if by_fold:
-            unseen = [F.when(F.col("fold") == fold, link.probability()) for fold, link in enumerate(by_fold)]
-            inputs.append(f"_probability_{number}")
-            examples = materialize(examples.withColumn(inputs[-1], F.coalesce(*unseen)))
+    sample = _with_terms(docs.select("doc_id", "text").join(F.broadcast(chosen.fillna(_UNLABELLED)), "doc_id"))
+    examples = materialize(_without_copies(sample, answers))
+    vocabulary, telling = _telling_terms(examples, answers, training)
+    (least, *answered), rates = _term_rates(examples, ["least", *answers], vocabulary)
+
+    chain, inputs = {}, {}
+    for number, category in enumerate(categories):
+        out_of_fold = np.zeros(rates.examples)
+        # The last fit holds nothing out, and is the one that stays in the chain.
+        for fold, wanted in enumerate(telling[number]):
+            held_out, terms = least % training.folds == fold, list(itertools.compress(vocabulary, wanted))
+            known = np.where(held_out, _UNLABELLED, answered[number])
+            chain[category], probabilities = _fit_link(terms, rates.only(wanted), inputs, known, training)
+            out_of_fold[held_out] = probabilities[held_out]
+        inputs[f"_probability_{number}"] = out_of_fold
     return chain
 
 
