@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearwise.llm.corpus import ROW_KEY, keyed, splittable
+from yearwise.llm.findings import join_findings
 from yearwise.sources.scratch import materialize
 
 # Everything in ASCII but letters and digits separates words.
@@ -144,10 +145,8 @@ def find_contamination(
         )
     )
     return (
-        keyed(docs)
-        .drop("hit_words", "item_ids")
+        join_findings(keyed(docs).drop("hit_words", "item_ids"), hits, ROW_KEY, "left")
         .withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
-        .join(hits, ROW_KEY, "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
         .drop(*ROW_KEY)
     )
