@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearwise.llm.decontamination import find_contamination
+from yearwise.llm.findings import join_findings
 from yearwise.llm.line_dedup import drop_repeated_lines
 from yearwise.llm.mixing import mixed_texts
 from yearwise.llm.near_dedup import find_near_duplicates
@@ -46,7 +47,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and all rows without words or id."""
-    return _restored(_shielded(docs).join(find_near_duplicates(docs).where("NOT kept"), "doc_id", "left_anti"))
+    copies = find_near_duplicates(docs).where("NOT kept").select("doc_id")
+    return _restored(join_findings(_shielded(docs), copies, ["doc_id"], "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
