@@ -13,9 +13,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearwise.functions.search import last_index_where
 from yearwise.llm.batches import Batches, blocks, word_spans
 from yearwise.llm.corpus import ROW_KEY, keyed, text_bytes
 from yearwise.session import task_count
@@ -115,17 +116,14 @@ def _with_total_before(
     )
 
 
-def _schedule(rows: DataFrame, block_counts: Sequence[int], stretches: int) -> DataFrame:
+def _schedule(spark: SparkSession, block_counts: Sequence[int], stretches: int) -> DataFrame:
     """Each ``slot`` with the ``number`` of its source and its rank in that source as ``block``."""
-    spark, bounds, slots = rows.sparkSession, np.cumsum(block_counts), sum(block_counts)
-
-    @F.arrow_udf("long")
-    def source_at(points: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, points.to_numpy(), "right"))
-
+    slots, bounds = sum(block_counts), F.from_json(F.lit(str(np.cumsum(block_counts).tolist())), "array<long>")
     modulus = max(slots, 1)
     point = (F.col("slot").cast("decimal(19)") * golden_stride(modulus) % modulus).cast("long")
-    assigned = spark.range(0, slots, 1, task_count(spark)).toDF("slot").withColumn("number", source_at(point))
+    number = last_index_where(lambda at: F.try_element_at(bounds, at) <= F.col("point"), len(block_counts))
+    points = spark.range(0, slots, 1, task_count(spark)).toDF("slot").withColumn("point", point)
+    assigned = points.select("slot", number.cast("long").alias("number"))
     stretch = F.expr(f"slot div {-(-modulus // stretches)}")
     ranked = _with_total_before(assigned, ["number"], stretch, ["slot"], F.lit(1))
     return ranked.withColumnRenamed("before", "block")
@@ -159,7 +157,7 @@ def plan_mix(
     )
     rows = materialize(rows.drop("name"))
 
-    stretches = 4 * task_count(spark)
+    stretches, block_counts = 4 * task_count(spark), [-(-round(targets[name]) // block_words) for name in sources]
     passes = (
         rows.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) div source_size))"))
@@ -175,7 +173,7 @@ def plan_mix(
         .where("start < end")
         .withColumn("block", F.expr(f"explode(sequence(start div {block_words}, (end - 1) div {block_words}))"))
         .withColumn("first", F.expr(f"greatest(start, block * {block_words})"))
-        .join(_schedule(rows, [-(-round(targets[s]) // block_words) for s in sources], stretches), ["number", "block"])
+        .join(_schedule(spark, block_counts, stretches), ["number", "block"])
         .selectExpr(
             "slot",
             f"first - block * {block_words} AS position",
