@@ -142,7 +142,7 @@ def apply_record_log(changes: DataFrame, target: str, initial: RelationalStore |
     draft = Draft(spark, target)
     records = draft.write(tables)["economic_indicators"]
     receipts = created.select("seq", *FACT_KEY).join(records, list(FACT_KEY)).select("seq", "id", *FACT_KEY)
-    return draft.publish({"created": receipts, LEDGER: _ledger(changes, receipts, previous)})
+    return draft.publish({LEDGER: _ledger(changes, draft.write({"created": receipts})["created"], previous)})
 
 
 def apply_document_log(changes: DataFrame, target: str, initial: DataFrame | None = None) -> Snapshot:
@@ -168,7 +168,7 @@ def apply_document_log(changes: DataFrame, target: str, initial: DataFrame | Non
     draft = Draft(spark, target)
     new_ids = draft.write(tables)["economic_records"].select("_id").where(F.col("_id").startswith(prefix))
     receipts = document_changes.receipts(log, prefix).join(new_ids, "_id").select("seq", "_id")
-    return draft.publish({"created": receipts, LEDGER: _ledger(changes, receipts, previous)})
+    return draft.publish({LEDGER: _ledger(changes, draft.write({"created": receipts})["created"], previous)})
 
 
 def commit_logs(stores: BothStores, record_log: DataFrame, document_log: DataFrame, target: str) -> Snapshot:

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A JSON object that names a field twice does not count as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Listing a table's few dozen year folders is not worth a Spark job on every read.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs compile hundreds of classes, and streams compile the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site per expression dominates the planning of wide projections.
