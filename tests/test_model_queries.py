@@ -208,7 +208,8 @@ def test_forecast_with_saved_models(result, data_dir):
     train = sql_frame(data_dir, series_sql.CHRONOLOGICAL_SPLIT).sort_values("gdp_ma_5")
     records = sql_frame(data_dir, "SELECT * FROM economic_indicators ORDER BY country_id, year")
     for name in ("gdp", "population", "final_consumption_expenditure"):
-        records[name] = records[name].astype(float).groupby(records.country_id).transform(lambda x: x.interpolate().bfill())
+        by_country = records[name].astype(float).groupby(records.country_id)
+        records[name] = by_country.transform(lambda values: values.interpolate().bfill())
     gdp = records.groupby("country_id").gdp
     records = records.assign(gdp_lag_1=gdp.shift(), gdp_ma_5=gdp.transform(lambda x: x.rolling(5).mean()))
     latest = records.dropna(subset=list(FEATURES)).groupby("country_id").tail(1)[["country_id", "year", *FEATURES]]

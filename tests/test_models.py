@@ -145,7 +145,8 @@ def test_an_mllib_forest_does_not_depend_on_partitions_or_segments(spark, cut_at
 
 def test_models_are_compared_on_one_named_country(spark, sample_dir, tmp_path):
     panel = read_table(spark, sample_dir, "wide_panel")
-    name, size = experiment.model_table(panel).groupBy("country_name").count().orderBy("count", "country_name").tail(1)[0]
+    sizes = experiment.model_table(panel).groupBy("country_name").count()
+    name, size = sizes.orderBy("count", "country_name").tail(1)[0]
     alone = training.compare_models(panel, str(tmp_path / "alone"), f" {name} ")["comparison"]
     among_all = training.compare_models_per_country(panel, str(tmp_path / "all"))["comparison"]
     scores = ["model", "train_rows", "test_rows", "rmse", "r2"]
@@ -162,7 +163,8 @@ def test_a_model_scores_with_the_fill_method_that_it_was_saved_with(spark, tmp_p
     series = Series.of(rows.toDF("key", "date", "gdp"), ["key"], ["date"])
     for fill, previous in (("carry", 10), ("interpolate", 20)):
         config = FeatureConfig("Date", "GDP", (), (1,), (), fill)
-        save_bundle(spark, ModelBundle(fill, LinearModel([1.0, 1.0], -1.0), ["GDP_lag_1", "month"], config), str(tmp_path))
+        saved = ModelBundle(fill, LinearModel([1.0, 1.0], -1.0), ["GDP_lag_1", "month"], config)
+        save_bundle(spark, saved, str(tmp_path))
         bundle = load_bundle(spark, str(tmp_path))
         assert score_latest(series, bundle).first().prediction == previous
         assert forecast_payloads(payloads, [bundle]).first().prediction == previous

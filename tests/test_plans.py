@@ -52,7 +52,8 @@ def test_rates_are_joined_only_to_the_latest_records(spark, sample_dir, capsys):
 
 def shuffled_rows(plan):
     """How many rows the shuffles of an executed plan wrote."""
-    inner = {"AdaptiveSparkPlan": "executedPlan"}.get(plan.nodeName(), "plan" if "QueryStage" in plan.nodeName() else "")
+    name = plan.nodeName()
+    inner = {"AdaptiveSparkPlan": "executedPlan"}.get(name, "plan" if "QueryStage" in name else "")
     children = [getattr(plan, inner)()] if inner else map(plan.children().apply, range(plan.children().size()))
     own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
     return own + sum(map(shuffled_rows, children))

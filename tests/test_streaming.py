@@ -1,6 +1,7 @@
 """Streams end up the same after stops, repeated batches, merged revisions and late input."""
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -47,21 +48,39 @@ def test_a_resumed_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path
     assert_same_rows(LiveTables(spark, target).read("latest"), expected)
 
 
-@pytest.mark.parametrize("query", STREAMS.values(), ids=STREAMS)
-def test_every_stream_ends_the_same_if_stopped_in_mid_batch_and_folded(spark, awkward_dir, monkeypatch, query):
-    expected, follow = rows_of(query(spark, awkward_dir)), LiveTables.follow
-
-    def stop_and_resume(*arguments):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Draft, "publish", stopping_in_the_second_batch(published=False))
-            follow(*arguments).awaitTermination()
-        return follow(*arguments)
-
-    monkeypatch.setattr(LiveTables, "follow", stop_and_resume)
-    folding = spark.newSession()
+@pytest.fixture(scope="module")
+def plain_and_stopped_runs(spark, awkward_dir):
+    """Each stream's result when left alone, and when it is stopped after its second batch has written."""
+    folding, follow = spark.newSession(), LiveTables.follow
     folding.conf.set(MERGE_INTERVAL_SETTING, "2")
     folding.conf.set(BUCKETS_SETTING, "3")
-    assert_same_rows(query(folding, awkward_dir), expected)
+
+    def stop_and_resume(live, stream, revise, trigger):
+        def revise_and_stop(batch, revision):
+            revise(batch, revision)
+            if revision.before.notes["batch"] == 0:
+                raise OSError("stopped")
+
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            follow(live, stream, revise_and_stop, trigger).awaitTermination()
+        return follow(live, stream, revise, trigger)
+
+    def run_all(session):
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(lambda n: rows_of(STREAMS[n](session, awkward_dir)), name) for name in STREAMS}
+
+    # A process's first stream sets up Spark's callbacks, which two must not do at once.
+    streams.stream_latest_documents(spark, awkward_dir)
+    plain = run_all(spark)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LiveTables, "follow", stop_and_resume)
+        return plain, run_all(folding)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_ends_the_same_if_stopped_in_mid_batch_and_folded(plain_and_stopped_runs, name):
+    plain, stopped = plain_and_stopped_runs
+    assert_same_rows(stopped[name].result(), plain[name].result())
 
 
 def test_a_redelivered_document_is_counted_once(spark, tmp_path):
