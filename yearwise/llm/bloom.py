@@ -2,7 +2,7 @@
 
 Both filters are sharded by hash and sized from the data, so their error rate does not rise with
 it. The once-seen shards never leave their tasks. The twice-seen shards are folded down to the
-size that the repeats need, and workers map them into memory.
+size that the repeats need, within a fixed bound, and workers map them into memory.
 """
 
 import functools
@@ -19,6 +19,8 @@ from yearwise.llm.shards import ArrayStore, Parcel, deliver, send
 
 BITS_PER_HASH = 16
 HASHES_PER_SHARD = 60_000_000
+# Bounds what every executor maps. Beyond some four billion repeats, more hashes are suspected falsely.
+MAX_MAPPED_BYTES = 8 << 30
 _PROBES = 5
 
 
@@ -56,9 +58,9 @@ class BloomFilter:
         places, bits = _locate(hashes)
         return self.words_at(places) & bits == bits
 
-    def fold(self) -> None:
-        """Halve the filter for as long as at most a quarter of its bits would be set."""
-        while len(self.words) > 1 and np.bitwise_count(self.words).mean() <= 8:
+    def fold(self, max_bytes: float) -> None:
+        """Halve the filter until it fits, and for as long as at most a quarter of its bits would be set."""
+        while len(self.words) > 1 and (self.words.nbytes > max_bytes or np.bitwise_count(self.words).mean() <= 8):
             self.words = np.bitwise_or(*np.split(self.words, 2))
 
 
@@ -104,7 +106,7 @@ def find_repeats(rows: DataFrame, bits_per_hash: float = BITS_PER_HASH) -> Repea
             seen[1:] |= hashes[1:] == hashes[:-1]
             twice.add(hashes[seen])
             once.add(hashes)
-        twice.fold()
+        twice.fold(MAX_MAPPED_BYTES / shards)
         store.write(f"twice-{shard}", words=twice.words)
 
     store.fill(deliver(send(rows.select("hashes"), pack), shards, build))
