@@ -1,35 +1,37 @@
 """Sharded, sorted hash arrays that map 64-bit keys to rows of counts.
 
-The remainder of a key picks its shard. There its first 16 bits select a short range, so only the
+The remainder of a key picks its shard. There its first bits select a short range, so only the
 bits after them are stored and searched. Equal rows of counts, which abound, are stored once.
 """
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from yearwise.llm.batches import groups, scramble
+from yearwise.llm.batches import groups, run_starts, scramble
 from yearwise.llm.shards import ArrayStore
 
-_CELL_BITS = 16
+_KEYS_PER_CELL = 32
+_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
-def column_hashes(matrix: np.ndarray) -> np.ndarray:
+def column_hashes(rows: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each column of non-negative integers."""
-    hashes = np.full(matrix.shape[1], 0x9E3779B97F4A7C15, np.uint64)
-    for row in matrix:
-        hashes = scramble(hashes + row.astype(np.uint64))
-    return hashes
+    hashes = np.ones(len(rows[0]), np.uint64)
+    for row in rows:
+        np.add(hashes, row, out=hashes, dtype=np.uint64, casting="unsafe")
+        hashes *= _FACTOR
+    return scramble(hashes)
 
 
 @dataclass(frozen=True)
 class HashArrays:
     """One table of a store.
 
-    With 32 ``stored_bits``, a shard of a million keys mistakes about four in a billion absent keys
-    for one of its own. With 64 it never does.
+    With 32 ``stored_bits``, it mistakes fewer than one in a hundred million absent keys for one of
+    its own. With 64 it never does.
     """
 
     store: ArrayStore
@@ -37,47 +39,57 @@ class HashArrays:
     shards: int
     stored_bits: int = 32
 
-    def _split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rests = (keys << _CELL_BITS) >> (64 - self.stored_bits)
-        return (keys >> (64 - _CELL_BITS)).astype(np.int64), rests.astype(f"uint{self.stored_bits}")
+    def _split(self, keys: np.ndarray, cell_count: int) -> tuple[np.ndarray, np.ndarray]:
+        bits = cell_count.bit_length() - 1
+        rests = (keys << bits) >> (64 - self.stored_bits)
+        return (keys >> (64 - bits)).view(np.int64), rests.astype(f"uint{self.stored_bits}")
 
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """In a task, store a shard's sorted keys and a column of ``values`` for each."""
-        cells, rests = self._split(keys)
-        identities = values[0] if len(values) == 1 else column_hashes(values)
-        distinct, codes = np.unique(identities, return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
+        cell_count = 2 << (len(keys) // (2 * _KEYS_PER_CELL)).bit_length()
+        cells, rests = self._split(keys, cell_count)
+        identities = column_hashes(values)
+        distinct = np.sort(identities)
+        distinct = distinct[run_starts(distinct)]
+        # Code 0 and its row of zeros answer for absent keys.
+        codes, rows = distinct.searchsorted(identities) + 1, np.zeros((len(distinct) + 1, len(values)), np.int64)
+        examples = np.empty(len(rows), np.int64)
         examples[codes] = np.arange(len(codes))
-        self.store.write(
-            f"{self.name}-{shard}",
-            bounds=np.searchsorted(cells, np.arange((1 << _CELL_BITS) + 1)).astype(np.int32),
-            rests=rests,
-            codes=codes.astype(np.min_scalar_type(len(distinct))),
-            values=values[:, examples].T.astype(np.int64).ravel(),
-        )
+        rows[1:] = values[:, examples[1:]].T
+        bounds = np.cumulative_sum(np.bincount(cells, minlength=cell_count), include_initial=True)
+        arrays = {"bounds": bounds, "codes": codes, "values": rows.ravel()}
+        narrow = {name: array.astype(np.min_scalar_type(array.max(initial=0))) for name, array in arrays.items()}
+        self.store.write(f"{self.name}-{shard}", rests=rests, **narrow)
 
     def values(self, shard: int, width: int) -> tuple[np.ndarray, np.ndarray]:
         """In a task, a shard's distinct columns of ``width`` values, and how many keys have each."""
         arrays = self.store.map(f"{self.name}-{shard}")
-        return arrays["values"].reshape(-1, width).T, np.bincount(arrays["codes"])
+        rows = arrays["values"].reshape(-1, width).astype(np.int64)
+        return rows.T, np.bincount(arrays["codes"], minlength=len(rows))
 
     def open(self, width: int) -> Callable[[np.ndarray], np.ndarray]:
-        """In a task, a function that gives a column of ``width`` values per key, zeros if absent."""
+        """In a task, a function that gives a column of ``width`` values for each of some keys, zeros if absent."""
         mapped = functools.cache(lambda shard: self.store.map(f"{self.name}-{shard}"))
 
+        def search(shard: int, keys: np.ndarray) -> np.ndarray:
+            rests, bounds, codes, values = mapped(shard).values()
+            if not len(rests):
+                return np.zeros((len(keys), width), values.dtype)
+            cells, wanted = self._split(keys, len(bounds) - 1)
+            at = bounds.take(cells).astype(np.int64)
+            left = bounds[1:].take(cells) - at
+            for _ in range(int(left.max() - 1).bit_length()):
+                half = left >> 1
+                left -= half
+                at += half * (rests.take(at + half, mode="clip") <= wanted)
+            present = (left > 0) & (rests.take(at, mode="clip") == wanted)
+            return values.reshape(-1, width).take(codes.take(at, mode="clip") * present, axis=0)
+
         def look_up(keys: np.ndarray) -> np.ndarray:
-            found = np.zeros((len(keys), width), np.int64)
-            for shard, places in groups(keys % self.shards):
-                bounds, rests, codes, values = mapped(shard).values()
-                if not len(rests):
-                    continue
-                cells, wanted = self._split(keys.take(places))
-                at, last = bounds.take(cells).astype(np.int64), bounds.take(cells + 1) - 1
-                for bit in reversed(range(int((last - at).max()).bit_length())):
-                    further = np.minimum(at + (1 << bit), last)
-                    at = np.where(rests.take(further) <= wanted, np.maximum(at, further), at)
-                hits = np.flatnonzero((at <= last) & (rests.take(at, mode="clip") == wanted))
-                found[places[hits]] = values.reshape(-1, width).take(codes.take(at[hits]), axis=0)
-            return found.T
+            shards, places = zip(*groups(keys % self.shards))
+            found = np.concatenate([search(shard, keys.take(own)) for shard, own in zip(shards, places)])
+            turns = np.empty(len(keys), np.int64)
+            turns[np.concatenate(places)] = np.arange(len(keys))
+            return found.take(turns, axis=0).T.astype(np.int64, order="C")
 
         return look_up

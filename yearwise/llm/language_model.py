@@ -100,15 +100,19 @@ def _score(batches: Batches, model: LanguageModel) -> Batches:
     no_context = np.array([unigrams.total, *unigrams.frequencies[:2], sum(unigrams.frequencies[2:])])[:, None]
     for block in blocks(batches, model.shard_bytes // 2):
         hashes, lengths = tokens(block["data"].to_pylist())
-        numbers, plain_counts = words(hashes)
-        grams, firsts = ngrams(numbers, lengths, order), np.cumsum(lengths) - lengths
+        distinct, turns = np.unique(hashes, return_inverse=True)
+        numbers, plain_counts = words(distinct)
+        grams, firsts = ngrams(numbers.take(turns), lengths, order), np.cumsum(lengths) - lengths
 
         probability, context = 1 / (model.distinct_tokens + 1), no_context
         for n, (look_up, tally) in enumerate(zip(orders, model.tallies[1:]), 1):
-            found, discounts, total = look_up(column_hashes(grams[-n:])), tally.discounts, context[0]
+            found = look_up(column_hashes(grams[-n:] if n > 1 else [numbers]))
+            discounts, total = tally.discounts, context[0]
             own = found[0] - discounts.take(found[0], mode="clip")
             freed = sum(discount * kinds for discount, kinds in zip(discounts[1:], context[1:]))
             probability = np.where(total > 0, (own + freed * probability) / np.maximum(total, 1), probability)
+            if n == 1:
+                probability, found = probability.take(turns), found.take(turns, axis=1)
             # The n-gram that ends at one token is the next order's context of the token after it.
             context = np.roll(found[1:], 1, axis=1)
             context[:, firsts] = look_up(column_hashes(np.full((n, 1), BEGIN)))[1:]
@@ -118,8 +122,8 @@ def _score(batches: Batches, model: LanguageModel) -> Batches:
             {
                 "doc_id": block["doc_id"],
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat(plain_counts > 0, firsts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(add_one), firsts),
+                "n_known": np.add.reduceat((plain_counts > 0).take(turns), firsts, dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10(add_one).take(turns), firsts),
                 "score": np.add.reduceat(np.log10(probability), firsts),
             }
         )

@@ -8,6 +8,7 @@ nor a context with millions of continuations is heavier than any other.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -23,8 +24,9 @@ from yearwise.llm.shards import ArrayStore, Parcel, deliver, send
 # Word numbers: 0 is any unknown word and 1 stands before the text. The end mark is a word.
 BEGIN = 1
 END_HASH = 0
-# Below the longest order, an n-gram's count is followed by the sum of its continuations' counts and
-# by how many of those are 1, 2, and 3 or more.
+# An n-gram's values: its count and, below the longest order, the total of its continuations' counts
+# and how many of those are 1, 2, and 3 or more.
+COUNT, TOTAL, ONCE, TWICE, MORE = range(5)
 CONTEXT_VALUES = 4
 # A task holds the n-grams of this much text at a time, in about 25 times as much memory.
 MIN_SHARD_BYTES = 6_000_000
@@ -32,6 +34,9 @@ MAX_SHARD_BYTES = 24_000_000
 
 _BYTES_PER_PARCEL = 50_000
 
+# Parallel arrays: the word numbers of some n-grams, which of their values to raise, and by how much.
+Updates = Sequence[np.ndarray]
+
 
 def tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and of its end mark, and how many that makes per text."""
@@ -49,52 +54,58 @@ def ngrams(numbers: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
-def _pack(matrix: np.ndarray) -> bytes:
-    """Compress counts byte plane by byte plane, the first row as differences."""
-    matrix = matrix.astype(np.min_scalar_type(matrix.max()), order="C")
-    matrix[0, 1:] = np.diff(matrix[0])
-    planes = matrix.view(np.uint8).reshape(len(matrix), -1, matrix.itemsize).swapaxes(1, 2)
-    packer = zstandard.ZstdCompressor(1).compressobj(matrix.nbytes)
-    parts = [bytes([len(matrix), matrix.itemsize])]
-    for plane in planes.reshape(-1, matrix.shape[1]):
-        parts += [packer.compress(plane.tobytes()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+def _pack(rows: Sequence[np.ndarray]) -> bytes:
+    """Compress parallel arrays of counts byte plane by byte plane, the first, which rises, as differences."""
+    rows = [np.diff(rows[0], prepend=np.zeros(1, rows[0].dtype)), *rows[1:]]
+    widths = [(int(row.max()).bit_length() + 7) // 8 for row in rows]
+    packer = zstandard.ZstdCompressor(1).compressobj(sum(widths) * len(rows[0]))
+    parts = [bytes(widths)]
+    for row, width in zip(rows, widths):
+        for plane in row.view(np.uint8).reshape(len(row), -1).T[:width]:
+            parts += [packer.compress(plane.copy()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, packer.flush()])
 
 
-def _unpack(payload: bytes) -> np.ndarray:
-    rows, size = payload[:2]
-    planes = np.frombuffer(zstandard.decompress(payload[2:]), np.uint8).reshape(rows, size, -1)
-    matrix = planes.swapaxes(1, 2).copy().view(f"u{size}")[:, :, 0]
-    matrix[0] = np.cumsum(matrix[0], dtype=matrix.dtype)
-    return matrix
-
-
-def _sum_equal(keys: np.ndarray, matrix: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort columns by key and merge equal ones, summing all rows after the ``order`` word numbers."""
-    turns = np.argsort(keys)
-    starts = run_starts(keys.take(turns))
-    sums = [np.add.reduceat(row.take(turns), starts, dtype=np.uint64) for row in matrix[order:]]
-    narrow = [row.astype(np.min_scalar_type(row.max(initial=0))) for row in sums]
-    return keys.take(turns[starts]), np.vstack([matrix[:order].take(turns[starts], axis=1), *narrow])
-
-
-def _parcels(matrix: np.ndarray, order: int, shards: int) -> Iterator[Parcel]:
-    keys, matrix = _sum_equal(column_hashes(matrix[:order]), matrix, order)
-    # Ordering by the first word, as far as a radix sort does cheaply, makes its differences small.
-    turns = np.minimum(matrix[0], np.uint16(0xFFFF)).astype(np.uint16).argsort(kind="stable")
-    for shard, places in groups(keys.take(turns) % shards):
-        yield shard, _pack(matrix.take(turns[places], axis=1))
-
-
-def _for_shorter_order(matrix: np.ndarray, order: int) -> np.ndarray:
-    """What distinct n-grams add to their suffixes, and then to their prefixes."""
-    words, counts, size = matrix[:order], matrix[order], matrix.shape[1]
-    shorter = np.zeros((order + CONTEXT_VALUES, 2 * size), matrix.dtype)
-    shorter[: order - 1, :size], shorter[: order - 1, size:] = words[1:], words[:-1]
-    # Nothing but padding can precede the beginning, so what starts there keeps its plain count.
-    shorter[order - 1, :size] = np.where(words[1] == BEGIN, counts, 1)
-    shorter[order:, size:] = counts, counts == 1, counts == 2, counts >= 3
-    return shorter
+def _unpack(payloads: Iterable[bytes], row_count: int) -> list[np.ndarray]:
+    """The arrays of all payloads, end to end."""
+    rows = [[np.empty(0, np.uint8)] for _ in range(row_count)]
+    for payload in payloads:
+        widths = payload[:row_count]
+        planes = np.frombuffer(zstandard.decompress(payload[row_count:]), np.uint8).reshape(sum(widths), -1)
+        for row, own in zip(rows, np.split(planes, np.cumsum(list(widths)))):
+            row.append(np.zeros(planes.shape[1], np.min_scalar_type(256 ** len(own) - 1)))
+            for byte, plane in enumerate(own):
+                row[-1].view(np.uint8)[byte :: row[-1].itemsize] = plane
+        rows[0][-1] = np.cumsum(rows[0][-1], dtype=np.uint64)
+    return [np.concatenate(row) for row in rows]
+
+
+def _parcels(updates: Updates, shards: int) -> Iterator[Parcel]:
+    """Sum equal updates and pack them by shard. One sort serves both, and orders them by their first word."""
+    *words, kinds, amounts = updates
+    hashes = column_hashes(words)
+    homes, identities = hashes % shards, hashes + kinds
+    word_limit = int(words[0].max(initial=0)) + 1
+    spare_bits = 64 - (shards * word_limit).bit_length()
+    turns = np.argsort((homes * word_limit + words[0]) << spare_bits | identities & ((1 << spare_bits) - 1))
+    starts = run_starts(identities.take(turns))
+    firsts, sums = turns.take(starts), np.add.reduceat(amounts.take(turns), starts, dtype=np.int64)
+    homes, *merged = (row.take(firsts) for row in (homes, *words, kinds))
+    for start, end in itertools.pairwise([*run_starts(homes), len(homes)]):
+        yield int(homes[start]), _pack([row[start:end] for row in (*merged, sums)])
+
+
+def _for_shorter_order(words: Sequence[np.ndarray], counts: np.ndarray) -> Updates:
+    """What distinct n-grams add to their suffixes and prefixes. Totals leave out the counts of 1 and 2."""
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    larger = np.flatnonzero(counts > 2)
+    parts = [
+        # Nothing but padding can precede the beginning, so what starts there keeps its plain count.
+        [*words[1:], np.full(len(counts), COUNT, np.uint8), np.where(words[1] == BEGIN, counts, 1)],
+        [*words[:-1], np.minimum(counts, 3).astype(np.uint8) + (ONCE - 1), np.ones_like(counts)],
+        [*[row[larger] for row in words[:-1]], np.full(len(larger), TOTAL, np.uint8), counts[larger]],
+    ]
+    return [np.concatenate(rows) for rows in zip(*parts)]
 
 
 def count_words(texts: DataFrame, table: HashArrays, block_bytes: int) -> None:
@@ -103,14 +114,14 @@ def count_words(texts: DataFrame, table: HashArrays, block_bytes: int) -> None:
     def pack(batches: Batches) -> Iterator[Parcel]:
         for block in blocks(batches, block_bytes):
             hashes, counts = np.unique(tokens(block["data"].to_pylist())[0], return_counts=True)
-            pairs = np.stack([hashes, counts.view(np.uint64)], axis=1)
-            yield from ((shard, pairs[places].tobytes()) for shard, places in groups(hashes % table.shards))
+            yield from ((shard, _pack([hashes[own], counts[own]])) for shard, own in groups(hashes % table.shards))
 
     def number(shard: int, payloads: Iterator[bytes]) -> None:
-        pairs = np.frombuffer(b"".join(payloads), np.uint64).reshape(-1, 2).T
-        hashes, (counts,) = _sum_equal(pairs[0], pairs[1:], 0)
-        ranks = (-counts.astype(np.int64)).argsort(kind="stable").argsort()
-        table.write(shard, hashes, np.array([BEGIN + 1 + ranks * table.shards + shard, counts], np.int64))
+        hashes, amounts = _unpack(payloads, 2)
+        hashes, places = np.unique(hashes.astype(np.uint64), return_inverse=True)
+        counts = np.bincount(places, amounts).astype(np.int64)
+        ranks = (-counts).argsort(kind="stable").argsort()
+        table.write(shard, hashes, np.array([BEGIN + 1 + ranks * table.shards + shard, counts]))
 
     table.store.fill(deliver(send(texts, pack), table.shards, number))
 
@@ -122,19 +133,27 @@ def count_ngrams(texts: DataFrame, vocabulary: HashArrays, tables: Sequence[Hash
         look_up = vocabulary.open(2)
         for block in blocks(batches, block_bytes):
             hashes, lengths = tokens(block["data"].to_pylist())
-            grams = ngrams(look_up(hashes)[0], lengths, len(tables))
-            yield from _parcels(np.vstack([grams, np.ones_like(grams[0])]), len(tables), tables[-1].shards)
+            distinct, turns = np.unique(hashes, return_inverse=True)
+            grams = ngrams(look_up(distinct)[0].take(turns), lengths, len(tables))
+            kinds, amounts = (np.full(len(hashes), value, np.uint8) for value in (COUNT, 1))
+            yield from _parcels([*grams, kinds, amounts], tables[-1].shards)
 
     def store(order: int, shard: int, payloads: Iterator[bytes]) -> Iterable[Parcel]:
-        nothing = np.empty((order + 1 + CONTEXT_VALUES * (order < len(tables)), 0), np.uint8)
-        matrix = np.concatenate([nothing, *map(_unpack, payloads)], axis=1)
-        keys, matrix = _sum_equal(column_hashes(matrix[:order]), matrix, order)
-        tables[order - 1].write(shard, keys, matrix[order:])
+        *words, kinds, amounts = _unpack(payloads, order + 2)
+        keys, places = np.unique(column_hashes(words), return_inverse=True)
+        values = np.zeros((1 + CONTEXT_VALUES * (order < len(tables)), len(keys)), np.int64)
+        np.add.at(values.ravel(), kinds * np.int64(len(keys)) + places, amounts.astype(np.int64))
+        if order < len(tables):
+            values[TOTAL] += values[ONCE] + 2 * values[TWICE]
+        tables[order - 1].write(shard, keys, values)
         if order == 1:
             return ()
+        examples = np.empty(len(keys), np.int64)
+        examples[places] = np.arange(len(places))
         # Padding alone is a context but never an n-gram.
-        counted = matrix[: order + 1].compress(matrix[order] > 0, axis=1)
-        return _parcels(_for_shorter_order(counted, order), order - 1, tables[order - 2].shards)
+        counted = values[COUNT] > 0
+        distinct = [row.take(examples[counted]) for row in words]
+        return _parcels(_for_shorter_order(distinct, values[COUNT][counted]), tables[order - 2].shards)
 
     parcels = send(texts, pack)
     for order in range(len(tables), 0, -1):

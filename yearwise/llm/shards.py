@@ -68,7 +68,10 @@ class ArrayStore:
 
     def fill(self, job: DataFrame) -> None:
         """Run the job whose tasks write the files. From a remote store, Spark ships them to executors."""
-        job.write.format("noop").mode("append").save()
+        tasks = job._jdf.rdd()
+        tasks.count()
+        # The shuffles would otherwise fill the executors' disks until some later garbage collection.
+        tasks.cleanShuffleDependencies(False)
         if not self.mounted:
             job.sparkSession.sparkContext.addFile(self.uri, recursive=True)
 
