@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and weigh the sources.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds ``documents``, ``labels`` and
-``benchmark``. All but the last return the columns that they were given, and an empty table stays
-empty. Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+``benchmark``. All but the last return the columns that they were given, whatever their names. An
+empty table stays empty, texts of any length are read whole, and the repeats of a row stay or go
+together. Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 import argparse
