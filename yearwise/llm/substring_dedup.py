@@ -6,16 +6,17 @@ alone. A window whose anchor occurs only once cannot repeat and stays where it i
 anchor picks one of the places that hold it as its *home*, and a home lies in one shard. The anchors
 of a repeated passage pick the same home, so its windows travel there together, as one *segment*.
 
-An anchor can be too common for a shard. Its identical segments are then merged, and the different
-ones are searched again under longer anchors, which tell them apart. The longest is the window
-itself, so at most three passes settle everything and no shard outgrows its bound.
+An anchor can be too common for one home. Its segments are then dealt to several, each of which is
+searched and passes on one copy of every distinct window. Those are searched again under longer
+anchors, which tell them apart. Every pass thins the copies a hundredfold, so few passes settle
+everything and no shard outgrows its bound.
 """
 
 import functools
 import itertools
 import operator
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from yearwise.llm.induced_sort import permuted_common_prefixes, suffix_array
 from yearwise.session import task_count
 from yearwise.sources.scratch import materialize
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 512 << 10
 # A home is a stretch of one text of this length, which bounds how many anchors can pick it.
 HOME_BYTES = 8 << 10
 
@@ -38,6 +39,8 @@ _PLACE_TYPES = f"{ROW_KEY_TYPES}, offset long"
 _STRIDE = 1 << 16
 _PERIODIC_WINDOWS = 1 << 10
 _BASE = 0x9E3779B97F4A7C15
+# A repeated span or, if it has ``data``, windows that are passed on.
+_FOUND = pa.schema({**dict.fromkeys([*_PLACE, "end"], pa.int64()), "data": pa.binary()})
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,10 +51,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_runs(batches: Batches, width: int, anchor_bytes: int) -> Batches:
+def _anchor_runs(batches: Batches, width: int, pass_number: int) -> Batches:
     """Each run of windows with one anchor. ``sightings`` is 2 if the anchor recurs within the run."""
-    powers = np.cumprod(np.full(_STRIDE + width, _BASE, np.uint64))
-    inverses = np.cumprod(np.full(_STRIDE + width, pow(_BASE, -1, 1 << 64), np.uint64)) * powers[2]
+    anchor_bytes = (width // 4 + 1, width - width // 16, width)[min(pass_number, 2)]
+    # Each pass hashes differently, so windows that merely collide do not stay together.
+    factor = _BASE + 8 * pass_number
+    powers = np.cumprod(np.full(_STRIDE + width, factor, np.uint64))
+    inverses = np.cumprod(np.full(_STRIDE + width, pow(factor, -1, 1 << 64), np.uint64)) * powers[2]
     positions = np.arange(_STRIDE + width, dtype=np.uint64)
     for block in blocks(batches):
         texts = block["data"].to_pylist()
@@ -96,100 +102,97 @@ def _cut_segments(batches: Batches) -> Batches:
         yield pa.record_batch([*owners.columns, *columns], [*_PLACE, "home", "crowded", "data"])
 
 
-def _suspected_segments(texts: DataFrame, width: int, anchor_bytes: int, crowd: int) -> DataFrame:
-    """The segments whose anchors recur. One that is seen over ``crowd`` times is ``crowded``, and its own home."""
+def _suspected_segments(texts: DataFrame, width: int, pass_number: int, crowd: int) -> DataFrame:
+    """The segments whose anchors recur, with their ``home``. A ``crowded`` anchor has one per ``crowd`` sightings."""
     runs = materialize(
         texts.mapInArrow(
-            lambda batches: _anchor_runs(batches, width, anchor_bytes),
+            lambda batches: _anchor_runs(batches, width, pass_number),
             f"{_PLACE_TYPES}, anchor long, start long, end long, sightings long",
         )
     )
     stretch = F.xxhash64(*_PLACE, F.expr(f"start div {HOME_BYTES}"))
-    homes = (
-        runs.groupBy("anchor")
-        .agg(F.sum("sightings").alias("total"), F.min(stretch).alias("home"))
-        .where("total > 1")
-        .withColumn("crowded", F.col("total") > crowd)
-        .selectExpr("anchor", "if(crowded, anchor, home) AS home", "crowded")
-    )
+    recurring = runs.groupBy("anchor").agg(F.sum("sightings").alias("total"), F.min(stretch).alias("home"))
+    lot = F.pmod(F.xxhash64(*_PLACE, "start"), F.ceil(F.col("total") / crowd))
     wanted = (
-        runs.join(splittable(homes), "anchor")
+        runs.join(splittable(recurring.where("total > 1")), "anchor")
+        .withColumn("crowded", F.col("total") > crowd)
+        .withColumn("home", F.when(F.col("crowded"), F.xxhash64("anchor", lot)).otherwise(F.col("home")))
         .groupBy(*_PLACE)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "home", "crowded"))).alias("runs"))
     )
     segment_types = f"{_PLACE_TYPES}, home long, crowded boolean, data binary"
-    return materialize(join_findings(texts, wanted, _PLACE).mapInArrow(_cut_segments, segment_types))
+    return join_findings(texts, wanted, _PLACE).mapInArrow(_cut_segments, segment_types)
 
 
-def _search_shard(places: dict[bytes, list[tuple]], width: int) -> pa.RecordBatch:
-    """The repeated spans of a shard, which maps each distinct segment to where it occurs."""
-    data, lengths = b"".join(places), np.array([len(segment) for segment in places])
-    copies, ends = list(places.values()), np.cumsum(lengths)
-    # A suffix counts once per copy of its segment, and not at all if its window would leave the segment.
-    weights = np.array([min(len(own), 2) for own in copies], np.int8).repeat(lengths)
-    weights[np.arange(width, len(data) + width) > ends.repeat(lengths)] = 0
-
+def _classify_windows(data: bytes, weights: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows start that occur twice, and where each distinct one starts first. ``weights`` counts copies."""
     order = suffix_array(data)
     classes = np.flatnonzero((permuted_common_prefixes(data, order) < width).take(order))
-    totals = np.add.reduceat(weights.take(order), classes, dtype=np.int32)
-    repeated = np.empty(len(data), bool)
+    sorted_weights = weights.take(order)
+    totals = np.add.reduceat(sorted_weights, classes, dtype=np.int32)
+    repeated, first = np.empty(len(data), bool), np.zeros(len(data) + 1, bool)
     repeated[order] = (totals > 1).repeat(np.diff(classes, append=len(data)))
+    first[np.minimum.reduceat(np.where(sorted_weights > 0, order, len(data)), classes)] = True
+    return repeated & (weights > 0), first[:-1]
+
 
-    edges = np.flatnonzero(np.diff(repeated & (weights > 0), prepend=False, append=False)).reshape(-1, 2)
-    segments = np.searchsorted(ends, edges[:, 0], "right")
-    edges -= (ends - lengths)[segments, None]
-    spans = [
-        (*row, offset + first, offset + after + width - 1)
-        for segment, (first, after) in zip(segments.tolist(), edges.tolist())
-        for *row, offset in copies[segment]
-    ]
-    return pa.record_batch(list(np.array(spans, np.int64).reshape(-1, 4).T), [*ROW_KEY, "start", "end"])
+def _search_shard(places: dict[bytes, list], crowded: set[bytes], width: int) -> Batches:
+    """What is found in a shard, which maps each distinct segment to the places where it occurs."""
+    segments, lengths = list(places), np.array([len(segment) for segment in places])
+    ends = np.cumsum(lengths)
+    # A suffix counts once per copy of its segment, and not at all if its window would leave the segment.
+    weights = np.array([min(len(own), 2) for own in places.values()], np.int8).repeat(lengths)
+    weights[np.arange(width, ends[-1] + width) > ends.repeat(lengths)] = 0
+    repeated, first = _classify_windows(b"".join(segments), weights, width)
+    passed_on = first & np.array([segment in crowded for segment in segments]).repeat(lengths)
+
+    def covered(windows: np.ndarray) -> Iterator[tuple[bytes, int, int]]:
+        edges = np.flatnonzero(np.diff(windows, prepend=False, append=False)).reshape(-1, 2)
+        numbers = np.searchsorted(ends, edges[:, 0], "right")
+        edges += [0, width - 1] - (ends - lengths)[numbers, None]
+        return ((segments[number], *edge) for number, edge in zip(numbers.tolist(), edges.tolist()))
+
+    found = []
+    for segment, start, end in covered(repeated):
+        found += [(*row, offset + start, offset + end, None) for *row, offset in places[segment]]
+    for segment, start, end in covered(passed_on):
+        *row, offset = places[segment][0]
+        found.append((*row, offset + start, offset + end, segment[start:end]))
+    if found:
+        yield pa.record_batch(list(zip(*found)), schema=_FOUND)
 
 
 def _search_partition(batches: Batches, width: int) -> Batches:
     """Fill one shard after another with whole homes, which arrive sorted."""
     rows = (row for block in blocks(batches) for row in zip(*block.to_pydict().values()))
-    places, size = defaultdict(list), 0
+    places, crowded, size = defaultdict(list), set(), 0
     for _, segments in itertools.groupby(rows, operator.itemgetter(0)):
-        for _, data, *place in segments:
+        for _, is_crowded, data, *place in segments:
             size += 100 if data in places else len(data)
             places[data].append(place)
+            if is_crowded:
+                crowded.add(data)
         if size >= SHARD_BYTES:
-            yield _search_shard(places, width)
-            places, size = defaultdict(list), 0
+            yield from _search_shard(places, crowded, width)
+            places, crowded, size = defaultdict(list), set(), 0
     if places:
-        yield _search_shard(places, width)
-
-
-def _search_shards(segments: DataFrame, width: int) -> DataFrame:
-    return (
-        segments.select("home", "data", *_PLACE)
-        .repartition(task_count(segments.sparkSession), "home")
-        .sortWithinPartitions("home")
-        .mapInArrow(lambda rows: _search_partition(rows, width), f"{ROW_KEY_TYPES}, start long, end long")
-    )
-
-
-def _search(texts: DataFrame, width: int, anchors: Sequence[int], crowd: int) -> Iterator[DataFrame]:
-    """Tables of repeated spans, which may overlap."""
-    for anchor_bytes in anchors:
-        segments = _suspected_segments(texts, width, anchor_bytes, crowd)
-        yield _search_shards(segments.where("NOT crowded"), width)
-        crowded = segments.where("crowded")
-        if crowded.isEmpty():
-            return
-        place = F.min(F.struct(*_PLACE)).alias("place")
-        variants = materialize(crowded.groupBy("home", "data").agg(F.count("*").alias("copies"), place))
-        content = F.unhex(F.sha2("data", 256)).alias("content")
-        end = (F.col("offset") + F.length("data")).alias("end")
-        yield (
-            crowded.select(content, *ROW_KEY, F.col("offset").alias("start"), end)
-            .join(variants.where("copies > 1").select(content), "content", "left_semi")
-            .drop("content")
+        yield from _search_shard(places, crowded, width)
+
+
+def _search(texts: DataFrame, width: int, crowd: int) -> Iterator[DataFrame]:
+    """Each pass's repeated spans, which may overlap."""
+    for pass_number in itertools.count():
+        found = materialize(
+            _suspected_segments(texts, width, pass_number, crowd)
+            .select("home", "crowded", "data", *_PLACE)
+            .repartition(task_count(texts.sparkSession), "home")
+            .sortWithinPartitions("home")
+            .mapInArrow(lambda rows: _search_partition(rows, width), f"{_PLACE_TYPES}, end long, data binary")
         )
-        texts = variants.select("place.*", "data")
-    # Segments that differ although their whole windows hash alike are few: runs of one byte, by length.
-    yield _search_shards(variants.select("home", "place.*", "data"), width)
+        yield found.where("data IS NULL").select(*ROW_KEY, F.col("offset").alias("start"), "end")
+        texts = found.where("data IS NOT NULL").drop("end")
+        if texts.isEmpty():
+            return
 
 
 def _remove(data: bytes, spans: list[dict] | None) -> dict:
@@ -213,19 +216,18 @@ def _remove_spans(batches: Batches) -> Batches:
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, crowd: int = 100) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` bytes that also starts somewhere else.
 
-    All occurrences go, within a document too, and no match crosses documents. An anchor with more
-    than ``crowd`` segments is split up, which affects the cost but not the result.
+    All occurrences go, within a document too, and no match crosses documents. An anchor seen more
+    than ``crowd`` times is split up, which affects the cost but not the result.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges
     (``start`` inclusive, ``end`` exclusive) and the ``kept`` bytes, which may end inside a UTF-8
     character. A null text is empty. Ids play no part: a repeated row is a copy like any other.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
+    if min(min_bytes, crowd) < 2:
+        raise ValueError("min_bytes and crowd must be at least 2")
     docs = keyed(docs).select("doc_id", *ROW_KEY, text_bytes().alias("data"))
     texts = docs.select(*ROW_KEY, F.lit(0).cast("long").alias("offset"), "data")
-    anchors = sorted({min_bytes // 4 + 1, min_bytes - min_bytes // 16, min_bytes})
-    spans = functools.reduce(DataFrame.unionByName, _search(texts, min_bytes, anchors, crowd))
+    spans = functools.reduce(DataFrame.unionByName, _search(texts, min_bytes, crowd))
     by_row = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     marked = join_findings(docs, by_row, ROW_KEY, "left").select(F.col("doc_id").cast("long"), "data", "spans")
     result_types = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
