@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -5,6 +7,7 @@ from tests.llm.corpora import ODD_TEXTS, Babble, documents, words_of
 from yearwise.sources.scratch import materialize
 
 FOOTER = "This footer is on many pages"
+REPEATED = 99
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +19,7 @@ def planted(spark, tmp_path_factory):
     texts = [f"{babble.text(80)} zorblax" for _ in range(40)] + clean
     texts = [f"{text}\n{FOOTER}" if n % 2 == 0 else text for n, text in enumerate(texts)]
     texts += [babble.edited(clean[1], 1), f"{babble.text(30)} {item}", babble.text(20_000), *ODD_TEXTS[:6]]
-    rows = [*enumerate(texts), (None, babble.text(80))]
+    rows = [*enumerate(texts), (None, babble.text(80)), (REPEATED, texts[REPEATED])]
     docs = documents(spark, rows, source=babble.choices(["a", "b", None], k=len(rows)))
     docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(str(folder / "documents.parquet"))
     labels = spark.range(140).selectExpr("id AS doc_id", "1 AS quality", "int(id < 40) AS toxic")
@@ -33,7 +36,7 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, planted):
         docs, ids = materialize(stage(spark, docs, planted)), ids - gone
         rows = docs.collect()
         assert docs.dtypes == columns
-        assert len(rows) == len(ids) and {row.doc_id for row in rows} == ids
+        assert Counter(row.doc_id for row in rows) == Counter([*ids, REPEATED])
     assert [row.doc_id for row in rows if FOOTER in (row.text or "")] == [40]
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
     assert {(row.n_lines, row["_id"], row["with.dot"]) for row in rows} == {("extra",) * 3}
