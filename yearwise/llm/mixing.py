@@ -146,10 +146,14 @@ def plan_mix(
     """
     spark, sizes, sources = inventory.rows.sparkSession, inventory.sizes, inventory.sources
     targets = share_out(budget, weights, {source: max_epochs * sizes[source] for source in sources})
-    quotas = spark.createDataFrame(
-        [(n, name, sizes[name], float(targets[name]), round(targets[name])) for n, name in enumerate(sources)],
-        "number long, name string, source_size long, target double, quota long",
-    )
+    per_source = {
+        "number": pa.array(range(len(sources)), pa.int64()),
+        "name": pa.array(sources, pa.string()),
+        "source_size": pa.array([sizes[name] for name in sources], pa.int64()),
+        "target": pa.array([float(targets[name]) for name in sources], pa.float64()),
+        "quota": pa.array([round(targets[name]) for name in sources], pa.int64()),
+    }
+    quotas = spark.createDataFrame(pa.table(per_source))
     rows = (
         inventory.rows.groupBy("doc_id", *ROW_KEY, "source", "size")
         .agg(F.count("*").alias("copies"))
