@@ -22,6 +22,17 @@ from yearwise.session import create_session
 from yearwise.sources.scratch import materialize
 from yearwise.sources.tables import read_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    An executor and its workers hold on to their largest buffers, and over five stages these add up.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_BYTES))
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns in ``row``, where an operator's own cannot replace them."""
@@ -39,6 +50,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that a smaller id holds, and correct ``n_chars``. Every row stays, even if emptied."""
+    _limit_batches(spark)
     rows = drop_repeated_lines(_shielded(docs))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -48,6 +60,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and all rows without words or id."""
+    _limit_batches(spark)
     copies = find_near_duplicates(docs).where("NOT kept").select("doc_id")
     return _restored(join_findings(_shielded(docs), copies, ["doc_id"], "left_anti"))
 
@@ -60,6 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix as pieces of text, each with its slot and position. Null is a source; no words, no piece."""
+    _limit_batches(spark)
     return mixed_texts(docs, standard_mix(docs))
 
 
