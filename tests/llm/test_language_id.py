@@ -43,7 +43,8 @@ def test_training_does_not_depend_on_partitions(training_docs, model):
 
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [(1, None), (1, ""), (None, "12 ?! ² Ⅷ 😀\n"), (2, "漢")]
-    verdicts = {row.text: (row.nearest, row.score) for row in identify_languages(documents(spark, rows), model).collect()}
+    identified = identify_languages(documents(spark, rows), model)
+    verdicts = {row.text: (row.nearest, row.score) for row in identified.collect()}
     assert verdicts.pop("漢")[0] != "und"
     assert list(verdicts.values()) == [("und", 0.0)] * 3
 

@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yearwise.llm.batches import Batches, blocks, groups, run_starts, word_hashes
 from yearwise.llm.hash_arrays import HashArrays, column_hashes
