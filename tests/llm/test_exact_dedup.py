@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpora import ASCII_LOWER, ODD_TEXTS, Babble, documents, sha256
 from tests.support.tables import assert_same_rows
-from yearwise.llm import queries
+from yearwise.llm import exact_dedup, queries
 from yearwise.llm.exact_dedup import TextIndex, find_exact_duplicates
 
 
@@ -48,6 +48,29 @@ def test_later_deliveries_split_and_rewrite_only_their_buckets(spark, tmp_path):
     assert {row.key >> 63 - bucket.depth for row in index.entries([bucket]).collect()} == {bucket.prefix}
 
 
+@pytest.mark.parametrize("key_bits", [63, 8], ids=["usual", "colliding"])
+def test_a_last_delivery_is_compared_in_full_and_closes_the_index(spark, tmp_path, key_bits):
+    babble = Babble(14)
+    first = [(n, babble.text(20)) for n in range(-20, 0)]
+    texts = [*ODD_TEXTS, *[babble.text(20) for _ in range(200)], first[3][1], "Hot", "hOT"]
+    last = [*enumerate(texts), (None, "hot"), (None, "no id"), (900, "twice"), (900, "twice"), (900, "same id")]
+    TextIndex(spark, str(tmp_path), bucket_bytes=8000, key_bits=key_bits).add(documents(spark, first))
+    found = TextIndex(spark, str(tmp_path), bucket_bytes=8000).add(documents(spark, last), last=True)
+    assert_same_rows(found, list(brute_force(first + last))[len(first) :])
+    with pytest.raises(ValueError, match="last delivery"):
+        TextIndex(spark, str(tmp_path)).add(documents(spark, first))
+
+
+def test_finding_duplicates_does_not_store_the_texts_that_have_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "scratch_folder", lambda *_: str(tmp_path))
+    babble = Babble(15)
+    rows = list(enumerate([*[babble.text(50) for _ in range(100)], "Copy", "cOPY"]))
+    assert_same_rows(find_exact_duplicates(documents(spark, rows)), list(brute_force(rows)))
+    stored = [entry.data for entry in TextIndex(spark, str(tmp_path)).entries().collect()]
+    assert len(stored) == 101
+    assert [data for data in stored if data is not None] == [b"copy"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_exact_duplicates(documents(spark, [])).collect() == []
 
