@@ -180,3 +180,11 @@ def test_late_changes_overturn_earlier_batches_but_not_their_ids(spark, tmp_path
     for column in ("record_id", "country_id"):
         assert third["NEWLAND", 2020][column] == first["Newland", 2020][column]
     assert len({row.record_id for row in third.values()} | {5}) == 4
+
+
+def test_rates_are_merged_when_no_table_is_small_enough_to_broadcast(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    expected = sql_rows(sample_dir, streams_sql.STREAM_RATE_UPSERTS)
+    assert_same_rows(streams.stream_rate_upserts(session, sample_dir), expected)
