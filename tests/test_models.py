@@ -255,3 +255,16 @@ def test_any_spark_classifier_can_score_the_latest_rows(spark):
     assert (fetched.prediction, fetched.confidence) == (1, high.confidence)
     with pytest.raises(ValueError, match="GDP_lag_3"):
         score_latest(series, ModelBundle("wanting", LinearModel([1.0], 0.0), ["GDP_lag_3"], config))
+
+
+def test_a_tree_for_some_asked_rows_predicts_them_alike_with_fewer_nodes():
+    generator = np.random.default_rng(7)
+    x, y = generator.integers(0, 50, (400, 3)) * 1.0, generator.normal(size=400)
+    copies, tree = generator.integers(1, 4, 400), np.repeat([0, 1], 200)
+    asked = generator.uniform(0, 50, (5, 3)), np.zeros(5, int)
+    whole = cart.grow(x, y, copies, tree)
+    partial = cart.grow(x, y, copies, tree, ranks=x.T.argsort().argsort(), asked=asked)
+    assert len(partial.mean) < 0.75 * len(whole.mean)
+    for rows in (asked, (x, np.ones(400, int))):
+        assert np.array_equal(partial.mean[partial.leaves(*rows)], whole.mean[whole.leaves(*rows)])
+    assert np.array_equal(whole.homes, whole.leaves(x, tree))
