@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, rows_of
+from yearwise.operators import segments
 from yearwise.operators.correlation import correlations_with
 from yearwise.operators.distributions import histogram
 from yearwise.operators.regression_line import line_with_band
@@ -66,3 +68,16 @@ def test_a_long_series_leaves_the_bands_of_the_others_unchanged(spark, cut_at):
     alone, together = (Series.of(table, ["key"], ["x"]) for table in (rows.where("key < 3"), rows))
     assert together.cuts and not alone.cuts
     assert_same_rows(line_with_band(together, "x", "y").where("key < 3"), rows_of(line_with_band(alone, "x", "y")))
+
+
+def test_long_series_are_described_without_placing_every_value_in_a_segment(spark, cut_at, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "id", "IF(id < 20, id % 2, 2 + id % 3) AS key", "IF(key = 4, id % 3 - 1, exp(hash(id) / 3e8)) AS x"
+    )
+    expected = rows_of(describe_series(sorted_values(rows, ["key"], "id", ["x"])))
+    cut_at(100)
+    with monkeypatch.context() as patch:
+        patch.setattr(segments, "last_index_where", lambda *_: F.raise_error(F.lit("searched")).cast("int"))
+        series = sorted_values(rows, ["key"], "id", ["x"])
+    assert series.cuts
+    assert_same_rows(describe_series(series), expected)

@@ -1,7 +1,8 @@
 """Summary statistics with exact or approximate quartiles.
 
 Spark's exact ``percentile`` holds all of a group's values in one task. The exact quartiles here
-are read off the ranks of a ``Series`` sorted by value instead.
+are read off the ranks of a ``Series`` sorted by value instead. A large group is first counted in
+buckets, so that only the values near its quartiles are ranked.
 """
 
 from collections.abc import Sequence
@@ -50,7 +51,15 @@ def _quartiles(rank: Column, copies: Column, count: Column) -> list[Column]:
 
 
 def describe_series(values: Series) -> DataFrame:
-    """Exact ``STATISTICS`` for each series that ``sorted_values`` made."""
+    """Exact ``STATISTICS`` for each series that ``sorted_values`` made. Only the short ones are sorted whole."""
+    if not (values.cuts and values.keys):
+        return _describe_by_rank(values)
+    short = Series(values.where(~values.is_cut).to_frame(), values.keys, values.order)
+    long = values.cuts.long_series(values.rows).select(*values.keys, "value")
+    return _describe_by_rank(short).unionByName(checkpoint(_describe_by_bucket(long, values.keys)))
+
+
+def _describe_by_rank(values: Series) -> DataFrame:
     return values.with_position("_rank", length="_count").summarize(
         F.count("*").alias("value_count"),
         F.avg("value").alias("mean"),
@@ -61,12 +70,12 @@ def describe_series(values: Series) -> DataFrame:
     )
 
 
-def _magnitude_buckets(values: DataFrame) -> DataFrame:
-    """A fine histogram of each measure on a logarithmic scale, with each bucket's first rank."""
+def _magnitude_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A fine histogram of each group on a logarithmic scale, with each bucket's first rank."""
     value, size = F.col("value"), F.col("_size")
-    measure = Window.partitionBy("measure")
+    group = Window.partitionBy(*keys)
     return (
-        values.groupBy("measure", value > 0, F.floor(F.log10(F.abs(value)) * BUCKETS_PER_DECADE))
+        values.groupBy(*keys, F.signum(value), F.floor(F.log10(F.abs(value)) * BUCKETS_PER_DECADE))
         .agg(
             F.count("*").alias("_size"),
             F.avg(value).alias("_mean"),
@@ -74,50 +83,53 @@ def _magnitude_buckets(values: DataFrame) -> DataFrame:
             F.min(value).alias("_low"),
             F.max(value).alias("_high"),
         )
-        .select("measure", "_size", "_mean", "_variance", "_low", "_high")
+        .select(*keys, "_size", "_mean", "_variance", "_low", "_high")
         .withColumns(
             {
-                "_first_rank": F.sum(size).over(measure.orderBy("_low")) - size,
-                "value_count": F.sum(size).over(measure),
-                "mean": F.sum(size * F.col("_mean")).over(measure) / F.sum(size).over(measure),
+                "_first_rank": F.sum(size).over(group.orderBy("_low")) - size,
+                "value_count": F.sum(size).over(group),
+                "mean": F.sum(size * F.col("_mean")).over(group) / F.sum(size).over(group),
             }
         )
     )
 
 
-def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Exact ``STATISTICS`` of each measure over a whole table, in two scans and no full sort.
+def _describe_by_bucket(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact ``STATISTICS`` of a bounded number of groups, in two scans and no full sort.
 
     The first scan counts values in buckets, of which the range of doubles allows only so many.
-    The second ranks just the values of the buckets that hold a quartile: at most six per measure.
+    The second ranks just the values of the buckets that hold a quartile: at most six per group.
     """
-    values = observations(rows, [], measures)
-    buckets = checkpoint(_magnitude_buckets(values))
+    buckets = checkpoint(_magnitude_buckets(values, keys))
     count, first_rank, size = F.col("value_count"), F.col("_first_rank"), F.col("_size")
 
     squares = F.sum(size * (F.col("_variance") + F.pow(F.col("_mean") - F.col("mean"), 2)))
     deviation = F.when(F.min("_low") < F.max("_high"), F.sqrt(squares / (count - 1))).when(count > 1, 0.0)
-    moments = buckets.groupBy("measure", "value_count", "mean").agg(
+    moments = buckets.groupBy(*keys, "value_count", "mean").agg(
         deviation.alias("stddev"), F.min("_low").alias("min_value"), F.max("_high").alias("max_value")
     )
 
     places = F.array(*[(count - 1) * share for share in QUARTILES.values()])
     wanted = buckets.where(F.exists(places, lambda at: (at > first_rank - 1) & (at < first_rank + size)))
     tallies = (
-        values.join(F.broadcast(wanted), "measure")
+        values.join(F.broadcast(wanted), list(keys))
         .where("value BETWEEN _low AND _high")
-        .groupBy("measure", "value_count", "_first_rank", "value")
+        .groupBy(*keys, "value_count", "_first_rank", "value")
         .agg(F.count("*").alias("_copies"))
     )
-    ranked = Series.of(checkpoint(tallies), ["measure", "_first_rank"], ["value"])
+    ranked = Series.of(checkpoint(tallies), [*keys, "_first_rank"], ["value"])
     quartiles = (
         ranked.with_sum_before("_rank", F.col("_copies"))
-        .rows.groupBy("measure")
+        .rows.groupBy(*keys)
         .agg(*_quartiles(first_rank + F.col("_rank"), F.col("_copies"), count))
     )
+    return moments.join(quartiles, list(keys))
 
+
+def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Exact ``STATISTICS`` of each measure over a whole table, in two scans and no full sort."""
     listed = rows.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
-    described = listed.join(moments.join(quartiles, "measure"), "measure", "left")
+    described = listed.join(_describe_by_bucket(observations(rows, [], measures), ["measure"]), "measure", "left")
     return described.fillna({"value_count": 0}).select("measure", *STATISTICS)
 
 
