@@ -2,9 +2,11 @@
 
 import datetime
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.tables import assert_same_rows, rows_of, sql_rows
 from yearwise.queries import streams, streams_sql
@@ -188,3 +190,72 @@ def test_rates_are_merged_when_no_table_is_small_enough_to_broadcast(spark, samp
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     expected = sql_rows(sample_dir, streams_sql.STREAM_RATE_UPSERTS)
     assert_same_rows(streams.stream_rate_upserts(session, sample_dir), expected)
+
+
+def stored(spark, folder, **rows):
+    tables = {name: spark.createDataFrame(rows.get(name, []), DECLARED_SCHEMAS[name]) for name in TABLES}
+    return RelationalStore.published(Draft(spark, str(folder / "initial")).publish(tables))
+
+
+def run_batch(spark, folder, initial, changes):
+    """Deliver some record changes as one batch; return the finished query and the live tables."""
+    source, live = str(folder / "input"), LiveTables(spark, str(folder / "live"))
+    spark.createDataFrame(changes, RECORD_CHANGES).coalesce(1).write.mode("append").parquet(source)
+    query = stores.follow_record_changes(spark.readStream.schema(RECORD_CHANGES).parquet(source), initial, live.folder)
+    query.awaitTermination()
+    return query, live
+
+
+def test_record_changes_and_the_initial_rates_are_read_once(spark, tmp_path):
+    row = {"id": 5, "country_id": 1, "year": 2020, "country_name": "Avalon"}
+    initial = stored(spark, tmp_path, **dict.fromkeys(TABLES, [row]))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(rates_id):
+        reads.add(1)
+        return rates_id
+
+    initial = replace(initial, exchange_rates=initial.exchange_rates.withColumn("id", counted("id")))
+    changes = [
+        {"seq": 1, "op": "create", "country_name": "Newland", "year": 2020, "ama_exchange_rate": 3.0},
+        {"seq": 2, "op": "update", "record_id": 5, "gdp": 1.0},
+        {"seq": 3, "op": "delete"},
+    ]
+    query, live = run_batch(spark, tmp_path, initial, changes)
+    assert (sum(batch.numInputRows for batch in query.recentProgress), reads.value) == (len(changes), 1)
+    assert current(spark, live.folder)["economic_indicators"].count() == 2
+
+
+def test_record_changes_cope_with_null_keys_repeats_and_an_empty_batch(spark, tmp_path):
+    years = [(1, 2020), (2, 2021), (2, 2021), (3, None), (4, 2022)]
+    facts = [{"id": record_id, "country_id": 1, "year": year, "ama_exchange_rate": 2.0} for record_id, year in years]
+    initial = stored(
+        spark,
+        tmp_path,
+        countries=[{"country_id": 1, "country_name": "Avalon"}, {"country_id": 2, "country_name": "AVALON"}],
+        economic_indicators=[*facts, {"id": 5, "country_id": 2, "year": 2020}],
+        exchange_rates=[facts[0], facts[-1], facts[0] | {"id": 9, "year": 2030}],
+    )
+
+    def create(seq, name, year, **fields):
+        return {"seq": seq, "op": "create", "country_name": name, "year": year, "gdp": float(seq)} | fields
+
+    updates = [{"seq": 10 + n, "op": "update", "record_id": n, "gdp": 7.0} for n in (1, 3, 5, 8)]
+    first = [*updates, *updates, create(30, "avalon", 2030, ama_exchange_rate=3.0), create(31, None, 2020)]
+    last = [*updates, create(20, "Avalon", 2030), {"seq": 40, "op": "delete", "record_id": 4}]
+    for changes in (first, [], last):
+        _, live = run_batch(spark, tmp_path, initial, changes)
+
+    records = live.read("economic_indicators").orderBy("id").select("country_id", "year", "gdp").collect()
+    assert records == [(1, 2020, 7), (1, 2021, None), (1, 2021, None), (1, None, None), (2, 2020, 7), (1, 2030, 20)]
+    assert sorted(live.read("exchange_rates").select("id", "ama_exchange_rate").collect()) == [(1, 2), (9, 2)]
+    assert live.read("rejected").select("seq", "reason").collect() == [(31, "missing_country_name")]
+
+
+def test_record_changes_can_start_from_an_empty_store(spark, tmp_path):
+    create = {"seq": 1, "op": "create", "country_name": "Avalon", "year": 2020, "ama_exchange_rate": 3.0}
+    _, live = run_batch(spark, tmp_path, stored(spark, tmp_path), [create])
+    (record,) = RelationalStore.of(live.read).flat_records("country_id", "rates_id").collect()
+    assert (record.country, record.ama_exchange_rate) == ("Avalon", 3)
+    assert min(record.record_id, record.country_id, record.rates_id) > 0

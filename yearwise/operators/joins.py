@@ -27,7 +27,10 @@ def among(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return table.join(wanted.select(*keys), list(keys), "left_semi")
 
 
-def replace_rows(table: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A table in which the ``newer`` rows replace those with their key, or are added."""
-    kept = table.join(newer.select(*keys), list(keys), "left_anti")
+def replace_rows(table: DataFrame, newer: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """A table in which the ``newer`` rows replace those with their key, or are added.
+
+    ``like`` is a table to take their keys from, if one has the same keys and is cheaper to compute.
+    """
+    kept = table.join((newer if like is None else like).select(*keys), list(keys), "left_anti")
     return kept.unionByName(newer, allowMissingColumns=True)

@@ -46,9 +46,13 @@ def main_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
     return named_bundle(read_table(spark, data_dir, "model_bundles"), MAIN_BUNDLE)
 
 
-def if_stored(column: str, initial: DataFrame, id_column: str = "id") -> Column:
-    """An id if the initial table had it, otherwise null; new ids are above all initial ones."""
-    return F.when(F.col(column) <= initial.agg(F.max(id_column)).scalar(), F.col(column))
+def if_stored(column: str, initial: DataFrame, id_column: str = "id", highest_id: int | None = None) -> Column:
+    """An id if the initial table had it, otherwise null; new ids are above all initial ones.
+
+    The table is scanned only if its ``highest_id`` is not given.
+    """
+    limit = initial.agg(F.max(id_column)).scalar() if highest_id is None else highest_id
+    return F.when(F.col(column) <= limit, F.col(column))
 
 
 def whole_records(store: RelationalStore, *ids: Column | str) -> DataFrame:
@@ -57,9 +61,10 @@ def whole_records(store: RelationalStore, *ids: Column | str) -> DataFrame:
     return records.select(*FACT_KEY, *ids, "country_name", "currency", *MEASURES)
 
 
-def records_after(store: RelationalStore, initial: RelationalStore) -> DataFrame:
+def records_after(store: RelationalStore, initial: RelationalStore, highest_id: int | None = None) -> DataFrame:
     """``whole_records`` with ``stored_id``, which is null for the records that were added."""
-    return whole_records(store, if_stored("record_id", initial.economic_indicators).alias("stored_id"))
+    stored_id = if_stored("record_id", initial.economic_indicators, highest_id=highest_id)
+    return whole_records(store, stored_id.alias("stored_id"))
 
 
 def documents_after(documents: DataFrame, created: DataFrame) -> DataFrame:

@@ -71,9 +71,13 @@ def stream_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, live = _replayed(spark, data_dir, "record_changes"), _fresh_tables(spark)
     initial = RelationalStore.read(spark, data_dir)
     stores.follow_record_changes(changes, initial, live.folder).awaitTermination()
-    country_id = if_stored("country_id", initial.countries, "country_id").alias("stored_country_id")
-    records = records_after(RelationalStore.of(live.version().read), initial)
-    return records.select(country_id, "country_name", "year", "stored_id", "currency", *MEASURES)
+    final = live.version()
+    highest = final.notes["counters"]
+    country_id = if_stored("country_id", initial.countries, "country_id", highest["countries"])
+    records = records_after(RelationalStore.of(final.read), initial, highest["economic_indicators"])
+    return records.select(
+        country_id.alias("stored_country_id"), "country_name", "year", "stored_id", "currency", *MEASURES
+    )
 
 
 def stream_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ def apply_to_facts(
     rates = _edited(facts.exchange_rates, edits, RATES)
     return replace(
         facts,
-        exchange_rates=replace_rows(rates, rates_rows(rates, sent).drop("seq"), FACT_KEY),
+        exchange_rates=replace_rows(rates, rates_rows(rates, sent).drop("seq"), FACT_KEY, like=sent),
         economic_indicators=_edited(facts.economic_indicators, edits, INDICATORS).unionByName(records),
     )
 

@@ -5,11 +5,14 @@ every batch's net edits and, for records, its creates. A batch derives the rows
 afresh from the initial store and these. A restart keeps the initial store of the first start.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearwise.operators.joins import replace_rows
+from yearwise.operators.joins import among, replace_rows
 from yearwise.operators.ranking import with_new_ids
 from yearwise.schema import FACT_KEY
 from yearwise.session import side_by_side
@@ -111,24 +114,83 @@ def _founded_names(creates: DataFrame, held: DataFrame, highest_id: int) -> Data
     )
 
 
+def _log_changes(log: ChangeLog, start: Version, revision: Revision) -> tuple[DataFrame, DataFrame, set[str]]:
+    """Write a batch's ticketed creates and located net edits; return them and the buckets of their names."""
+    of_targets = Observation()
+    net_edits = materialize(fold_edits(log.edits()).observe(of_targets, start.buckets_touched("homes")))
+    targets = start.read("homes", net_edits.select("target"), of_targets.get["homes"])
+
+    last_ticket, names = F.lit(revision.counters["ticket"]), start.buckets_touched("names")
+    of_creates = revision.observe("creates", names, F.greatest(F.max("ticket"), last_ticket).alias("ticket"))
+    of_edits = revision.observe("edits", names)
+    creates, edits = revision.write(
+        creates=with_new_ids(log.creates().distinct(), "ticket", last_ticket, ["seq"]),
+        edits=net_edits.join(targets, "target"),
+    )
+    revision.counters["ticket"] = of_creates.get["ticket"]
+    return creates, edits, {*of_creates.get["names"], *of_edits.get["names"]}
+
+
 def _settle_places(
-    creates: DataFrame, edits: DataFrame, directory: DataFrame, start: Version
+    creates: DataFrame, edits: DataFrame, initial: RelationalStore, start: Version
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The fact tables' revisions and the judged creates, given all changes so far to some names and years."""
-    keys = creates.select(*_PLACE).distinct().join(directory, "name_key").select(*FACT_KEY)
-    keys = keys.union(edits.select(*FACT_KEY))
-    stored = side_by_side(start.spark, lambda name: materialize(start.read(name, matching=keys)), FACT_TABLES)
-    initial = RelationalStore(directory, *stored)
-    judged = materialize(record_changes.judge_creates(creates.drop("ticket"), directory, initial, edits))
+    """The fact tables' revisions and the judged creates, given all changes so far to some names and years.
+
+    ``initial`` has the directory of these names, and the buckets of initial facts that the changes fall into.
+    """
+    judged = materialize(record_changes.judge_creates(creates.drop("ticket"), initial.countries, initial, edits))
 
     # Tickets rise from batch to batch, so a place keeps its first, and its record keeps its id.
     tickets = creates.groupBy(*_PLACE).agg(F.min("ticket").alias("ticket"))
-    created = judged.where("outcome = 'created'")
-    touched = created.select(*FACT_KEY).union(edits.select(*FACT_KEY))
-    facts = record_changes.apply_to_facts(
-        initial.facts_among(touched), edits, created.join(tickets, _PLACE), start.notes["counters"].get
+    created = materialize(judged.where("outcome = 'created'").join(tickets, _PLACE))
+    touched = initial.facts_among(created.select(*FACT_KEY).union(edits.select(*FACT_KEY)))
+    # Applying the changes reads the rates several times, but the records only once.
+    touched = replace(touched, exchange_rates=materialize(touched.exchange_rates))
+    facts = record_changes.apply_to_facts(touched, edits, created, start.notes["counters"].get)
+
+    # Only a delete removes a record. A rates row also goes if a create without rates wins its place.
+    deleted = edits.where("deleted_at IS NOT NULL").select(*FACT_KEY)
+    revisions = {
+        "exchange_rates": with_removals(facts.exchange_rates, deleted.union(created.select(*FACT_KEY))),
+        "economic_indicators": with_removals(facts.economic_indicators, deleted),
+    }
+    return revisions, judged
+
+
+def _revise_records(log: ChangeLog, start: Version, revision: Revision) -> None:
+    """Settle the names and years that a batch touches. Each write notes the buckets that later steps read."""
+    before = revision.before
+    # Names and creates are both bucketed by name.
+    creates, edits, name_buckets = _log_changes(log, start, revision)
+    places = creates.select(*_PLACE).union(edits.select(*_PLACE))
+    held = materialize(before.read("names", places.select("name_key").distinct(), name_buckets))
+    of_founded = revision.observe("names", before.buckets_touched("creates"))
+    (founded,) = revision.write(names=_founded_names(creates, held, revision.counters["countries"]))
+    directory = materialize(replace_rows(held, founded, ["name_key"]))
+
+    of_places, of_creates, of_edits = Observation(), Observation(), Observation()
+    fact_buckets = [start.buckets_touched(name) for name in FACT_TABLES]
+    reopened = before.read("creates", founded.select("name_key"), of_founded.get["creates"]).select(*_PLACE)
+    places = places.union(reopened).distinct().join(directory.select("name_key", "country_id"), "name_key", "left")
+    located = materialize(places.observe(of_places, before.buckets_touched("edits"), *fact_buckets))
+    creates = creates.unionByName(before.read("creates", located.select(*_PLACE), name_buckets))
+    edits = edits.unionByName(before.read("edits", located.select(*_PLACE), of_places.get["edits"]))
+    creates, edits = materialize_all(
+        creates.observe(of_creates, before.buckets_touched("rejected")),
+        fold_edits(edits, *FACT_KEY).observe(of_edits, *fact_buckets),
+    )
+
+    rates, records = (start.read_buckets(name, {*of_places.get[name], *of_edits.get[name]}) for name in FACT_TABLES)
+    records = materialize(among(records, located.select(*FACT_KEY).union(edits.select(*FACT_KEY)), FACT_KEY))
+    facts, judged = _settle_places(creates, edits, RelationalStore(directory, rates, records), start)
+    # A create that was too long to add its country becomes valid if an earlier one adds it.
+    too_long = judged.where("outcome = 'invalid'").select("seq", "op", "outcome", "reason")
+    reconsidered = before.read("rejected", judged.select("seq"), of_creates.get["rejected"]).select("seq")
+    revision.write(
+        **facts,
+        countries=record_changes.added_countries(founded),
+        rejected=with_removals(too_long.union(log.invalid()), reconsidered),
     )
-    return {name: with_removals(getattr(facts, name), touched) for name in FACT_TABLES}, judged
 
 
 def follow_record_changes(
@@ -144,16 +206,12 @@ def follow_record_changes(
     homes = initial.named_records().selectExpr("record_id AS target", *FACT_KEY, "lower(country) AS name_key")
     names = record_changes.by_name(initial.countries).withColumn("added_at", F.lit(None).cast("bigint"))
 
-    def highest_ids() -> dict[str, int]:
-        facts = {name: _highest(getattr(initial, name), "id") for name in FACT_TABLES}
-        return facts | {"countries": _highest(initial.countries, "country_id"), "ticket": 0}
-
     live = LiveTables(changes.sparkSession, target)
     start = live.create(
-        highest_ids,
+        lambda: {"countries": _highest(initial.countries, "country_id"), "ticket": 0},
         countries=Table(initial.countries, ["country_id"]),
-        exchange_rates=Table(initial.exchange_rates, FACT_KEY),
-        economic_indicators=Table(initial.economic_indicators, FACT_KEY),
+        exchange_rates=Table(initial.exchange_rates, FACT_KEY, id_column="id"),
+        economic_indicators=Table(initial.economic_indicators, FACT_KEY, id_column="id"),
         names=Table(names, ["name_key"]),
         homes=Table(homes, ["target"]),
         creates=Table(stream.creates().withColumn("ticket", F.col("seq")).schema, bucket_by=["name_key"]),
@@ -162,32 +220,11 @@ def follow_record_changes(
     )
 
     def revise(batch: DataFrame, revision: Revision) -> None:
-        log, before, counters = ChangeLog(batch), revision.before, revision.counters
-        targets = start.read("homes", matching=log.edits().select("target").distinct())
-        creates, edits = revision.write(
-            creates=with_new_ids(log.creates().distinct(), "ticket", F.lit(counters["ticket"]), ["seq"]),
-            edits=fold_edits(log.edits()).join(targets, "target"),
-        )
-        counters["ticket"] = _highest(creates, "ticket", counters["ticket"])
-        places = creates.select(*_PLACE).union(edits.select(*_PLACE))
-        held = materialize(before.read("names", matching=places.select("name_key").distinct()))
-        (founded,) = revision.write(names=_founded_names(creates, held, counters["countries"]))
-
-        reopened = before.read("creates", matching=founded.select("name_key")).select(*_PLACE)
-        places = materialize(places.union(reopened).distinct())
-        inputs = materialize_all(
-            creates.unionByName(before.read("creates", matching=places)),
-            fold_edits(edits.unionByName(before.read("edits", matching=places)), *FACT_KEY),
-            replace_rows(held, founded, ["name_key"]),
-        )
-        facts, judged = _settle_places(*inputs, start)
-        # A create that was too long to add its country becomes valid if an earlier one adds it.
-        too_long = judged.where("outcome = 'invalid'").select("seq", "op", "outcome", "reason")
-        reconsidered = before.read("rejected", matching=judged.select("seq")).select("seq")
-        revision.write(
-            **facts,
-            countries=record_changes.added_countries(founded),
-            rejected=with_removals(too_long.union(log.invalid()), reconsidered),
-        )
+        # Every use of a batch would otherwise fetch and decode all its columns from the source again.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            _revise_records(ChangeLog(batch), start, revision)
+        finally:
+            batch.unpersist()
 
     return live.follow(stream.rows, revise, trigger)
