@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import parsing
@@ -14,6 +15,7 @@ from yearwise.models.bundles import save_bundle
 from yearwise.plans.forecasting import forecast_folder
 from yearwise.plans.loading import ingest_payloads
 from yearwise.queries.common import main_bundle
+from yearwise.session import OPEN_COST_SETTING, for_small_files
 from yearwise.sources import panel_csv, write_requests
 from yearwise.sources.landing import land_files
 from yearwise.sources.payloads import read_payloads, typed_records
@@ -113,6 +115,50 @@ def test_payloads_without_records_say_why(spark, tmp_path):
     assert [row.reason for row in rows] == list(reasons.values())
 
 
+def test_more_small_payloads_do_not_take_more_tasks(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+
+    def tasks_for(count):
+        source, tracker = tmp_path / f"landed {count}", context.statusTracker()
+        source.mkdir()
+        for number in range(count):
+            # A made-up response.
+            (source / f"{number}.json").write_text('[{"GDP": 1}]')
+        earlier = set(tracker.getJobIdsForGroup())
+        assert ingest_payloads(session, str(source), str(tmp_path / "records"))["records"].count() == count
+        jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return sum(stage.numTasks for stage in stages if stage)
+
+    assert tasks_for(20 * context.defaultParallelism) < 2 * tasks_for(2 * context.defaultParallelism)
+
+
+def test_null_empty_and_repeated_payloads_stay_apart_when_they_share_a_task(spark, tmp_path):
+    # Made-up response bodies.
+    bodies = [None, "[]", '[{"GDP": 1}, null, {"GDP": 1}]', '{"data": [{"Country": null}]}'] * 10
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id bigint, body string")
+    source = land_files(rows, "id", "body", str(tmp_path / "landed"), "json")
+    (tmp_path / "landed" / "resent 39.json").write_text(bodies[-1])
+    ingested = ingest_payloads(spark, source, str(tmp_path / "records"))
+
+    records = [(n, position, 1) for n in range(2, 40, 4) for position in (1, 3)]
+    records += [(n, 1, None) for n in (*range(3, 40, 4), 40)]
+    assert sorted(ingested["records"].select("payload_id", "position", "gdp").collect()) == sorted(records)
+    rejected = [(n, "empty_list" if n % 4 else "no_body") for n in range(40) if n % 4 < 2]
+    assert sorted(ingested["rejected"].collect()) == rejected
+
+
+def test_the_session_for_small_files_keeps_the_callers_settings_and_changes_none(spark):
+    session, active = spark.newSession(), SparkSession.getActiveSession()
+    session.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    assert for_small_files(session).conf.get("spark.sql.files.ignoreMissingFiles") == "true"
+    assert session.conf.get(OPEN_COST_SETTING, None) is None
+    assert SparkSession.getActiveSession() is active
+    session.conf.set(OPEN_COST_SETTING, "1m")
+    assert for_small_files(session).conf.get(OPEN_COST_SETTING) == "1m"
+
+
 def damaged_copies(text):
     """Every way to cut a text short, drop one character, or insert one that matters to JSON."""
     for i in range(len(text)):

json_payload_scan: pack small response files into tasks by size

Symptom: Cost followed the number of landed files rather than their bytes: 6,916 responses of 59 MB in all took 1,730 tasks to parse.
Evidence: Spark counts 4 MB for opening a file, so a 16 MB task held four responses. Each task wrote its own tiny Parquet file, which made both later writes 433 tasks long, and the search for empty files took 1,729 more.
Fix: ingest_payloads reads the folder in a copy of the session that counts 64 KB a file, unless the caller has set an open cost. Tasks are still filled only up to the partition size, so their number grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 713 -> 393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.87 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 6 -> 6 MB; at 6 GB of input CPU 2492 -> 1454 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.23 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 16 -> 16 MB; with hot keys, at 1 GB of input CPU 626 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.87 GB, longest task 8 -> 21 s, peak JVM execution memory of a task 6 -> 6 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from yearwise.operators.cleaning import all_present
 from yearwise.plans.changes import bookkeeping
 from yearwise.schema import ECONOMIC_RECORDS, REQUIRED
+from yearwise.session import for_small_files
 from yearwise.sources.panel_csv import (
     LINE_ORDER,
     accepted_lines,
@@ -102,7 +103,7 @@ def load_documents(spark: SparkSession, source: str, target: str) -> Snapshot:
 
 def ingest_payloads(spark: SparkSession, source: str, target: str) -> Snapshot:
     """Read a folder of JSON responses into typed ``records`` and ``rejected`` payloads."""
-    typed = materialize(typed_records(read_payloads(spark, source)))
+    typed = materialize(typed_records(read_payloads(for_small_files(spark), source)), spark)
     records = typed.where("reason IS NULL").drop("reason")
     rejected = typed.where("reason IS NOT NULL").select("payload_id", "reason")
     return publish(spark, target, {"records": records, "rejected": rejected})

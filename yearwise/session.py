@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# About as much JSON as a core parses in the ten or so milliseconds that a remote store takes to open a file.
+SMALL_FILE_OPEN_COST = "64k"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -36,6 +40,17 @@ def create_session(
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans pack many small files into a task, unless it has its own open cost.
+
+    Spark counts 4 MB for opening any file, so tasks would follow the number of files rather than their size.
+    """
+    # Unlike ``newSession``, a clone keeps what was set at run time, such as a store's credentials.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(OPEN_COST_SETTING, spark.conf.get(OPEN_COST_SETTING, SMALL_FILE_OPEN_COST))
+    return session
+
+
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     """A typed table that the optimizer knows to be empty and removes from joins and unions."""
     return spark.createDataFrame([], columns).limit(0)
