@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_same_rows, rows_of
 from yearwise.operators import segments
 from yearwise.operators.correlation import correlations_with
-from yearwise.operators.distributions import histogram
+from yearwise.operators.distributions import density, histogram
 from yearwise.operators.regression_line import line_with_band
 from yearwise.operators.series import Series
 from yearwise.operators.summaries import describe, describe_series, sorted_values
+from yearwise.sources.scratch import materialize
 
 
 def histogram_of(spark, values):
@@ -40,6 +41,40 @@ def test_bins_narrower_than_a_double_still_hold_each_value_once(spark):
         assert row.value_count == sum(row.lower_edge <= value < row.upper_edge for value in values)
 
 
+@pytest.mark.parametrize("segment_rows, points", [(1000, 200), (20, 200), (20, 73), (1000, 2)])
+def test_density_equals_numpy_and_skips_series_without_a_curve(spark, cut_at, segment_rows, points):
+    cut_at(segment_rows)
+    curved = {"short": [1.0, 1.0, 4.0], "long": [float(n % 9) for n in range(120)] + [1e4]}
+    flat = {"constant": [2.0, 2.0], "single": [3.0], "missing": [], None: [1.0, 2.0]}
+    cells = [(key, i // 2, x) for key, values in (curved | flat).items() for i, x in enumerate([*values, None])]
+    series = sorted_values(spark.createDataFrame(cells, "key string, id int, x double"), ["key"], "id", ["x"])
+
+    expected = []
+    for key, values in curved.items():
+        width = np.std(values, ddof=1) * len(values) ** -0.2
+        for point, x in enumerate(np.linspace(min(values), max(values), points)):
+            height = np.exp(-(((x - values) / width) ** 2) / 2).mean() / (width * np.sqrt(2 * np.pi))
+            expected.append({"key": key, "point": point, "x": x, "density": height})
+    statistics = describe_series(series)
+    assert_same_rows(density(series, statistics, points).select(*expected[0]), expected, absolute=0)
+    assert density(series.where("id < 0"), statistics, points).isEmpty()
+
+
+@pytest.mark.parametrize("segment_rows", [1000, 20], ids=["whole", "cut"])
+def test_density_sums_are_compiled_and_no_values_are_sorted(spark, capsys, segment_rows):
+    session = spark.newSession()
+    session.conf.set(segments.SEGMENT_ROWS_SETTING, str(segment_rows))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    series = sorted_values(session.range(200).selectExpr("id", "id % 2 AS key", "sin(id) AS x"), ["key"], "id", ["x"])
+    density(series, materialize(describe_series(series))).explain()
+    plan = capsys.readouterr().out
+    # A star marks the operators of a stage that is compiled as a whole.
+    sums = [line for line in plan.splitlines() if "sum(EXP(" in line]
+    assert sums and all("*(" in line.partition("HashAggregate")[0] for line in sums)
+    assert "Sort" not in plan
+
+
 def test_describe_is_exact_for_ties_signs_and_narrow_ranges(spark, cut_at):
     cut_at(500)
     generator, size = np.random.default_rng(1), 5002

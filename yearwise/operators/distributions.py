density_curve: sum the kernels in a compiled stage

Symptom: The curves took 897 CPU seconds a GB, far more than their exponentials need.
Evidence: One stage used 24 of 29 JVM seconds. Its aggregate had 200 sums, twice the columns that Spark compiles into one loop, so it ran outside whole-stage code generation, behind a join that sorted all values.
Fix: Sum the same terms in blocks of 50 points, fed by a hash join on the one statistics row of each segment, so that the stage compiles as a whole and no longer holds the values. explore_series shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 519 -> 345 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 1566 -> 1128 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 610 -> 610 MB; with hot keys, at 1 GB of input CPU 548 -> 403 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -12,6 +12,8 @@ from yearwise.functions.search import last_index_where
 from yearwise.operators.series import Series
 
 DENSITY_POINTS = 200
+# Spark compiles an aggregate into one loop only if it has at most 100 columns, keys included.
+_POINTS_PER_BLOCK = 50
 # Twice the square root of any row count stays far below this.
 _MOST_BINS = 1 << 29
 
@@ -67,6 +69,12 @@ def histogram(values: Series, statistics: DataFrame) -> DataFrame:
     )
 
 
+def _with_shape(values: Series, shape: DataFrame) -> Series:
+    """Join each segment to its one row of ``shape`` by hash, so that no task holds and sorts the values."""
+    per_segment = values.cuts.replicate(shape) if values.cuts else shape
+    return Series(values.rows, values.partition_keys, values.order).attach(per_segment.hint("shuffle_hash"))
+
+
 def density(values: Series, statistics: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, from each series' minimum to its maximum.
 
@@ -86,15 +94,18 @@ def density(values: Series, statistics: DataFrame, points: int = DENSITY_POINTS)
     # Measured in steps of the grid, the points lie at 0, 1, 2 and so on.
     step = extent / (points - 1)
     in_steps = {"_at": (F.col("value") - F.col("min_value")) / step, "_decay": F.pow(step / bandwidth, 2) / 2}
-    kernel_sums = ", ".join(f"sum(exp((_at - {i}D) * ({i}D - _at) * _decay))" for i in range(points))
+    block = [f"(_first_point + {i}D)" for i in range(min(points, _POINTS_PER_BLOCK))]
+    kernel_sums = ", ".join(f"sum(exp((_at - {point}) * ({point} - _at) * _decay))" for point in block)
     height = F.col("_sum") / (count * bandwidth * math.sqrt(2 * math.pi))
     return (
-        values.spread()
-        .attach(shape)
+        _with_shape(values.spread(), shape)
         .with_columns(in_steps)
-        .rows.groupBy(*shape.columns)
+        .select("*", F.explode(F.lit(list(range(0, points, _POINTS_PER_BLOCK)))).alias("_first_point"))
+        .groupBy(*shape.columns, "_first_point")
         .agg(F.expr(f"array({kernel_sums})").alias("_sums"))
-        .select(*shape.columns, F.posexplode("_sums").alias("point", "_sum"))
+        .select(*shape.columns, "_first_point", F.posexplode("_sums").alias("_offset", "_sum"))
+        .withColumn("point", F.col("_first_point") + F.col("_offset"))
+        .where(F.col("point") < points)
         .select(
             *values.keys,
             "point",
